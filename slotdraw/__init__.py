@@ -4,5 +4,25 @@ import sys
 
 from pyspark import cloudpickle
 
+from slotdraw.operators.report import settlement_report, skipped_rows
+from slotdraw.operators.settlement import Settlement
+from slotdraw.operators.validation import InvalidInput, usable_slots, usable_withdrawals
+from slotdraw.schemas import SchemaError
+from slotdraw.sources.outputs import OutputFolder
+from slotdraw.sources.tables import slots_from_rows, withdrawals_from_rows
+
+__all__ = [
+    "InvalidInput",
+    "OutputFolder",
+    "SchemaError",
+    "Settlement",
+    "settlement_report",
+    "skipped_rows",
+    "slots_from_rows",
+    "usable_slots",
+    "usable_withdrawals",
+    "withdrawals_from_rows",
+]
+
 # The few functions that run inside tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_AMOUNT = 1e12
-TOTAL_CENTS = "decimal(34,0)"
+TOTAL_DIGITS = 34
+TOTAL_CENTS = f"decimal({TOTAL_DIGITS},0)"
 
 
 def _column(value: Column | str) -> Column:

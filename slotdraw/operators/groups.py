@@ -102,6 +102,10 @@ class WholeGroups:
         window = Window.partitionBy(*self.keys)
         return rows.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
 
+    def attach(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+        """Left-join a table with one row per key, sharing the shuffle of the windows."""
+        return rows.join(per_key, list(self.keys), "left")
+
 
 @dataclass(frozen=True)
 class SplitGroups:
@@ -134,7 +138,10 @@ class SplitGroups:
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         per_key = rows.groupBy(*self.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return lookup(rows, store_for_lookup(per_key), self.keys)
+        return self.attach(rows, per_key)
+
+    def attach(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+        return lookup(rows, store_for_lookup(per_key), self.keys, "left")
 
 
 Groups = WholeGroups | SplitGroups

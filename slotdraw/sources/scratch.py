@@ -1,13 +1,16 @@
 """Intermediate tables in the cluster's shared folder.
 
 Writing an intermediate result cuts its lineage, fixes its rows and lets later stages outlive the loss of
-any executor. The folders made here are removed when the application that made them ends.
+any executor. The folders made here are removed at the latest when the application that made them ends.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 # The most rows of a narrow lookup table that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a location on any storage that Spark can reach."""
@@ -36,14 +41,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """Make an empty scratch folder that lasts as long as this application."""
+    """Make an empty scratch folder. It lasts as long as the application, or the enclosing ``temporary_scratch``."""
     folder = f"{shared_folder(spark).rstrip('/')}/slotdraw-{uuid.uuid4().hex}"
     filesystem, path = hadoop_path(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
     return folder
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that a long-lived job does not pile them up."""
+    made_here: list[str] = []
+    token = _temporary_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made_here:
+            filesystem, path = hadoop_path(spark, folder)
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
+
+
 def store(frame: DataFrame, location: str | None = None) -> DataFrame:
     """Write ``frame`` to a location that does not exist yet, by default a scratch one, and read it back."""
     spark = frame.sparkSession

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from slotdraw.schemas import BALANCES, WITHDRAWALS, Table
 from slotdraw.sources.scratch import hadoop_path
@@ -34,6 +35,11 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, **options) ->
     return watch(spark, reader, table_location(data_dir, table))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def slots_from_rows(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A slot table from ``(account_id, balance_order, available_balance, status)`` tuples."""
     return spark.createDataFrame(list(rows), BALANCES.ddl)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import math
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
@@ -14,7 +16,7 @@ def exact(amount: float | None) -> Decimal | None:
     """The amount in exact cents, or None if settlement skips it."""
     if amount is None or not abs(amount) <= 1e12:
         return None
-    return Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0
+    return Decimal(str(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0
 
 
 def unrounded(amount: float | None) -> float | None:
@@ -199,3 +201,45 @@ def corrected(balances: list[dict], changes: list[dict]) -> list[dict]:
             row = {**row, "available_balance": change["new_available_balance"], "status": change["new_status"]}
         rows.append(row)
     return rows
+
+
+INTEGER = re.compile(r"[+-]?[0-9]+")
+NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def csv_files(lines: list[dict]) -> dict[str, list[dict]]:
+    """Each file's non-blank lines in order, with their ``text`` and ``fields``."""
+    files = {line["file_name"]: [] for line in lines}
+    for line in sorted(lines, key=lambda each: each["line_no"]):
+        content = line["line"].removesuffix("\r")
+        if content.strip(" "):
+            files[line["file_name"]].append({**line, "text": content, "fields": next(csv.reader([content]))})
+    return files
+
+
+def csv_records(lines: list[dict], order: str, amount: str) -> list[dict]:
+    """Every record, typed (the amount as a Decimal) or with its ``problem``: the field and the reason."""
+    records = []
+    for header, *rest in filter(None, csv_files(lines).values()):
+        for line in rest:
+            padded = line["fields"] + [""] * len(header["fields"])
+            named = {name: padded[header["fields"].index(name)] for name in header["fields"]}
+            record, problems = {**line, "status": named.get("status") or "None"}, []
+            for role, name in (("account", "account_id"), ("order", order), ("amount", amount)):
+                value = named.get(name, "").strip(" ")
+                if not value:
+                    problems.append((role, "empty" if name in named else "missing_column"))
+                elif not (NUMBER if role == "amount" else INTEGER).fullmatch(value):
+                    problems.append((role, "malformed"))
+                elif abs(Decimal(value)) > 10**12 if role == "amount" else int(value) not in range(-(2**63), 2**63):
+                    problems.append((role, "out_of_range"))
+                else:
+                    record[name] = Decimal(value) if role == "amount" else int(value)
+            records.append({**record, "problem": problems[0] if problems else None})
+    return records
+
+
+def csv_inputs(balance_lines: list[dict], withdrawal_lines: list[dict]) -> tuple[list[Slot], list[Withdrawal]]:
+    slots = csv_records(balance_lines, "balance_order", "available_balance")
+    withdrawals = csv_records(withdrawal_lines, "withdraw_order", "withdraw_amount")
+    return slots_of([r for r in slots if not r["problem"]]), withdrawals_of([r for r in withdrawals if not r["problem"]])

@@ -1,8 +1,40 @@
 import pytest
 
-from tests.support import start_session
+from tests.datasets import Dataset, empty_dataset, odd_dataset
+from tests.support import hot_above, shared_tables, start_session
+
+# With this limit the busy account of the odd data is hot, and all others are not.
+HOT_LIMIT = 160
 
 
 @pytest.fixture(scope="session")
 def spark():
     return start_session()
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    return odd_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return empty_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def shared():
+    return Dataset(shared_tables("sf0.01"))
+
+
+@pytest.fixture
+def hot(spark, odd):
+    """The odd data, with its busy account taken to be too large for one task."""
+    with hot_above(spark, HOT_LIMIT):
+        yield odd
+
+
+@pytest.fixture
+def data(request):
+    """The data set that a test names through ``on``."""
+    return request.getfixturevalue(request.param)

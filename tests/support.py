@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from slotdraw.operators.groups import MAX_GROUP_ROWS
@@ -18,6 +20,11 @@ def shared_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def on(*datasets: str):
+    """Run a test once for each of these fixtures, passed as ``data``."""
+    return pytest.mark.parametrize("data", datasets, indirect=True)
+
+
 def start_session() -> SparkSession:
     """A small session. Its time zone is far from UTC, to show that no result depends on it."""
     spark = (
@@ -62,15 +69,20 @@ def _comparable(value):
     return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return [_comparable(row) for row in frame.toArrow().to_pylist()]
+def rows_of(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    return [_comparable(row) for row in (rows.to_pylist() if isinstance(rows, pa.Table) else rows)]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(actual, expected) -> None:
     """Compare as bags: order does not matter, repeats do, and NaN equals NaN."""
-    found, wanted = (
-        Counter(rows_of(side) if isinstance(side, DataFrame) else map(_comparable, side)) for side in (actual, expected)
-    )
+    found, wanted = Counter(rows_of(actual)), Counter(rows_of(expected))
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())
     if surplus or missing:
         raise AssertionError(f"{len(surplus)} surplus rows {surplus[:5]}; {len(missing)} missing rows {missing[:5]}")
+
+
+def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+    assert actual.columns == expected.column_names
+    assert_same_rows(actual, expected)
