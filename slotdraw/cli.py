@@ -7,8 +7,6 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 from slotdraw.plans import (
     controls,
     csv_intake,
@@ -22,6 +20,7 @@ from slotdraw.plans import (
     slot_maintenance,
     what_if,
 )
+from slotdraw.session import session_builder
 from slotdraw.sources.outputs import OutputFolder
 from slotdraw.streaming import landing, restating, settling, slot_changes
 
@@ -72,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     job = arguments.pop("job")
-    spark = SparkSession.builder.appName(f"slotdraw {job.__name__}").getOrCreate()
+    spark = session_builder(f"slotdraw {job.__name__}").getOrCreate()
     output_dir = None if "output_dir" in inspect.signature(job).parameters else arguments.pop("output_dir")
     result = job(spark, **arguments)
     if output_dir:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,17 @@ def sum_cents(cents: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0)).cast(TOTAL_CENTS)
 
 
+def summable(cents: np.ndarray) -> np.ndarray:
+    """Inside a task: cents in a type in which their totals cannot overflow."""
+    return cents.astype(np.int64 if np.abs(cents).sum(dtype=float) < 2**61 else object)
+
+
+def arrow_totals(cents: np.ndarray) -> pa.Array:
+    """Inside a task: totals of ``summable`` cents as a ``TOTAL_CENTS`` column."""
+    wide = pa.decimal128(TOTAL_DIGITS)
+    return pa.array(cents, wide) if cents.dtype == object else pa.array(cents).cast(wide)
+
+
 def as_total(cents: Column | str) -> Column:
     """A total in cents as ``decimal(38,2)``."""
     return (widen(cents) * F.expr("0.01BD")).cast("decimal(38,2)")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The two status texts that settlement writes. Any text may be read.
 AVAILABLE = "AVAILABLE"
 SPENT = "BALANCE WITHDREW"
+# Stands for a missing status where a text is needed.
+NO_STATUS = "None"
 
 
 def is_open(status: Column) -> Column:

@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotdraw.functions import csv_fields
-from slotdraw.functions.status import is_open
+from slotdraw.functions.status import NO_STATUS, is_open
 from slotdraw.operators.joins import lookup
 from slotdraw.schemas import BALANCES, Table
 from slotdraw.sources.scratch import store
 
-# The status given to a slot whose status field is empty or absent.
-NO_STATUS = "None"
 # Column types from the narrowest to the widest, and the words that count as doubles.
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
 _DOUBLE_WORDS = ["NaN", "Infinity", "-Infinity"]

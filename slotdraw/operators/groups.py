@@ -12,11 +12,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotdraw.operators.joins import lookup
-from slotdraw.sources.scratch import broadcast_if_small, store, store_for_lookup, store_measured
+from slotdraw.operators.ordering import counted_off, numbered_across_parts
+from slotdraw.sources.scratch import BROADCAST_ROWS, store, store_for_lookup, store_measured
+from slotdraw.sources.tables import small_table
 
 MAX_GROUP_ROWS = "spark.slotdraw.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
@@ -92,6 +94,10 @@ class WholeGroups:
 
     keys: Sequence[str]
 
+    def number(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+        """Add ``name``: each row's place from 1 among its key's rows in ``order``."""
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)).cast("long"))
+
     def scan(self, rows: DataFrame, order: Sequence[Column | str], **measures: Measure) -> DataFrame:
         """Add ``measures``, calculated over each key's rows in ``order``."""
         window = Window.partitionBy(*self.keys).orderBy(*order)
@@ -114,14 +120,21 @@ class SplitGroups:
     keys: Sequence[str]
     ranges: int
 
-    def scan(self, rows: DataFrame, order: Sequence[Column | str], **measures: Measure) -> DataFrame:
-        # Sorting by input partition last lets a range end inside a long run of equal rows. Range bounds
-        # come from a sample, so the ranges are stored before they are used twice.
-        ranged = store(
+    def _in_ranges(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """Add ``_range``. Its bounds come from a sample, so the result must be stored before it is used twice."""
+        # Sorting by input partition last lets a range end inside a long run of equal rows.
+        return (
             rows.withColumn("_origin", F.spark_partition_id())
             .repartitionByRange(self.ranges, *self.keys, *order, "_origin")
             .select(*rows.columns, F.spark_partition_id().alias("_range"))
         )
+
+    def number(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+        counted = counted_off(self._in_ranges(rows, order).sortWithinPartitions(*self.keys, *order))
+        return numbered_across_parts(store(counted), self.keys, "_range", name)
+
+    def scan(self, rows: DataFrame, order: Sequence[Column | str], **measures: Measure) -> DataFrame:
+        ranged = store(self._in_ranges(rows, order))
         range_key = [*self.keys, "_range"]
         in_order = Window.partitionBy(*self.keys).orderBy("_range")
         carried = (
@@ -155,18 +168,23 @@ class HotKeys:
     """
 
     keys: Sequence[str]
-    table: DataFrame
-    rows: int
+    table: DataFrame | None
+    rows: int  # about how many rows these keys have together
 
     @classmethod
     def find(cls, keys: Sequence[str], *frames: DataFrame) -> HotKeys:
-        limit = max_group_rows(frames[0].sparkSession)
+        """The keys that are hot in all of ``frames`` taken together."""
+        spark = frames[0].sparkSession
+        limit = max_group_rows(spark)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-        sample = reduce(DataFrame.union, (frame.select(*keys) for frame in frames)).sample(fraction, seed=0)
+        sample = reduce(DataFrame.union, (frame.select(*keys) for frame in frames)).dropna().sample(fraction, seed=0)
         sizes = sample.groupBy(*keys).count().where(F.col("count") > limit * fraction)
-        table, measured = store_measured(sizes, sampled=F.sum("count"))
-        rows = math.ceil((measured["sampled"] or 0) / fraction)
-        return cls(keys, broadcast_if_small(table.select(*keys), measured["rows"]), rows)
+        found = sizes.take(BROADCAST_ROWS + 1)
+        if len(found) > BROADCAST_ROWS:
+            sizes, measured = store_measured(sizes, sampled=F.sum("count"))
+            return cls(keys, sizes.select(*keys), math.ceil(measured["sampled"] / fraction))
+        table = F.broadcast(small_table(spark, map(Row.asDict, found), sizes.schema).select(*keys)) if found else None
+        return cls(keys, table, math.ceil(sum(row["count"] for row in found) / fraction))
 
     def __bool__(self) -> bool:
         return self.rows > 0

@@ -1,4 +1,8 @@
-"""Numbering a whole table in a given order without sending it through one task."""
+"""Numbering rows in a given order without sending them through one task.
+
+Each task counts off its own part of the rows. Only one row per part is then shuffled, to find how many rows
+lie in the parts before it.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotdraw.sources.scratch import shared_folder
+from slotdraw.sources.scratch import shared_folder, store_for_lookup
+
+
+def counted_off(rows: DataFrame) -> DataFrame:
+    """Record the order in which each task meets its rows. The result must be stored before it is numbered."""
+    return rows.withColumn("_place", F.monotonically_increasing_id())
+
+
+def numbered_across_parts(counted: DataFrame, keys: Sequence[str], part: str, name: str) -> DataFrame:
+    """Add ``name``, which counts each key's rows from 1 through its parts, and drop the column ``part``.
+
+    ``counted`` comes from ``counted_off``, and one task must have met all rows of a key and part in a run.
+    """
+    sizes = counted.groupBy(*keys, part).agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
+    rows_so_far = F.sum("rows").over(Window.partitionBy(*keys).orderBy(part))
+    shifts = store_for_lookup(sizes.select(*keys, part, (rows_so_far - F.col("last_place")).alias("_shift")))
+    shifted = counted.join(shifts, [*keys, part])
+    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(part, "_place", "_shift")
 
 
 def sorted_and_numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort ``rows`` and add ``name``, counting from 1. Partitions, and so written files, follow the order."""
     shared_folder(rows.sparkSession)
-    placed = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    ranged = rows.orderBy(*order).withColumns(placed).checkpoint()
-
-    # One row per partition of the sort, which bounds both the single window and the broadcast.
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    shifts = sizes.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_last")).alias("_shift"))
-    numbered = ranged.join(F.broadcast(shifts), "_range")
-    return numbered.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
+    # A checkpoint, unlike a stored table, is read back in the partitions in which it was written.
+    ranges = counted_off(rows.orderBy(*order)).withColumn("_range", F.spark_partition_id()).checkpoint()
+    return numbered_across_parts(ranges, [], "_range", name)

@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotdraw.functions.messages import double_text, validation_result
-from slotdraw.functions.money import as_double, cents_text
+from slotdraw.functions.money import MAX_AMOUNT, as_double, cents_text, to_cents
 from slotdraw.functions.status import implied_status, is_open
 from slotdraw.operators.ordering import sorted_and_numbered
-from slotdraw.operators.settlement import Settlement
-from slotdraw.operators.validation import quarantine_entries, refuse_any, skip_reason, usable_slots, usable_withdrawals
-from slotdraw.schemas import BALANCES, WITHDRAWALS
+from slotdraw.operators.settlement import SLOT_ORDER, Settlement
+from slotdraw.operators.validation import (
+    has_key,
+    quarantine_entries,
+    refuse_any,
+    skip_reason,
+    usable_slots,
+    usable_withdrawals,
+)
+from slotdraw.schemas import BALANCES, WITHDRAWALS, Table
+from slotdraw.sources.scratch import store
 
 Arithmetic = Literal["cents", "double"]
 
@@ -28,6 +36,10 @@ def skipped_rows(balances: DataFrame, withdrawals: DataFrame, arithmetic: Arithm
     return skipped if arithmetic == "cents" else skipped.where(F.col("reason").isin("null_key", "null_amount"))
 
 
+def _unrounded(rows: DataFrame, table: Table, name: str) -> DataFrame:
+    return rows.where(has_key(table) & F.col(table.amount).isNotNull()).withColumnRenamed(table.amount, name)
+
+
 def settlement_report(
     balances: DataFrame,
     withdrawals: DataFrame,
@@ -35,6 +47,7 @@ def settlement_report(
     arithmetic: Arithmetic = "cents",
     ordered: bool = False,
     strict: bool = False,
+    baseline: str | None = None,
 ) -> DataFrame:
     """Settle a table of withdrawals against a table of slots and report what happened.
 
@@ -44,36 +57,43 @@ def settlement_report(
     ``arithmetic="cents"`` rounds every amount half-up to cents and is exact from there on. ``"double"``
     subtracts the stored doubles as they are, residues, NaN and infinities included. ``ordered`` sorts the
     report into its reading order and adds ``row_no``.
+
+    A slot counts as unaffected if it ends at its starting value. To judge by an earlier value instead, such
+    as the ``initial_balance`` that a previous run left, name that column of ``balances`` as ``baseline``.
     """
     if arithmetic not in ("cents", "double"):
         raise ValueError(f"arithmetic must be 'cents' or 'double', not {arithmetic!r}")
-    balances, withdrawals = BALANCES.conform(balances), WITHDRAWALS.conform(withdrawals)
+    slot_table = BALANCES if baseline is None else BALANCES.plus({baseline: "double"})
+    balances, withdrawals = slot_table.conform(balances), WITHDRAWALS.conform(withdrawals)
     if strict:
         refuse_any(skipped_rows(balances, withdrawals, arithmetic))
+    if baseline is not None:
+        in_cents = F.when(F.abs(baseline) <= MAX_AMOUNT, to_cents(baseline))
+        balances = balances.withColumn("baseline", in_cents if arithmetic == "cents" else F.col(baseline))
     if arithmetic == "cents":
         slots, requests = usable_slots(balances), usable_withdrawals(withdrawals)
     else:
-        slots, requests = (
-            rows.where(" AND ".join(f"{column} IS NOT NULL" for column in [*table.key, table.amount]))
-            .withColumnRenamed(table.amount, name)
-            for rows, table, name in ((balances, BALANCES, "balance"), (withdrawals, WITHDRAWALS, "amount"))
-        )
-        slots = slots.withColumn("open", is_open(F.col("status")))
+        slots = _unrounded(balances, BALANCES, "balance").withColumn("open", is_open(F.col("status")))
+        requests = _unrounded(withdrawals, WITHDRAWALS, "amount")
     return report_of(Settlement(slots.drop("status"), requests), ordered=ordered)
 
 
 def report_of(settlement: Settlement, *, ordered: bool = False) -> DataFrame:
     """The report of a settlement. The reading order is draws and refusals as processed, then unaffected slots."""
-    is_slot = F.col("slot_seq").isNotNull()
-    unaffected = is_slot & (F.col("value_after") == F.col("balance"))
-    lines = settlement.journal().where((F.col("step") > 0) | ~F.col("paid") | unaffected)
-    place = ["account_id", "slot_seq", "seq", "step"]
-    lines = lines.select(*place, "balance_order", "value_before", "value_after", "paid", "amount", "taken", "remainder")
+    baseline = "baseline" if "baseline" in settlement.slots.columns else "balance"
+    turn = ["seq", "step"] if ordered else []
+    journal = settlement.journal(
+        [*turn, "paid", "amount", "balance_order", "value_before", "taken", "value_after", "remainder"],
+        [*SLOT_ORDER, baseline, "value_after"],
+    )
+    after = F.col("value_after")
+    is_draw, is_refusal, is_unaffected = F.col("taken").isNotNull(), ~F.col("paid"), after == F.col(baseline)
+    lines = journal.where(is_draw | is_refusal | is_unaffected)
     if ordered:
-        lines = sorted_and_numbered(lines, [is_slot, *place], "row_no")
+        # Sorting reads its input twice, the first time for a sample.
+        lines = sorted_and_numbered(store(lines), [F.isnull("seq"), "account_id", *turn, *SLOT_ORDER], "row_no")
 
     as_number, as_text = (as_double, cents_text) if dict(lines.dtypes)["amount"] == "bigint" else (F.lit, double_text)
-    after = F.col("value_after")
     numbers = map(as_text, ("amount", "taken", "remainder"))
     return lines.select(
         *(["row_no"] if ordered else []),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slotdraw.functions.status import is_positive
 from slotdraw.operators.groups import HotKeys, hot_accounts
 from slotdraw.operators.settlement.hot_accounts import HotSettlement
-from slotdraw.operators.settlement.journal import Layout, journal_of_groups
+from slotdraw.operators.settlement.journal import Layout, in_one_table, journal_of_groups
 
 # Repeated keys count separately, the smaller amount first.
 SLOT_ORDER = ("balance_order", "balance")
@@ -27,8 +27,22 @@ class Settlement:
 
     ``slots`` needs ``account_id``, ``balance`` and ``open``; ``withdrawals`` needs ``account_id`` and
     ``amount``; none may be null. ``bigint`` amounts are cents and are settled exactly; ``double`` amounts
-    are subtracted stepwise in IEEE arithmetic. Other columns are carried into the results. Pass ``hot`` if
-    the accounts too large for one task are already known.
+    are subtracted stepwise in IEEE arithmetic. Pass ``hot`` if the accounts too large for one task are
+    already known.
+
+    Spark cannot prune columns through the walk, so each method takes the names of those that are wanted
+    besides ``account_id``. They may be further columns of the inputs, or these:
+
+    ``seq``, ``paid``
+        the withdrawal's turn in its account, from 1, and its outcome
+    ``step``, ``last_step``
+        the draw's place in the withdrawal, from 1 (0 if nothing is drawn), and whether it is the last
+    ``queue_no``, ``value_before``, ``taken``, ``value_after``, ``remainder``
+        the drawn slot's place among those open at the start, and the draw in numbers; null at step 0
+    ``open_slots``, ``drawn``, ``funds_left``
+        the account after the step; the two totals exist in cents only
+    ``slot_seq``, ``value_after``, ``walked``
+        on a closing slot: its place among all slots of its account, its final value, and if it was drawn on
     """
 
     def __init__(
@@ -43,56 +57,41 @@ class Settlement:
         self.slots, self.withdrawals = slots, withdrawals
         self.hot = hot_accounts(slots, withdrawals) if hot is None else hot
         self._slot_order, self._turn_order = list(slot_order), list(turn_order)
-        self._slot_columns = [name for name in slots.columns if name != "account_id"]
-        self._withdrawal_columns = [name for name in withdrawals.columns if name != "account_id"]
-        self._slot_ties = [name for name in self._slot_columns if name not in (*slot_order, "balance", "open")]
 
-    def steps(self) -> DataFrame:
-        """One row per draw (``step`` from 1), and one with ``step`` 0 per withdrawal that draws nothing.
+    def steps(self, *columns: str) -> DataFrame:
+        """One row per draw, and one at step 0 per withdrawal that draws nothing."""
+        return self.journal(steps=columns)
 
-        Of the withdrawal: its columns, ``seq`` (its turn in the account), ``paid`` and ``last_step``.
-        Of the draw, null at step 0: the ``slot_order`` columns, ``queue_no`` (the slot's place among the
-        open ones), ``value_before``, ``taken``, ``value_after`` and ``remainder``. Of the account after the
-        step: ``open_slots`` and, in cents only, ``drawn`` and ``funds_left``.
-        """
-        return self._journal(Layout(self._withdrawal_columns, self._slot_order, None))
-
-    def draws(self) -> DataFrame:
+    def draws(self, *columns: str) -> DataFrame:
         """One row per paid withdrawal and slot that it walked."""
-        return self.steps().where("step > 0")
+        return self.steps("step", *columns).where("step > 0").select("account_id", *columns)
 
-    def outcomes(self) -> DataFrame:
+    def outcomes(self, *columns: str) -> DataFrame:
         """One row per withdrawal: its last step, so ``step`` is the number of slots that it walked."""
-        return self.steps().where("last_step")
-
-    def closing_slots(self) -> DataFrame:
-        """One row per slot: its columns, ``slot_seq`` (its place in the account), ``value_after``, ``walked``."""
-        return self._journal(Layout(None, [], self._slot_columns))
-
-    def journal(self) -> DataFrame:
-        """The rows of ``steps`` (``seq`` set) and of ``closing_slots`` (``slot_seq`` set), from one pass."""
-        return self._journal(Layout(self._withdrawal_columns, self._slot_order, self._slot_columns))
+        return self.steps("last_step", *columns).where("last_step").select("account_id", *columns)
+
+    def closing_slots(self, *columns: str) -> DataFrame:
+        """One row per slot, closed ones too."""
+        return self.journal(closing=columns)
+
+    def journal(self, steps: Sequence[str] | None = None, closing: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``steps`` and of ``closing_slots`` from one pass, each kind null in the other's columns."""
+        wanted = list(dict.fromkeys([*(steps or ()), *(closing or ())]))
+        if "paid" in wanted:
+            steps = [name for name in dict.fromkeys([*steps, "step", "open_slots", "amount"]) if name != "paid"]
+        layout = Layout(steps, closing, [name for name in self.slots.columns if name not in self.withdrawals.columns])
+
+        slots = self.slots.where("open") if closing is None else self.slots
+        rows = self.hot.ordinary_rows(in_one_table(slots, self.withdrawals))
+        journal = journal_of_groups(rows, ["account_id"], self._turn_order + self._slot_order, layout)
+        if self.hot:
+            journal = journal.unionByName(self._hot_settlement.journal(layout))
+        if "paid" in wanted:
+            nothing_to_pay = (F.col("open_slots") == 0) & ~is_positive(F.col("amount"))
+            journal = journal.withColumn("paid", (F.col("step") > 0) | nothing_to_pay)
+        return journal.select("account_id", *wanted)
 
     @cached_property
     def _hot_settlement(self) -> HotSettlement:
-        return HotSettlement(
-            self.hot.split_groups(),
-            self.hot.hot_rows(self.slots),
-            self._slot_order + self._slot_ties,
-            self.hot.hot_rows(self.withdrawals),
-            self._turn_order,
-        )
-
-    def _journal(self, layout: Layout) -> DataFrame:
-        slots, ties = self.hot.ordinary_rows(self.slots), self._slot_ties
-        if layout.closing_slot_columns is None:
-            slots, ties = slots.where("open").drop(*ties), []
-        rows = slots.unionByName(self.hot.ordinary_rows(self.withdrawals), allowMissingColumns=True)
-        rows = rows.withColumn("number", F.coalesce("balance", "amount"))
-        journal = journal_of_groups(rows, ["account_id"], self._turn_order + self._slot_order + ties, layout)
-        if self.hot:
-            journal = journal.unionByName(self._hot_settlement.journal(layout))
-        if layout.withdrawal_columns is None:
-            return journal
-        nothing_to_pay = (F.col("open_slots") == 0) & ~is_positive(F.col("amount"))
-        return journal.withColumn("paid", (F.col("step") > 0) | nothing_to_pay)
+        rows = self.hot.hot_rows(in_one_table(self.slots, self.withdrawals))
+        return HotSettlement(self.hot.split_groups(), rows, self._slot_order, self._turn_order)

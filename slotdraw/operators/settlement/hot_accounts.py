@@ -1,321 +1,114 @@
 """Settling accounts that are too large for one task.
 
-1. An account's withdrawals and open slots are numbered in parallel and cut into blocks of equal size.
-2. Its walk is divided into legs, each within one block of either kind (see ``legs``). Legs are tried in
-   waves, and those that join up with the part already known are kept.
-3. With every leg's entry known, all legs are settled at once, each like a small account.
+1. An account's withdrawals and its open slots are numbered in parallel and cut into blocks of equal size.
+2. ``waves`` divides its walk into legs, each within one block of either kind, and finds where each begins.
+3. All legs are then settled at once, each like a small account, and their rows are shifted into place.
 
-No task holds more than two blocks. In cents a few waves are usually enough however large the account is.
-Double arithmetic rounds at every step and cannot be forecast, so there each wave advances one leg.
+No task holds more than two blocks at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from decimal import Decimal
-from functools import cached_property, reduce
-from itertools import count, islice
+from collections.abc import Sequence
+from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from slotdraw.functions.money import TOTAL_CENTS, sum_cents, widen
-from slotdraw.operators.groups import SplitGroups, block_rows, running_count, running_sum
+from slotdraw.functions.money import widen
+from slotdraw.operators.groups import SplitGroups, block_rows
 from slotdraw.operators.joins import lookup
-from slotdraw.operators.settlement.journal import Layout, journal_of_groups
-from slotdraw.operators.settlement.legs import forecast, outlooks, try_leg
-from slotdraw.operators.settlement.walk import reaches
-from slotdraw.sources.scratch import broadcast_if_small, new_folder, store, store_for_lookup, store_measured
-
-# A wave tries at most this many legs per account, and at most this multiple of those that the last wave kept.
-_MAX_LEGS_PER_WAVE = 20_000
-_WAVE_GROWTH = 16
-# The most copies of a block that one task makes; more are made in several shuffles.
-_FAN_OUT = 32
-
-_BLOCK = ["account_id", "block"]
-_LEG = ["account_id", "leg"]
-
-
-def _records(table: pa.Table) -> list[dict]:
-    return [
-        {name: int(value) if isinstance(value, Decimal) else value for name, value in record.items()}
-        for record in table.to_pylist()
-    ]
-
-
-def _table(records: Iterable[dict], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-
-
-def _in_order(rows: pa.Table) -> pa.ChunkedArray:
-    return rows["number"].take(pc.sort_indices(rows["position"]))
-
-
-def _deal(rows: DataFrame, legs: DataFrame) -> DataFrame:
-    """Give each leg a copy of the rows of its two blocks. The legs that share a block are consecutive."""
-    sides = F.expr("stack(2, true, slot_block, false, turn_block) AS (of_slots, block)")
-    spans = legs.select(*_LEG, sides).groupBy(*_BLOCK, "of_slots")
-    slot_block, turn_block = (F.when(F.col("of_slots") == side, F.col("block")) for side in (True, False))
-    spans, used = store_measured(
-        spans.agg(F.min("leg").alias("leg"), F.max("leg").alias("last_leg")),
-        copies=F.max(F.col("last_leg") - F.col("leg") + 1),
-        first_slots=F.min(slot_block),
-        last_slots=F.max(slot_block),
-        first_turns=F.min(turn_block),
-        last_turns=F.max(turn_block),
-    )
-    wanted = (F.col("of_slots") & F.col("block").between(used["first_slots"], used["last_slots"])) | (
-        ~F.col("of_slots") & F.col("block").between(used["first_turns"], used["last_turns"])
-    )
-    dealt = rows.where(wanted).join(broadcast_if_small(spans, used["rows"]), [*_BLOCK, "of_slots"])
-    stride = 1
-    while stride * _FAN_OUT < (used["copies"] or 0):
-        stride *= _FAN_OUT
-    while stride:
-        last = F.least("last_leg", F.col("leg") + stride * _FAN_OUT - 1)
-        dealt = dealt.withColumn("leg", F.explode(F.sequence("leg", last, F.lit(stride))))
-        dealt = dealt.repartition(*_LEG) if stride > 1 else dealt
-        stride //= _FAN_OUT
-    return dealt.drop("last_leg")
+from slotdraw.operators.settlement.journal import OPEN_SLOT, WITHDRAWAL, Layout, journal_of_groups
+from slotdraw.operators.settlement.waves import LEG, Waves, block_of, deal
+from slotdraw.sources.scratch import store_for_lookup
 
 
 class HotSettlement:
     """The journal of accounts that ``groups`` spreads over many tasks; equal to that of whole accounts."""
 
-    def __init__(
-        self,
-        groups: SplitGroups,
-        slots: DataFrame,
-        slot_order: Sequence[str],
-        withdrawals: DataFrame,
-        turn_order: Sequence[str],
-    ):
-        self.spark = slots.sparkSession
-        self.size = block_rows(self.spark)
-        self.money = dict(slots.dtypes)["balance"]
-        self.in_cents = self.money == "bigint"
-        self.cursor_type = f"struct<seq: bigint, owed: {self.money}, queue_no: bigint, value: {self.money}>"
-
-        measures = {"slot_seq": running_count(), "position": running_count(F.col("open"))}
-        if self.in_cents:
-            measures["total"] = running_sum(F.when(F.col("open"), widen("balance")))
-        block = self._block_of(F.col("position"))
-        self.slots = store(groups.scan(slots, slot_order, **measures).withColumn("block", block))
-        self.turns = store(groups.scan(withdrawals, turn_order, position=running_count()).withColumn("block", block))
-        self.queue = self.slots.where("open").withColumns({"of_slots": F.lit(True), "number": F.col("balance")})
-        self.turns = self.turns.withColumns({"of_slots": F.lit(False), "number": F.col("amount")})
-        self.rows = self.queue.drop("slot_seq", "total").unionByName(self.turns, allowMissingColumns=True)
+    def __init__(self, groups: SplitGroups, rows: DataFrame, slot_order: Sequence[str], turn_order: Sequence[str]):
+        self._groups, self._slot_order = groups, slot_order
+        size = block_rows(rows.sparkSession)
+        by_kind = SplitGroups(["account_id", "kind"], groups.ranges)
+        numbered = by_kind.number(rows, [*turn_order, *slot_order], "position")
+        self._rows = numbered.withColumn("block", block_of(F.col("position"), size))
+        self._in_cents = dict(rows.dtypes)["amount"] == "bigint"
+        self._legs = Waves(self._rows, size, groups.ranges).legs()
 
     def journal(self, layout: Layout) -> DataFrame:
         parts = []
-        if layout.withdrawal_columns is not None:
+        if layout.steps is not None:
             parts.append(self._steps(layout))
-        if layout.closing_slot_columns is not None:
+        if layout.closing is not None:
             parts.append(self._closing_slots(layout))
         return reduce(lambda steps, slots: steps.unionByName(slots, allowMissingColumns=True), parts)
 
-    def _block_of(self, position: Column) -> Column:
-        return F.call_function("div", position - 1, F.lit(self.size))
-
-    @cached_property
-    def _slot_blocks(self) -> DataFrame:
-        """One row per block of slots, with ``later_reach``: the most that the blocks after it can pay."""
-        if not self.in_cents:
-            sizes, measured = store_measured(self.queue.groupBy(*_BLOCK).count(), last=F.max("block"))
-            later = self._double_reaches(measured["last"] or 0).withColumn("block", F.col("block") - 1)
-            no_totals = dict.fromkeys(["net", "peak", "offset"], widen(F.lit(None)))
-            return store(sizes.join(later, _BLOCK, "left").withColumns(no_totals))
-        blocks = self.queue.groupBy(*_BLOCK).agg(
-            F.count("*").alias("count"),
-            sum_cents("balance").alias("net"),
-            widen(F.max("total")).alias("peak"),
-            F.max_by("total", "position").alias("end"),
-        )
-        later = Window.partitionBy("account_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-        end = F.col("end")
-        placed = {"offset": widen(end - F.col("net")), "later_reach": F.max("peak").over(later) - end}
-        return store(blocks.withColumns(placed))
-
-    def _double_reaches(self, last_block: int) -> DataFrame:
-        """Rounded sums cannot be combined, so the reach is handed back from the last block, one at a time."""
-        schema = StructType.fromDDL("account_id bigint, block bigint, later_reach double")
-
-        def extend(slots: pa.Table, later: pa.Table) -> pa.Table:
-            reach = reaches(_in_order(slots).to_pylist() + later["later_reach"].to_pylist())[0]
-            return _table([{**_records(slots[:1])[0], "later_reach": reach}], schema)
-
-        folder, later = new_folder(self.spark), self.spark.createDataFrame([], schema)
-        for block in range(last_block, 0, -1):
-            slots = self.queue.where(F.col("block") == block).select(*_BLOCK, "position", "number")
-            extended = slots.groupBy("account_id").cogroup(later.groupBy("account_id")).applyInArrow(extend, schema)
-            later = store(extended, f"{folder}/{block}")
-        return self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
-
-    @cached_property
-    def _accounts(self) -> DataFrame:
-        """One row per account that has withdrawals."""
-        turns = self.turns.groupBy("account_id").agg(F.count("*").alias("turns"))
-        queues = self._slot_blocks.groupBy("account_id").agg(
-            F.sum("count").alias("queue_length"), sum_cents("net").alias("capacity"), F.max("peak").alias("ceiling")
-        )
-        return store(turns.join(queues, "account_id", "left").fillna(0, ["queue_length", "capacity"]))
-
-    @cached_property
-    def _summaries(self) -> DataFrame:
-        """What a forecast needs: the outlooks of every block of withdrawals and the peak of every block of slots."""
-        schema = StructType.fromDDL(f"account_id bigint, block bigint, peak {TOTAL_CENTS}, limit bigint, net bigint")
-
-        def summarise(turns: pa.Table) -> pa.Table:
-            block = _records(turns[:1])[0]
-            return _table(({**block, **outlook} for outlook in outlooks(_in_order(turns).to_numpy())), schema)
-
-        turns = self.turns.select(*_BLOCK, "position", "number").groupBy(*_BLOCK).applyInArrow(summarise, schema)
-        slots = self._slot_blocks.select(*_BLOCK, "peak", F.lit(True).alias("of_slots"))
-        return store(turns.withColumn("of_slots", F.lit(False)).unionByName(slots, allowMissingColumns=True))
-
-    def _forecast(self, front: DataFrame) -> DataFrame:
-        """Extend each account's one known leg by guessed ones, up to its ``horizon``."""
-        size, schema = self.size, StructType.fromDDL(front.schema.simpleString())
-
-        def extend(known: pa.Table, summaries: pa.Table) -> pa.Table:
-            (leg,) = _records(known)
-            return _table(islice(forecast(leg, _records(summaries), size), leg["horizon"]), schema)
-
-        ahead = F.col("block") - F.when(F.col("of_slots"), F.col("slot_block")).otherwise(F.col("turn_block"))
-        near = (
-            lookup(self._summaries, front.select("account_id", "turn_block", "slot_block", "horizon"), ["account_id"])
-            .where(ahead.between(0, F.col("horizon")))
-            .select(*self._summaries.columns)
-        )
-        return store(front.groupBy("account_id").cogroup(near.groupBy("account_id")).applyInArrow(extend, schema))
-
-    def _try(self, planned: DataFrame) -> DataFrame:
-        """Walk all planned legs side by side, for their cursors only."""
-        size = self.size
-        schema = StructType.fromDDL(
-            "account_id bigint, leg bigint, turn_block bigint, slot_block bigint, turns bigint,"
-            f" entry {self.cursor_type}, entry_head bigint, entry_drawn {TOTAL_CENTS}, closed_at_nan array<bigint>,"
-            f" exit {self.cursor_type}, exit_steps bigint, head bigint, drawn {TOTAL_CENTS}, ceiling {TOTAL_CENTS}"
-        )
-
-        def run(plan: pa.Table, rows: pa.Table) -> pa.Table:
-            (leg,) = _records(plan)
-            slots, turns = rows.filter(rows["of_slots"]), rows.filter(pc.invert(rows["of_slots"]))
-            return _table(try_leg(leg, _in_order(slots).to_pylist(), _in_order(turns).to_pylist(), size), schema)
-
-        planned = planned.withColumn("leg", F.col("turn_block") + F.col("slot_block"))
-        rows = _deal(self.rows.select(*_BLOCK, "of_slots", "position", "number"), planned).drop("block")
-        slot_blocks = self._slot_blocks.select("account_id", F.col("block").alias("slot_block"), "offset", "later_reach")
-        plans = planned.join(slot_blocks, ["account_id", "slot_block"], "left").fillna(0, ["offset"])
-        return plans.groupBy(*_LEG).cogroup(rows.groupBy(*_LEG)).applyInArrow(run, schema)
-
-    @cached_property
-    def _legs(self) -> DataFrame:
-        """Every leg of every account, each entered where the one before it was left."""
-        front = self._accounts.withColumns(
-            {
-                "cursor": F.expr(f"CAST(struct(1, NULL, 1, NULL) AS {self.cursor_type})"),
-                "head": F.lit(1).cast("long"),
-                "drawn": widen(F.lit(0 if self.in_cents else None)),
-                "horizon": F.lit(_MAX_LEGS_PER_WAVE).cast("long"),
-            }
-        )
-        folder = new_folder(self.spark)
-        for wave in count():
-            known = front.select(
-                *("account_id", "turns", "cursor", "head", "drawn", "ceiling", "horizon"),
-                self._block_of(F.col("cursor.seq")).alias("turn_block"),
-                self._block_of(F.col("cursor.queue_no")).alias("slot_block"),
-                widen(F.lit(None)).alias("level"),
-            )
-            tried = self._try(self._forecast(known) if self.in_cents else known)
-            kept, measured = store_measured(_joined_up(tried), f"{folder}/{wave}", unfinished=F.count_if("is_front"))
-            if not measured["unfinished"]:
-                return self.spark.read.schema(kept.schema).parquet(folder, recursiveFileLookup=True)
-            front = kept.where("is_front").withColumnRenamed("exit", "cursor")
-
     def _steps(self, layout: Layout) -> DataFrame:
         """Settle every leg like a small account, then shift its numbers to their place in the whole."""
-        crossing = Window.partitionBy("account_id", "exit.seq").orderBy("leg")
+        one_withdrawal = Window.partitionBy("account_id", "exit.seq").orderBy("leg")
         in_account = Window.partitionBy("account_id").orderBy("leg")
         legs = store_for_lookup(
-            self._legs.withColumn("exit_steps", F.sum("exit_steps").over(crossing))
+            self._legs.withColumn("exit_steps", F.sum("exit_steps").over(one_withdrawal))
             .withColumn("entry_steps", F.lag("exit_steps").over(in_account))
-            .join(self._accounts.select("account_id", "queue_length", "capacity"), "account_id")
-            .select(*_LEG, "entry", "entry_head", "entry_drawn", "entry_steps", "exit", "queue_length", "capacity")
-        )
-        of_slots, position = F.col("of_slots"), F.col("position")
-        in_leg = F.when(of_slots, position.between(F.col("entry_head"), F.col("exit.queue_no"))).otherwise(
-            position.between(F.col("entry.seq"), F.col("exit.seq"))
+            .select(*LEG, "entry", "entry_head", "entry_drawn", "entry_steps", "exit", "queue_length", "capacity")
         )
-        begun = F.when(of_slots & (position == F.col("entry.queue_no")), F.col("entry.value")).when(
-            ~of_slots & (position == F.col("entry.seq")), F.col("entry.owed")
-        )
-        carried = [*layout.withdrawal_columns, *layout.drawn_slot_columns]
-        rows = (
-            _deal(self.rows, self._legs)
-            .join(legs, _LEG)
-            .where(in_leg)
-            .select(*_LEG, "open", "position", F.coalesce(begun, "number").alias("number"), *carried)
-        )
-        # A withdrawal that goes on into the next leg draws its rest from a stand-in, whose row is dropped.
-        goes_on = F.col("exit.owed").isNotNull()
-        stand_ins = legs.where(goes_on).select(
-            *_LEG,
-            F.lit(True).alias("open"),
-            F.col("exit.queue_no").alias("position"),
-            F.when(F.isnan("exit.owed"), 0).otherwise(F.col("exit.owed")).alias("number"),
-        )
-        steps_only = Layout(layout.withdrawal_columns, layout.drawn_slot_columns, None)
-        steps = journal_of_groups(rows.unionByName(stand_ins, allowMissingColumns=True), _LEG, ["position"], steps_only)
-
+        drawn = widen(F.col("drawn") + F.col("entry_drawn"))
         shifted = {
             "seq": F.col("seq") + F.col("entry.seq") - 1,
+            "amount": F.col("whole_amount"),
             "queue_no": F.col("queue_no") + F.col("entry_head") - 1,
             "step": F.col("step") + F.coalesce(F.when(F.col("seq") == 1, F.col("entry_steps")), F.lit(0)),
             "open_slots": F.col("open_slots") + F.greatest(F.col("queue_length") - F.col("exit.queue_no"), F.lit(0)),
+            "drawn": drawn,
+            "funds_left": widen(F.col("capacity") - drawn),
+        }
+        sources = {"amount": "whole_amount", "funds_left": "drawn"}
+        in_leg = dict.fromkeys(["seq", "queue_no", *(sources.get(name, name) for name in layout.steps)])
+        steps = journal_of_groups(self._rows_by_leg(legs), LEG, ["position"], Layout(in_leg, None, layout.slot_columns))
+        on_stand_in = F.col("exit.owed").isNotNull() & shifted["queue_no"].eqNullSafe(F.col("exit.queue_no"))
+        columns = (shifted[name].alias(name) if name in shifted else name for name in layout.steps)
+        return steps.join(legs, LEG).where(~on_stand_in).select("account_id", *columns)
+
+    def _rows_by_leg(self, legs: DataFrame) -> DataFrame:
+        """Each leg's slots and withdrawals, with what is left of those that an earlier leg began."""
+        position = F.col("position")
+        in_leg = F.when(
+            F.col("kind") == OPEN_SLOT, position.between(F.col("entry_head"), F.col("exit.queue_no"))
+        ).otherwise(position.between(F.col("entry.seq"), F.col("exit.seq")))
+        begun_slot = F.col("balance").isNotNull() & (position == F.col("entry.queue_no"))
+        begun_withdrawal = F.col("amount").isNotNull() & (position == F.col("entry.seq"))
+        left = {
+            "whole_amount": F.col("amount"),
+            "balance": F.coalesce(F.when(begun_slot, F.col("entry.value")), "balance"),
+            "amount": F.coalesce(F.when(begun_withdrawal, F.col("entry.owed")), "amount"),
         }
-        if self.in_cents:
-            drawn = widen(F.col("drawn") + F.col("entry_drawn"))
-            shifted |= {"drawn": drawn, "funds_left": widen(F.col("capacity") - drawn)}
-        on_stand_in = goes_on & F.col("queue_no").eqNullSafe(F.col("exit.queue_no"))
-        return steps.join(legs, _LEG).withColumns(shifted).where(~on_stand_in).select(*steps.columns).drop("leg")
+        rows = deal(self._rows, self._legs).join(legs, LEG).where(in_leg).withColumns(left)
+        # A withdrawal that goes on into the next leg draws its rest from a stand-in slot, whose step is dropped.
+        stand_ins = legs.where("exit.owed IS NOT NULL").select(
+            *LEG,
+            F.lit(OPEN_SLOT).alias("kind"),
+            F.col("exit.queue_no").alias("position"),
+            F.when(F.isnan("exit.owed"), 0).otherwise(F.col("exit.owed")).alias("balance"),
+        )
+        return rows.select(*self._rows.columns, "leg", "whole_amount").unionByName(stand_ins, allowMissingColumns=True)
 
     def _closing_slots(self, layout: Layout) -> DataFrame:
-        """Slots before an account's last cursor are empty, and those after it are untouched."""
+        """Open slots before an account's last cursor are empty, and those after it are untouched."""
         ends = store_for_lookup(self._legs.where(F.col("exit.seq") > F.col("turns")).select("account_id", "exit"))
-        position, last = F.col("position"), F.col("exit.queue_no")
-        left = F.when(F.col("open"), F.when(position < last, 0).when(position == last, F.col("exit.value")))
-        slots = lookup(self.slots, ends, ["account_id"], "left")
-        if not self.in_cents:
-            # An infinite amount taken from an infinite slot closes it at NaN, not at 0.
-            at_nan = self._legs.selectExpr("account_id", "explode(closed_at_nan) AS position", "true AS open")
+        slots = lookup(self._rows.where(F.col("kind") != WITHDRAWAL), ends, ["account_id"], "left")
+        is_open, position, last = F.col("kind") == OPEN_SLOT, F.col("position"), F.col("exit.queue_no")
+        left = F.when(position < last, 0).when(position == last, F.col("exit.value"))
+        if not self._in_cents:
+            at_nan = self._legs.select("account_id", F.explode("closed_at_nan").alias("position"))
             slots = lookup(slots, at_nan.withColumn("nan", F.lit(math.nan)), at_nan.columns, "left")
             left = F.coalesce("nan", left)
-        return slots.select(
-            "account_id",
-            *layout.closing_slot_columns,
-            "slot_seq",
-            F.coalesce(left, "balance").alias("value_after"),
-            left.isNotNull().alias("walked"),
+        left = F.when(is_open, left)
+        slots = slots.withColumns(
+            {"open": is_open, "value_after": F.coalesce(left, "balance"), "walked": left.isNotNull()}
         )
-
-
-def _joined_up(tried: DataFrame) -> DataFrame:
-    """Keep each account's legs up to the first wrong guess, and mark the last if the walk must go on from it."""
-    account = Window.partitionBy("account_id")
-    in_order = account.orderBy("leg")
-    follows = F.coalesce(F.col("entry") == F.lag("exit").over(in_order), F.lit(True))
-    kept = tried.withColumn("follows", follows).withColumn("follows", F.min("follows").over(in_order)).where("follows")
-    return kept.drop("follows").withColumns(
-        {
-            "is_front": F.lead("leg").over(in_order).isNull() & (F.col("exit.seq") <= F.col("turns")),
-            "horizon": F.least(F.count("*").over(account) * _WAVE_GROWTH, F.lit(_MAX_LEGS_PER_WAVE)),
-        }
-    )
+        if "slot_seq" in layout.closing:
+            order = [*self._slot_order, "position"]
+            columns = dict.fromkeys(["account_id", *order, *layout.closing])
+            slots = self._groups.number(slots.select([name for name in columns if name != "slot_seq"]), order, "slot_seq")
+        return slots.select("account_id", *layout.closing)

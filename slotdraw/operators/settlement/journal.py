@@ -5,7 +5,7 @@ A group is an ordinary account, or one leg of a hot account.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -14,82 +14,67 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import widen
+from slotdraw.functions.money import TOTAL_CENTS, arrow_totals, summable
 from slotdraw.operators.settlement.walk import walk
+from slotdraw.operators.sorted_groups import group_starts, map_sorted_groups
 
-_OUTPUT_BATCH_ROWS = 50_000
-# Running totals leave Python as two 64-bit sums, of the high and of the low bits, so that none overflows.
-_LOW_BITS = 32
+# Slots and withdrawals travel in one table, told apart by its column ``kind``.
+CLOSED_SLOT, OPEN_SLOT, WITHDRAWAL = range(3)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Which journal rows to make, and which input columns each kind carries. ``None`` leaves a kind out."""
-
-    withdrawal_columns: Sequence[str] | None
-    drawn_slot_columns: Sequence[str]
-    closing_slot_columns: Sequence[str] | None
+def in_one_table(slots: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    slots = slots.withColumn("kind", F.when(F.col("open"), OPEN_SLOT).otherwise(CLOSED_SLOT)).drop("open")
+    return slots.unionByName(withdrawals.withColumn("kind", F.lit(WITHDRAWAL)), allowMissingColumns=True)
 
 
-def group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """The positions at which a new key begins in sorted rows."""
-    columns = [rows[key].to_numpy() for key in keys]
-    return np.flatnonzero(np.r_[True, np.logical_or.reduce([column[1:] != column[:-1] for column in columns])])
+def balance_or_amount() -> Column:
+    return F.coalesce("balance", "amount").alias("number")
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Cut sorted batches anew so that no group is divided. Many small groups share a table."""
-    held = []
-    for batch in batches:
-        last = int(group_starts(batch, keys)[-1])
-        if last or (held and not held[-1].select(keys)[-1:].equals(batch.select(keys)[:1])):
-            yield pa.Table.from_batches([*held, batch[:last]]).combine_chunks()
-            held = []
-        held.append(batch[last:])
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+@dataclass(frozen=True)
+class Layout:
+    """The columns wanted on step rows and on closing-slot rows. ``None`` leaves that kind of row out."""
 
+    steps: Sequence[str] | None
+    closing: Sequence[str] | None
+    slot_columns: Sequence[str]  # the input columns that a step takes from its slot, not from its withdrawal
 
-def map_sorted_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    function: Callable[[pa.Table], pa.Table],
-    output_types: dict[str, str],
-) -> DataFrame:
-    """Apply ``function`` to tables of whole, sorted groups, without the cost of one call per group."""
+    @property
+    def columns(self) -> list[str]:
+        return list(dict.fromkeys([*(self.steps or ()), *(self.closing or ())]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _whole_groups(batches, list(keys)):
-            yield from function(groups).select(list(output_types)).to_batches(_OUTPUT_BATCH_ROWS)
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in output_types.items())
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+def _computed_types(money: str) -> dict[str, str]:
+    return {
+        **dict.fromkeys(["seq", "step", "queue_no", "open_slots", "slot_seq"], "bigint"),
+        **dict.fromkeys(["amount", "balance", "value_before", "taken", "value_after", "remainder"], money),
+        **dict.fromkeys(["last_step", "open", "walked"], "boolean"),
+        **dict.fromkeys(["drawn", "funds_left"], TOTAL_CENTS),
+    }
 
 
-class _Part:
-    """Some of a table's rows, with the group of each and the bounds of each group among them."""
+class _Selection:
+    """Some of a table's rows, with the group of each, its place in the group, and each group's bounds among them."""
 
     def __init__(self, chosen: np.ndarray, starts: np.ndarray):
         self.rows = np.flatnonzero(chosen)
         self.bounds = np.r_[np.searchsorted(self.rows, starts), len(self.rows)]
         self.group = np.repeat(np.arange(len(starts)), np.diff(self.bounds))
-        self.position = np.arange(len(self.rows)) - self.bounds[self.group] + 1
+        self.place = np.arange(len(self.rows)) - self.bounds[self.group] + 1
 
     def ranges(self) -> Iterator[range]:
         return (range(*bounds) for bounds in pairwise(self.bounds.tolist()))
 
 
-class _Walked:
-    """A table of whole groups after every group has been settled."""
+class _SettledGroups:
+    """A table of whole groups after every group has been walked."""
 
     def __init__(self, table: pa.Table, keys: Sequence[str]):
-        self.table, self.keys = table, keys
+        self.table, self.keys = table, list(keys)
         self.starts = group_starts(table, keys)
-        self.is_slot = table["open"].is_valid().to_numpy()
-        self.queue = _Part(table["open"].fill_null(False).to_numpy(), self.starts)
-        self.turns = _Part(~self.is_slot, self.starts)
-        self.numbers = table["number"].to_numpy()
+        self.kinds, self.numbers = table["kind"].to_numpy(), table["number"].to_numpy()
+        self.queue = _Selection(self.kinds == OPEN_SLOT, self.starts)
+        self.turns = _Selection(self.kinds == WITHDRAWAL, self.starts)
         self.values = self.numbers[self.queue.rows].tolist()
         amounts = self.numbers[self.turns.rows].tolist()
         walks = (
@@ -97,99 +82,88 @@ class _Walked:
             for slots, turns in zip(self.queue.ranges(), self.turns.ranges())
             if turns
         )
-        money = self.numbers.dtype
-        fields = [("turn", "i8"), ("slot", "i8"), ("step", "i8"), ("value", money), ("owed", money)]
-        self.steps = np.fromiter(chain.from_iterable(walks), fields)
-
-    def _take(self, names: Sequence[str], rows: np.ndarray | pa.Array) -> dict[str, pa.ChunkedArray]:
-        return {name: self.table[name].take(rows) for name in names}
+        fields = np.fromiter(chain.from_iterable(chain.from_iterable(walks)), self.numbers.dtype).reshape(-1, 5).T
+        self.turn, self.slot, self.step = fields[:3].astype(np.int64, order="C")
+        self.value, self.owed = fields[3:].copy(order="C")
 
     def step_rows(self, layout: Layout) -> pa.Table:
-        turn, slot, step, value, owed = (np.ascontiguousarray(self.steps[name]) for name in self.steps.dtype.names)
+        turn, slot, step, value, owed = self.turn, self.slot, self.step, self.value, self.owed
         group, idle, covers = self.turns.group[turn], step == 0, value >= owed
         with np.errstate(invalid="ignore", over="ignore"):
             after, remainder = np.where(covers, value - owed, 0), np.where(covers, 0, owed - value)
         taken = np.where(covers & ~idle, owed, value)
-        draw = {
+        turn_rows = self.turns.rows[turn]
+        slot_rows = pa.array(np.r_[self.queue.rows, 0][slot], mask=idle)
+        of_draw = {
             "queue_no": slot - self.queue.bounds[group] + 1,
             "value_before": value,
             "taken": taken,
             "value_after": after,
             "remainder": remainder,
         }
-        return pa.table(
-            {
-                **self._take([*self.keys, *layout.withdrawal_columns], self.turns.rows[turn]),
-                **self._take(layout.drawn_slot_columns, pa.array(np.r_[self.queue.rows, 0][slot], mask=idle)),
-                **{name: pa.array(column, mask=idle) for name, column in draw.items()},
-                **(self._totals(taken, group) if taken.dtype.kind == "i" else {}),
-                "seq": self.turns.position[turn],
-                "step": step,
-                "last_step": np.diff(turn, append=-1) != 0,
-                "open_slots": self.queue.bounds[group + 1] - slot - (~idle & ~(after > 0)),
-            }
-        )
+        of_step = {
+            "seq": self.turns.place[turn],
+            "amount": self.numbers[turn_rows],
+            "step": step,
+            "last_step": np.diff(turn, append=-1) != 0,
+            "open_slots": self.queue.bounds[group + 1] - slot - (~idle & ~(after > 0)),
+        }
 
-    def _totals(self, taken: np.ndarray, group: np.ndarray) -> dict[str, np.ndarray]:
-        first_step = np.searchsorted(group, np.arange(len(self.starts)))[group]
-        halves = zip(np.divmod(taken, 1 << _LOW_BITS), np.divmod(self.numbers[self.queue.rows], 1 << _LOW_BITS))
-        totals = {}
-        for half, (draws, opening) in zip(("high", "low"), halves):
-            drawn, capacity = np.r_[0, draws.cumsum()], np.diff(np.r_[0, opening.cumsum()][self.queue.bounds])
-            totals[f"drawn_{half}"] = drawn[1:] - drawn[first_step]
-            totals[f"funds_left_{half}"] = capacity[group] - totals[f"drawn_{half}"]
-        return totals
+        def column(name: str) -> np.ndarray | pa.Array | pa.ChunkedArray:
+            if name in of_step:
+                return of_step[name]
+            if name in of_draw:
+                return pa.array(of_draw[name], mask=idle)
+            if name == "drawn":
+                return arrow_totals(self._drawn(taken, group))
+            if name == "funds_left":
+                return arrow_totals(self._capacities()[group] - self._drawn(taken, group))
+            return self.table[name].take(slot_rows if name in layout.slot_columns else turn_rows)
+
+        return pa.table({name: column(name) for name in [*self.keys, *layout.steps]})
+
+    def _drawn(self, taken: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """For each step, the total taken in its group so far."""
+        totals = np.r_[0, summable(taken).cumsum()]
+        first_steps = np.searchsorted(group, np.arange(len(self.starts)))
+        return totals[1:] - totals[first_steps[group]]
+
+    def _capacities(self) -> np.ndarray:
+        """For each group, the total of its open slots at the start."""
+        return np.diff(np.r_[0, summable(self.numbers[self.queue.rows]).cumsum()][self.queue.bounds])
 
     def closing_rows(self, layout: Layout) -> pa.Table:
-        slots = _Part(self.is_slot, self.starts)
+        slots = _Selection(self.kinds != WITHDRAWAL, self.starts)
         final, walked = self.numbers.copy(), np.zeros(len(self.numbers), bool)
         final[self.queue.rows] = self.values
-        walked[self.queue.rows[self.steps["slot"][self.steps["step"] > 0]]] = True
-        return pa.table(
-            {
-                **self._take([*self.keys, *layout.closing_slot_columns], slots.rows),
-                "slot_seq": slots.position,
-                "value_after": final[slots.rows],
-                "walked": walked[slots.rows],
-            }
-        )
+        walked[self.queue.rows[self.slot[self.step > 0]]] = True
+        computed = {
+            "slot_seq": slots.place,
+            "balance": self.numbers[slots.rows],
+            "open": self.kinds[slots.rows] == OPEN_SLOT,
+            "value_after": final[slots.rows],
+            "walked": walked[slots.rows],
+        }
 
+        def column(name: str) -> np.ndarray | pa.ChunkedArray:
+            return computed[name] if name in computed else self.table[name].take(slots.rows)
 
-def _whole_total(name: str) -> Column:
-    high, low = F.col(f"{name}_high"), F.col(f"{name}_low")
-    fits_64_bits = F.abs(high) < 1 << (62 - _LOW_BITS)
-    return F.when(fits_64_bits, widen(high * (1 << _LOW_BITS) + low)).otherwise(
-        widen(widen(high) * (1 << _LOW_BITS) + low)
-    )
+        return pa.table({name: column(name) for name in [*self.keys, *layout.closing]})
 
 
 def journal_of_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], layout: Layout) -> DataFrame:
-    """Settle each group of ``rows`` on its own. ``Settlement`` describes the result.
-
-    ``rows`` holds slots (``open`` true or false) and withdrawals (``open`` null) together, with the value
-    or amount in ``number``.
-    """
+    """Settle each group of ``rows``, as ``in_one_table`` makes them. ``Settlement`` describes the result."""
     types = dict(rows.dtypes)
-    money = types["number"]
-    totals = ["drawn", "funds_left"] if money == "bigint" and layout.withdrawal_columns is not None else []
-    halves = [f"{total}_{half}" for total in totals for half in ("high", "low")]
-    output = {name: types[name] for name in keys}
-    if layout.withdrawal_columns is not None:
-        output |= {name: types[name] for name in [*layout.withdrawal_columns, *layout.drawn_slot_columns]}
-        output |= dict.fromkeys(["seq", "step", "queue_no", "open_slots", *halves], "bigint")
-        output |= dict.fromkeys(["value_before", "taken", "value_after", "remainder"], money)
-        output |= {"last_step": "boolean"}
-    if layout.closing_slot_columns is not None:
-        output |= {name: types[name] for name in layout.closing_slot_columns}
-        output |= {"slot_seq": "bigint", "value_after": money, "walked": "boolean"}
+    computed = _computed_types(types["amount"])
+    carried = [name for name in layout.columns if name not in computed]
+    outputs = {name: computed.get(name) or types[name] for name in [*keys, *layout.columns]}
 
     def settle(groups: pa.Table) -> pa.Table:
-        walked, parts = _Walked(groups, keys), []
-        if layout.withdrawal_columns is not None:
-            parts.append(walked.step_rows(layout))
-        if layout.closing_slot_columns is not None:
-            parts.append(walked.closing_rows(layout))
+        settled, parts = _SettledGroups(groups, keys), []
+        if layout.steps is not None:
+            parts.append(settled.step_rows(layout))
+        if layout.closing is not None:
+            parts.append(settled.closing_rows(layout))
         return pa.concat_tables(parts, promote_options="default")
 
-    journal = map_sorted_groups(rows, keys, order, settle, output)
-    return journal.withColumns({total: _whole_total(total) for total in totals}).drop(*halves)
+    return map_sorted_groups(rows, keys, order, settle, ["kind", balance_or_amount(), *carried], outputs)

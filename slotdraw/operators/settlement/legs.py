@@ -4,14 +4,18 @@ A leg is entered at a cursor and left at the cursor where either block runs out.
 many legs can be forecast from block summaries, so that the legs can be tried side by side. A forecast is
 only ever a guess: a leg counts once its entry equals the exit of the leg before it.
 
-Records are plain dicts with the fields of the schemas in ``hot_accounts``. Money positions (``drawn``,
-``level``, ``ceiling``, ``offset``, a slot block's ``peak``) are running totals from the account's start.
+These functions run inside the tasks of ``waves``, on records with the fields of its schemas. Four fields are
+points on the running total of the account's slots:
+
+``drawn``    how much had been drawn when the leg's block of withdrawals began
+``level``    the most that had been drawn at any time before the leg, which decides the slot that is reached
+``ceiling``  the most that can ever be drawn; a withdrawal is paid if it fits below it
+``offset``   the total of the slots in earlier blocks
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -19,12 +23,10 @@ import numpy as np
 
 from slotdraw.operators.settlement.walk import Number, walk
 
-_NOTHING_MOVES = {"peak": None, "net": 0}
-
 
 def _cursor(seq: int, queue_no: int, owed: Number | None = None, value: Number | None = None) -> dict:
     """The withdrawal in turn and the slot last reached, with what is left of either if it was begun."""
-    return {"seq": seq, "owed": owed, "queue_no": queue_no, "value": value}
+    return {"seq": seq, "queue_no": queue_no, "owed": owed, "value": value}
 
 
 def outlooks(amounts: np.ndarray) -> Iterator[dict]:
@@ -43,27 +45,26 @@ def outlooks(amounts: np.ndarray) -> Iterator[dict]:
             yield {"peak": peak, "limit": limit, "net": int(drawn[-1])}
 
 
-def _applies(outlook: dict, funds: int) -> bool:
-    peak, limit = outlook["peak"], outlook["limit"]
-    return (peak is None or peak <= funds) and (limit is None or funds < limit)
+def _outlook_for(leg: dict, candidates: list[dict]) -> dict | None:
+    """What the leg's block of withdrawals will do, if that is known for the funds it meets."""
+    if leg["ceiling"] is None:
+        return {"peak": None, "net": 0}
+    funds = leg["ceiling"] - leg["drawn"]
+    for outlook in candidates:
+        peak, limit = outlook["peak"], outlook["limit"]
+        if (peak is None or peak <= funds) and (limit is None or funds < limit):
+            return outlook
+    return None
 
 
-def forecast(front: dict, summaries: list[dict], size: int) -> Iterator[dict]:
+def forecast(front: dict, slot_peaks: dict[int, int], turn_outlooks: dict[int, list[dict]], size: int) -> Iterator[dict]:
     """The leg at the known cursor, then guessed legs for as long as the outlooks apply."""
-    slot_peaks, turn_outlooks = {}, defaultdict(list)
-    for summary in summaries:
-        if summary["of_slots"]:
-            slot_peaks[summary["block"]] = summary["peak"]
-        else:
-            turn_outlooks[summary["block"]].append(summary)
     yield front
-    leg, ceiling, level = dict(front), front["ceiling"], None
-    passed = slot_peaks.get(leg["slot_block"])
+    leg, level, passed = dict(front), None, slot_peaks.get(front["slot_block"])
     while True:
-        fitting = (each for each in turn_outlooks[leg["turn_block"]] if _applies(each, ceiling - leg["drawn"]))
-        outlook = _NOTHING_MOVES if ceiling is None else next(fitting, None)
+        outlook = _outlook_for(leg, turn_outlooks[leg["turn_block"]])
         if outlook is None or outlook["peak"] is not None:
-            top = ceiling if outlook is None else leg["drawn"] + outlook["peak"]
+            top = leg["ceiling"] if outlook is None else leg["drawn"] + outlook["peak"]
             level = top if level is None else max(level, top)
         while level is not None and leg["slot_block"] + 1 in slot_peaks and passed < level:
             leg["slot_block"] += 1
@@ -124,24 +125,25 @@ def try_leg(leg: dict, values: list[Number], amounts: list[Number], size: int) -
     # One last slot stands for all later blocks. The leg ends when a withdrawal touches it.
     if leg["later_reach"] is not None:
         values.append(leg["later_reach"])
-    last = None
+    last_drawn = None
     for turn, slot, step, _, owed in walk(values, range(head, len(values)), amounts, range(first_turn, len(amounts))):
         if step and slot == count:
             leaves_at, head = _cursor(first_seq + turn, first_slot + count, owed=owed), count
             walked["exit_steps"] = step - 1
             break
-        last = slot if step else last
+        last_drawn = slot if step else last_drawn
     else:
         leaves_at = {**entry, "seq": first_seq + len(amounts), "owed": None}
-        if last is not None:
-            leaves_at |= {"queue_no": first_slot + last, "value": values[last]}
-            head = last + (not values[last] > 0)
+        if last_drawn is not None:
+            leaves_at |= {"queue_no": first_slot + last_drawn, "value": values[last_drawn]}
+            head = last_drawn + (not values[last_drawn] > 0)
 
     if in_cents:
         drawn = total_at_end - sum(values[head:count])
         walked["ceiling"] = drawn + max(accumulate(values[head:])) if head < len(values) else None
         walked["drawn"] = drawn if leaves_at["owed"] is None else leg["drawn"]
     else:
+        # An infinite amount taken from an infinite slot closes it at NaN, not at 0.
         closed = range(walked["entry_head"], first_slot + head)
         walked["closed_at_nan"] = [queue_no for queue_no in closed if math.isnan(values[queue_no - first_slot])]
     yield {**walked, "exit": leaves_at, "head": first_slot + head}

@@ -20,19 +20,19 @@ class SlotQueue:
         self.walked: set[int] = set()
 
     def add(self, slot: int) -> None:
-        self._insert(slot, self.values[slot], self.values[slot])
+        self._insert(slot, self.values[slot], max(self.values[slot], 0))
 
-    def add_rest(self, slot: int, total: int, reach: int) -> None:
-        """Let ``slot`` stand for further slots that are not at hand, given their total and the most they can pay."""
+    def add_rest(self, slot: int, total: int, positive_total: int) -> None:
+        """Let ``slot`` stand for further slots that are not at hand, given their total and that of the positive ones."""
         self._rest = slot
-        self._insert(slot, total, reach)
+        self._insert(slot, total, positive_total)
 
-    def _insert(self, slot: int, total: int, reach: int) -> None:
+    def _insert(self, slot: int, total: int, positive_total: int) -> None:
         insort(self._slots, slot, lo=self._head)
         self.funds += total
-        self._bound = max(self._bound, 0) + max(reach, 0)
+        self._bound = max(self._bound, 0) + positive_total
         if self._rest is not None and slot >= self._rest:
-            self._rest_bound += max(reach, 0)
+            self._rest_bound += positive_total
 
     def withdraw(self, amount: int) -> bool | None:
         """Pay ``amount`` or refuse it. None, and no change, if that depends on the slots that are not at hand."""

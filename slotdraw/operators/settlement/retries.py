@@ -6,8 +6,9 @@ An ordinary account goes through all its days in one task. Hot accounts take one
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import pairwise
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 from slotdraw.operators.groups import Groups, SplitGroups, hot_accounts
 from slotdraw.operators.joins import with_key_in, without_key_in
 from slotdraw.operators.settlement.engine import SLOT_ORDER, TURN_ORDER, Settlement
-from slotdraw.operators.settlement.journal import group_starts, map_sorted_groups
+from slotdraw.operators.settlement.journal import OPEN_SLOT, WITHDRAWAL, balance_or_amount, in_one_table
 from slotdraw.operators.settlement.queue import SlotQueue
-from slotdraw.sources.scratch import new_folder, store, store_measured
+from slotdraw.operators.sorted_groups import group_bounds, map_sorted_groups
+from slotdraw.sources.scratch import store, store_measured
 
 _ACCOUNT = ["account_id"]
 _RESULT = {**dict.fromkeys(["account_id", "seq", *TURN_ORDER, "retries"], "bigint"), "paid_on": "date"}
+# Inside a task, the day of a slot that exists from the start, and of a withdrawal that is never paid.
+_NO_DAY = -(2**31)
 
 
 def retry_after_topups(slots: DataFrame, withdrawals: DataFrame, topups: DataFrame) -> DataFrame:
@@ -37,60 +41,69 @@ def retry_after_topups(slots: DataFrame, withdrawals: DataFrame, topups: DataFra
     return hot_accounts(*inputs).apply(retry, *inputs)
 
 
-def _replay_days(table: pa.Table) -> pa.Table:
-    values, is_open, amounts = (table[name].to_pylist() for name in ("balance", "open", "amount"))
-    days = table["day"].cast(pa.int32()).to_pylist()
-    seq, retries, paid_on = {}, defaultdict(int), {}
-    for start, stop in pairwise([*group_starts(table, _ACCOUNT).tolist(), len(table)]):
-        queue, arriving, first_turn = SlotQueue(values), defaultdict(list), start
-        while first_turn < stop and amounts[first_turn] is None:
-            arriving[days[first_turn]] += [first_turn] if is_open[first_turn] else []
-            first_turn += 1
-        for slot in arriving.pop(None, []):
+def _retry_account(rows: range, kinds: list[int], numbers: list[int], days: list[int]) -> Iterator[tuple]:
+    """For each withdrawal that fails at first: its row, its turn, its retries and the day it is paid."""
+    turns = [row for row in rows if kinds[row] == WITHDRAWAL]
+    arriving = defaultdict(list)
+    for row in rows[: len(rows) - len(turns)]:
+        arriving[days[row]] += [row] if kinds[row] == OPEN_SLOT else []
+    queue, waiting, topup_days = SlotQueue(numbers), turns, sorted(arriving.keys() - {_NO_DAY})
+    for retries, day in enumerate([_NO_DAY, *topup_days]):
+        for slot in arriving[day]:
             queue.add(slot)
-        failed = [turn for turn in range(first_turn, stop) if not queue.withdraw(amounts[turn])]
-        seq.update((turn, turn - first_turn + 1) for turn in failed)
-        for day in sorted(arriving):
-            for slot in arriving[day]:
-                queue.add(slot)
-            for turn in failed:
-                retries[turn] += 1
-                if queue.withdraw(amounts[turn]):
-                    paid_on[turn] = day
-            failed = [turn for turn in failed if turn not in paid_on]
-    return (
-        table.take(pa.array(seq.keys(), pa.int64()))
-        .append_column("seq", pa.array(seq.values(), pa.int64()))
-        .append_column("retries", pa.array([retries[turn] for turn in seq], pa.int64()))
-        .append_column("paid_on", pa.array(map(paid_on.get, seq), pa.date32()))
-    )
+        tried, waiting = waiting, []
+        for turn in tried:
+            if not queue.withdraw(numbers[turn]):
+                waiting.append(turn)
+            elif retries:
+                yield turn, turn - turns[0] + 1, retries, day
+    for turn in waiting:
+        yield turn, turn - turns[0] + 1, len(topup_days), _NO_DAY
+
+
+def _retry_accounts(table: pa.Table) -> pa.Table:
+    columns = table["kind"], table["number"], table["day"].cast(pa.int32()).fill_null(_NO_DAY)
+    kinds, numbers, days = (column.to_numpy().tolist() for column in columns)
+    accounts = (_retry_account(range(*bounds), kinds, numbers, days) for bounds in group_bounds(table, _ACCOUNT))
+    failed = np.array([each for account in accounts for each in account], np.int64).reshape(-1, 4)
+    rows, seq, retries, paid_on = failed.T.copy()
+    taken = {name: table[name].take(rows) for name in ("account_id", "withdraw_order", "number")}
+    paid_on = pa.array(paid_on.astype(np.int32), pa.date32(), mask=paid_on == _NO_DAY)
+    return pa.table({**taken, "amount": taken["number"], "seq": seq, "retries": retries, "paid_on": paid_on})
 
 
 def _in_one_task(slots: DataFrame, withdrawals: DataFrame, topups: DataFrame) -> DataFrame:
-    rows = slots.unionByName(topups, allowMissingColumns=True).unionByName(withdrawals, allowMissingColumns=True)
-    return map_sorted_groups(rows, _ACCOUNT, [*TURN_ORDER, *SLOT_ORDER], _replay_days, _RESULT)
-
-
-def _still_open(journal: DataFrame) -> DataFrame:
-    slots = journal.where("open AND (value_after > 0 OR NOT walked)")
-    return slots.select("account_id", "balance_order", "rank", F.col("value_after").alias("balance"), "open")
+    rows = in_one_table(slots.unionByName(topups, allowMissingColumns=True), withdrawals)
+    inputs = ["kind", balance_or_amount(), "withdraw_order", "day"]
+    return map_sorted_groups(rows, _ACCOUNT, [*TURN_ORDER, *SLOT_ORDER], _retry_accounts, inputs, _RESULT)
 
 
 def _day_by_day(slots: DataFrame, withdrawals: DataFrame, topups: DataFrame) -> DataFrame:
-    spark = slots.sparkSession
-    topups, measured = store_measured(topups.withColumn("rank", F.lit(0)), days=F.collect_set("day"))
-    journal = store(Settlement(slots, withdrawals).journal().where("paid IS NOT TRUE"))
-    slots = _still_open(journal.withColumn("rank", F.col("slot_seq")))
-    failed = journal.where("NOT paid").selectExpr("account_id", "seq AS turn", *TURN_ORDER, "0L AS retries")
-    folder = new_folder(spark)
+    """The state between two days is one stored table: the open slots, and every withdrawal that failed at first."""
+    topups, measured = store_measured(topups, days=F.collect_set("day"))
+    still_open = F.expr("open AND (value_after > 0 OR NOT walked)")
+    first_run = Settlement(slots, withdrawals).journal(
+        ["seq", *TURN_ORDER, "paid"], ["balance_order", "balance", "open", "value_after", "walked"]
+    )
+    state = first_run.where(~F.col("paid") | still_open).selectExpr(
+        *("account_id", "seq AS turn", *TURN_ORDER, "0L AS retries", "CAST(NULL AS date) AS paid_on"),
+        *("balance_order", "balance AS opening", "value_after AS balance"),
+    )
     for day in sorted(measured["days"]):
-        added = topups.where(F.col("day") == day).drop("day")
-        rerun = with_key_in(failed, added, _ACCOUNT).withColumn("retries", F.col("retries") + 1)
-        settlement = Settlement(slots.unionByName(added), rerun, slot_order=["balance_order", "rank"], turn_order=["turn"])
-        journal = store(settlement.journal())
-        store(journal.where("last_step AND paid").select(*failed.columns, F.lit(day).alias("paid_on")), f"{folder}/{day}")
-        failed_again = journal.where("NOT paid").select(failed.columns)
-        failed, slots = store(without_key_in(failed, added, _ACCOUNT).unionByName(failed_again)), _still_open(journal)
-    never_paid = store(failed.withColumn("paid_on", F.lit(None).cast("date")), f"{folder}/never")
-    results = spark.read.schema(never_paid.schema).parquet(folder, recursiveFileLookup=True)
-    return results.withColumnRenamed("turn", "seq")
+        state, added = store(state), topups.where(F.col("day") == day)
+        is_slot, is_waiting = F.isnull("turn"), F.col("turn").isNotNull() & F.isnull("paid_on")
+        waiting = state.where(is_waiting).select("account_id", "turn", *TURN_ORDER, "retries")
+        slots = state.where(is_slot).selectExpr("account_id", "balance_order", "opening", "balance", "true AS open")
+        slots = slots.unionByName(added.withColumn("opening", F.col("balance")).drop("day"))
+        # Of slots that began as copies of each other, the one that has been drawn on stays first.
+        slots = slots.withColumn("untouched", F.col("balance") == F.col("opening"))
+        orders = {"slot_order": ["balance_order", "opening", "untouched"], "turn_order": ["turn"]}
+        rerun = Settlement(slots, with_key_in(waiting, added, _ACCOUNT), **orders).journal(
+            [*waiting.columns[1:], "last_step", "paid"], ["balance_order", "opening", "open", "value_after", "walked"]
+        )
+        rerun = rerun.where(F.col("last_step") | still_open).withColumns(
+            {"retries": F.col("retries") + 1, "paid_on": F.when(F.col("paid"), day), "balance": F.col("value_after")}
+        )
+        not_rerun = without_key_in(state.where(is_waiting), added, _ACCOUNT).unionByName(state.where("paid_on IS NOT NULL"))
+        state = rerun.select(state.columns).unionByName(not_rerun)
+    return state.where("turn IS NOT NULL").withColumnRenamed("turn", "seq").select(*_RESULT)

@@ -8,7 +8,6 @@ first block of its open slots; a withdrawal that needs more slots than that goes
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +15,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import TOTAL_CENTS, TOTAL_DIGITS, sum_cents, widen
-from slotdraw.operators.groups import Groups, SplitGroups, block_rows, hot_accounts, running_count, running_sum
+from slotdraw.functions.money import TOTAL_CENTS, arrow_totals, sum_cents, summable
+from slotdraw.operators.groups import Groups, SplitGroups, block_rows, hot_accounts
 from slotdraw.operators.joins import lookup, with_key_in, without_key_in
 from slotdraw.operators.settlement.engine import Settlement
-from slotdraw.operators.settlement.journal import group_starts, map_sorted_groups
+from slotdraw.operators.settlement.journal import CLOSED_SLOT, OPEN_SLOT, WITHDRAWAL, in_one_table
 from slotdraw.operators.settlement.queue import SlotQueue
-from slotdraw.sources.scratch import broadcast_if_small, new_folder, store, store_measured
+from slotdraw.operators.sorted_groups import group_bounds, map_sorted_groups
+from slotdraw.sources.scratch import ScratchLog, broadcast_if_small, store, store_measured
 
-# A top-up counts for the withdrawals received at the same instant.
-_EVENT_ORDER = ["received_at", "is_withdrawal", "delivery_id"]
+# A top-up counts for the withdrawals received at the same instant, because slot kinds sort first.
+_EVENT_ORDER = ["received_at", "kind", "delivery_id"]
 _ACCOUNT = ["account_id"]
+# One more kind of row: it stands for the slots beyond the first block, whose totals it holds in ``rest``.
+_REST = -1
+_OUTCOME_TYPES = {"paid": "boolean", "funds_left": TOTAL_CENTS}
 
 
-def settle_with_topups(slots: DataFrame, events: DataFrame, slot_order: Sequence[str]) -> DataFrame:
-    """Settle ``events`` against ``slots``, which exist from the start and are unique in ``slot_order``.
+def settle_with_topups(
+    slots: DataFrame, topups: DataFrame, withdrawals: DataFrame, slot_order: Sequence[str]
+) -> DataFrame:
+    """Settle ``withdrawals`` against ``slots``, which exist from the start, and ``topups``, which arrive in between.
 
-    An event has ``received_at`` and ``delivery_id``, and is either a withdrawal (it has an ``amount``) or a
-    top-up (it has the columns of a slot). The result has one row per withdrawal, with ``paid`` and
-    ``funds_left``, and one per slot that was added or drawn on, with its final ``balance`` and ``open``.
+    Top-ups are slots too, and all are unique in ``slot_order``. Top-ups and withdrawals have ``received_at``
+    and ``delivery_id``. The result has one row per withdrawal, with ``paid`` and ``funds_left``, and one per
+    slot that was added or drawn on, with its final ``balance`` and ``open``.
     """
 
     def settle(groups: Groups, rows: DataFrame) -> DataFrame:
@@ -42,112 +47,109 @@ def settle_with_topups(slots: DataFrame, events: DataFrame, slot_order: Sequence
             return _in_waves(groups, rows, slot_order)
         return _in_one_task(rows, slot_order)
 
-    rows = slots.unionByName(events, allowMissingColumns=True).withColumns(
-        {
-            "is_withdrawal": F.col("amount").isNotNull(),
-            "changed": F.col("received_at").isNotNull(),
-            "paid": F.lit(None).cast("boolean"),
-            **dict.fromkeys(["funds_left", "rest_total", "rest_reach"], widen(F.lit(None))),
-        }
-    )
-    settled = hot_accounts(rows).apply(settle, rows)
-    return settled.where("changed").drop("changed", "rest_total", "rest_reach")
+    rows = in_one_table(slots.unionByName(topups, allowMissingColumns=True), withdrawals)
+    rows = rows.withColumn("changed", F.col("received_at").isNotNull())
+    settled = hot_accounts(rows).apply(settle, rows).where("changed")
+    is_open = F.when(F.col("kind") != WITHDRAWAL, F.col("kind") == OPEN_SLOT)
+    return settled.withColumn("open", is_open).drop("kind", "changed")
 
 
 def _replay(table: pa.Table) -> pa.Table:
     """Take the events of whole accounts in turn. Rows come in slot order, so a row's index ranks its slot."""
-    sort_keys = [(name, "ascending") for name in _ACCOUNT + _EVENT_ORDER]
-    in_turn = pc.sort_indices(table, sort_keys, null_placement="at_start").to_pylist()
-    values, is_open, amounts, rest_totals, rest_reaches = (
-        table[name].to_pylist() for name in ("balance", "open", "amount", "rest_total", "rest_reach")
-    )
-    paid, funds_left, changed = [None] * len(table), [None] * len(table), np.array(table["changed"])
-    for start, stop in pairwise([*group_starts(table, _ACCOUNT).tolist(), len(table)]):
-        queue = SlotQueue(values)
+    in_turn = pc.sort_indices(table, [(name, "ascending") for name in _ACCOUNT + _EVENT_ORDER], null_placement="at_start")
+    in_turn, kinds = in_turn.to_numpy().tolist(), table["kind"].to_numpy().tolist()
+    numbers = pc.coalesce(table["balance"], table["amount"], 0).to_numpy().tolist()
+    decided, paid, funds_left = (np.zeros(len(table), dtype) for dtype in (bool, bool, object))
+    walked = np.zeros(len(table), bool)
+    for start, stop in group_bounds(table, _ACCOUNT):
+        queue = SlotQueue(numbers)
         for row in in_turn[start:stop]:
-            if amounts[row] is not None:
-                paid[row], funds_left[row] = queue.withdraw(amounts[row]), queue.funds
-                if paid[row] is None:
-                    break
-            elif rest_totals[row] is not None:
-                queue.add_rest(row, int(rest_totals[row]), int(rest_reaches[row]))
-            elif is_open[row]:
+            if kinds[row] == OPEN_SLOT:
                 queue.add(row)
-        for row in queue.walked:
-            changed[row], is_open[row] = True, values[row] > 0
+            elif kinds[row] == WITHDRAWAL:
+                outcome = queue.withdraw(numbers[row])
+                if outcome is None:
+                    break
+                decided[row], paid[row], funds_left[row] = True, outcome, queue.funds
+            elif kinds[row] == _REST:
+                queue.add_rest(row, *map(int, table["rest"][row].as_py()))
+        walked[list(queue.walked)] = True
+    values = np.array(numbers)
     results = {
-        "balance": pa.array(values, pa.int64()),
-        "open": pa.array(is_open, pa.bool_()),
-        "changed": changed,
-        "paid": pa.array(paid, pa.bool_()),
-        "funds_left": pa.array(funds_left, pa.decimal128(TOTAL_DIGITS)),
+        "kind": pc.if_else(walked & (values == 0), pa.scalar(CLOSED_SLOT, pa.int32()), table["kind"]),
+        "balance": pc.if_else(walked, values, table["balance"]),
+        "changed": pc.or_(walked, table["changed"]),
+        "paid": pa.array(paid, mask=~decided),
+        "funds_left": arrow_totals(summable(funds_left)),
     }
-    return pa.table({name: results.get(name, table[name]) for name in table.column_names})
+    return pa.table({name: table[name] for name in table.column_names} | results)
 
 
 def _in_one_task(rows: DataFrame, slot_order: Sequence[str]) -> DataFrame:
-    return map_sorted_groups(rows, _ACCOUNT, slot_order, _replay, {**dict(rows.dtypes), "funds_left": TOTAL_CENTS})
+    inputs = [name for name in rows.columns if name != "account_id"]
+    outputs = {name: kind for name, kind in rows.dtypes if name != "rest"} | _OUTCOME_TYPES
+    return map_sorted_groups(rows, _ACCOUNT, slot_order, _replay, inputs, outputs)
 
 
 def _front_and_rest(groups: SplitGroups, slots: DataFrame, slot_order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Each account's first block of slots followed by one row that sums up the others; and those others."""
     size = block_rows(slots.sparkSession)
-    queue = store(groups.scan(slots, slot_order, queue_no=running_count(), total=running_sum(widen("balance"))))
+    queue = groups.number(slots, slot_order, "queue_no")
     front, rest = queue.where(F.col("queue_no") <= size), queue.where(F.col("queue_no") > size)
     summary = rest.groupBy("account_id").agg(
         *(F.min_by(name, "queue_no").alias(name) for name in slot_order),
-        sum_cents("balance").alias("rest_total"),
-        widen(F.max("total") - F.min_by(F.col("total") - F.col("balance"), "queue_no")).alias("rest_reach"),
-        F.lit(False).alias("is_withdrawal"),
-        F.lit(False).alias("changed"),
+        F.array(sum_cents("balance"), sum_cents("balance", F.col("balance") > 0)).alias("rest"),
+        F.lit(_REST).alias("kind"),
     )
-    return front.unionByName(summary, allowMissingColumns=True).select(slots.columns), rest.select(slots.columns)
+    return front.drop("queue_no").unionByName(summary, allowMissingColumns=True), rest.drop("queue_no")
 
 
 def _settle_deep(slots: DataFrame, withdrawals: DataFrame, slot_order: Sequence[str]) -> DataFrame:
-    """Settle one withdrawal per account against all its slots. Returns slots and withdrawals, updated."""
+    """Settle one withdrawal per account against all its open slots. Returns slots and withdrawals, updated."""
     concerned = store(with_key_in(slots, withdrawals, _ACCOUNT))
-    needed = concerned.select("account_id", *slot_order, "balance", "open", F.struct("*").alias("slot"))
-    asking = withdrawals.select("account_id", "amount", F.struct("*").alias("withdrawal"))
-    journal = store(Settlement(needed, asking, slot_order=slot_order, turn_order=["amount"]).journal())
-    decided = journal.where("last_step").select(
-        *(F.col(name if name in ("paid", "funds_left") else f"withdrawal.{name}") for name in slots.columns)
-    )
-    walked = F.col("walked")
-    drawn = journal.where("slot_seq IS NOT NULL").select("slot.*", "value_after", "walked")
-    drawn = drawn.withColumns(
-        {
-            "balance": F.col("value_after"),
-            "open": ~walked | (F.col("value_after") > 0),
-            "changed": walked | F.col("changed"),
-        }
+    settlement = Settlement(
+        concerned.select("account_id", *slot_order, "balance", F.lit(True).alias("open"), F.struct("*").alias("row")),
+        withdrawals.select("account_id", "amount", F.struct("*").alias("row")),
+        slot_order=slot_order,
+        turn_order=["amount"],
     )
-    return decided.unionByName(drawn.select(slots.columns)).unionByName(without_key_in(slots, withdrawals, _ACCOUNT))
+    journal = settlement.journal(["row", "last_step", *_OUTCOME_TYPES], ["row", "value_after", "walked"])
+    walked = F.col("walked").eqNullSafe(True)
+    updates = {
+        "kind": F.when(walked & (F.col("value_after") == 0), CLOSED_SLOT).otherwise(F.col("row.kind")),
+        "balance": F.col("value_after"),
+        "changed": walked | F.col("row.changed"),
+        **{name: F.col(name) for name in _OUTCOME_TYPES},
+    }
+    columns = (updates.get(name, F.col(f"row.{name}")).alias(name) for name in slots.columns)
+    updated = journal.where("last_step IS NOT FALSE").select(*columns)
+    return store(updated).unionByName(without_key_in(slots, withdrawals, _ACCOUNT))
 
 
 def _in_waves(groups: SplitGroups, rows: DataFrame, slot_order: Sequence[str]) -> DataFrame:
-    spark, size, turn = rows.sparkSession, block_rows(rows.sparkSession), F.col("turn")
-    events = store(groups.scan(rows.where("changed"), _EVENT_ORDER, turn=running_count()))
-    slots = rows.where("open AND NOT changed").withColumn("turn", F.lit(None).cast("long"))
-    in_place = {name: F.lit(None).cast(dict(events.dtypes)[name]) for name in ("turn", "received_at", "delivery_id")}
-    due, folder = events.where(turn <= size), new_folder(spark)
-    for wave in count():
+    size, turn = block_rows(rows.sparkSession), F.col("turn")
+    is_open, undecided = F.col("kind") == OPEN_SLOT, (F.col("kind") == WITHDRAWAL) & F.isnull("paid")
+    events = groups.number(rows.where("received_at IS NOT NULL"), _EVENT_ORDER, "turn")
+    slots, due = rows.where(is_open & F.isnull("received_at")), events.where(turn <= size)
+    finished = ScratchLog(rows.sparkSession)
+    while True:
         front, rest = _front_and_rest(groups, slots, slot_order)
-        tried = store(_in_one_task(front.unionByName(due), slot_order).where("rest_total IS NULL"))
+        tried = _in_one_task(front.unionByName(due, allowMissingColumns=True), slot_order)
+        tried = store(tried.where(F.col("kind") != _REST))
 
-        undecided = F.col("is_withdrawal") & F.isnull("paid")
+        # An account gets as far as its first undecided withdrawal, or else to the end of the block.
         stops = tried.groupBy("account_id").agg(F.min(F.when(undecided, turn)).alias("stop"), F.max(turn).alias("end"))
         stops, measured = store_measured(stops, stopped=F.count("stop"))
         done = broadcast_if_small(stops.select("account_id", F.coalesce("stop", "end").alias("done")), measured["rows"])
         reached = lookup(tried, done, _ACCOUNT).where(turn.isNull() | (turn <= F.col("done"))).drop("done")
-        state = reached.where(~undecided).unionByName(rest)
+        state = reached.where(~undecided).unionByName(rest, allowMissingColumns=True)
         if measured["stopped"]:
-            deep = _settle_deep(state.where("open"), reached.where(undecided), slot_order)
-            state = state.where("open IS NOT TRUE").unionByName(deep)
+            state = state.where(~is_open).unionByName(_settle_deep(state.where(is_open), reached.where(undecided), slot_order))
 
         due = lookup(events, done, _ACCOUNT).where((turn - F.col("done")).between(1, size)).drop("done")
-        due, waiting = store_measured(due)
-        finished = store(state.where("open IS NOT TRUE") if waiting["rows"] else state, f"{folder}/{wave}")
-        if not waiting["rows"]:
-            return spark.read.schema(finished.schema).parquet(folder, recursiveFileLookup=True).drop("turn")
-        slots = state.where("open").withColumns(in_place)
+        if due.isEmpty():
+            finished.add(state)
+            return finished.read().drop("turn")
+        finished.add(state.where(~is_open))
+        # Top-ups that are still open have become slots like the others.
+        slots = state.where(is_open).drop("turn", "received_at", "delivery_id", *_OUTCOME_TYPES)

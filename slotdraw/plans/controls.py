@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotdraw.functions.money import as_amount, as_total, sum_cents
-from slotdraw.operators.csv_records import NO_STATUS
-from slotdraw.operators.groups import Groups, running_count
+from slotdraw.functions.status import NO_STATUS
+from slotdraw.operators.groups import Groups
+from slotdraw.operators.settlement import TURN_ORDER
 from slotdraw.plans.inputs import load_settlement
+from slotdraw.plans.ledger import amount_drawn
 from slotdraw.sources.outputs import OutputFolder
 
 TOP_ACCOUNTS = 100
@@ -24,15 +26,15 @@ def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The drawn total is summed from the draws and the closing total from the slots, so each checks the other.
     """
-    is_slot = F.col("slot_seq").isNotNull()
+    journal = load_settlement(spark, data_dir).journal(["last_step", "paid", "amount", "taken"], ["balance", "value_after"])
     paid, failed = F.col("last_step") & F.col("paid"), ~F.col("paid")
-    return load_settlement(spark, data_dir, with_status=False).journal().groupBy("account_id").agg(
-        F.count_if(is_slot).alias("slots"),
+    return journal.groupBy("account_id").agg(
+        F.count("balance").alias("slots"),
         F.count_if(paid).alias("paid_count"),
         F.count_if(failed).alias("failed_count"),
-        as_total(sum_cents("balance", is_slot)).alias("opening_total"),
+        as_total(sum_cents("balance")).alias("opening_total"),
         as_total(sum_cents("taken")).alias("drawn_total"),
-        as_total(sum_cents("value_after", is_slot)).alias("closing_total"),
+        as_total(sum_cents("value_after", F.col("balance").isNotNull())).alias("closing_total"),
         as_total(sum_cents("amount", paid)).alias("paid_total"),
         as_total(sum_cents("amount", failed)).alias("failed_total"),
     )
@@ -40,20 +42,23 @@ def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total a run by outcome and by the number of slots a withdrawal was split over, with subtotals."""
-    depth = F.when(F.col("step") >= 3, "3+").otherwise(F.col("step").cast("string")).alias("depth")
-    outcomes = load_settlement(spark, data_dir).outcomes().select("account_id", outcome_name(), depth, "amount")
-    totals = outcomes.rollup("outcome", "depth").agg(
-        F.count("*").alias("withdrawal_count"),
+    outcomes = load_settlement(spark, data_dir).outcomes("paid", "step", "amount")
+    per_account = outcomes.groupBy("account_id", "paid", F.least("step", F.lit(3)).alias("step")).agg(
+        F.count("*").alias("withdrawals"), sum_cents("amount").alias("amount")
+    )
+    depth = F.when(F.col("step") == 3, "3+").otherwise(F.col("step").cast("string")).alias("depth")
+    totals = per_account.select("*", outcome_name(), depth).rollup("outcome", "depth").agg(
+        F.sum("withdrawals").alias("withdrawal_count"),
         F.count_distinct("account_id").alias("accounts"),
-        as_total(sum_cents("amount")).alias("amount_total"),
+        as_total(F.sum("amount")).alias("amount_total"),
     )
     return totals.where("withdrawal_count > 0").fillna("all", ["outcome", "depth"])
 
 
 def drawn_by_input_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much is drawn from slots of each stored status; a blocked or misspelt one protects nothing."""
-    input_status = F.coalesce("status", F.lit(NO_STATUS)).alias("input_status")
-    return load_settlement(spark, data_dir).closing_slots().groupBy(input_status).agg(
+    closing = load_settlement(spark, data_dir, with_status=True).closing_slots("status", "balance", "value_after", "walked")
+    return closing.groupBy(F.coalesce("status", F.lit(NO_STATUS)).alias("input_status")).agg(
         F.count("*").alias("slots"),
         F.count_if("walked").alias("slots_walked"),
         as_total(sum_cents("balance")).alias("opening_total"),
@@ -65,7 +70,7 @@ def repeat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find withdrawals paid more than once because their key is repeated, and the money to claim back."""
     paid = F.col("paid")
     paid_total = sum_cents("amount", paid)
-    by_key = load_settlement(spark, data_dir).outcomes().groupBy("account_id", "withdraw_order").agg(
+    by_key = load_settlement(spark, data_dir).outcomes(*TURN_ORDER, "paid").groupBy("account_id", "withdraw_order").agg(
         F.count("*").alias("copies"),
         F.count_if(paid).alias("times_paid"),
         as_total(paid_total).alias("paid_total"),
@@ -77,7 +82,7 @@ def repeat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_failing_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 100 accounts with the most refused withdrawals."""
     failed = ~F.col("paid")
-    accounts = load_settlement(spark, data_dir).outcomes().groupBy("account_id").agg(
+    accounts = load_settlement(spark, data_dir).outcomes("paid", "amount").groupBy("account_id").agg(
         F.count_if(failed).alias("failed_count"),
         as_total(sum_cents("amount", failed)).alias("failed_total"),
         (F.count_if(failed) / F.count("*")).alias("failure_rate"),
@@ -89,34 +94,39 @@ def top_failing_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each account's streaks of consecutive refusals, and whether a later withdrawal got through."""
-    failed = ~F.col("paid")
-    failed_order = F.when(failed, F.col("withdraw_order"))
-
-    def runs(groups: Groups, outcomes: DataFrame) -> DataFrame:
-        # A streak and the payment that ends it have the same number of payments before them.
-        counted = groups.scan(outcomes, ["seq"], payments=running_count(F.col("paid")))
-        streaks = counted.groupBy("account_id", (F.col("payments") - F.col("paid").cast("long")).alias("streak")).agg(
-            F.min(failed_order).alias("first_withdraw_order"),
-            F.max(failed_order).alias("last_withdraw_order"),
-            F.count_if(failed).alias("failures"),
-            as_total(sum_cents("amount", failed)).alias("failed_total"),
-            F.bool_or("paid").alias("recovered"),
+
+    def runs(groups: Groups, failed: DataFrame, turns: DataFrame) -> DataFrame:
+        # The refusals of one streak have the same number of payments before them.
+        payments = (F.col("seq") - F.col("failure_no")).alias("payments")
+        streaks = groups.number(failed, ["seq"], "failure_no").groupBy("account_id", payments).agg(
+            F.min("withdraw_order").alias("first_withdraw_order"),
+            F.max("withdraw_order").alias("last_withdraw_order"),
+            F.count("*").alias("failures"),
+            as_total(sum_cents("amount")).alias("failed_total"),
+            F.max("seq").alias("last_seq"),
         )
-        numbered = groups.scan(streaks.where("failures > 0"), ["streak"], run_no=running_count())
-        return numbered.select("account_id", "run_no", *streaks.columns[2:])
+        return groups.attach(groups.number(streaks, ["payments"], "run_no"), turns)
 
     settlement = load_settlement(spark, data_dir)
-    outcomes = settlement.outcomes().select("account_id", "seq", "withdraw_order", "amount", "paid")
-    return settlement.hot.apply(runs, settlement.hot.reusable(outcomes))
+    failed = settlement.outcomes("seq", *TURN_ORDER, "paid").where("NOT paid").drop("paid")
+    turns = settlement.withdrawals.groupBy("account_id").agg(F.count("*").alias("turns"))
+    return settlement.hot.apply(runs, settlement.hot.reusable(failed), turns).select(
+        "account_id",
+        "run_no",
+        "first_withdraw_order",
+        "last_withdraw_order",
+        "failures",
+        "failed_total",
+        (F.col("last_seq") < F.col("turns")).alias("recovered"),
+    )
 
 
 def account_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``statements``: each account's withdrawals in pages of 100, with funds brought and carried forward."""
-    page_no = F.ceil(F.col("seq") / PAGE_LENGTH).alias("page_no")
-    funds_before = F.col("funds_left") + F.when(F.col("step") > 0, F.col("amount")).otherwise(0)
+    outcomes = load_settlement(spark, data_dir).outcomes("seq", *TURN_ORDER, "paid", "step", "funds_left")
     entry = F.struct("withdraw_order", as_amount("amount").alias("withdraw_amount"), "paid").alias("entry")
-    pages = load_settlement(spark, data_dir).outcomes().groupBy("account_id", page_no).agg(
-        as_total(F.min_by(funds_before, "seq")).alias("brought_forward"),
+    pages = outcomes.groupBy("account_id", F.ceil(F.col("seq") / PAGE_LENGTH).alias("page_no")).agg(
+        as_total(F.min_by(F.col("funds_left") + amount_drawn(), "seq")).alias("brought_forward"),
         F.sort_array(F.collect_list(F.struct("seq", entry)))["entry"].alias("entries"),
         as_total(F.max_by("funds_left", "seq")).alias("carried_forward"),
     )

@@ -11,9 +11,9 @@ from slotdraw.functions.money import as_amount, as_total, sum_cents
 from slotdraw.functions.status import is_open
 from slotdraw.functions.utc import utc_day
 from slotdraw.operators.joins import without_key_in
-from slotdraw.operators.settlement import Settlement
+from slotdraw.operators.settlement import TURN_ORDER, Settlement
 from slotdraw.plans.inputs import load_deliveries, load_slots, requests_of
-from slotdraw.plans.ledger import closing_status
+from slotdraw.plans.ledger import amount_drawn, closing_status
 from slotdraw.schemas import WITHDRAWALS
 from slotdraw.sources.outputs import Commit, OutputFolder
 from slotdraw.sources.scratch import store, store_measured
@@ -43,9 +43,9 @@ def daily_settlement_runs(
 
     requests, measured = store_measured(requests)
     if measured["rows"] or not output.commits:
-        orders = {"slot_order": ["balance_order", "rank"], "turn_order": ["run_date", "withdraw_order"]}
+        orders = {"slot_order": ["balance_order", "rank", "status"], "turn_order": ["run_date", "withdraw_order"]}
         with output.commit() as commit:
-            _write_run(commit, store(Settlement(slots, requests, **orders).journal()))
+            _write_run(commit, Settlement(slots, requests, **orders))
     return output.appended("daily_totals")
 
 
@@ -61,7 +61,12 @@ def _reopened(closing: DataFrame) -> DataFrame:
     )
 
 
-def _write_run(commit: Commit, journal: DataFrame) -> None:
+def _write_run(commit: Commit, settlement: Settlement) -> None:
+    journal = settlement.journal(
+        ["run_date", "seq", *TURN_ORDER, "paid", "step", "last_step", "funds_left"],
+        ["slot_seq", "balance_order", "status", "value_after", "walked"],
+    )
+    journal = store(journal.where("last_step IS NOT FALSE"))
     settled = journal.where("last_step")
     outcomes = settled.select(
         "run_date",
@@ -74,7 +79,7 @@ def _write_run(commit: Commit, journal: DataFrame) -> None:
     totals = settled.groupBy("run_date", "account_id").agg(
         F.count_if("paid").alias("paid_count"),
         F.count_if(~F.col("paid")).alias("failed_count"),
-        as_total(sum_cents("amount", F.col("step") > 0)).alias("drawn_total"),
+        as_total(sum_cents(amount_drawn())).alias("drawn_total"),
         as_total(F.max_by("funds_left", "seq")).alias("funds_left"),
     )
     closing = journal.where("slot_seq IS NOT NULL").select(

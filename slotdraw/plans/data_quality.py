@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from slotdraw.functions.money import as_amount
 from slotdraw.functions.status import AVAILABLE, SPENT, implied_status
-from slotdraw.operators.groups import Groups, HotKeys, hot_accounts, previous_value, running_count
+from slotdraw.operators.groups import Groups, HotKeys, hot_accounts, previous_value
 from slotdraw.operators.validation import has_key, quarantine_entries, with_domain_violation
 from slotdraw.plans.inputs import load_slots, load_withdrawals
 from slotdraw.schemas import BALANCES, WITHDRAWALS, Table
 from slotdraw.sources.tables import read_table
 
-NO_BREAK_SPACE = " "
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 MIN_HISTORY = 10
 UNUSUAL_DEVIATIONS = 10
 
@@ -97,7 +97,7 @@ def unusual_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def with_median(groups: Groups, rows: DataFrame, of: str) -> DataFrame:
-        ranked = groups.scan(rows, [of], rank=running_count())
+        ranked = groups.number(rows, [of], "rank")
         lower_half = F.when(F.col("rank") * 2 <= F.col("history") + 1, F.col(of))
         return groups.totals(ranked, **{f"median_{of}": F.max(lower_half)}).drop("rank")
 

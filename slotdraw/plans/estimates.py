@@ -30,7 +30,7 @@ SAMPLED_ACCOUNTS = 10_000
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the size distribution of paid and of refused withdrawals."""
-    by_outcome = load_settlement(spark, data_dir).outcomes().groupBy(outcome_name()).agg(
+    by_outcome = load_settlement(spark, data_dir).outcomes("paid", "amount").groupBy(outcome_name()).agg(
         F.count("*").alias("withdrawal_count"),
         F.percentile_approx("amount", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY).alias("cents"),
     )
@@ -86,8 +86,9 @@ def sampled_failure_share(spark: SparkSession, data_dir: str, sample_size: int =
     withdrawals = load_withdrawals(spark, data_dir)
     accounts, population = store_measured(withdrawals.select("account_id").distinct())
     sample = store_for_lookup(accounts.orderBy(F.xxhash64("account_id"), "account_id").limit(sample_size))
-    inputs = (rows.join(sample, "account_id", "left_semi") for rows in (load_slots(spark, data_dir), withdrawals))
-    failing = Settlement(*inputs).outcomes().groupBy("account_id").agg(F.bool_or(~F.col("paid")).alias("failing"))
+    slots = load_slots(spark, data_dir).drop("status")
+    outcomes = Settlement(*(rows.join(sample, "account_id", "left_semi") for rows in (slots, withdrawals))).outcomes("paid")
+    failing = outcomes.groupBy("account_id").agg(F.bool_or(~F.col("paid")).alias("failing"))
     return failing.agg(
         F.lit(population["rows"]).cast("long").alias("accounts"),
         F.count("*").alias("sampled_accounts"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotdraw.operators.merges import first_deliveries
-from slotdraw.operators.settlement import Settlement
+from slotdraw.operators.settlement import SLOT_ORDER, Settlement
 from slotdraw.operators.validation import usable_slots, usable_withdrawals
 from slotdraw.schemas import BALANCES, WITHDRAWAL_FEED, WITHDRAWALS
 from slotdraw.sources.tables import read_table
@@ -25,9 +25,16 @@ def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_of(deliveries: DataFrame) -> DataFrame:
+    """Each key's first delivery."""
     return first_deliveries(deliveries, WITHDRAWAL_FEED)
 
 
-def load_settlement(spark: SparkSession, data_dir: str, *, with_status: bool = True) -> Settlement:
-    slots = load_slots(spark, data_dir)
-    return Settlement(slots if with_status else slots.drop("status"), load_withdrawals(spark, data_dir))
+def load_settlement(spark: SparkSession, data_dir: str, *, with_status: bool = False) -> Settlement:
+    """The settlement of the two typed tables.
+
+    A job that shows the stored status needs ``with_status``, which also orders slots that differ in nothing else.
+    """
+    slots, withdrawals = load_slots(spark, data_dir), load_withdrawals(spark, data_dir)
+    if with_status:
+        return Settlement(slots, withdrawals, slot_order=[*SLOT_ORDER, "status"])
+    return Settlement(slots.drop("status"), withdrawals)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotdraw.functions.money import as_amount, as_total, sum_cents
 from slotdraw.functions.status import implied_status
 from slotdraw.operators.joins import lookup
-from slotdraw.operators.settlement import Settlement
+from slotdraw.operators.settlement import SLOT_ORDER, TURN_ORDER, Settlement
 from slotdraw.operators.validation import quarantine_entries, usable_slots, usable_withdrawals, with_domain_violation
 from slotdraw.plans.inputs import load_settlement
 from slotdraw.schemas import BALANCES, WITHDRAWALS
@@ -16,12 +16,19 @@ from slotdraw.sources.outputs import OutputFolder
 from slotdraw.sources.scratch import store
 from slotdraw.sources.tables import read_table
 
+_DRAW_AMOUNTS = ["value_before", "taken", "value_after", "remainder"]
+
 
 def withdrawal_columns() -> list[Column | str]:
     """What identifies a settled withdrawal in a result."""
     return ["account_id", "seq", "withdraw_order", as_amount("amount").alias("withdraw_amount")]
 
 
+def amount_drawn() -> Column:
+    """What a settled withdrawal took. One that is paid without a slot to walk takes nothing."""
+    return F.when(F.col("step") > 0, F.col("amount")).otherwise(0)
+
+
 def closing_status() -> Column:
     """A walked slot gets the status that its value implies; any other keeps the one it had."""
     return F.when(F.col("walked"), implied_status(F.col("value_after"))).otherwise(F.col("status"))
@@ -29,30 +36,30 @@ def closing_status() -> Column:
 
 def withdrawal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every withdrawal whether it is paid, with its account's running total of money drawn."""
-    drawn_before = F.col("drawn") - F.when(F.col("step") > 0, F.col("amount")).otherwise(0)
-    return load_settlement(spark, data_dir).outcomes().select(
+    outcomes = load_settlement(spark, data_dir).outcomes("seq", *TURN_ORDER, "paid", "step", "drawn")
+    return outcomes.select(
         *withdrawal_columns(),
         "paid",
         F.col("step").alias("slots_drawn"),
-        as_total(drawn_before).alias("drawn_before"),
+        as_total(F.col("drawn") - amount_drawn()).alias("drawn_before"),
         as_total("drawn").alias("drawn_after"),
     )
 
 
 def allocation_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``ledger``: which withdrawal took how much from which slot."""
-    money = (as_amount(name).alias(name) for name in ("value_before", "taken", "value_after", "remainder"))
-    draws = load_settlement(spark, data_dir).draws()
-    ledger = draws.select("account_id", "seq", "step", "withdraw_order", "balance_order", *money)
+    draws = load_settlement(spark, data_dir).draws("seq", "step", "withdraw_order", "balance_order", *_DRAW_AMOUNTS)
+    ledger = draws.withColumns({name: as_amount(name) for name in _DRAW_AMOUNTS})
     return OutputFolder(spark, output_dir).publish("ledger", ledger)
 
 
 def failed_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the refused withdrawals with the money that was missing and the cause."""
     settlement = load_settlement(spark, data_dir)
+    failed = settlement.outcomes("seq", *TURN_ORDER, "paid", "open_slots", "funds_left").where("NOT paid")
     owners = settlement.slots.select("account_id").distinct().withColumn("has_slots", F.lit(True))
     reason = F.when(F.isnull("has_slots"), "no_slots").when(F.col("open_slots") == 0, "all_closed")
-    return lookup(settlement.outcomes().where("NOT paid"), owners, ["account_id"], "left").select(
+    return lookup(failed, owners, ["account_id"], "left").select(
         *withdrawal_columns(),
         as_total("funds_left").alias("funds_left"),
         as_total(F.col("amount") - F.col("funds_left")).alias("shortfall"),
@@ -65,7 +72,8 @@ def closing_balances(spark: SparkSession, data_dir: str, output_dir: str | None
 
     A rerun starts from the same inputs and replaces the table, so it never draws twice.
     """
-    closing = load_settlement(spark, data_dir).closing_slots().select(
+    settlement = load_settlement(spark, data_dir, with_status=True)
+    closing = settlement.closing_slots("slot_seq", *SLOT_ORDER, "status", "value_after", "walked").select(
         "account_id",
         "slot_seq",
         "balance_order",
@@ -78,8 +86,10 @@ def closing_balances(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def unaffected_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the slots that end at their starting value, and say why each was spared."""
+    settlement = load_settlement(spark, data_dir, with_status=True)
+    closing = settlement.closing_slots(*SLOT_ORDER, "status", "open", "value_after", "walked")
     reason = F.when(~F.col("open"), "closed").when(F.col("walked"), "walked").otherwise("not_reached")
-    return load_settlement(spark, data_dir).closing_slots().where("value_after = balance").select(
+    return closing.where("value_after = balance").select(
         "account_id",
         "balance_order",
         as_amount("balance").alias("available_balance"),
@@ -90,7 +100,8 @@ def unaffected_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each drawn slot was used, for how much, by which withdrawals, and if it was emptied."""
-    return load_settlement(spark, data_dir).draws().groupBy("account_id", "queue_no", "balance_order").agg(
+    draws = load_settlement(spark, data_dir).draws("queue_no", "balance_order", "withdraw_order", "taken", "value_after")
+    return draws.groupBy("account_id", "queue_no", "balance_order").agg(
         F.count("*").alias("draws"),
         as_total(sum_cents("taken")).alias("taken_total"),
         F.min("withdraw_order").alias("first_withdraw_order"),
@@ -104,9 +115,9 @@ def strict_settlement(spark: SparkSession, data_dir: str, output_dir: str | None
     slots, withdrawals = (
         store(with_domain_violation(read_table(spark, data_dir, table), table)) for table in (BALANCES, WITHDRAWALS)
     )
-    clean = F.isnull("reason")
-    settlement = Settlement(usable_slots(slots.where(clean)), usable_withdrawals(withdrawals.where(clean).drop("reason")))
-    outcomes = settlement.outcomes().select(
+    clean_slots, clean_withdrawals = (rows.where("reason IS NULL").drop("reason") for rows in (slots, withdrawals))
+    settlement = Settlement(usable_slots(clean_slots).drop("status"), usable_withdrawals(clean_withdrawals))
+    outcomes = settlement.outcomes(*TURN_ORDER, "paid", "funds_left", "balance_order").select(
         "account_id",
         "withdraw_order",
         as_amount("amount").alias("withdraw_amount"),

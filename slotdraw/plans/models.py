@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from collections.abc import Iterable
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotdraw.functions.money import as_total, sum_cents, widen
 from slotdraw.functions.utc import MICROS_PER_DAY
 from slotdraw.operators.groups import Groups, HotKeys, hot_accounts, running_count, running_min, running_sum
-from slotdraw.operators.settlement import TURN_ORDER, Settlement
+from slotdraw.operators.settlement import TURN_ORDER
 from slotdraw.plans.funding import positive_funds
-from slotdraw.plans.inputs import load_deliveries, load_slots, load_withdrawals, requests_of
+from slotdraw.plans.inputs import load_deliveries, load_settlement, load_slots, load_withdrawals, requests_of
 from slotdraw.sources.outputs import OutputFolder
 from slotdraw.sources.scratch import store_measured
+from slotdraw.sources.tables import small_table
 
 RISK_FEATURES = ["size", "funding", "is_refund", "above_funds", "overruns", "overrun_size"]
 HOLDOUT_EVERY = 5
@@ -53,10 +54,24 @@ def _with_risk_features(slots: DataFrame, withdrawals: DataFrame, hot: HotKeys,
     return rows.select(*withdrawals.columns, "turn", *(features[name].alias(name) for name in RISK_FEATURES))
 
 
-def _with_risk(model: PipelineModel | None, features: DataFrame) -> DataFrame:
-    if model is None:
-        return features.withColumn("risk", F.lit(0.5))
-    return model.transform(features).withColumn("risk", vector_to_array(F.col("probability"))[1])
+def _vector(features: Iterable[Column]) -> Column:
+    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+
+
+def _log_odds(model: LogisticRegressionModel) -> Column:
+    """The model as a column expression, which scores in generated code and needs no vectors."""
+    weights = model.coefficients.toArray().tolist()
+    return sum((F.col(name).cast("double") * weight for name, weight in zip(RISK_FEATURES, weights)), F.lit(model.intercept))
+
+
+def _risk(log_odds: Column) -> Column:
+    return (1 / (1 + F.exp(-log_odds))).alias("risk")
+
+
+def _area_under_curve(labelled: DataFrame, log_odds: Column) -> float:
+    """Rows are counted per rounded score first, so that only those counts are sorted."""
+    counts = labelled.groupBy(F.round(log_odds, 2).alias("score"), "label").count()
+    return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(counts)
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,8 +81,8 @@ def failure_risk_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     ``score_failure_risk``, and its holdout area under the ROC curve in ``quality``. With nothing to learn
     from, no model is stored and every risk is 0.5.
     """
-    settlement = Settlement(load_slots(spark, data_dir), load_withdrawals(spark, data_dir))
-    labelled = settlement.outcomes().select(
+    settlement = load_settlement(spark, data_dir)
+    labelled = settlement.outcomes("seq", *TURN_ORDER, "paid").select(
         *("account_id", "seq", *TURN_ORDER),
         (~F.col("paid")).cast("double").alias("label"),
         (F.col("account_id") % HOLDOUT_EVERY == 0).alias("holdout"),
@@ -78,18 +93,18 @@ def failure_risk_model(spark: SparkSession, data_dir: str, output_dir: str | Non
         holdout_failures=F.count_if(F.expr("holdout AND label = 1")),
     )
     with OutputFolder(spark, output_dir).commit() as commit:
-        model, auc = None, None
+        log_odds, auc = F.lit(0.0), None
         if counts["rows"] > counts["holdout_rows"]:
-            regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-3)
-            pipeline = Pipeline(stages=[VectorAssembler(inputCols=RISK_FEATURES, outputCol="features"), regression])
-            model = pipeline.fit(rows.where("NOT holdout"))
+            regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=15, tol=1e-3)
+            model = regression.fit(rows.where("NOT holdout").select("label", _vector(map(F.col, RISK_FEATURES)).alias("features")))
             model.save(f"{commit.folder}/model")
-        scored = _with_risk(model, rows)
+            log_odds = _log_odds(model)
         if 0 < counts["holdout_failures"] < counts["holdout_rows"]:
-            auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored.where("holdout"))
-        figures = [F.lit(count).cast("long").alias(name) for name, count in counts.items()]
-        commit.write("quality", spark.range(0, 1, 1, 1).select(*figures, F.lit(auc).cast("double").alias("holdout_auc")))
-    return scored.selectExpr("account_id", "seq", "withdraw_order", "label = 1 AS failed", "holdout", "risk")
+            auc = _area_under_curve(rows.where("holdout"), log_odds)
+        schema = "rows bigint, holdout_rows bigint, holdout_failures bigint, holdout_auc double"
+        commit.write("quality", small_table(spark, [{**counts, "holdout_auc": auc}], schema))
+    failed = (F.col("label") == 1).alias("failed")
+    return rows.select("account_id", "seq", "withdraw_order", failed, "holdout", _risk(log_odds))
 
 
 def score_failure_risk(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -99,36 +114,46 @@ def score_failure_risk(spark: SparkSession, data_dir: str, model_dir: str) -> Da
         raise FileNotFoundError(f"No model has been stored in {model_dir}.")
     withdrawals = load_withdrawals(spark, data_dir)
     features = _with_risk_features(load_slots(spark, data_dir), withdrawals, hot_accounts(withdrawals), [*TURN_ORDER])
-    scored = _with_risk(PipelineModel.load(location), features)
-    return scored.selectExpr("account_id", "turn AS seq", "withdraw_order", "risk")
+    risk = _risk(_log_odds(LogisticRegressionModel.load(location)))
+    return features.select("account_id", F.col("turn").alias("seq"), "withdraw_order", risk)
+
+
+def _segment_features(slots: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    activity = withdrawals.where("amount > 0").groupBy("account_id")
+    activity = activity.agg(F.count("*").alias("withdrawals"), sum_cents("amount").alias("requested"))
+    return activity.join(positive_funds(slots), "account_id", "left").select(
+        "account_id",
+        F.log1p("withdrawals").alias("log_count"),
+        F.log1p(F.col("requested").cast("double") / F.col("withdrawals") / 100).alias("log_mean"),
+        F.log1p(F.coalesce(F.col("capacity").cast("double"), F.lit(0)) / 100).alias("log_capacity"),
+    )
 
 
 def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group accounts into five segments by withdrawal activity, withdrawal size and funding.
 
-    The feature scaling and the k-means centres are stored as ``model``, a ``PipelineModel``.
+    The segments are found by k-means on features scaled to unit variance. The table ``centres`` keeps what
+    is needed to place further accounts: per segment and feature, the scaled ``centre`` and the ``mean`` and
+    ``deviation`` that scale it. A feature that is the same for all accounts has deviation 0 and is ignored;
+    if all are, there is one segment and nothing to store.
     """
-    activity = load_withdrawals(spark, data_dir).where("amount > 0").groupBy("account_id")
-    activity = activity.agg(F.count("*").alias("withdrawals"), sum_cents("amount").alias("requested"))
-    features, measured = store_measured(
-        activity.join(positive_funds(load_slots(spark, data_dir)), "account_id", "left").select(
-            "account_id",
-            F.log1p("withdrawals").alias("log_count"),
-            F.log1p(F.col("requested").cast("double") / F.col("withdrawals") / 100).alias("log_mean"),
-            F.log1p(F.coalesce(F.col("capacity").cast("double"), F.lit(0)) / 100).alias("log_capacity"),
-        )
-    )
-    if not measured["rows"]:
+    spreads = {name: F.struct(F.avg(name), F.stddev_pop(name)) for name in SEGMENT_FEATURES}
+    features = _segment_features(load_slots(spark, data_dir), load_withdrawals(spark, data_dir))
+    features, scaling = store_measured(features, **spreads)
+    del scaling["rows"]
+    if not any(deviation for _, deviation in scaling.values()):
         return features.withColumn("segment", F.lit(0))
-    stages = [
-        VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="unscaled"),
-        StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=SEGMENTS, predictionCol="segment", seed=1, maxIter=40, tol=1e-2),
+    scaled = [(F.col(name) - mean) / deviation if deviation else F.lit(0) for name, (mean, deviation) in scaling.items()]
+    points = features.withColumn("features", _vector(scaled))
+    model = KMeans(k=SEGMENTS, predictionCol="segment", seed=1, maxIter=40, tol=1e-2).fit(points)
+    centres = [
+        {"segment": segment, "feature": name, "centre": value, "mean": mean, "deviation": deviation}
+        for segment, centre in enumerate(model.clusterCenters())
+        for value, (name, (mean, deviation)) in zip(centre.tolist(), scaling.items())
     ]
-    model = Pipeline(stages=stages).fit(features)
-    with OutputFolder(spark, output_dir).commit() as commit:
-        model.save(f"{commit.folder}/model")
-    return model.transform(features).select(*features.columns, "segment")
+    schema = "segment int, feature string, centre double, mean double, deviation double"
+    OutputFolder(spark, output_dir).publish("centres", small_table(spark, centres, schema))
+    return model.transform(points).drop("features")
 
 
 def depletion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from slotdraw.functions.utc import utc_day
 from slotdraw.operators.groups import hot_accounts
 from slotdraw.operators.joins import with_key_in, without_key_in
 from slotdraw.operators.merges import ARRIVAL_ORDER, apply_changes, first_deliveries, never_changed
-from slotdraw.operators.settlement import Settlement
+from slotdraw.operators.settlement import SLOT_ORDER, TURN_ORDER, Settlement
 from slotdraw.operators.settlement.retries import retry_after_topups
 from slotdraw.operators.validation import usable_slots
 from slotdraw.plans.inputs import load_deliveries, load_settlement, load_slots, load_withdrawals, requests_of
@@ -26,7 +26,7 @@ from slotdraw.sources.tables import read_table
 def double_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the withdrawals that double arithmetic settles differently from exact cents."""
     exact = load_settlement(spark, data_dir)
-    outcomes = exact.outcomes().selectExpr(
+    outcomes = exact.outcomes("seq", *TURN_ORDER, "paid", "step").selectExpr(
         "account_id", "seq AS turn", "withdraw_order", "amount AS cents", "paid AS paid_exact", "step AS slots_exact"
     )
     in_doubles = Settlement(
@@ -35,7 +35,8 @@ def double_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         turn_order=["turn"],
         hot=exact.hot,
     )
-    return in_doubles.outcomes().where("paid != paid_exact OR step != slots_exact").select(
+    both = in_doubles.outcomes("seq", "withdraw_order", "cents", "paid_exact", "paid", "slots_exact", "step")
+    return both.where("paid != paid_exact OR step != slots_exact").select(
         "account_id",
         "seq",
         "withdraw_order",
@@ -56,21 +57,21 @@ def resettle_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_table(spark, data_dir, BALANCES), load_withdrawals(spark, data_dir)
     hot = hot_accounts(*inputs)
     balances, withdrawals = (with_key_in(rows, changes, ["account_id"]) for rows in inputs)
-    before = Settlement(usable_slots(balances), withdrawals, hot=hot).outcomes()
-    before = before.selectExpr("account_id", "seq AS turn", "withdraw_order", "amount", "paid AS paid_before")
-    corrected = usable_slots(apply_changes(never_changed(balances), changes).select(*BALANCES.columns))
-    after = Settlement(hot.reusable(corrected), hot.reusable(before), turn_order=["turn"], hot=hot).outcomes()
-    flipped = after.where("paid != paid_before")
+    before = Settlement(usable_slots(balances).drop("status"), withdrawals, hot=hot).outcomes("seq", *TURN_ORDER, "paid")
+    before = before.withColumnsRenamed({"seq": "turn", "paid": "paid_before"})
+    corrected = usable_slots(apply_changes(never_changed(balances), changes)).select("account_id", *SLOT_ORDER, "open")
+    after = Settlement(hot.reusable(corrected), hot.reusable(before), turn_order=["turn"], hot=hot)
+    flipped = after.outcomes("seq", *TURN_ORDER, "paid_before", "paid").where("paid != paid_before")
     return flipped.select(*withdrawal_columns(), "paid_before", F.col("paid").alias("paid_after"))
 
 
 def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed's withdrawals whose outcome depends on whether they go by arrival or by their number."""
-    slots, deliveries = load_slots(spark, data_dir), load_deliveries(spark, data_dir).drop("requested_at")
-    hot = hot_accounts(slots, deliveries)
-    on_arrival = Settlement(slots, hot.reusable(requests_of(deliveries)), turn_order=ARRIVAL_ORDER, hot=hot).outcomes()
-    on_arrival = on_arrival.selectExpr("account_id", "withdraw_order", "amount", "received_at", "paid AS paid_on_arrival")
-    in_order = Settlement(slots, hot.reusable(on_arrival), hot=hot).outcomes()
+    slots, deliveries = load_slots(spark, data_dir).drop("status"), load_deliveries(spark, data_dir).drop("requested_at")
+    hot, request = hot_accounts(slots, deliveries), [*TURN_ORDER, "received_at"]
+    on_arrival = Settlement(slots, hot.reusable(requests_of(deliveries)), turn_order=ARRIVAL_ORDER, hot=hot)
+    on_arrival = on_arrival.outcomes(*request, "paid").withColumnRenamed("paid", "paid_on_arrival")
+    in_order = Settlement(slots, hot.reusable(on_arrival), hot=hot).outcomes(*request, "paid_on_arrival", "paid")
     return in_order.where("paid != paid_on_arrival").select(
         "account_id",
         "withdraw_order",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +34,9 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def plus(self, columns: dict[str, str]) -> Table:
+        return replace(self, columns=self.columns | columns)
+
     def conform(self, frame: DataFrame) -> DataFrame:
         """Return this table's columns of ``frame`` in their declared types, or raise ``SchemaError``."""
         found = {name: kind.partition("(")[0] for name, kind in frame.dtypes}

@@ -6,15 +6,14 @@ differ in column order, so they are read as text, split among tasks as usual, an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotdraw.operators.ordering import counted_off, numbered_across_parts
 from slotdraw.schemas import Table
-from slotdraw.sources.scratch import hadoop_path, store, store_for_lookup
+from slotdraw.sources.scratch import hadoop_path, store
 from slotdraw.sources.tables import read_table, stream_table, watch
 
-_SPLIT = ["file_name", "split_start"]
-
 
 def _located(spark: SparkSession, text: DataFrame, location: str) -> DataFrame:
     """Name each line's file, relative to ``location`` where possible, and the split that it was read from."""
@@ -28,27 +27,18 @@ def _located(spark: SparkSession, text: DataFrame, location: str) -> DataFrame:
     )
 
 
-def with_read_position(lines: DataFrame) -> DataFrame:
-    """Record the order in which lines were read. It must be applied straight to the file scan."""
-    return lines.withColumn("read_position", F.monotonically_increasing_id())
-
-
-def number_lines(positioned: DataFrame) -> DataFrame:
-    """Turn read positions into line numbers. Only one row per file split is shuffled."""
-    earlier = Window.partitionBy("file_name").orderBy("split_start")
-    splits = positioned.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("read_position").alias("last"))
-    shifts = store_for_lookup(splits.select(*_SPLIT, (F.sum("lines").over(earlier) - F.col("last")).alias("shift")))
-    line_no = F.col("read_position") + F.col("shift")
-    return positioned.join(shifts, _SPLIT).select("file_name", line_no.alias("line_no"), "line")
+def number_lines(counted: DataFrame) -> DataFrame:
+    """Give line numbers to lines that were ``counted_off`` straight from the file scan, and then stored."""
+    return numbered_across_parts(counted, ["file_name"], "split_start", "line_no").select("file_name", "line_no", "line")
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of one file, or of all files under a folder.
 
-    They are stored as read, because a second scan may be split differently and give other read positions.
+    They are stored as read, because a second scan may be split differently and meet them in another order.
     """
     text = spark.read.text(str(location), lineSep="\n", recursiveFileLookup=True)
-    return number_lines(store(with_read_position(_located(spark, text, str(location)))))
+    return number_lines(store(counted_off(_located(spark, text, str(location)))))
 
 
 def stream_lines(spark: SparkSession, location: str, **options) -> DataFrame:

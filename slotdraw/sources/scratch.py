@@ -82,6 +82,27 @@ def store_measured(frame: DataFrame, location: str | None = None, **aggregates:
     return stored, observation.get
 
 
+class ScratchLog:
+    """A scratch table to which a loop adds one part per pass, so that its plan does not grow with the passes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder, self._schema = spark, new_folder(spark), None
+
+    def _next_part(self, frame: DataFrame) -> str:
+        self._schema = frame.schema
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        return store(frame, self._next_part(frame))
+
+    def add_measured(self, frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        return store_measured(frame, self._next_part(frame), **aggregates)
+
+    def read(self) -> DataFrame:
+        """All parts together. There must be at least one."""
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 

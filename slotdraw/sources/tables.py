@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -35,9 +37,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, **options) ->
     return watch(spark, reader, table_location(data_dir, table))
 
 
+def small_table(spark: SparkSession, records: Iterable[dict], schema: StructType | str) -> DataFrame:
+    """A few rows as a local relation, which Spark reads without starting a Python task."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return small_table(spark, [], schema).limit(0)
 
 
 def slots_from_rows(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -72,7 +72,7 @@ class _RestatingJob(StreamJob):
         )
         again = without_key_in(undone.where("last_step").select(arrivals.columns), arrivals, _KEY)
         settlement = Settlement(store(slots), arrivals.unionByName(again), slot_order=SlotBook.ORDER)
-        return Restatement(kept, undone, self.steps.upsert(commit, settlement.steps()))
+        return Restatement(kept, undone, self.steps.upsert(commit, settlement.steps(*kept.columns[1:])))
 
 
 def _starts(withdrawals: DataFrame) -> DataFrame:

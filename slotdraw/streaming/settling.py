@@ -12,11 +12,12 @@ from slotdraw.functions.status import is_open
 from slotdraw.operators.csv_records import CsvFiles, for_settlement, rejected
 from slotdraw.operators.joins import without_key_in
 from slotdraw.operators.merges import ARRIVAL_ORDER
+from slotdraw.operators.ordering import counted_off
 from slotdraw.operators.settlement import TURN_ORDER
 from slotdraw.operators.settlement.topups import settle_with_topups
 from slotdraw.operators.validation import usable_slots, usable_withdrawals
 from slotdraw.schemas import BALANCE_FEED, BALANCE_LINES, BALANCES, WITHDRAWAL_FEED, WITHDRAWAL_LINES, WITHDRAWALS
-from slotdraw.sources.csv_files import arriving_lines, delivered_lines, number_lines, with_read_position
+from slotdraw.sources.csv_files import arriving_lines, delivered_lines, number_lines
 from slotdraw.sources.outputs import Commit
 from slotdraw.sources.scratch import store
 from slotdraw.sources.tables import read_table, stream_table
@@ -43,7 +44,9 @@ class WithdrawalDecisions(_FeedAgainstSlots):
         super().__init__(balances, checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir)
 
     def _release(self, commit: Commit, requests: DataFrame) -> None:
-        steps = self.slots.settle(commit, usable_withdrawals(requests).drop("requested_at"), ARRIVAL_ORDER)
+        withdrawals = usable_withdrawals(requests).drop("requested_at")
+        columns = *TURN_ORDER, "delivery_id", "paid", "step", "last_step", "funds_left"
+        steps = self.slots.settle(commit, withdrawals, ARRIVAL_ORDER, *columns)
         decisions = steps.where("last_step").select(
             *WITHDRAWAL_FEED.key,
             "delivery_id",
@@ -82,9 +85,9 @@ class EventTimeLedger(_FeedAgainstSlots):
         requests = requests.withColumn("reason", F.when(F.isnull("requested_at"), "undated").when(too_late, "too_late"))
         commit.write("set_aside", requests.where("reason IS NOT NULL"))
         in_time = usable_withdrawals(requests.where("reason IS NULL")).drop("reason", *ARRIVAL_ORDER)
-        draws = self.slots.settle(commit, in_time, ["requested_at", "withdraw_order"]).where("step > 0")
-        money = (as_amount(name).alias(name) for name in ("taken", "value_after"))
-        commit.write("ledger", draws.select(*WITHDRAWAL_FEED.key, "step", "balance_order", *money))
+        columns = "withdraw_order", "step", "balance_order", "taken", "value_after"
+        draws = self.slots.settle(commit, in_time, ["requested_at", "withdraw_order"], *columns).where("step > 0")
+        commit.write("ledger", draws.withColumns({name: as_amount(name) for name in ("taken", "value_after")}))
 
     def result(self) -> DataFrame:
         return self.output.appended("ledger")
@@ -140,10 +143,10 @@ class SettlementWithTopups(_FeedAgainstSlots):
             *(to_cents("available_balance").alias(name) for name in ("opening", "balance")),
             is_open(F.col("status")).alias("open"),
         )
-        events = without_key_in(topups, slots, BALANCES.key).unionByName(withdrawals, allowMissingColumns=True)
-        settled = store(settle_with_topups(slots.where("open"), events, SlotBook.ORDER))
-        self.slots.upsert(commit, settled.where("NOT is_withdrawal"))
-        decisions = settled.where("is_withdrawal").select(
+        topups = store(without_key_in(topups, slots, BALANCES.key))
+        settled = store(settle_with_topups(slots.where("open"), topups, withdrawals, SlotBook.ORDER))
+        self.slots.upsert(commit, settled.where("amount IS NULL"))
+        decisions = settled.where("amount IS NOT NULL").select(
             *WITHDRAWAL_FEED.key,
             as_amount("amount").alias("withdraw_amount"),
             "paid",
@@ -174,12 +177,14 @@ class WithdrawalFiles(StreamJob):
         self.slots.open(commit, self._records(commit, CsvFiles(self._balance_lines, BALANCES)))
 
     def _before_landing(self, batch: DataFrame) -> DataFrame:
-        return batch if "line_no" in batch.columns else with_read_position(batch)
+        return batch if "line_no" in batch.columns else counted_off(batch)
 
     def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
         withdrawals = self._records(commit, CsvFiles(lines, WITHDRAWALS))
-        settled = self.slots.settle(commit, withdrawals, ["file_name", *TURN_ORDER]).where("last_step")
+        turn_order = ["file_name", *TURN_ORDER]
+        settled = self.slots.settle(commit, withdrawals, turn_order, *turn_order, "paid", "step", "last_step")
+        settled = settled.where("last_step")
         amount = as_amount("amount").alias("withdraw_amount")
         commit.write("outcomes", settled.select("file_name", *WITHDRAWALS.key, amount, "paid"))
         totals = settled.groupBy("file_name").agg(

@@ -78,11 +78,11 @@ class SlotBook(KeyedTable):
         identified = slots.withColumns({"opening": F.col("balance"), "slot_id": F.monotonically_increasing_id()})
         self.create(commit, identified.select("account_id", *self.ORDER, "balance", "open"))
 
-    def settle(self, commit: Commit, withdrawals: DataFrame, turn_order: Sequence[str]) -> DataFrame:
-        """Settle ``withdrawals``, store the slots that they walk, and return ``Settlement.steps``."""
+    def settle(self, commit: Commit, withdrawals: DataFrame, turn_order: Sequence[str], *columns: str) -> DataFrame:
+        """Settle ``withdrawals``, store the slots that they walk, and return ``Settlement.steps(*columns)``."""
         slots = store(self.read(accounts_of=withdrawals).where("open"))
-        journal = Settlement(slots, withdrawals, slot_order=self.ORDER, turn_order=turn_order).journal()
-        journal = store(journal.where("seq IS NOT NULL OR walked"))
+        settlement = Settlement(slots, withdrawals, slot_order=self.ORDER, turn_order=turn_order)
+        journal = store(settlement.journal(columns, [*self.ORDER, "value_after", "walked"]).where("walked IS NOT FALSE"))
         left = F.col("value_after")
         self.upsert(commit, journal.where("walked").withColumns({"balance": left, "open": left > 0}))
-        return journal.where("seq IS NOT NULL")
+        return journal.where("walked IS NULL").select("account_id", *columns)

@@ -109,8 +109,9 @@ def odd_dataset(folder: Path, seed: int = 0) -> Dataset:
     changes += [(change_id, BUSY_ACCOUNT, 3, *slot()[2:], instant()) for change_id in range(120, 340)]
     return dataset(
         folder,
-        balances=with_copies([slot() for _ in range(330)]) + [(BUSY_ACCOUNT, 3, 7.0, None)],
-        withdrawals=with_copies([withdrawal() for _ in range(1000)]),
+        # In doubles, account 77 is left a hair short of its second withdrawal.
+        balances=with_copies([slot() for _ in range(330)]) + [(BUSY_ACCOUNT, 3, 7.0, None), (77, 1, 0.3, None)],
+        withdrawals=with_copies([withdrawal() for _ in range(1000)]) + [(77, 1, 0.1), (77, 2, 0.2)],
         withdrawal_feed=[request(delivery_id) for delivery_id in range(800)],
         balance_feed=[(delivery_id, *slot(12), instant()) for delivery_id in range(250)],
         balance_changes=with_copies(changes),

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from slotdraw.operators.groups import MAX_GROUP_ROWS
+from slotdraw.session import session_builder
 
 
 def shared_tables(scale: str) -> str:
@@ -28,8 +29,8 @@ def on(*datasets: str):
 def start_session() -> SparkSession:
     """A small session. Its time zone is far from UTC, to show that no result depends on it."""
     spark = (
-        SparkSession.builder.master("local[*]")
-        .appName("slotdraw-tests")
+        session_builder("slotdraw-tests")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

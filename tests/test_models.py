@@ -6,7 +6,6 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from slotdraw import OutputFolder
 from slotdraw.plans import models
@@ -67,9 +66,10 @@ def test_segments_are_tight_and_their_centres_stored(spark, data, tmp_path):
     nearest = np.linalg.norm(scaled.to_numpy()[:, None] - means.to_numpy(), axis=2).argmin(axis=1)
     assert list(means.index) == [0, 1, 2, 3, 4] and (nearest == found.segment).mean() >= 0.95
     assert spread(found.segment) <= spread(pd.qcut(np.arange(len(found)), 5, labels=False))
-    stored = PipelineModel.load(OutputFolder(spark, tmp_path).latest_location("model"))
-    np.testing.assert_allclose(stored.stages[1].std, features.std())
-    np.testing.assert_allclose(stored.stages[2].clusterCenters(), means, atol=0.05)
+    stored = OutputFolder(spark, tmp_path).latest("centres").toPandas().pivot(index="segment", columns="feature")
+    np.testing.assert_allclose(stored["mean"].iloc[0][features.columns], features.mean())
+    np.testing.assert_allclose(stored["deviation"].iloc[0][features.columns], features.std(ddof=0))
+    np.testing.assert_allclose(stored["centre"][features.columns], means, atol=0.05)
 
 
 @pytest.mark.parametrize("accounts", [0, 1, 3])

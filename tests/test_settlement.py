@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotdraw.functions.status import is_open
-from slotdraw.operators.settlement import Settlement
+from slotdraw.operators.settlement import SLOT_ORDER, Settlement
 from slotdraw.operators.validation import usable_slots, usable_withdrawals
 from slotdraw.schemas import BALANCES, WITHDRAWALS
 from slotdraw.sources.tables import slots_from_rows, withdrawals_from_rows
 from tests import by_hand
 from tests.support import assert_same_rows, hot_above, settings
 
-STEP_COLUMNS = ["account_id", "seq", "withdraw_order", "amount", "paid", "step", "last_step"]
+STEP_COLUMNS = ["seq", "withdraw_order", "amount", "paid", "step", "last_step"]
 DRAW_COLUMNS = ["queue_no", "balance_order", "value_before", "taken", "value_after", "remainder"]
+CLOSING_COLUMNS = ["slot_seq", "balance_order", "status", "value_after", "walked"]
 WHOLE, IN_LEGS = 1_000_000, 12
 
 
@@ -36,12 +37,13 @@ def check_settlement(spark, slots, withdrawals, in_cents=True):
     """Compare every column of the journal with the same accounts settled by hand."""
     slot_frame, withdrawal_frame = slots_from_rows(spark, slots), withdrawals_from_rows(spark, withdrawals)
     if in_cents:
-        settlement = Settlement(usable_slots(slot_frame), usable_withdrawals(withdrawal_frame))
+        inputs = usable_slots(slot_frame), usable_withdrawals(withdrawal_frame)
     else:
-        settlement = Settlement(
+        inputs = (
             slot_frame.withColumnRenamed("available_balance", "balance").withColumn("open", is_open(F.col("status"))),
             withdrawal_frame.withColumnRenamed("withdraw_amount", "amount"),
         )
+    settlement = Settlement(*inputs, slot_order=[*SLOT_ORDER, "status"])
     convert, unit = (by_hand.exact, Decimal(100)) if in_cents else (by_hand.unrounded, 1)
     accounts = by_hand.settle(
         by_hand.slots_of([dict(zip(BALANCES.columns, row)) for row in slots], convert),
@@ -63,12 +65,11 @@ def check_settlement(spark, slots, withdrawals, in_cents=True):
         for number, slot in enumerate(account.slots, 1):
             closing.append((account_id, number, slot.order, slot.status, slot.value * unit, slot.walked))
 
-    journal = settlement.journal().cache()
-    assert_same_rows(journal.where("seq IS NOT NULL").select(*STEP_COLUMNS, *DRAW_COLUMNS), steps)
     account_columns = ["open_slots", "drawn", "funds_left"] if in_cents else ["open_slots"]
+    journal = settlement.journal([*STEP_COLUMNS, *DRAW_COLUMNS, *account_columns], CLOSING_COLUMNS).cache()
+    assert_same_rows(journal.where("seq IS NOT NULL").select("account_id", *STEP_COLUMNS, *DRAW_COLUMNS), steps)
     assert_same_rows(journal.where("last_step").select("account_id", "seq", *account_columns), totals)
-    closing_columns = ["account_id", "slot_seq", "balance_order", "status", "value_after", "walked"]
-    assert_same_rows(journal.where("slot_seq IS NOT NULL").select(*closing_columns), closing)
+    assert_same_rows(journal.where("slot_seq IS NOT NULL").select("account_id", *CLOSING_COLUMNS), closing)
     journal.unpersist()
     return settlement
 
