@@ -1 +1,5 @@
-"""Column expressions: money, statuses, report messages, UTC calendar and CSV fields."""
+"""Column expressions: money, statuses, report messages, UTC calendar and CSV fields.
+
+Arguments are column names or SQL expressions. Each result is parsed from one SQL text, which takes a single
+call to the JVM where the same tree of ``Column`` operators would take hundreds.
+"""

@@ -7,48 +7,66 @@ from pyspark.sql import functions as F
 
 from slotdraw.functions.money import MAX_AMOUNT, to_cents
 
-# Text formats. The quantifiers are possessive so that a field of any length matches without recursion.
-INTEGER = r"\A[+-]?[0-9]++\z"
-DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# Text formats, as SQL literals. The quantifiers are possessive so that a field of any length matches without recursion.
+INTEGER = r"r'\A[+-]?[0-9]++\z'"
+DECIMAL_NUMBER = r"r'\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z'"
+_FIELD_AFTER_COMMA = r"""r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'"""
 
 # A double keeps every decimal text of up to this many digits apart.
 _DOUBLE_DIGITS = 15
 
 
-def without_line_end(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def without_line_end(line: str) -> Column:
+    return F.expr(f"IF(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line})")
 
 
-def is_blank(text: Column) -> Column:
-    return F.trim(text) == ""
+def is_filled(line: str) -> Column:
+    """Whether a line holds more than spaces and its line end."""
+    return F.expr(f"ltrim({line}) NOT IN ('', chr(13))")
 
 
-def raw_fields(text: Column) -> Column:
+def _raw_fields(text: str) -> str:
+    minding_quotes = f"regexp_extract_all(concat(',', {text}), {_FIELD_AFTER_COMMA})"
+    return f"""IF(contains({text}, '"'), {minding_quotes}, split({text}, ','))"""
+
+
+def raw_fields(text: str) -> Column:
     """The comma-separated fields of a line, quotes included."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
+    return F.expr(_raw_fields(text))
+
+
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""IF(startswith({field}, '"') AND {field} LIKE '"%"', {inner}, {field})"""
 
 
-def unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def unquoted(field: str) -> Column:
+    return F.expr(_unquoted(field))
 
 
-def parse_integer(text: Column) -> Column:
+def header_names(text: str) -> Column:
+    """The fields of a header line, unquoted."""
+    return F.expr(f"transform({_raw_fields(text)}, field -> {_unquoted('field')})")
+
+
+def parse_integer(text: str) -> Column:
     """A 64-bit integer, or null."""
-    return F.when(text.rlike(INTEGER), text.try_cast("long"))
+    return F.expr(f"IF({text} RLIKE {INTEGER}, try_cast({text} AS bigint), NULL)")
+
+
+def parse_number(text: str) -> Column:
+    """The double nearest to a decimal number, or null."""
+    return F.expr(f"IF({text} RLIKE {DECIMAL_NUMBER}, try_cast({text} AS double), NULL)")
 
 
-def parse_amount(text: Column) -> Column:
-    """The double nearest to a decimal number within ``MAX_AMOUNT``, or null."""
-    amount = text.try_cast("double")
-    on_the_limit = F.abs(text.try_cast("decimal(38,25)")) <= F.lit(int(MAX_AMOUNT)).cast("decimal(38,25)")
-    in_range = F.when(F.abs(amount) == MAX_AMOUNT, on_the_limit).otherwise(F.abs(amount) < MAX_AMOUNT)
-    return F.when(text.rlike(DECIMAL_NUMBER) & in_range, amount)
+def within_range(text: str, number: str) -> Column:
+    """A text's ``parse_number`` if the text is within ``MAX_AMOUNT``, else null."""
+    size = f"abs({number})"
+    on_the_limit = f"abs(try_cast({text} AS decimal(38,25))) <= CAST({MAX_AMOUNT} AS decimal(38,25))"
+    return F.expr(f"IF(IF({size} = {MAX_AMOUNT}, {on_the_limit}, {size} < {MAX_AMOUNT}), {number}, NULL)")
 
 
-def parse_cents(text: Column, amount: Column) -> Column:
-    """Round a text half-up to cents, given its ``parse_amount``. Only long texts need decimal parsing."""
-    needs_text = (F.length(text) > _DOUBLE_DIGITS) & (F.abs(amount) >= 0.001)
-    return F.when(needs_text, (text.try_cast("decimal(18,2)") * 100).cast("long")).otherwise(to_cents(amount))
+def parse_cents(text: str, amount: str) -> Column:
+    """Round a text half-up to cents, given its amount ``within_range``. Only long texts need decimal parsing."""
+    needs_text = F.expr(f"length({text}) > {_DOUBLE_DIGITS} AND abs({amount}) >= 1e-3")
+    return F.when(needs_text, F.expr(f"bigint(try_cast({text} AS decimal(18,2)) * 100)")).otherwise(to_cents(amount))

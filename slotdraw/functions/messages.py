@@ -12,7 +12,7 @@ def _shortest_texts(numbers: pa.Array) -> pa.Array:
     return pa.array(map(repr, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
 
 
-def double_text(number: Column | str) -> Column:
+def double_text(number: str) -> Column:
     """A double as Python prints it: ``80.0``, ``4e-05``, ``2.5e+17``, ``nan``.
 
     Java's own text uses other exponents and, before Java 19, is not always the shortest.
@@ -20,15 +20,15 @@ def double_text(number: Column | str) -> Column:
     return F.arrow_udf(_shortest_texts, "string")(number)
 
 
-def validation_result(paid: Column, covered: Column, amount: Column, taken: Column, remainder: Column) -> Column:
+def validation_result(paid: str, covered: str, amount: str, taken: str, remainder: str) -> Column:
     """The message of a draw or a refusal, from its numbers as text. Empty where ``paid`` is null."""
-
-    def sentence(*parts: Column | str) -> Column:
-        return F.concat(*map(F.lit, ("Withdraw ", amount, *parts)))
-
-    return (
-        F.when(paid.isNull(), "")
-        .when(~paid, sentence(" failed, insufficient balance"))
-        .when(covered, sentence(" successful, ", taken, " withdrawn"))
-        .otherwise(sentence(" partially successful, ", taken, " withdrawn, ", remainder, " remaining"))
-    )
+    return F.expr(f"""
+        CASE
+            WHEN ({paid}) IS NULL THEN ''
+            WHEN NOT ({paid}) THEN concat('Withdraw ', {amount}, ' failed, insufficient balance')
+            WHEN {covered} THEN concat('Withdraw ', {amount}, ' successful, ', {taken}, ' withdrawn')
+            ELSE concat(
+                'Withdraw ', {amount}, ' partially successful, ', {taken}, ' withdrawn, ', {remainder}, ' remaining'
+            )
+        END
+    """)

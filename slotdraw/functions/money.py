@@ -7,40 +7,43 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_AMOUNT = 1e12
+MAX_AMOUNT = 10**12
 TOTAL_DIGITS = 34
 TOTAL_CENTS = f"decimal({TOTAL_DIGITS},0)"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def to_cents(amount: Column | str) -> Column:
+def to_cents(amount: str) -> Column:
     """Round a double within ``MAX_AMOUNT`` half-up to cents, as its shortest decimal text would round.
 
     The half-cent boundary has at most 15 digits, so comparing with the double nearest to it orders the
     amount exactly as comparing the two texts would: 1.005 rounds up although it is stored as 1.00499...
     """
-    size = F.abs(amount)
-    below = F.floor(size * 100)
-    return F.signum(amount).cast("long") * (below + (size >= (below * 2 + 1) / 200).cast("long"))
+    below = f"floor(abs({amount}) * 100)"
+    return F.expr(f"bigint(signum({amount})) * ({below} + bigint(abs({amount}) >= ({below} * 2 + 1) / 200))")
 
 
-def is_whole_cents(amount: Column | str) -> Column:
+def is_whole_cents(amount: str) -> Column:
     """Whether the shortest decimal text of a double within ``MAX_AMOUNT`` has at most two decimals."""
-    return F.rint(_column(amount) * 100) / 100 == _column(amount)
+    return F.expr(f"rint(({amount}) * 100) / 100 = ({amount})")
 
 
-def widen(cents: Column | str) -> Column:
+def widen(cents: str) -> Column:
     """Cents in the type in which any number of amounts can be added."""
-    return _column(cents).cast(TOTAL_CENTS)
+    return F.expr(f"CAST({cents} AS {TOTAL_CENTS})")
+
+
+def _sum(cents: str, where: str) -> str:
+    return f"coalesce(sum(CAST(IF({where}, {cents}, NULL) AS {TOTAL_CENTS})), 0)"
+
+
+def sum_cents(cents: str, where: str = "true") -> Column:
+    """Aggregate: the exact total in cents of the rows that meet ``where``, 0 if there are none."""
+    return widen(_sum(cents, where))
 
 
-def sum_cents(cents: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: the exact total of the rows that meet ``where``, 0 if there are none."""
-    counted = widen(cents) if where is None else F.when(where, widen(cents))
-    return F.coalesce(F.sum(counted), F.lit(0)).cast(TOTAL_CENTS)
+def total_of(cents: str, where: str = "true") -> Column:
+    """Aggregate: ``sum_cents`` as ``decimal(38,2)``."""
+    return as_total(_sum(cents, where))
 
 
 def summable(cents: np.ndarray) -> np.ndarray:
@@ -54,29 +57,23 @@ def arrow_totals(cents: np.ndarray) -> pa.Array:
     return pa.array(cents, wide) if cents.dtype == object else pa.array(cents).cast(wide)
 
 
-def as_total(cents: Column | str) -> Column:
+def as_total(cents: str) -> Column:
     """A total in cents as ``decimal(38,2)``."""
-    return (widen(cents) * F.expr("0.01BD")).cast("decimal(38,2)")
+    return F.expr(f"CAST(CAST({cents} AS {TOTAL_CENTS}) * 0.01BD AS decimal(38,2))")
 
 
-def as_amount(cents: Column | str) -> Column:
+def as_amount(cents: str) -> Column:
     """One amount in cents as ``decimal(18,2)``."""
-    return (widen(cents) * F.expr("0.01BD")).cast("decimal(18,2)")
+    return F.expr(f"CAST(CAST({cents} AS decimal(18,0)) * 0.01BD AS decimal(18,2))")
 
 
-def as_double(cents: Column | str) -> Column:
+def as_double(cents: str) -> Column:
     """One amount in cents as the nearest double."""
-    return _column(cents) / 100
+    return F.expr(f"({cents}) / 100")
 
 
-def cents_text(cents: Column | str) -> Column:
+def cents_text(cents: str) -> Column:
     """Cents as the report prints them: ``80.0``, ``-12.5``, ``10000000.07``."""
-    size = F.abs(cents)
-    fraction = size % 100
-    return F.concat(
-        F.when(_column(cents) < 0, "-").otherwise(""),
-        F.call_function("div", size, F.lit(100)).cast("string"),
-        F.lit("."),
-        F.call_function("div", fraction, F.lit(10)).cast("string"),
-        F.when(fraction % 10 == 0, "").otherwise((fraction % 10).cast("string")),
-    )
+    size = f"abs({cents})"
+    hundredths = f"IF({size} % 10 = 0, '', string({size} % 10))"
+    return F.expr(f"concat(IF(({cents}) < 0, '-', ''), {size} div 100, '.', {size} % 100 div 10, {hundredths})")

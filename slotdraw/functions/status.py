@@ -12,15 +12,11 @@ SPENT = "BALANCE WITHDREW"
 NO_STATUS = "None"
 
 
-def is_open(status: Column) -> Column:
+def is_open(status: str) -> Column:
     """Only the exact text ``SPENT`` closes a slot; null, misspelt and unknown statuses leave it open."""
-    return ~status.eqNullSafe(SPENT)
+    return F.expr(f"({status}) IS DISTINCT FROM '{SPENT}'")
 
 
-def is_positive(value: Column) -> Column:
-    """``value > 0`` as IEEE 754 has it. Spark alone would rank NaN above every number."""
-    return (value > 0) & ~F.isnan(value)
-
-
-def implied_status(value: Column) -> Column:
-    return F.when(is_positive(value), AVAILABLE).otherwise(SPENT)
+def implied_status(value: str) -> Column:
+    """``AVAILABLE`` for a positive value, else ``SPENT``. NaN is not positive, although Spark ranks it highest."""
+    return F.expr(f"IF(({value}) > 0 AND NOT isnan({value}), '{AVAILABLE}', '{SPENT}')")

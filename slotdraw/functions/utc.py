@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _floor_micros(instant: Column | str, unit: int) -> Column:
-    micros = F.unix_micros(instant)
-    return micros - F.pmod(micros, F.lit(unit))
+def _floor_micros(instant: str, unit: int) -> str:
+    return f"(unix_micros({instant}) - pmod(unix_micros({instant}), {unit}))"
 
 
-def utc_hour(instant: Column | str) -> Column:
-    return F.timestamp_micros(_floor_micros(instant, MICROS_PER_HOUR))
+def utc_hour(instant: str) -> Column:
+    return F.expr(f"timestamp_micros({_floor_micros(instant, MICROS_PER_HOUR)})")
 
 
-def utc_day(instant: Column | str) -> Column:
-    return F.date_from_unix_date((_floor_micros(instant, MICROS_PER_DAY) / MICROS_PER_DAY).cast("int"))
+def utc_day(instant: str) -> Column:
+    return F.expr(f"date_from_unix_date(int({_floor_micros(instant, MICROS_PER_DAY)} div {MICROS_PER_DAY}))")

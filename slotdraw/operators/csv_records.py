@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotdraw.functions import csv_fields
+from slotdraw.functions.csv_fields import DECIMAL_NUMBER, INTEGER
 from slotdraw.functions.status import NO_STATUS, is_open
 from slotdraw.operators.joins import lookup
+from slotdraw.operators.sizing import spread
 from slotdraw.schemas import BALANCES, Table
 from slotdraw.sources.scratch import store
 
-# Column types from the narrowest to the widest, and the words that count as doubles.
-_INFERRED_TYPES = ["int", "bigint", "double", "string"]
-_DOUBLE_WORDS = ["NaN", "Infinity", "-Infinity"]
+# Column types from the narrowest to the widest, and the place among them of the narrowest that fits ``value``.
+_INFERRED_TYPES = "array('int', 'bigint', 'double', 'string')"
+_NARROWEST_TYPE = f"""
+    CASE
+        WHEN value RLIKE {INTEGER}
+            THEN coalesce(int(try_cast(value AS bigint) NOT BETWEEN {-(2**31)} AND {2**31 - 1}), 2)
+        WHEN value RLIKE {DECIMAL_NUMBER} OR value IN ('NaN', 'Infinity', '-Infinity') THEN 2
+        ELSE 3
+    END
+"""
 
 
 class CsvFiles:
@@ -26,23 +35,30 @@ class CsvFiles:
     """
 
     def __init__(self, lines: DataFrame, table: Table):
-        self.table = table
-        self._lines = lines.withColumn("text", csv_fields.without_line_end(F.col("line")))
+        self.table, self._lines = table, lines
 
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file. Stored, so that Spark knows its size and need not shuffle the lines to join it."""
-        filled = F.when(~csv_fields.is_blank(F.col("text")), F.col("line_no"))
+        filled = F.when(csv_fields.is_filled("line"), F.col("line_no"))
         firsts = self._lines.groupBy("file_name").agg(F.min(filled).alias("line_no"))
-        texts = self._lines.join(firsts, ["file_name", "line_no"], "right")
-        names = F.transform(csv_fields.raw_fields(F.col("text")), csv_fields.unquoted)
-        columns = F.col("line_no").alias("header_no"), F.col("text").alias("header"), names.alias("names")
-        return store(texts.select("file_name", *columns))
+        return store(
+            self._lines.join(firsts, ["file_name", "line_no"], "right")
+            .withColumn("header", csv_fields.without_line_end("line"))
+            .withColumn("names", csv_fields.header_names("header"))
+            .selectExpr("file_name", "line_no AS header_no", "header", "names")
+        )
 
-    def _split(self, *from_header: Column | str) -> DataFrame:
-        headers = self.headers.select("file_name", "header_no", *from_header)
-        records = lookup(self._lines.where(~csv_fields.is_blank(F.col("text"))), headers, ["file_name"])
-        return records.where("line_no > header_no").withColumn("fields", csv_fields.raw_fields(F.col("text")))
+    def _split(self, *from_header: str) -> DataFrame:
+        """The records, each with its ``text``, its raw ``fields`` and these expressions over its header."""
+        headers = self.headers.selectExpr("file_name", "header_no", *from_header)
+        lines = spread(self._lines, "line_no").where(csv_fields.is_filled("line"))
+        return (
+            lookup(lines, headers, ["file_name"])
+            .where("line_no > header_no")
+            .withColumn("text", csv_fields.without_line_end("line"))
+            .withColumn("fields", csv_fields.raw_fields("text"))
+        )
 
     def records(self) -> DataFrame:
         """One row per record: its place, the typed columns and the amount in ``cents``.
@@ -50,82 +66,84 @@ class CsvFiles:
         Only an invalid record has a ``bad_field`` (the first of account, order and amount to fail), a
         ``reason`` and its ``line``.
         """
-        table = self.table
-        split = self._split(*(F.array_position("names", name).cast("int").alias(f"{name}_at") for name in table.columns))
-        picked = split.withColumns({name: F.get("fields", F.col(f"{name}_at") - 1) for name in table.columns})
-        texts = {name: F.coalesce(csv_fields.unquoted(F.col(name)), F.lit("")) for name in table.columns}
-        roles = {"account": "account_id", "order": table.order, "amount": table.amount}
-        typed = {name: csv_fields.parse_integer(F.col(f"{name}_text")) for name in table.key}
-        typed[table.amount] = csv_fields.parse_amount(F.col(f"{table.amount}_text"))
-        if "status" in texts:
-            typed["status"] = F.coalesce(F.nullif(texts["status"], F.lit("")), F.lit(NO_STATUS))
-
-        def reason(name: str) -> Column:
-            text = F.col(f"{name}_text")
-            return (
-                F.when(F.col(f"{name}_at") == 0, "missing_column")
-                .when(text == "", "empty")
-                .when(text.rlike(csv_fields.INTEGER if name in table.key else csv_fields.DECIMAL_NUMBER), "out_of_range")
-                .otherwise("malformed")
-            )
-
-        parsed = picked.withColumns({f"{name}_text": F.trim(texts[name]) for name in roles.values()}).withColumns(typed)
-        bad_field = F.coalesce(*(F.when(F.isnull(name), role) for role, name in roles.items()))
-        return parsed.select(
+        table, amount = self.table, self.table.amount
+        roles = {"account": "account_id", "order": table.order, "amount": amount}
+        typed = {name: csv_fields.parse_integer(f"{name}_text") for name in table.key}
+        typed[amount] = csv_fields.parse_number(f"{amount}_text")
+        if "status" in table.columns:
+            typed["status"] = F.expr(f"IF(status = '', '{NO_STATUS}', status)")
+
+        def reason(name: str) -> str:
+            return f"""CASE
+                WHEN {name}_at = 0 THEN 'missing_column'
+                WHEN {name}_text = '' THEN 'empty'
+                WHEN {name}_text RLIKE {DECIMAL_NUMBER if name == amount else INTEGER} THEN 'out_of_range'
+                ELSE 'malformed'
+            END"""
+
+        def at_first_failure(values: list[str]) -> str:
+            cases = (f"WHEN {name} IS NULL THEN {value}" for name, value in zip(roles.values(), values))
+            return f"CASE {' '.join(cases)} END"
+
+        parsed = (
+            self._split(*(f"int(array_position(names, '{name}')) AS {name}_at" for name in table.columns))
+            .selectExpr("*", *(f"coalesce(get(fields, {name}_at - 1), '') AS {name}" for name in table.columns))
+            .withColumns({name: csv_fields.unquoted(name) for name in table.columns})
+            .selectExpr("*", *(f"trim({name}) AS {name}_text" for name in roles.values()))
+            .withColumns(typed)
+            .withColumn(amount, csv_fields.within_range(f"{amount}_text", amount))
+            .withColumn("cents", csv_fields.parse_cents(f"{amount}_text", amount))
+        )
+        return parsed.selectExpr(
             "file_name",
             "line_no",
             *table.columns,
-            csv_fields.parse_cents(F.col(f"{table.amount}_text"), F.col(table.amount)).alias("cents"),
-            bad_field.alias("bad_field"),
-            F.coalesce(*(F.when(F.isnull(name), reason(name)) for name in roles.values())).alias("reason"),
-            F.when(bad_field.isNotNull(), F.col("line")).alias("line"),
+            "cents",
+            at_first_failure([f"'{role}'" for role in roles]) + " AS bad_field",
+            at_first_failure([reason(name) for name in roles.values()]) + " AS reason",
+            at_first_failure(["line"] * len(roles)) + " AS line",
         ).transform(_evaluated_once)
 
     def verdicts(self) -> DataFrame:
         """One row per file: ``accepted`` if its header has every column and all its records are valid."""
-        invalid_line = F.when(F.col("bad_field").isNotNull(), F.col("line_no"))
-        counts = self.records().groupBy("file_name").agg(
-            F.count("*").alias("records"),
-            F.count(invalid_line).alias("invalid_records"),
-            F.min(invalid_line).alias("first_invalid_line"),
+        by_file = self.records().groupBy("file_name")
+        counts = by_file.agg(
+            F.expr("count(*) AS records"),
+            F.expr("count(bad_field) AS invalid_records"),
+            F.expr("min(IF(bad_field IS NULL, NULL, line_no)) AS first_invalid_line"),
         )
-        lacking = F.array_size(F.array_except(F.lit(list(self.table.columns)), "names"))
+        complete = " AND ".join(f"array_contains(names, '{name}')" for name in self.table.columns)
         return (
             self.headers.join(counts, "file_name", "left")
             .fillna(0, ["records", "invalid_records"])
-            .select(*counts.columns, lacking.eqNullSafe(0).alias("header_ok"))
-            .withColumn("accepted", F.col("header_ok") & (F.col("invalid_records") == 0))
+            .selectExpr(*counts.columns, f"({complete}) IS TRUE AS header_ok")
+            .selectExpr("*", "header_ok AND invalid_records = 0 AS accepted")
         )
 
     def column_types(self) -> DataFrame:
         """One row per file and header field: the narrowest type that fits all its non-empty values."""
-        records = self._split("header").where("text != header")
-        values = records.select("file_name", F.posexplode("fields").alias("index", "value"))
-        value = F.col("value")
-        width = (
-            F.when(value.rlike(csv_fields.INTEGER), sum(F.isnull(value.try_cast(t)).cast("int") for t in ("int", "long")))
-            .when(value.rlike(csv_fields.DECIMAL_NUMBER) | value.isin(_DOUBLE_WORDS), _INFERRED_TYPES.index("double"))
-            .otherwise(_INFERRED_TYPES.index("string"))
-        )
         widest = (
-            values.withColumn("value", F.trim(csv_fields.unquoted(value)))
-            .where(value != "")
+            self._split("header")
+            .where("text != header")
+            .selectExpr("file_name", "posexplode(fields) AS (index, field)")
+            .withColumn("value", F.trim(csv_fields.unquoted("field")))
+            .where("value != ''")
             .groupBy("file_name", "index")
-            .agg(F.max(width).alias("width"), F.count("*").alias("filled"))
+            .agg(F.expr(f"max({_NARROWEST_TYPE}) AS width"), F.expr("count(*) AS filled"))
         )
-        columns = self.headers.select("file_name", F.posexplode("names").alias("index", "column_name"))
-        return columns.join(widest, ["file_name", "index"], "left").select(
+        columns = self.headers.selectExpr("file_name", "posexplode(names) AS (index, column_name)")
+        return columns.join(widest, ["file_name", "index"], "left").selectExpr(
             "file_name",
-            (F.col("index") + 1).alias("position"),
+            "index + 1 AS position",
             "column_name",
-            F.coalesce(F.get(F.lit(_INFERRED_TYPES), "width"), F.lit("string")).alias("inferred_type"),
-            F.coalesce("filled", F.lit(0)).alias("filled"),
+            f"coalesce(get({_INFERRED_TYPES}, width), 'string') AS inferred_type",
+            "coalesce(filled, 0) AS filled",
         )
 
 
 def _evaluated_once(parsed: DataFrame) -> DataFrame:
     """Keep Spark from pushing a later filter below the parsing, where it would parse each line many times."""
-    return parsed.select(F.inline_outer(F.array(F.struct(*parsed.columns))))
+    return parsed.selectExpr("inline_outer(array(struct(*)))")
 
 
 def rejected(records: DataFrame) -> DataFrame:
@@ -136,6 +154,5 @@ def for_settlement(records: DataFrame, table: Table) -> DataFrame:
     """The valid records as ``Settlement`` takes them, each with its ``file_name``."""
     valid = records.where("bad_field IS NULL")
     if table is BALANCES:
-        money = F.col("cents").alias("balance"), is_open(F.col("status")).alias("open")
-        return valid.select("file_name", *table.key, *money)
-    return valid.select("file_name", *table.key, F.col("cents").alias("amount"))
+        return valid.withColumn("open", is_open("status")).selectExpr("file_name", *table.key, "cents AS balance", "open")
+    return valid.selectExpr("file_name", *table.key, "cents AS amount")

@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotdraw.operators.joins import lookup
 from slotdraw.operators.ordering import counted_off, numbered_across_parts
+from slotdraw.operators.sizing import estimated_bytes
 from slotdraw.sources.scratch import BROADCAST_ROWS, store, store_for_lookup, store_measured
 from slotdraw.sources.tables import small_table
 
@@ -25,6 +26,8 @@ DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 # A key at the limit is seen this often in the sample, which estimates its size to within about 5%.
 _SAMPLED_ROWS_AT_LIMIT = 400
+# Inputs too small to hold a key at the limit, with rows of about this size, are not sampled at all.
+_STORED_BYTES_PER_ROW = 8
 _MAX_RANGES = 100_000
 
 
@@ -38,6 +41,13 @@ def block_rows(spark: SparkSession) -> int:
     return max(1, max_group_rows(spark) // 4)
 
 
+def in_ranges(rows: DataFrame, ranges: int, order: Sequence[Column | str]) -> DataFrame:
+    """Partition by ranges of ``order``. Their bounds come from a sample, so store the result before using it twice."""
+    # Sorting by input partition last lets a range end inside a long run of equal rows.
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(ranges, *order, "_origin").drop("_origin")
+
+
 @dataclass(frozen=True)
 class Measure:
     """An ordered calculation, stated so that it can be done range by range."""
@@ -61,9 +71,9 @@ def running_sum(value: Column) -> Measure:
     return _running(F.sum, value, lambda own, carried: F.coalesce(own + carried, own, carried))
 
 
-def running_count(where: Column | None = None) -> Measure:
+def running_count(where: str = "true") -> Measure:
     """The number of rows so far that meet ``where``; without it, the row's position from 1."""
-    return running_sum((F.lit(1) if where is None else where).cast("long"))
+    return running_sum(F.expr(f"bigint({where})"))
 
 
 def running_min(value: Column) -> Measure:
@@ -121,13 +131,7 @@ class SplitGroups:
     ranges: int
 
     def _in_ranges(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """Add ``_range``. Its bounds come from a sample, so the result must be stored before it is used twice."""
-        # Sorting by input partition last lets a range end inside a long run of equal rows.
-        return (
-            rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(self.ranges, *self.keys, *order, "_origin")
-            .select(*rows.columns, F.spark_partition_id().alias("_range"))
-        )
+        return in_ranges(rows, self.ranges, [*self.keys, *order]).withColumn("_range", F.spark_partition_id())
 
     def number(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
         counted = counted_off(self._in_ranges(rows, order).sortWithinPartitions(*self.keys, *order))
@@ -176,6 +180,8 @@ class HotKeys:
         """The keys that are hot in all of ``frames`` taken together."""
         spark = frames[0].sparkSession
         limit = max_group_rows(spark)
+        if sum(map(estimated_bytes, frames)) < limit * _STORED_BYTES_PER_ROW:
+            return cls(keys, None, 0)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         sample = reduce(DataFrame.union, (frame.select(*keys) for frame in frames)).dropna().sample(fraction, seed=0)
         sizes = sample.groupBy(*keys).count().where(F.col("count") > limit * fraction)
@@ -183,7 +189,7 @@ class HotKeys:
         if len(found) > BROADCAST_ROWS:
             sizes, measured = store_measured(sizes, sampled=F.sum("count"))
             return cls(keys, sizes.select(*keys), math.ceil(measured["sampled"] / fraction))
-        table = F.broadcast(small_table(spark, map(Row.asDict, found), sizes.schema).select(*keys)) if found else None
+        table = F.broadcast(small_table(spark, found, sizes.schema).select(*keys)) if found else None
         return cls(keys, table, math.ceil(sum(row["count"] for row in found) / fraction))
 
     def __bool__(self) -> bool:
@@ -195,18 +201,19 @@ class HotKeys:
     def hot_rows(self, frame: DataFrame) -> DataFrame:
         return lookup(frame, self.table, self.keys, "left_semi")
 
-    def split_groups(self) -> SplitGroups:
+    def ranges(self) -> int:
+        """The number of tasks over which the rows of these keys are sorted."""
         spark = self.table.sparkSession
         wanted = math.ceil(self.rows / block_rows(spark))
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), self.rows // DEFAULT_MAX_GROUP_ROWS)
-        return SplitGroups(self.keys, min(wanted, tasks, _MAX_RANGES))
+        return min(wanted, tasks, _MAX_RANGES)
 
     def apply(self, logic: Callable[..., DataFrame], *frames: DataFrame) -> DataFrame:
         """Run ``logic(groups, *frames)`` on the ordinary and on the hot keys, and unite the results."""
         ordinary = logic(WholeGroups(self.keys), *map(self.ordinary_rows, frames))
         if not self:
             return ordinary
-        return ordinary.unionByName(logic(self.split_groups(), *map(self.hot_rows, frames)))
+        return ordinary.unionByName(logic(SplitGroups(self.keys, self.ranges()), *map(self.hot_rows, frames)))
 
     def scan(self, rows: DataFrame, order: Sequence[Column | str], **measures: Measure) -> DataFrame:
         return self.apply(lambda groups, part: groups.scan(part, order, **measures), rows)

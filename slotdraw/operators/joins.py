@@ -14,7 +14,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     Adaptive execution splits a skewed join only if the join shares its shuffle with no aggregate before
     or after it. Joining on the hash of the keys as well gives it a shuffle of its own, and changes no result.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, per_key))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

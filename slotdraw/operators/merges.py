@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotdraw.operators.joins import lookup, without_key_in
@@ -15,21 +15,21 @@ ARRIVAL_ORDER = ("received_at", "delivery_id")
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
-def _one_per_key(rows: DataFrame, table: Table, order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
+def _one_per_key(rows: DataFrame, table: Table, order: Sequence[str], pick: str) -> DataFrame:
     """An aggregate, not a window, so that each task reduces its share of a hot key before the shuffle."""
-    others = [name for name in rows.columns if name not in (*table.key, *order)]
-    picked = rows.where(has_key(table)).groupBy(*table.key).agg(pick(F.struct(*order, *others)).alias("picked"))
+    fields = ", ".join([*order, *(name for name in rows.columns if name not in (*table.key, *order))])
+    picked = rows.where(has_key(table)).groupBy(*table.key).agg(F.expr(f"{pick}(struct({fields})) AS picked"))
     return picked.select(*table.key, "picked.*")
 
 
 def first_deliveries(feed: DataFrame, table: Table) -> DataFrame:
     """Each key's first delivery from a feed that delivers at least once."""
-    return _one_per_key(feed, table, ARRIVAL_ORDER, F.min)
+    return _one_per_key(feed, table, ARRIVAL_ORDER, "min")
 
 
 def never_changed(balances: DataFrame) -> DataFrame:
     """Add the columns in which ``apply_changes`` records each slot's last change."""
-    return balances.withColumns({"last_change_id": F.lit(None).cast("long"), "changed_at": F.lit(None).cast("timestamp")})
+    return balances.selectExpr("*", "bigint(NULL) AS last_change_id", "timestamp(NULL) AS changed_at")
 
 
 def apply_changes(slots: DataFrame, changes: DataFrame) -> DataFrame:
@@ -38,31 +38,28 @@ def apply_changes(slots: DataFrame, changes: DataFrame) -> DataFrame:
     A change that is no newer than the one a slot already records is ignored, so changes may be applied in
     any number of parts, in any order and more than once. Changes to unknown keys add no row.
     """
-    last = _one_per_key(changes, BALANCES, CHANGE_ORDER, F.max).withColumnRenamed("changed_at", "new_changed_at")
+    last = _one_per_key(changes, BALANCES, CHANGE_ORDER, "max").withColumnRenamed("changed_at", "new_changed_at")
     sources = {
         "available_balance": "new_available_balance",
         "status": "new_status",
         "last_change_id": "change_id",
         "changed_at": "new_changed_at",
     }
-    newer = F.col("change_id").isNotNull() & (
-        F.struct("new_changed_at", "change_id") > F.struct("changed_at", "last_change_id")
-    )
-    updates = {name: F.when(newer, F.col(source)).otherwise(F.col(name)) for name, source in sources.items()}
-    merged = lookup(slots, last, BALANCES.key, "left").withColumns({**updates, "overwritten": newer})
-    return merged.select(*slots.columns, "overwritten")
+    newer = "change_id IS NOT NULL AND (new_changed_at, change_id) > (changed_at, last_change_id)"
+    updated = {name: f"IF({newer}, {source}, {name}) AS {name}" for name, source in sources.items()}
+    merged = lookup(slots, last, BALANCES.key, "left")
+    return merged.selectExpr(*(updated.get(name, name) for name in slots.columns), f"{newer} AS overwritten")
 
 
 def upsert_deliveries(balances: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge each key's last delivery into the slots. ``action`` is ``updated``, ``inserted`` or ``kept``."""
     values = ["available_balance", "status"]
-    winners = _one_per_key(feed, BALANCES, ARRIVAL_ORDER, F.max)
+    winners = _one_per_key(feed, BALANCES, ARRIVAL_ORDER, "max")
     delivered = winners.select(*BALANCES.key, "delivery_id", F.struct(*values).alias("new"))
-    matched = F.col("delivery_id").isNotNull()
-    known = lookup(balances, delivered, BALANCES.key, "left").select(
+    known = lookup(balances, delivered, BALANCES.key, "left").selectExpr(
         *BALANCES.key,
-        *(F.when(matched, F.col(f"new.{name}")).otherwise(F.col(name)).alias(name) for name in values),
-        F.when(matched, "updated").otherwise("kept").alias("action"),
+        *(f"IF(delivery_id IS NULL, {name}, new.{name}) AS {name}" for name in values),
+        "IF(delivery_id IS NULL, 'kept', 'updated') AS action",
         "delivery_id",
     )
     inserted = without_key_in(winners, balances, BALANCES.key).withColumn("action", F.lit("inserted"))

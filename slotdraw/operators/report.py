@@ -68,12 +68,12 @@ def settlement_report(
     if strict:
         refuse_any(skipped_rows(balances, withdrawals, arithmetic))
     if baseline is not None:
-        in_cents = F.when(F.abs(baseline) <= MAX_AMOUNT, to_cents(baseline))
-        balances = balances.withColumn("baseline", in_cents if arithmetic == "cents" else F.col(baseline))
+        in_cents = F.when(F.abs(f"`{baseline}`") <= MAX_AMOUNT, to_cents(f"`{baseline}`"))
+        balances = balances.withColumn("baseline", in_cents if arithmetic == "cents" else F.col(f"`{baseline}`"))
     if arithmetic == "cents":
         slots, requests = usable_slots(balances), usable_withdrawals(withdrawals)
     else:
-        slots = _unrounded(balances, BALANCES, "balance").withColumn("open", is_open(F.col("status")))
+        slots = _unrounded(balances, BALANCES, "balance").withColumn("open", is_open("status"))
         requests = _unrounded(withdrawals, WITHDRAWALS, "amount")
     return report_of(Settlement(slots.drop("status"), requests), ordered=ordered)
 
@@ -86,21 +86,20 @@ def report_of(settlement: Settlement, *, ordered: bool = False) -> DataFrame:
         [*turn, "paid", "amount", "balance_order", "value_before", "taken", "value_after", "remainder"],
         [*SLOT_ORDER, baseline, "value_after"],
     )
-    after = F.col("value_after")
-    is_draw, is_refusal, is_unaffected = F.col("taken").isNotNull(), ~F.col("paid"), after == F.col(baseline)
-    lines = journal.where(is_draw | is_refusal | is_unaffected)
+    lines = journal.where(f"taken IS NOT NULL OR NOT paid OR value_after = {baseline}")
     if ordered:
         # Sorting reads its input twice, the first time for a sample.
         lines = sorted_and_numbered(store(lines), [F.isnull("seq"), "account_id", *turn, *SLOT_ORDER], "row_no")
 
-    as_number, as_text = (as_double, cents_text) if dict(lines.dtypes)["amount"] == "bigint" else (F.lit, double_text)
-    numbers = map(as_text, ("amount", "taken", "remainder"))
-    return lines.select(
+    in_cents = dict(lines.dtypes)["amount"] == "bigint"
+    as_number, as_text = (as_double, cents_text) if in_cents else (F.expr, double_text)
+    texts = {f"{name}_text": as_text(name) for name in ("amount", "taken", "remainder")}
+    return lines.withColumns(texts).select(
         *(["row_no"] if ordered else []),
         "account_id",
         "balance_order",
-        as_number(F.coalesce("value_before", after)).alias("initial_balance"),
-        as_number(after).alias("available_balance"),
-        F.when(after.isNotNull(), implied_status(after)).alias("status"),
-        validation_result(F.col("paid"), F.col("remainder") == 0, *numbers).alias("validation_result"),
+        as_number("coalesce(value_before, value_after)").alias("initial_balance"),
+        as_number("value_after").alias("available_balance"),
+        F.when(F.isnotnull("value_after"), implied_status("value_after")).alias("status"),
+        validation_result("paid", "remainder = 0", *texts).alias("validation_result"),
     )

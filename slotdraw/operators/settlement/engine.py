@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from slotdraw.functions.status import is_positive
 from slotdraw.operators.groups import HotKeys, hot_accounts
-from slotdraw.operators.settlement.hot_accounts import HotSettlement
-from slotdraw.operators.settlement.journal import Layout, in_one_table, journal_of_groups
+from slotdraw.operators.settlement.hot_accounts import settle_hot_accounts
+from slotdraw.operators.settlement.journal import Layout, in_one_table
+from slotdraw.operators.settlement.ordinary_accounts import settle_ordinary_accounts
 
 # Repeated keys count separately, the smaller amount first.
 SLOT_ORDER = ("balance_order", "balance")
@@ -56,7 +54,7 @@ class Settlement:
     ):
         self.slots, self.withdrawals = slots, withdrawals
         self.hot = hot_accounts(slots, withdrawals) if hot is None else hot
-        self._slot_order, self._turn_order = list(slot_order), list(turn_order)
+        self._order = [*turn_order, *slot_order]
 
     def steps(self, *columns: str) -> DataFrame:
         """One row per draw, and one at step 0 per withdrawal that draws nothing."""
@@ -76,22 +74,9 @@ class Settlement:
 
     def journal(self, steps: Sequence[str] | None = None, closing: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``steps`` and of ``closing_slots`` from one pass, each kind null in the other's columns."""
-        wanted = list(dict.fromkeys([*(steps or ()), *(closing or ())]))
-        if "paid" in wanted:
-            steps = [name for name in dict.fromkeys([*steps, "step", "open_slots", "amount"]) if name != "paid"]
-        layout = Layout(steps, closing, [name for name in self.slots.columns if name not in self.withdrawals.columns])
-
-        slots = self.slots.where("open") if closing is None else self.slots
-        rows = self.hot.ordinary_rows(in_one_table(slots, self.withdrawals))
-        journal = journal_of_groups(rows, ["account_id"], self._turn_order + self._slot_order, layout)
-        if self.hot:
-            journal = journal.unionByName(self._hot_settlement.journal(layout))
-        if "paid" in wanted:
-            nothing_to_pay = (F.col("open_slots") == 0) & ~is_positive(F.col("amount"))
-            journal = journal.withColumn("paid", (F.col("step") > 0) | nothing_to_pay)
-        return journal.select("account_id", *wanted)
-
-    @cached_property
-    def _hot_settlement(self) -> HotSettlement:
-        rows = self.hot.hot_rows(in_one_table(self.slots, self.withdrawals))
-        return HotSettlement(self.hot.split_groups(), rows, self._slot_order, self._turn_order)
+        layout = Layout(self.slots, self.withdrawals, steps, closing)
+        rows = in_one_table(self.slots.where("open") if closing is None else self.slots, self.withdrawals)
+        journal = settle_ordinary_accounts(self.hot.ordinary_rows(rows), self._order, layout)
+        if not self.hot:
+            return journal
+        return journal.unionByName(settle_hot_accounts(self.hot.hot_rows(rows), self._order, layout, self.hot.ranges()))

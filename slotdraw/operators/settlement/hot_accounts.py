@@ -1,114 +1,82 @@
-"""Settling accounts that are too large for one task.
+"""Settling accounts that are too large for one task. The journal is the same as if each were walked whole.
 
-1. An account's withdrawals and its open slots are numbered in parallel and cut into blocks of equal size.
+1. ``blocks`` sorts an account's slots and withdrawals across the cluster and cuts both into blocks.
 2. ``waves`` divides its walk into legs, each within one block of either kind, and finds where each begins.
-3. All legs are then settled at once, each like a small account, and their rows are shifted into place.
-
-No task holds more than two blocks at a time.
+3. All legs are then settled at once, each from its own two blocks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from slotdraw.functions.money import widen
-from slotdraw.operators.groups import SplitGroups, block_rows
+from slotdraw.functions.money import summable
 from slotdraw.operators.joins import lookup
-from slotdraw.operators.settlement.journal import OPEN_SLOT, WITHDRAWAL, Layout, journal_of_groups
-from slotdraw.operators.settlement.waves import LEG, Waves, block_of, deal
-from slotdraw.sources.scratch import store_for_lookup
-
-
-class HotSettlement:
-    """The journal of accounts that ``groups`` spreads over many tasks; equal to that of whole accounts."""
-
-    def __init__(self, groups: SplitGroups, rows: DataFrame, slot_order: Sequence[str], turn_order: Sequence[str]):
-        self._groups, self._slot_order = groups, slot_order
-        size = block_rows(rows.sparkSession)
-        by_kind = SplitGroups(["account_id", "kind"], groups.ranges)
-        numbered = by_kind.number(rows, [*turn_order, *slot_order], "position")
-        self._rows = numbered.withColumn("block", block_of(F.col("position"), size))
-        self._in_cents = dict(rows.dtypes)["amount"] == "bigint"
-        self._legs = Waves(self._rows, size, groups.ranges).legs()
-
-    def journal(self, layout: Layout) -> DataFrame:
-        parts = []
-        if layout.steps is not None:
-            parts.append(self._steps(layout))
-        if layout.closing is not None:
-            parts.append(self._closing_slots(layout))
-        return reduce(lambda steps, slots: steps.unionByName(slots, allowMissingColumns=True), parts)
-
-    def _steps(self, layout: Layout) -> DataFrame:
-        """Settle every leg like a small account, then shift its numbers to their place in the whole."""
-        one_withdrawal = Window.partitionBy("account_id", "exit.seq").orderBy("leg")
-        in_account = Window.partitionBy("account_id").orderBy("leg")
-        legs = store_for_lookup(
-            self._legs.withColumn("exit_steps", F.sum("exit_steps").over(one_withdrawal))
-            .withColumn("entry_steps", F.lag("exit_steps").over(in_account))
-            .select(*LEG, "entry", "entry_head", "entry_drawn", "entry_steps", "exit", "queue_length", "capacity")
-        )
-        drawn = widen(F.col("drawn") + F.col("entry_drawn"))
-        shifted = {
-            "seq": F.col("seq") + F.col("entry.seq") - 1,
-            "amount": F.col("whole_amount"),
-            "queue_no": F.col("queue_no") + F.col("entry_head") - 1,
-            "step": F.col("step") + F.coalesce(F.when(F.col("seq") == 1, F.col("entry_steps")), F.lit(0)),
-            "open_slots": F.col("open_slots") + F.greatest(F.col("queue_length") - F.col("exit.queue_no"), F.lit(0)),
-            "drawn": drawn,
-            "funds_left": widen(F.col("capacity") - drawn),
-        }
-        sources = {"amount": "whole_amount", "funds_left": "drawn"}
-        in_leg = dict.fromkeys(["seq", "queue_no", *(sources.get(name, name) for name in layout.steps)])
-        steps = journal_of_groups(self._rows_by_leg(legs), LEG, ["position"], Layout(in_leg, None, layout.slot_columns))
-        on_stand_in = F.col("exit.owed").isNotNull() & shifted["queue_no"].eqNullSafe(F.col("exit.queue_no"))
-        columns = (shifted[name].alias(name) if name in shifted else name for name in layout.steps)
-        return steps.join(legs, LEG).where(~on_stand_in).select("account_id", *columns)
-
-    def _rows_by_leg(self, legs: DataFrame) -> DataFrame:
-        """Each leg's slots and withdrawals, with what is left of those that an earlier leg began."""
-        position = F.col("position")
-        in_leg = F.when(
-            F.col("kind") == OPEN_SLOT, position.between(F.col("entry_head"), F.col("exit.queue_no"))
-        ).otherwise(position.between(F.col("entry.seq"), F.col("exit.seq")))
-        begun_slot = F.col("balance").isNotNull() & (position == F.col("entry.queue_no"))
-        begun_withdrawal = F.col("amount").isNotNull() & (position == F.col("entry.seq"))
-        left = {
-            "whole_amount": F.col("amount"),
-            "balance": F.coalesce(F.when(begun_slot, F.col("entry.value")), "balance"),
-            "amount": F.coalesce(F.when(begun_withdrawal, F.col("entry.owed")), "amount"),
-        }
-        rows = deal(self._rows, self._legs).join(legs, LEG).where(in_leg).withColumns(left)
-        # A withdrawal that goes on into the next leg draws its rest from a stand-in slot, whose step is dropped.
-        stand_ins = legs.where("exit.owed IS NOT NULL").select(
-            *LEG,
-            F.lit(OPEN_SLOT).alias("kind"),
-            F.col("exit.queue_no").alias("position"),
-            F.when(F.isnan("exit.owed"), 0).otherwise(F.col("exit.owed")).alias("balance"),
-        )
-        return rows.select(*self._rows.columns, "leg", "whole_amount").unionByName(stand_ins, allowMissingColumns=True)
-
-    def _closing_slots(self, layout: Layout) -> DataFrame:
-        """Open slots before an account's last cursor are empty, and those after it are untouched."""
-        ends = store_for_lookup(self._legs.where(F.col("exit.seq") > F.col("turns")).select("account_id", "exit"))
-        slots = lookup(self._rows.where(F.col("kind") != WITHDRAWAL), ends, ["account_id"], "left")
-        is_open, position, last = F.col("kind") == OPEN_SLOT, F.col("position"), F.col("exit.queue_no")
-        left = F.when(position < last, 0).when(position == last, F.col("exit.value"))
-        if not self._in_cents:
-            at_nan = self._legs.select("account_id", F.explode("closed_at_nan").alias("position"))
-            slots = lookup(slots, at_nan.withColumn("nan", F.lit(math.nan)), at_nan.columns, "left")
-            left = F.coalesce("nan", left)
-        left = F.when(is_open, left)
-        slots = slots.withColumns(
-            {"open": is_open, "value_after": F.coalesce(left, "balance"), "walked": left.isNotNull()}
-        )
-        if "slot_seq" in layout.closing:
-            order = [*self._slot_order, "position"]
-            columns = dict.fromkeys(["account_id", *order, *layout.closing])
-            slots = self._groups.number(slots.select([name for name in columns if name != "slot_seq"]), order, "slot_seq")
-        return slots.select("account_id", *layout.closing)
+from slotdraw.operators.settlement.blocks import LEG, Blocks, cogroup, unpacked
+from slotdraw.operators.settlement.journal import OPEN_SLOT, Layout, Origin
+from slotdraw.operators.settlement.legs import END, KNOWN, Block, Cursor, Leg, WalkedLeg
+from slotdraw.operators.settlement.waves import find_legs, legs_in
+from slotdraw.schemas import ddl_of
+
+
+def _step_rows(layout: Layout, walked: WalkedLeg, slots: Block, turns: Block) -> pa.Table:
+    entry, capacity, drawn = walked.leg.entry, None, None
+    if walked.leg.drawn is not None:
+        totals = slots.capacity, walked.drawn(walked.values)
+        capacity, drawn = (summable(np.array([total], object)) for total in totals)
+    origin = Origin(entry.turns_done, entry.slots_closed, slots.queue_length, capacity, drawn)
+    queue = slots.rows.filter(slots.rows["kind"].to_numpy() == OPEN_SLOT)
+    return layout.step_rows(walked.steps, queue[walked.first_slot :], turns.rows[walked.first_turn :], origin)
+
+
+def _closing_rows(layout: Layout, walked: WalkedLeg, slots: Block) -> pa.Table:
+    """The slots that the leg leaves behind for good. The last leg in a block of slots takes all the rest."""
+    leg, after = walked.leg, walked.next
+    rows_through = np.r_[0, np.flatnonzero(slots.rows["kind"].to_numpy() == OPEN_SLOT) + 1]
+    if leg.role == END or after.slot_block > leg.slot_block:
+        open_slots, stop = len(walked.values), len(slots.rows)
+    else:
+        open_slots = after.entry.slots_closed - leg.entry.slots_closed
+        stop = rows_through[walked.first_slot + open_slots]
+    start = rows_through[walked.first_slot]
+    slot_seq = slots.rows_before + np.arange(start, stop) + 1
+    return layout.closing_rows(slots.rows[start:stop], slot_seq, walked.final[:open_slots], walked.walked[:open_slots])
+
+
+def _settle(layout: Layout, leg: Leg, slot_blocks: dict[int, Block], turn_blocks: dict[int, Block]) -> pa.Table:
+    either = slot_blocks.get(leg.slot_block) or turn_blocks[leg.turn_block]
+    nothing = Block(either.numbers[:0], either.rows[:0])
+    slots, turns = slot_blocks.get(leg.slot_block, nothing), turn_blocks.get(leg.turn_block, nothing)
+    if leg.entry.slots_closed < slots.open_before:
+        # The withdrawals ended in an earlier block and left this one untouched.
+        leg = leg._replace(entry=Cursor(leg.entry.turns_done, slots.open_before))
+    walked, parts = WalkedLeg(leg, slots, turns), []
+    if layout.steps is not None:
+        parts.append(_step_rows(layout, walked, slots, turns))
+    if layout.closing is not None:
+        parts.append(_closing_rows(layout, walked, slots))
+    return layout.together(parts)
+
+
+def _through_remaining_slots(blocks: Blocks, ends: DataFrame) -> DataFrame:
+    """One leg without withdrawals for each block of slots from the one in which an account's walk ended."""
+    slot_blocks = blocks.index.where("of_slots").select("account_id", "block")
+    remaining = lookup(slot_blocks, ends, ["account_id"]).where("block >= slot_block")
+    return remaining.selectExpr("* EXCEPT (leg, slot_block, block)", "turn_block + block AS leg", "block AS slot_block")
+
+
+def settle_hot_accounts(rows: DataFrame, order: Sequence[str], layout: Layout, ranges: int) -> DataFrame:
+    """The journal of the accounts in ``rows``, which come from ``in_one_table`` and are sorted in ``ranges`` tasks."""
+    blocks = Blocks(rows, order, layout.task_inputs(), ranges)
+    found = find_legs(blocks)
+    legs = found.where(f"role = '{KNOWN}'")
+    if layout.closing is not None:
+        legs = legs.unionByName(_through_remaining_slots(blocks, found.where(f"role = '{END}'")))
+
+    def settle(leg: pa.Table, own_blocks: pa.Table) -> pa.Table:
+        return _settle(layout, *legs_in(leg), *unpacked(own_blocks))
+
+    return cogroup(legs, blocks.of_legs(legs, "numbers", "rows"), LEG, settle, ddl_of(layout.types))

@@ -1,13 +1,9 @@
-"""Settling groups that each fit one task: one shuffle, one sort and one pass over Arrow batches.
-
-A group is an ordinary account, or one leg of a hot account.
-"""
+"""The rows that go into a settlement task, and the journal rows that come out of it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain, pairwise
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,155 +11,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotdraw.functions.money import TOTAL_CENTS, arrow_totals, summable
-from slotdraw.operators.settlement.walk import walk
-from slotdraw.operators.sorted_groups import group_starts, map_sorted_groups
+from slotdraw.operators.settlement.walk import Steps
 
 # Slots and withdrawals travel in one table, told apart by its column ``kind``.
 CLOSED_SLOT, OPEN_SLOT, WITHDRAWAL = range(3)
 
 
 def in_one_table(slots: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    slots = slots.withColumn("kind", F.when(F.col("open"), OPEN_SLOT).otherwise(CLOSED_SLOT)).drop("open")
-    return slots.unionByName(withdrawals.withColumn("kind", F.lit(WITHDRAWAL)), allowMissingColumns=True)
+    slots = slots.selectExpr("* EXCEPT (open)", f"IF(open, {OPEN_SLOT}, {CLOSED_SLOT}) AS kind")
+    return slots.unionByName(withdrawals.selectExpr("*", f"{WITHDRAWAL} AS kind"), allowMissingColumns=True)
 
 
 def balance_or_amount() -> Column:
-    return F.coalesce("balance", "amount").alias("number")
+    return F.expr("coalesce(balance, amount) AS number")
+
+
+class Origin(NamedTuple):
+    """Where a walk's inputs lie in their accounts. Each field has one entry per step, or one for all."""
+
+    turns_before: np.ndarray | int  # added to an index, these give the rows of the account before it
+    open_before: np.ndarray | int
+    queue_length: np.ndarray | int  # the account's open slots at the start
+    capacity: np.ndarray | None  # their total, in cents only
+    drawn: np.ndarray | None  # added to the walk's running total of draws, this gives the account's
 
 
-@dataclass(frozen=True)
 class Layout:
     """The columns wanted on step rows and on closing-slot rows. ``None`` leaves that kind of row out."""
 
-    steps: Sequence[str] | None
-    closing: Sequence[str] | None
-    slot_columns: Sequence[str]  # the input columns that a step takes from its slot, not from its withdrawal
-
-    @property
-    def columns(self) -> list[str]:
-        return list(dict.fromkeys([*(self.steps or ()), *(self.closing or ())]))
-
-
-def _computed_types(money: str) -> dict[str, str]:
-    return {
-        **dict.fromkeys(["seq", "step", "queue_no", "open_slots", "slot_seq"], "bigint"),
-        **dict.fromkeys(["amount", "balance", "value_before", "taken", "value_after", "remainder"], money),
-        **dict.fromkeys(["last_step", "open", "walked"], "boolean"),
-        **dict.fromkeys(["drawn", "funds_left"], TOTAL_CENTS),
-    }
-
-
-class _Selection:
-    """Some of a table's rows, with the group of each, its place in the group, and each group's bounds among them."""
-
-    def __init__(self, chosen: np.ndarray, starts: np.ndarray):
-        self.rows = np.flatnonzero(chosen)
-        self.bounds = np.r_[np.searchsorted(self.rows, starts), len(self.rows)]
-        self.group = np.repeat(np.arange(len(starts)), np.diff(self.bounds))
-        self.place = np.arange(len(self.rows)) - self.bounds[self.group] + 1
-
-    def ranges(self) -> Iterator[range]:
-        return (range(*bounds) for bounds in pairwise(self.bounds.tolist()))
-
-
-class _SettledGroups:
-    """A table of whole groups after every group has been walked."""
-
-    def __init__(self, table: pa.Table, keys: Sequence[str]):
-        self.table, self.keys = table, list(keys)
-        self.starts = group_starts(table, keys)
-        self.kinds, self.numbers = table["kind"].to_numpy(), table["number"].to_numpy()
-        self.queue = _Selection(self.kinds == OPEN_SLOT, self.starts)
-        self.turns = _Selection(self.kinds == WITHDRAWAL, self.starts)
-        self.values = self.numbers[self.queue.rows].tolist()
-        amounts = self.numbers[self.turns.rows].tolist()
-        walks = (
-            walk(self.values, slots, amounts, turns)
-            for slots, turns in zip(self.queue.ranges(), self.turns.ranges())
-            if turns
-        )
-        fields = np.fromiter(chain.from_iterable(chain.from_iterable(walks)), self.numbers.dtype).reshape(-1, 5).T
-        self.turn, self.slot, self.step = fields[:3].astype(np.int64, order="C")
-        self.value, self.owed = fields[3:].copy(order="C")
-
-    def step_rows(self, layout: Layout) -> pa.Table:
-        turn, slot, step, value, owed = self.turn, self.slot, self.step, self.value, self.owed
-        group, idle, covers = self.turns.group[turn], step == 0, value >= owed
-        with np.errstate(invalid="ignore", over="ignore"):
-            after, remainder = np.where(covers, value - owed, 0), np.where(covers, 0, owed - value)
-        taken = np.where(covers & ~idle, owed, value)
-        turn_rows = self.turns.rows[turn]
-        slot_rows = pa.array(np.r_[self.queue.rows, 0][slot], mask=idle)
-        of_draw = {
-            "queue_no": slot - self.queue.bounds[group] + 1,
-            "value_before": value,
-            "taken": taken,
-            "value_after": after,
-            "remainder": remainder,
+    def __init__(
+        self, slots: DataFrame, withdrawals: DataFrame, steps: Sequence[str] | None, closing: Sequence[str] | None
+    ):
+        self.steps, self.closing = steps, closing
+        self._withdrawal_types = dict(withdrawals.dtypes)
+        money = self._withdrawal_types["amount"]
+        computed = {
+            **dict.fromkeys(["seq", "step", "queue_no", "open_slots", "slot_seq"], "bigint"),
+            **dict.fromkeys(["amount", "balance", "value_before", "taken", "value_after", "remainder"], money),
+            **dict.fromkeys(["paid", "last_step", "open", "walked"], "boolean"),
+            **dict.fromkeys(["drawn", "funds_left"], TOTAL_CENTS),
         }
+        types = dict(slots.dtypes) | self._withdrawal_types | computed
+        self.types = {name: types[name] for name in ["account_id", *(steps or ()), *(closing or ())]}
+        self._carried = [name for name in self.types if name not in ("account_id", *computed)]
+
+    def task_inputs(self) -> list[Column | str]:
+        """What a task needs of each row of ``in_one_table``, besides its account."""
+        return ["kind", balance_or_amount(), *self._carried]
+
+    def step_rows(self, steps: Steps, queue: pa.Table, withdrawals: pa.Table, origin: Origin) -> pa.Table:
+        """The journal of a walk of ``withdrawals`` over the open slots ``queue``."""
+        amount = withdrawals["number"].to_numpy()[steps.turn]
+        open_slots = origin.queue_length - origin.open_before - steps.head_after
         of_step = {
-            "seq": self.turns.place[turn],
-            "amount": self.numbers[turn_rows],
-            "step": step,
-            "last_step": np.diff(turn, append=-1) != 0,
-            "open_slots": self.queue.bounds[group + 1] - slot - (~idle & ~(after > 0)),
+            "seq": origin.turns_before + steps.turn + 1,
+            "amount": amount,
+            "paid": steps.is_draw | ((open_slots == 0) & ~(amount > 0)),
+            "step": steps.step,
+            "last_step": ~steps.goes_on | (open_slots == 0),
+            "open_slots": open_slots,
         }
+        of_draw = {name: getattr(steps, name) for name in ("value_before", "taken", "value_after", "remainder")}
+        of_draw["queue_no"] = origin.open_before + steps.slot + 1
 
         def column(name: str) -> np.ndarray | pa.Array | pa.ChunkedArray:
             if name in of_step:
                 return of_step[name]
             if name in of_draw:
-                return pa.array(of_draw[name], mask=idle)
-            if name == "drawn":
-                return arrow_totals(self._drawn(taken, group))
-            if name == "funds_left":
-                return arrow_totals(self._capacities()[group] - self._drawn(taken, group))
-            return self.table[name].take(slot_rows if name in layout.slot_columns else turn_rows)
-
-        return pa.table({name: column(name) for name in [*self.keys, *layout.steps]})
-
-    def _drawn(self, taken: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """For each step, the total taken in its group so far."""
-        totals = np.r_[0, summable(taken).cumsum()]
-        first_steps = np.searchsorted(group, np.arange(len(self.starts)))
-        return totals[1:] - totals[first_steps[group]]
-
-    def _capacities(self) -> np.ndarray:
-        """For each group, the total of its open slots at the start."""
-        return np.diff(np.r_[0, summable(self.numbers[self.queue.rows]).cumsum()][self.queue.bounds])
-
-    def closing_rows(self, layout: Layout) -> pa.Table:
-        slots = _Selection(self.kinds != WITHDRAWAL, self.starts)
-        final, walked = self.numbers.copy(), np.zeros(len(self.numbers), bool)
-        final[self.queue.rows] = self.values
-        walked[self.queue.rows[self.slot[self.step > 0]]] = True
-        computed = {
-            "slot_seq": slots.place,
-            "balance": self.numbers[slots.rows],
-            "open": self.kinds[slots.rows] == OPEN_SLOT,
-            "value_after": final[slots.rows],
-            "walked": walked[slots.rows],
-        }
-
-        def column(name: str) -> np.ndarray | pa.ChunkedArray:
-            return computed[name] if name in computed else self.table[name].take(slots.rows)
-
-        return pa.table({name: column(name) for name in [*self.keys, *layout.closing]})
-
-
-def journal_of_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], layout: Layout) -> DataFrame:
-    """Settle each group of ``rows``, as ``in_one_table`` makes them. ``Settlement`` describes the result."""
-    types = dict(rows.dtypes)
-    computed = _computed_types(types["amount"])
-    carried = [name for name in layout.columns if name not in computed]
-    outputs = {name: computed.get(name) or types[name] for name in [*keys, *layout.columns]}
-
-    def settle(groups: pa.Table) -> pa.Table:
-        settled, parts = _SettledGroups(groups, keys), []
-        if layout.steps is not None:
-            parts.append(settled.step_rows(layout))
-        if layout.closing is not None:
-            parts.append(settled.closing_rows(layout))
-        return pa.concat_tables(parts, promote_options="default")
-
-    return map_sorted_groups(rows, keys, order, settle, ["kind", balance_or_amount(), *carried], outputs)
+                return pa.array(of_draw[name], mask=~steps.is_draw)
+            if name in ("drawn", "funds_left"):
+                drawn = origin.drawn + summable(steps.taken).cumsum()
+                return arrow_totals(drawn if name == "drawn" else origin.capacity - drawn)
+            if name in self._withdrawal_types:
+                return withdrawals[name].take(steps.turn)
+            return queue[name].take(pa.array(steps.slot, mask=~steps.is_draw))
+
+        return pa.table({name: column(name) for name in ["account_id", *self.steps]})
+
+    def closing_rows(self, slots: pa.Table, slot_seq: np.ndarray, final: np.ndarray, walked: np.ndarray) -> pa.Table:
+        """The journal of ``slots``, given the ``final`` values of the open ones and which of those were ``walked``."""
+        balance, is_open = slots["number"].to_numpy(), slots["kind"].to_numpy() == OPEN_SLOT
+        computed = {"slot_seq": slot_seq, "balance": balance, "open": is_open}
+        computed |= {"value_after": balance.copy(), "walked": is_open.copy()}
+        computed["value_after"][is_open], computed["walked"][is_open] = final, walked
+        names = ["account_id", *self.closing]
+        return pa.table({name: computed[name] if name in computed else slots[name] for name in names})
+
+    def together(self, parts: Sequence[pa.Table]) -> pa.Table:
+        """Both kinds of rows in one table, each null in the other's columns."""
+        return pa.concat_tables(parts, promote_options="default").select(list(self.types))

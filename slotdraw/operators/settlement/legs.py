@@ -1,149 +1,224 @@
 """One leg of a hot account: the part of its walk within one block of withdrawals and one block of slots.
 
-A leg is entered at a cursor and left at the cursor where either block runs out. In cents, the cursors of
-many legs can be forecast from block summaries, so that the legs can be tried side by side. A forecast is
-only ever a guess: a leg counts once its entry equals the exit of the leg before it.
+A leg is entered at a cursor and ends where either block runs out. In cents, the cursors of many legs can be
+forecast from the blocks' summaries, so that the legs can be tried side by side. A forecast is only ever a
+guess: a leg counts once its entry equals the exit of the leg before it.
 
-These functions run inside the tasks of ``waves``, on records with the fields of its schemas. Four fields are
-points on the running total of the account's slots:
-
-``drawn``    how much had been drawn when the leg's block of withdrawals began
-``level``    the most that had been drawn at any time before the leg, which decides the slot that is reached
-``ceiling``  the most that can ever be drawn; a withdrawal is paid if it fits below it
-``offset``   the total of the slots in earlier blocks
+These functions run inside the tasks of ``waves`` and ``hot_accounts``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from slotdraw.operators.settlement.walk import Number, walk
 
-
-def _cursor(seq: int, queue_no: int, owed: Number | None = None, value: Number | None = None) -> dict:
-    """The withdrawal in turn and the slot last reached, with what is left of either if it was begun."""
-    return {"seq": seq, "queue_no": queue_no, "owed": owed, "value": value}
-
-
-def outlooks(amounts: np.ndarray) -> Iterator[dict]:
-    """Summarise a block of withdrawals: with funds in ``[peak, limit)`` it draws exactly ``net``.
+# What a leg is to the search: certain, the last certain one so far, guessed, or past the last withdrawal.
+KNOWN, FRONT, GUESS, END = "known", "front", "guess", "end"
+# More cents than any withdrawal can owe, with room to spare in 64 bits.
+_PLENTY = 2**62
+
+
+class Outlook(NamedTuple):
+    """With funds from ``peak`` up to below ``limit``, a block of withdrawals draws exactly ``net``."""
+
+    peak: int | None = None  # the most that it has drawn at any time; None if it pays nothing
+    limit: int | None = None  # None if it refuses nothing
+    net: int = 0
+
+
+class Block(NamedTuple):
+    """Consecutive slots or withdrawals of one account. The defaults describe an account without any."""
+
+    numbers: np.ndarray | None = None  # the amounts, or the values of the open slots; None if not fetched
+    rows: pa.Table | None = None
+    rows_before: int = 0
+    blocks_after: int = 0
+    outlooks: Iterable[Outlook] = ()
+    open_before: int = 0
+    queue_length: int = 0  # the open slots of all blocks
+    later_reach: Number | None = None  # the most that later blocks can pay; None if they have no open slot
+    # In cents only: the total of all open slots, of those in earlier blocks, and the highest within this block.
+    capacity: int = 0
+    offset: int = 0
+    peak: int | None = None
+
+
+class Cursor(NamedTuple):
+    """How far an account's walk has got."""
+
+    turns_done: int = 0
+    slots_closed: int = 0
+    value: Number | None = None  # what is left of the next slot, if it has been walked
+    owed: Number | None = None  # what is left of the next withdrawal, if it has been begun
+    steps: int = 0  # the slots which that withdrawal has walked
+
+
+class Leg(NamedTuple):
+    """Where a leg lies and begins. The last three fields are points on the running total of the slots, in cents."""
+
+    role: str
+    turn_block: int
+    slot_block: int
+    entry: Cursor | None
+    drawn: int | None  # how much had been drawn when the block of withdrawals began
+    ceiling: int | None = None  # the most that can ever be drawn: a withdrawal is paid if it fits below
+    level: int | None = None  # in a guess: the most drawn at any earlier time, which decides the slot reached
+
+
+class WalkedLeg:
+    """A leg's ``steps``, which index its blocks from ``first_turn`` and ``first_slot``, and the ``next`` leg."""
+
+    def __init__(self, leg: Leg, slots: Block, turns: Block):
+        self.leg, self._slots, self._turns, entry = leg, slots, turns, leg.entry
+        self.first_turn = entry.turns_done - turns.rows_before
+        self.first_slot = entry.slots_closed - slots.open_before
+        amounts, self.values = turns.numbers[self.first_turn :].copy(), slots.numbers[self.first_slot :].copy()
+        if entry.owed is not None:
+            amounts[0] = entry.owed
+        if entry.value is not None:
+            self.values[0] = entry.value
+
+        # One last slot stands for all later blocks. The leg ends when a withdrawal touches it.
+        queue = self.values
+        if slots.later_reach is not None:
+            queue = np.append(queue, slots.later_reach if leg.drawn is None else min(slots.later_reach, _PLENTY))
+        steps = walk(queue, amounts, [0, len(queue)], [0, len(amounts)])
+        beyond = np.flatnonzero(steps.is_draw & (steps.slot == len(self.values)))
+        self.steps = steps.first(beyond[0]) if len(beyond) else steps
+        self.final, self.walked = self.steps.slots_after(self.values)
+        self.walked[:1] |= entry.value is not None
+        if len(beyond):
+            turn, step, owed = (field[beyond[0]].item() for field in (steps.turn, steps.step, steps.owed))
+            self.next = self._in_next_slot_block(turn, step, owed)
+        else:
+            self.next = self._in_next_turn_block(len(amounts))
+        self.steps.step[self.steps.turn == 0] += entry.steps
+
+    def drawn(self, values: np.ndarray) -> int:
+        """In cents: how much the account has drawn when the leg's slots are down to ``values``."""
+        return self._slots.offset + sum(self._slots.numbers.tolist()) - sum(values.tolist())
+
+    def _in_next_slot_block(self, turn: int, step: int, owed: Number) -> Leg:
+        leg, entry, closed = self.leg, self.leg.entry, len(self.values)
+        steps = step - 1 + (entry.steps if turn == 0 else 0)
+        cursor = Cursor(entry.turns_done + turn, entry.slots_closed + closed, None, owed, steps)
+        return Leg(FRONT, leg.turn_block, leg.slot_block + 1, cursor, leg.drawn, self._ceiling(closed))
+
+    def _in_next_turn_block(self, turns: int) -> Leg:
+        leg, entry, closed = self.leg, self.leg.entry, int(self.steps.head_after.max(initial=0))
+        value = self.final[closed].item() if self.walked[closed:].any() else None
+        cursor = Cursor(entry.turns_done + turns, entry.slots_closed + closed, value)
+        drawn = None if leg.drawn is None else self.drawn(self.final)
+        role = FRONT if self._turns.blocks_after else END
+        return Leg(role, leg.turn_block + 1, leg.slot_block, cursor, drawn, self._ceiling(closed))
+
+    def _ceiling(self, closed: int) -> int | None:
+        later = [] if self._slots.later_reach is None else [self._slots.later_reach]
+        still_open = self.final[closed:].tolist() + later
+        if self.leg.drawn is None or not still_open:
+            return None
+        return self.drawn(self.final) + max(accumulate(still_open))
+
+
+def outlooks(amounts: np.ndarray) -> Iterator[Outlook]:
+    """Summarise a block of withdrawals in cents.
 
     Each outlook pays the amounts below a power of two and refuses the rest. Positive amounts that fit no
     outlook take the funds below the next lower power of two, so few blocks have to be walked in sequence.
     """
-    powers = 1 << np.unique(np.frexp(amounts[amounts > 0])[1]).astype("i8")
+    powers = 1 << np.unique(np.frexp(amounts[amounts > 0])[1]).astype(np.int64)
     for threshold in {amounts.min(), 1, *powers}:
         paid = amounts < threshold
         drawn = np.where(paid, amounts, 0).cumsum()
         peak = int(drawn[paid].max()) if paid.any() else None
         limit = None if paid.all() else int((drawn + amounts)[~paid].min())
         if peak is None or limit is None or peak < limit:
-            yield {"peak": peak, "limit": limit, "net": int(drawn[-1])}
+            yield Outlook(peak, limit, int(drawn[-1]))
 
 
-def _outlook_for(leg: dict, candidates: list[dict]) -> dict | None:
-    """What the leg's block of withdrawals will do, if that is known for the funds it meets."""
-    if leg["ceiling"] is None:
-        return {"peak": None, "net": 0}
-    funds = leg["ceiling"] - leg["drawn"]
-    for outlook in candidates:
-        peak, limit = outlook["peak"], outlook["limit"]
-        if (peak is None or peak <= funds) and (limit is None or funds < limit):
+def _outlook_for(funds: int, turns: Block) -> Outlook | None:
+    for outlook in turns.outlooks:
+        if (outlook.peak is None or outlook.peak <= funds) and (outlook.limit is None or funds < outlook.limit):
             return outlook
     return None
 
 
-def forecast(front: dict, slot_peaks: dict[int, int], turn_outlooks: dict[int, list[dict]], size: int) -> Iterator[dict]:
-    """The leg at the known cursor, then guessed legs for as long as the outlooks apply."""
-    yield front
-    leg, level, passed = dict(front), None, slot_peaks.get(front["slot_block"])
+def forecast(front: Leg, slots: dict[int, Block], turns: dict[int, Block]) -> Iterator[Leg]:
+    """Guess the legs after ``front`` for as long as the summaries of the blocks tell what will happen."""
+    block = slots.get(front.slot_block, Block())
+    exhausted = front.entry.slots_closed == block.queue_length
+    if front.drawn is None and not exhausted:
+        return
+    leg, level = front._replace(role=GUESS), None
+    passed = block.offset if block.peak is None else block.peak
     while True:
-        outlook = _outlook_for(leg, turn_outlooks[leg["turn_block"]])
-        if outlook is None or outlook["peak"] is not None:
-            top = leg["ceiling"] if outlook is None else leg["drawn"] + outlook["peak"]
+        outlook = Outlook() if exhausted else _outlook_for(leg.ceiling - leg.drawn, turns[leg.turn_block])
+        if outlook is None or outlook.peak is not None:
+            top = leg.ceiling if outlook is None else leg.drawn + outlook.peak
             level = top if level is None else max(level, top)
-        while level is not None and leg["slot_block"] + 1 in slot_peaks and passed < level:
-            leg["slot_block"] += 1
-            yield {**leg, "cursor": None, "head": None, "level": passed}
-            passed = max(passed, slot_peaks[leg["slot_block"]])
-        leg["turn_block"] += 1
-        if outlook is None or leg["turn_block"] not in turn_outlooks:
+        while level is not None and passed < level and leg.slot_block + 1 in slots:
+            leg = leg._replace(slot_block=leg.slot_block + 1)
+            yield leg._replace(entry=None, level=passed)
+            peak = slots[leg.slot_block].peak
+            passed = passed if peak is None else max(passed, peak)
+        if outlook is None or leg.turn_block + 1 not in turns:
             return
-        leg["drawn"] += outlook["net"]
-        unmoved = {**front["cursor"], "seq": leg["turn_block"] * size + 1}
-        yield {**leg, "cursor": unmoved if level is None else None, "level": level}
-
-
-def _guess_slot(leg: dict, values: list[int], first_seq: int, first_slot: int) -> dict | None:
-    """At a new block of withdrawals, the walk has got to the first slot whose total reaches ``level``."""
-    for queue_no, subtotal in enumerate(accumulate(values), first_slot):
-        total = leg["offset"] + subtotal
-        if queue_no >= leg["head"] and total >= leg["level"]:
-            value = total - leg["drawn"]
-            return _cursor(first_seq, queue_no, value=value) if value.bit_length() < 64 else None
+        leg = leg._replace(turn_block=leg.turn_block + 1, drawn=leg.drawn if exhausted else leg.drawn + outlook.net)
+        unmoved = Cursor(turns[leg.turn_block].rows_before, front.entry.slots_closed, front.entry.value)
+        yield leg._replace(entry=unmoved, level=level)
+
+
+def _slot_reached(leg: Leg, slots: Block) -> Cursor | None:
+    """At a new block of withdrawals, the walk stands at the first slot whose running total exceeds ``level``."""
+    for closed, subtotal in enumerate(accumulate(slots.numbers.tolist()), slots.open_before):
+        total = slots.offset + subtotal
+        if closed < leg.entry.slots_closed:
+            continue
+        if total == leg.level == leg.drawn:
+            return Cursor(leg.entry.turns_done, closed + 1)
+        if total > leg.level:
+            return Cursor(leg.entry.turns_done, closed, value=total - leg.drawn)
     return None
 
 
-def _guess_turn(leg: dict, amounts: list[int], first_seq: int, first_slot: int) -> dict | None:
+def _turn_reached(leg: Leg, slots: Block, turns: Block) -> Cursor | None:
     """A new block of slots is entered by the first paid withdrawal that draws beyond ``level``."""
-    drawn = leg["drawn"]
-    for seq, amount in enumerate(amounts, first_seq):
-        if drawn + amount <= leg["ceiling"]:
+    drawn = leg.drawn
+    for done, amount in enumerate(turns.numbers.tolist(), turns.rows_before):
+        if drawn + amount <= leg.ceiling:
             drawn += amount
-            if drawn > leg["level"]:
-                owed = drawn - leg["offset"]
-                return _cursor(seq, first_slot, owed=owed) if owed.bit_length() < 64 else None
+            if drawn > leg.level:
+                return Cursor(done, slots.open_before, owed=drawn - slots.offset)
     return None
 
 
-def try_leg(leg: dict, values: list[Number], amounts: list[Number], size: int) -> Iterator[dict]:
-    """Walk a leg from its known or guessed cursor. Yields the walked leg, or nothing if the guess is void."""
-    first_seq, first_slot = leg["turn_block"] * size + 1, leg["slot_block"] * size + 1
-    entry = leg["cursor"]
-    if entry is None:
-        guess, numbers = (_guess_turn, amounts) if leg["head"] is None else (_guess_slot, values)
-        entry = guess(leg, numbers, first_seq, first_slot)
-        if entry is None:
-            return
+def guessed_entry(leg: Leg, slots: Block, turns: Block) -> Cursor | None:
+    """The cursor at which a forecast leg begins, now that its numbers are at hand. None if the guess is void."""
+    if leg.level is None:
+        return leg.entry
+    entry = _turn_reached(leg, slots, turns) if leg.entry is None else _slot_reached(leg, slots)
+    return entry if entry and abs(entry.value or entry.owed or 0) < _PLENTY else None
+
+
+def joined_up(trials: list[tuple[Leg, Leg]]) -> Iterator[Leg]:
+    """From tried legs in order, each with its next: those up to the first wrong guess, and the leg after them."""
+
+    def place(leg: Leg) -> tuple:
+        return leg.turn_block, leg.slot_block, leg.entry._replace(steps=0)
 
-    in_cents, count = leg["drawn"] is not None, len(values)
-    total_at_end = leg["offset"] + sum(values) if in_cents else None
-    first_turn, head = entry["seq"] - first_seq, entry["queue_no"] - first_slot
-    if entry["owed"] is not None:
-        amounts[first_turn] = entry["owed"]
-    if entry["value"] is not None:
-        values[head] = entry["value"]
-        head += not entry["value"] > 0
-    walked = {**leg, "entry": entry, "entry_head": first_slot + head}
-    if in_cents:
-        walked["entry_drawn"] = total_at_end - sum(values[head:])
-
-    # One last slot stands for all later blocks. The leg ends when a withdrawal touches it.
-    if leg["later_reach"] is not None:
-        values.append(leg["later_reach"])
-    last_drawn = None
-    for turn, slot, step, _, owed in walk(values, range(head, len(values)), amounts, range(first_turn, len(amounts))):
-        if step and slot == count:
-            leaves_at, head = _cursor(first_seq + turn, first_slot + count, owed=owed), count
-            walked["exit_steps"] = step - 1
+    front, current = trials[0]
+    yield front._replace(role=KNOWN)
+    for guess, after in trials[1:]:
+        if place(guess) != place(current):
             break
-        last_drawn = slot if step else last_drawn
-    else:
-        leaves_at = {**entry, "seq": first_seq + len(amounts), "owed": None}
-        if last_drawn is not None:
-            leaves_at |= {"queue_no": first_slot + last_drawn, "value": values[last_drawn]}
-            head = last_drawn + (not values[last_drawn] > 0)
-
-    if in_cents:
-        drawn = total_at_end - sum(values[head:count])
-        walked["ceiling"] = drawn + max(accumulate(values[head:])) if head < len(values) else None
-        walked["drawn"] = drawn if leaves_at["owed"] is None else leg["drawn"]
-    else:
-        # An infinite amount taken from an infinite slot closes it at NaN, not at 0.
-        closed = range(walked["entry_head"], first_slot + head)
-        walked["closed_at_nan"] = [queue_no for queue_no in closed if math.isnan(values[queue_no - first_slot])]
-    yield {**walked, "exit": leaves_at, "head": first_slot + head}
+        yield current._replace(role=KNOWN)
+        # A guess cannot know how many slots its first withdrawal has already walked.
+        earlier = current.entry.steps if after.entry.turns_done == current.entry.turns_done else 0
+        current = after._replace(entry=after.entry._replace(steps=after.entry.steps + earlier))
+    yield current

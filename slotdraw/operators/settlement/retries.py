@@ -104,6 +104,6 @@ def _day_by_day(slots: DataFrame, withdrawals: DataFrame, topups: DataFrame) ->
         rerun = rerun.where(F.col("last_step") | still_open).withColumns(
             {"retries": F.col("retries") + 1, "paid_on": F.when(F.col("paid"), day), "balance": F.col("value_after")}
         )
-        not_rerun = without_key_in(state.where(is_waiting), added, _ACCOUNT).unionByName(state.where("paid_on IS NOT NULL"))
-        state = rerun.select(state.columns).unionByName(not_rerun)
+        not_rerun = without_key_in(state.where(is_waiting), added, _ACCOUNT)
+        state = rerun.select(state.columns).unionByName(not_rerun).unionByName(state.where("paid_on IS NOT NULL"))
     return state.where("turn IS NOT NULL").withColumnRenamed("turn", "seq").select(*_RESULT)

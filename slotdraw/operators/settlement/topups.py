@@ -56,8 +56,9 @@ def settle_with_topups(
 
 def _replay(table: pa.Table) -> pa.Table:
     """Take the events of whole accounts in turn. Rows come in slot order, so a row's index ranks its slot."""
-    in_turn = pc.sort_indices(table, [(name, "ascending") for name in _ACCOUNT + _EVENT_ORDER], null_placement="at_start")
-    in_turn, kinds = in_turn.to_numpy().tolist(), table["kind"].to_numpy().tolist()
+    sort_keys = [(name, "ascending") for name in _ACCOUNT + _EVENT_ORDER]
+    in_turn = pc.sort_indices(table, sort_keys, null_placement="at_start").to_numpy().tolist()
+    kinds = table["kind"].to_numpy().tolist()
     numbers = pc.coalesce(table["balance"], table["amount"], 0).to_numpy().tolist()
     decided, paid, funds_left = (np.zeros(len(table), dtype) for dtype in (bool, bool, object))
     walked = np.zeros(len(table), bool)
@@ -98,7 +99,7 @@ def _front_and_rest(groups: SplitGroups, slots: DataFrame, slot_order: Sequence[
     front, rest = queue.where(F.col("queue_no") <= size), queue.where(F.col("queue_no") > size)
     summary = rest.groupBy("account_id").agg(
         *(F.min_by(name, "queue_no").alias(name) for name in slot_order),
-        F.array(sum_cents("balance"), sum_cents("balance", F.col("balance") > 0)).alias("rest"),
+        F.array(sum_cents("balance"), sum_cents("balance", where="balance > 0")).alias("rest"),
         F.lit(_REST).alias("kind"),
     )
     return front.drop("queue_no").unionByName(summary, allowMissingColumns=True), rest.drop("queue_no")
@@ -144,7 +145,8 @@ def _in_waves(groups: SplitGroups, rows: DataFrame, slot_order: Sequence[str]) -
         reached = lookup(tried, done, _ACCOUNT).where(turn.isNull() | (turn <= F.col("done"))).drop("done")
         state = reached.where(~undecided).unionByName(rest, allowMissingColumns=True)
         if measured["stopped"]:
-            state = state.where(~is_open).unionByName(_settle_deep(state.where(is_open), reached.where(undecided), slot_order))
+            deep = _settle_deep(state.where(is_open), reached.where(undecided), slot_order)
+            state = state.where(~is_open).unionByName(deep)
 
         due = lookup(events, done, _ACCOUNT).where((turn - F.col("done")).between(1, size)).drop("done")
         if due.isEmpty():

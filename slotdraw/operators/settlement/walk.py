@@ -1,18 +1,51 @@
-"""The all-or-nothing rule for one queue of slots.
+"""The all-or-nothing rule itself.
 
 Whether a withdrawal is paid depends on which earlier ones were, so no window or join can state the rule.
-It is written once here, for integers (cents) and for floats alike.
+It is written once here, for integers (cents) and for floats alike, and runs inside tasks.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
 
 Number = int | float
 
 
+class Steps:
+    """What a walk did, as arrays: one entry per draw, and one at step 0 per withdrawal that draws nothing."""
+
+    def __init__(self, log: np.ndarray):
+        self._log = log
+        # ``turn`` and ``slot`` index the walk's inputs. At step 0, ``slot`` is the first one still open.
+        self.slot, self.step = log.T[:2].astype(np.int64, order="C")
+        self.turn = (self.step <= 1).cumsum() - 1
+        self.value_before, self.owed = log.T[2:].copy(order="C")
+        self.is_draw = self.step > 0
+        covers = self.is_draw & (self.value_before >= self.owed)
+        self.taken = np.where(covers, self.owed, self.value_before)
+        with np.errstate(invalid="ignore", over="ignore"):
+            self.value_after = np.where(covers, self.value_before - self.owed, 0)
+            self.remainder = np.where(covers, 0, self.owed - self.value_before)
+        self.goes_on = self.is_draw & ~covers
+        self.head_after = self.slot + (self.is_draw & ~(self.value_after > 0))
+
+    def first(self, count: int) -> Steps:
+        return Steps(self._log[:count])
+
+    def slots_after(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For slots that started at ``values``: what each is left with, and whether it was walked."""
+        slots, left = self.slot[self.is_draw], self.value_after[self.is_draw]
+        is_last = np.diff(slots, append=-1) != 0
+        final, walked = values.copy(), np.zeros(len(values), bool)
+        final[slots[is_last]], walked[slots] = left[is_last], True
+        return final, walked
+
+
 def _double_reach(value: float, beyond: float) -> float:
     """The largest double ``owed`` for which ``owed - value`` rounds to at most ``beyond``."""
     if math.isnan(value) or beyond == math.inf:
@@ -41,28 +74,25 @@ def reaches(values: Sequence[Number]) -> list[Number]:
     return result
 
 
-def walk(
-    values: list[Number], slots: range, amounts: Sequence[Number], turns: range
-) -> Iterator[tuple[int, int, int, Number, Number]]:
-    """Settle ``amounts[turns]`` against ``values[slots]``, leaving the final values in ``values``.
-
-    Yields ``(turn, slot, step, value, owed)`` before each draw, with steps counted from 1. A withdrawal
-    that draws nothing yields step 0 and the first slot still open.
-    """
-    head, end = slots.start, slots.stop
-    beyond = [reach if reach > 0 else 0 for reach in reaches(values[head + 1 : end])] + [0]
-    for turn in turns:
-        owed = amounts[turn]
-        if head == end or owed - values[head] > beyond[head - end]:
-            yield turn, head, 0, 0, owed
+def walk(balances: np.ndarray, amounts: np.ndarray, slot_bounds: Sequence[int], turn_bounds: Sequence[int]) -> Steps:
+    """Settle ``amounts`` against the open slots ``balances``. The bounds say where each account begins in either."""
+    values, asked, log = balances.tolist(), amounts.tolist(), []
+    for (head, end), (first_turn, end_turn) in zip(pairwise(slot_bounds), pairwise(turn_bounds)):
+        if first_turn == end_turn:
             continue
-        step, covered = 0, False
-        while head < end and not covered:
-            value = values[head]
-            step += 1
-            yield turn, head, step, value, owed
-            covered = value >= owed
-            left = values[head] = value - owed if covered else 0
-            owed -= value
-            if not left > 0:
-                head += 1
+        beyond = [reach if reach > 0 else 0 for reach in reaches(values[head + 1 : end])] + [0]
+        for owed in asked[first_turn:end_turn]:
+            if head == end or owed - values[head] > beyond[head - end]:
+                log += head, 0, 0, owed
+                continue
+            step, covered = 0, False
+            while not covered and head < end:
+                value = values[head]
+                step += 1
+                log += head, step, value, owed
+                covered = value >= owed
+                left = values[head] = value - owed if covered else 0
+                if not left > 0:
+                    head += 1
+                    owed -= value
+    return Steps(np.fromiter(log, amounts.dtype, len(log)).reshape(-1, 4))

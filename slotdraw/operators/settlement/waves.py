@@ -1,241 +1,130 @@
-"""Finding where the walk of a hot account stands each time it leaves a block, without walking it in one piece.
+"""Finding the cursor at which each leg of a hot account begins, without walking the account in one piece.
 
-Only the numbers of each block take part, packed into one array. A wave starts from the cursor that is known,
-forecasts the legs after it (see ``legs``), tries them all side by side, and keeps those that join up. In
-cents a few waves are usually enough. Double arithmetic rounds at every step and cannot be forecast, so there
-each wave advances every account by one leg.
+A wave has two steps, and only the blocks' numbers take part in either:
+
+1. One task per account walks a few blocks from the last cursor that is known, and forecasts the legs after.
+2. The forecast legs are tried side by side, and those that join up are kept.
+
+In cents a wave usually settles all that it forecasts. Double arithmetic rounds at every draw and cannot be
+forecast, so there an account advances by the first step alone until its slots are used up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from decimal import Decimal
-from itertools import accumulate, islice
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from slotdraw.functions.money import TOTAL_CENTS, widen
-from slotdraw.operators.joins import lookup
-from slotdraw.operators.settlement.journal import OPEN_SLOT, WITHDRAWAL, balance_or_amount
-from slotdraw.operators.settlement.legs import forecast, outlooks, try_leg
-from slotdraw.operators.settlement.walk import reaches
-from slotdraw.sources.scratch import ScratchLog, broadcast_if_small, store, store_measured
-from slotdraw.sources.tables import empty_table
-
-BLOCK = ["account_id", "kind", "block"]
-LEG = ["account_id", "leg"]
-
-# A wave tries at most this many legs per account, and at most this multiple of those that the last wave kept.
-_MAX_LEGS_PER_WAVE = 20_000
-_WAVE_GROWTH = 16
-# The most copies of a block that one task makes; more are made in several shuffles.
-_FAN_OUT = 32
-
-
-def block_of(position: Column, size: int) -> Column:
-    return F.call_function("div", position - 1, F.lit(size))
-
-
-def deal(rows: DataFrame, legs: DataFrame) -> DataFrame:
-    """Give each leg a copy of the rows of its two blocks. The legs that share a block are consecutive."""
-    sides = F.expr(f"stack(2, {OPEN_SLOT}, slot_block, {WITHDRAWAL}, turn_block) AS (kind, block)")
-    spans = legs.select(*LEG, sides).groupBy(*BLOCK).agg(F.min("leg").alias("leg"), F.max("leg").alias("last_leg"))
-    of_slots, block = F.col("kind") == OPEN_SLOT, F.col("block")
-    spans, used = store_measured(
-        spans,
-        copies=F.max(F.col("last_leg") - F.col("leg") + 1),
-        first_slots=F.min(F.when(of_slots, block)),
-        last_slots=F.max(F.when(of_slots, block)),
-        first_turns=F.min(F.when(~of_slots, block)),
-        last_turns=F.max(F.when(~of_slots, block)),
-    )
-    # The join would drop the other blocks too, but this filter keeps them from being read.
-    in_reach = (of_slots & block.between(used["first_slots"], used["last_slots"])) | (
-        ~of_slots & block.between(used["first_turns"], used["last_turns"])
-    )
-    dealt = rows.where(in_reach).join(broadcast_if_small(spans, used["rows"]), BLOCK)
-    stride = 1
-    while stride * _FAN_OUT < (used["copies"] or 0):
-        stride *= _FAN_OUT
-    while stride:
-        last = F.least("last_leg", F.col("leg") + stride * _FAN_OUT - 1)
-        dealt = dealt.withColumn("leg", F.explode(F.sequence("leg", last, F.lit(stride))))
-        dealt = dealt.repartition(*LEG) if stride > 1 else dealt
-        stride //= _FAN_OUT
-    return dealt.drop("last_leg")
 
+from slotdraw.functions.money import TOTAL_CENTS
+from slotdraw.operators.settlement.blocks import LEG, Blocks, cogroup, records_of, unpacked
+from slotdraw.operators.settlement.legs import (
+    END,
+    FRONT,
+    GUESS,
+    KNOWN,
+    Block,
+    Cursor,
+    Leg,
+    WalkedLeg,
+    forecast,
+    guessed_entry,
+    joined_up,
+)
+from slotdraw.sources.scratch import ScratchLog
+from slotdraw.sources.tables import RecordType
+
+# A wave forecasts at most this many legs per account, and at most this multiple of those that the last one kept.
+_MAX_HORIZON = 20_000
+_HORIZON_GROWTH = 16
+
+
+def legs_in(table: pa.Table) -> list[Leg]:
+    """Inside a task: the legs in rows of ``find_legs``."""
+    fields = records_of(table.select(Leg._fields))
+    return [Leg(**record | {"entry": record["entry"] and Cursor(**record["entry"])}) for record in fields]
+
+
+class _LegType(RecordType):
+    """Legs as rows. ``leg`` numbers them within their account, since each is one block on from the last."""
+
+    def __init__(self, money: str):
+        self.cursor = f"struct<turns_done: bigint, slots_closed: bigint, value: {money}, owed: {money}, steps: bigint>"
+        super().__init__(
+            f"account_id bigint, leg bigint, role string, turn_block bigint, slot_block bigint, entry {self.cursor},"
+            f" drawn {TOTAL_CENTS}, ceiling {TOTAL_CENTS}, level {TOTAL_CENTS}, tried_leg bigint"
+        )
 
-def _records(table: pa.Table) -> list[dict]:
-    return [
-        {name: int(value) if isinstance(value, Decimal) else value for name, value in record.items()}
-        for record in table.to_pylist()
-    ]
+    def rows(self, source: pa.Table, legs: Iterable[Leg]) -> pa.Table:
+        """``legs``, which stem from the first leg in ``source``."""
+        account, tried = (source[name][0].as_py() for name in LEG)
+        return self.table((account, leg.turn_block + leg.slot_block, *leg, tried) for leg in legs)
 
 
-def _table(records: Iterable[dict], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+def _blocks_of(leg: Leg, slots: dict[int, Block], turns: dict[int, Block]) -> tuple[Block, Block]:
+    withdrawals = turns[leg.turn_block]
+    no_slots = Block(None if withdrawals.numbers is None else withdrawals.numbers[:0])
+    return slots.get(leg.slot_block, no_slots), withdrawals
 
 
-def _cogroup(left: DataFrame, right: DataFrame, keys: list[str], function: Callable, schema: StructType) -> DataFrame:
-    # Both sides may stem from one table. Naming their columns anew keeps Spark from confusing them.
-    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
-    return left.cogroup(right).applyInArrow(function, schema)
+def _advance(leg: Leg, slots: dict[int, Block], turns: dict[int, Block], horizon: int) -> Iterator[Leg]:
+    """Walk on from ``leg`` as far as the numbers are at hand, and forecast ``horizon`` legs from there."""
+    leg = leg if turns else leg._replace(role=END)
+    while leg.role != END and all(block.numbers is not None for block in _blocks_of(leg, slots, turns)):
+        yield leg._replace(role=KNOWN)
+        leg = WalkedLeg(leg, *_blocks_of(leg, slots, turns)).next
+    yield leg
+    if leg.role != END:
+        yield from islice(forecast(leg, slots, turns), horizon)
 
 
-def _numbers(blocks: pa.Table) -> dict[int, list]:
-    """The numbers of up to one block of each kind, by kind."""
-    return {kind.as_py(): cell.values.to_numpy().tolist() for kind, cell in zip(blocks["kind"], blocks["numbers"])}
+def _try(leg: Leg, slots: dict[int, Block], turns: dict[int, Block]) -> list[Leg]:
+    """The leg with its entry filled in and the leg that it leads to, or nothing if the guess is void."""
+    blocks = _blocks_of(leg, slots, turns)
+    leg = leg._replace(entry=guessed_entry(leg, *blocks))
+    return [] if leg.entry is None else [leg, WalkedLeg(leg, *blocks).next]
 
 
-class Waves:
-    """Finds the legs of the accounts in ``rows``, whose open slots and withdrawals are in blocks of ``size``."""
+def _advanced(blocks: Blocks, fronts: DataFrame, horizon: int, leg_type: _LegType) -> DataFrame:
+    def advance(front: pa.Table, ahead: pa.Table) -> pa.Table:
+        return leg_type.rows(front, _advance(*legs_in(front), *unpacked(ahead), horizon))
 
-    def __init__(self, rows: DataFrame, size: int, tasks: int):
-        self.spark, self.size, self.money = rows.sparkSession, size, dict(rows.dtypes)["amount"]
-        self.in_cents = self.money == "bigint"
-        self.cursor_type = f"struct<seq: bigint, queue_no: bigint, owed: {self.money}, value: {self.money}>"
-        numbers = rows.where(F.col("kind").isin(OPEN_SLOT, WITHDRAWAL)).select(*BLOCK, "position", balance_or_amount())
-        self.blocks, measured = store_measured(
-            self._packed(numbers.repartition(tasks, *BLOCK)),
-            last_slot_block=F.max(F.when(F.col("kind") == OPEN_SLOT, F.col("block"))),
-        )
-        self.summaries = self._summarised(measured["last_slot_block"] or 0)
-
-    def _packed(self, numbers: DataFrame) -> DataFrame:
-        """One row per block. In cents, slots also get their ``net`` and ``peak`` total, withdrawals their outlooks."""
-        in_cents = self.in_cents
-        schema = StructType.fromDDL(
-            f"account_id bigint, kind int, block bigint, count bigint, numbers array<{self.money}>, net {TOTAL_CENTS},"
-            f" peak {TOTAL_CENTS}, outlooks array<struct<peak: bigint, limit: bigint, net: bigint>>"
-        )
+    return cogroup(fronts, blocks.ahead_of(fronts, horizon), LEG, advance, leg_type.schema)
+
+
+def _confirmed(blocks: Blocks, planned: DataFrame, leg_type: _LegType) -> DataFrame:
+    def try_leg(plan: pa.Table, own_blocks: pa.Table) -> pa.Table:
+        return leg_type.rows(plan, _try(*legs_in(plan), *unpacked(own_blocks)))
+
+    def join_up(tried: pa.Table) -> pa.Table:
+        legs = legs_in(tried.sort_by([("tried_leg", "ascending"), ("leg", "ascending")]))
+        return leg_type.rows(tried, joined_up(list(zip(legs[::2], legs[1::2]))))
+
+    tried = cogroup(planned, blocks.of_legs(planned, "numbers"), LEG, try_leg, leg_type.schema)
+    return tried.groupBy("account_id").applyInArrow(join_up, leg_type.schema)
 
-        def pack(rows: pa.Table) -> pa.Table:
-            in_order = rows["number"].to_numpy()[rows["position"].to_numpy().argsort()]
-            block = {**_records(rows[:1])[0], "count": len(rows), "numbers": in_order}
-            if in_cents and block["kind"] == WITHDRAWAL:
-                block["outlooks"] = list(outlooks(in_order))
-            elif in_cents:
-                totals = list(accumulate(in_order.tolist()))
-                block |= {"net": totals[-1], "peak": max(totals)}
-            return _table([block], schema)
-
-        return numbers.groupBy(*BLOCK).applyInArrow(pack, schema)
-
-    def _summarised(self, last_slot_block: int) -> DataFrame:
-        """One row per block, placed in its account. ``later_reach`` is the most that later slot blocks can pay."""
-        account, of_slots = Window.partitionBy("account_id"), F.col("kind") == OPEN_SLOT
-        same_kind = Window.partitionBy("account_id", "kind")
-        later = same_kind.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-        end = widen(F.sum("net").over(same_kind.orderBy("block")))
-        placed = (
-            self.blocks.drop("numbers")
-            .repartition("account_id")
-            .withColumn("offset", widen(end - F.col("net")))
-            .withColumn("peak", widen(F.col("offset") + F.col("peak")))
-        )
-        if self.in_cents:
-            placed = placed.withColumn("later_reach", F.max("peak").over(later) - F.col("offset") - F.col("net"))
-        else:
-            placed = placed.join(self._double_reaches(last_slot_block), BLOCK, "left")
-        of_account = {
-            "turns": F.sum(F.when(~of_slots, F.col("count"))).over(account),
-            "queue_length": F.sum(F.when(of_slots, F.col("count")).otherwise(0)).over(account),
-            "capacity": widen(F.sum(F.coalesce("net", F.lit(0))).over(account)),
-            "ceiling": F.max("peak").over(account),
-        }
-        return store(placed.withColumns(of_account))
-
-    def _double_reaches(self, last_block: int) -> DataFrame:
-        """Rounded sums cannot be combined, so the reach is handed back from the last block, one at a time."""
-        schema = StructType.fromDDL("account_id bigint, kind int, block bigint, later_reach double")
-
-        def hand_back(slots: pa.Table, later: pa.Table) -> pa.Table:
-            (block,) = _records(slots.select(BLOCK))
-            reach = reaches(_numbers(slots)[OPEN_SLOT] + later["later_reach"].to_pylist())[0]
-            return _table([{**block, "block": block["block"] - 1, "later_reach": reach}], schema)
-
-        log, later = ScratchLog(self.spark), empty_table(self.spark, schema)
-        for block in range(last_block, 0, -1):
-            slots = self.blocks.where((F.col("kind") == OPEN_SLOT) & (F.col("block") == block))
-            later = log.add(_cogroup(slots, later, ["account_id"], hand_back, schema))
-        return log.read() if last_block else later
-
-    def legs(self) -> DataFrame:
-        """Every leg of every account that has withdrawals, each entered where the one before it was left."""
-        accounts = self.summaries.where((F.col("kind") == WITHDRAWAL) & (F.col("block") == 0))
-        front = accounts.withColumns(
-            {
-                "cursor": F.expr(f"CAST(struct(1, 1, NULL, NULL) AS {self.cursor_type})"),
-                "head": F.lit(1).cast("long"),
-                "drawn": widen(F.lit(0 if self.in_cents else None)),
-                "horizon": F.lit(_MAX_LEGS_PER_WAVE).cast("long"),
-            }
-        )
-        log = ScratchLog(self.spark)
-        while True:
-            known = front.select(
-                *("account_id", "turns", "queue_length", "capacity", "cursor", "head", "drawn", "ceiling", "horizon"),
-                block_of(F.col("cursor.seq"), self.size).alias("turn_block"),
-                block_of(F.col("cursor.queue_no"), self.size).alias("slot_block"),
-                widen(F.lit(None)).alias("level"),
-            )
-            tried = self._tried(self._forecast(known) if self.in_cents else known)
-            kept, measured = log.add_measured(_joined_up(tried), unfinished=F.count_if("is_front"))
-            if not measured["unfinished"]:
-                return log.read()
-            front = kept.where("is_front").withColumnRenamed("exit", "cursor")
-
-    def _forecast(self, known: DataFrame) -> DataFrame:
-        """Extend each account's one known leg by guessed ones, up to its ``horizon``."""
-        size, schema = self.size, StructType.fromDDL(known.schema.simpleString())
-
-        def extend(front: pa.Table, summaries: pa.Table) -> pa.Table:
-            (leg,), blocks = _records(front), _records(summaries)
-            slot_peaks = {block["block"]: block["peak"] for block in blocks if block["kind"] == OPEN_SLOT}
-            turn_outlooks = {block["block"]: block["outlooks"] for block in blocks if block["kind"] == WITHDRAWAL}
-            return _table(islice(forecast(leg, slot_peaks, turn_outlooks, size), leg["horizon"]), schema)
-
-        summaries = self.summaries.select(*BLOCK, "peak", "outlooks")
-        fronts = known.select("account_id", "turn_block", "slot_block", "horizon")
-        current = F.when(F.col("kind") == OPEN_SLOT, F.col("slot_block")).otherwise(F.col("turn_block"))
-        near = lookup(summaries, fronts, ["account_id"]).where((F.col("block") - current).between(0, F.col("horizon")))
-        return store(_cogroup(known, near.select(summaries.columns), ["account_id"], extend, schema))
-
-    def _tried(self, planned: DataFrame) -> DataFrame:
-        """Walk all planned legs side by side, for their cursors only."""
-        size = self.size
-        schema = StructType.fromDDL(
-            "account_id bigint, leg bigint, turn_block bigint, slot_block bigint, turns bigint, queue_length bigint,"
-            f" capacity {TOTAL_CENTS}, entry {self.cursor_type}, entry_head bigint, entry_drawn {TOTAL_CENTS},"
-            f" exit {self.cursor_type}, exit_steps bigint, head bigint, drawn {TOTAL_CENTS}, ceiling {TOTAL_CENTS},"
-            " closed_at_nan array<bigint>"
-        )
 
-        def run(plan: pa.Table, blocks: pa.Table) -> pa.Table:
-            (leg,), numbers = _records(plan), _numbers(blocks)
-            return _table(try_leg(leg, numbers.get(OPEN_SLOT, []), numbers[WITHDRAWAL], size), schema)
-
-        planned = planned.withColumn("leg", F.col("turn_block") + F.col("slot_block"))
-        blocks = deal(self.blocks.select(*BLOCK, "numbers"), planned)
-        slot_blocks = self.summaries.where(F.col("kind") == OPEN_SLOT)
-        slot_blocks = slot_blocks.selectExpr("account_id", "block AS slot_block", "offset", "later_reach")
-        plans = planned.join(slot_blocks, ["account_id", "slot_block"], "left").fillna(0, ["offset"])
-        return _cogroup(plans, blocks, LEG, run, schema)
-
-
-def _joined_up(tried: DataFrame) -> DataFrame:
-    """Keep each account's legs up to the first wrong guess, and mark the last if the walk must go on from it."""
-    account = Window.partitionBy("account_id")
-    in_order = account.orderBy("leg")
-    follows = F.coalesce(F.col("entry") == F.lag("exit").over(in_order), F.lit(True))
-    kept = tried.withColumn("follows", follows).withColumn("follows", F.min("follows").over(in_order)).where("follows")
-    return kept.drop("follows").withColumns(
-        {
-            "is_front": F.lead("leg").over(in_order).isNull() & (F.col("exit.seq") <= F.col("turns")),
-            "horizon": F.least(F.count("*").over(account) * _WAVE_GROWTH, F.lit(_MAX_LEGS_PER_WAVE)),
-        }
+def find_legs(blocks: Blocks) -> DataFrame:
+    """Every leg of every account, and after them one with the role ``END`` that holds the final cursor."""
+    leg_type, log, horizon = _LegType(blocks.money), ScratchLog(blocks.spark), _MAX_HORIZON
+    counts = {role: F.expr(f"count_if(role = '{role}')") for role in (KNOWN, FRONT, GUESS)}
+    accounts = blocks.index.select("account_id").distinct()
+    fronts = accounts.selectExpr(
+        "account_id",
+        f"'{FRONT}' AS role",
+        *(f"0L AS {name}" for name in ("leg", "turn_block", "slot_block")),
+        f"CAST(struct(0, 0, NULL, NULL, 0) AS {leg_type.cursor}) AS entry",
+        f"CAST({0 if blocks.money == 'bigint' else 'NULL'} AS {TOTAL_CENTS}) AS drawn",
+        *(f"CAST(NULL AS {TOTAL_CENTS}) AS {name}" for name in ("ceiling", "level")),
     )
+    while True:
+        legs, found = log.add_measured(_advanced(blocks, fronts, horizon, leg_type), **counts)
+        if found[GUESS]:
+            planned = legs.where(f"role IN ('{FRONT}', '{GUESS}')")
+            legs, found = log.add_measured(_confirmed(blocks, planned, leg_type), **counts)
+            horizon = min(found[KNOWN] * _HORIZON_GROWTH, _MAX_HORIZON)
+        if not found[FRONT]:
+            return log.read().where(f"role IN ('{KNOWN}', '{END}')")
+        fronts = legs.where(f"role = '{FRONT}'")

@@ -1,0 +1,20 @@
+"""Adapting a plan to small inputs, such as micro-batches. Sizes decide how rows are processed, never what comes out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Stored bytes that are worth a task of their own when every row takes some microseconds.
+_BYTES_PER_BUSY_TASK = 128 << 10
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's stored size. It is huge where nothing is known."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row: shuffle by ``key`` if the input has too few splits to keep all cores busy."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_BUSY_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 and rows.rdd.getNumPartitions() * 2 <= tasks else rows

@@ -13,16 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from slotdraw.schemas import ddl_of
+
 _OUTPUT_BATCH_ROWS = 50_000
 
 
 def group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The positions at which a new key begins in sorted rows."""
-    columns = [rows[key].to_numpy() for key in keys]
+    columns = [rows[key].to_numpy(zero_copy_only=False) for key in keys]
     return np.flatnonzero(np.r_[True, np.logical_or.reduce([column[1:] != column[:-1] for column in columns])])
 
 
-def group_bounds(rows: pa.Table, keys: Sequence[str]) -> Iterator[tuple[int, int]]:
+def group_bounds(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[int, int]]:
     """Where each group of sorted rows starts and stops."""
     return pairwise([*group_starts(rows, keys).tolist(), len(rows)])
 
@@ -59,6 +61,5 @@ def map_sorted_groups(
         for groups in _whole_groups(batches, list(keys)):
             yield from function(groups).select(list(outputs)).to_batches(_OUTPUT_BATCH_ROWS)
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in outputs.items())
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return in_order.select(*keys, *inputs).mapInArrow(run, schema)
+    return in_order.select(*keys, *inputs).mapInArrow(run, ddl_of(outputs))

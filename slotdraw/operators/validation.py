@@ -27,64 +27,57 @@ def refuse_any(invalid: DataFrame) -> None:
 
 
 def has_key(table: Table) -> Column:
-    return F.col("account_id").isNotNull() & F.col(table.order).isNotNull()
+    return F.expr(f"account_id IS NOT NULL AND {table.order} IS NOT NULL")
 
 
-def is_usable(table: Table) -> Column:
-    """The complement of ``skip_reason``, in a form that is pushed down to the scan."""
-    return has_key(table) & F.col(table.amount).between(-MAX_AMOUNT, MAX_AMOUNT)
+def usable_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows without a ``skip_reason``, by a filter that is pushed down to the scan."""
+    return rows.where(has_key(table)).where(f"{table.amount} BETWEEN -{MAX_AMOUNT} AND {MAX_AMOUNT}")
 
 
 def skip_reason(table: Table) -> Column:
     """Why settlement skips a row; null if it does not."""
-    amount = F.col(table.amount)
-    return (
-        F.when(~has_key(table), "null_key")
-        .when(amount.isNull(), "null_amount")
-        .when(F.isnan(amount) | (F.abs(amount) == float("inf")), "not_finite")
-        .when(F.abs(amount) > MAX_AMOUNT, "too_large")
-    )
+    return F.expr(f"""
+        CASE
+            WHEN account_id IS NULL OR {table.order} IS NULL THEN 'null_key'
+            WHEN {table.amount} IS NULL THEN 'null_amount'
+            WHEN isnan({table.amount}) OR abs({table.amount}) = double('inf') THEN 'not_finite'
+            WHEN abs({table.amount}) > {MAX_AMOUNT} THEN 'too_large'
+        END
+    """)
 
 
 def usable_slots(balances: DataFrame) -> DataFrame:
     """Slots ready for settlement: ``balance`` in cents replaces ``available_balance``, and ``open`` is added."""
-    return (
-        balances.where(is_usable(BALANCES))
-        .withColumns({"balance": to_cents("available_balance"), "open": is_open(F.col("status"))})
-        .drop("available_balance")
-    )
+    added = {"balance": to_cents("available_balance"), "open": is_open("status")}
+    return usable_rows(balances, BALANCES).withColumns(added).drop("available_balance")
 
 
 def usable_withdrawals(withdrawals: DataFrame) -> DataFrame:
     """Withdrawals ready for settlement: ``amount`` in cents replaces ``withdraw_amount``."""
-    usable = withdrawals.where(is_usable(WITHDRAWALS))
+    usable = usable_rows(withdrawals, WITHDRAWALS)
     return usable.withColumn("amount", to_cents("withdraw_amount")).drop("withdraw_amount")
 
 
 def with_domain_violation(rows: DataFrame, table: Table) -> DataFrame:
     """Add ``reason``: the first way in which a row lies outside the clean domain, or null."""
-    amount = F.col(table.amount)
     if table is BALANCES:
-        wrong_sign, sign_reason = (amount < 0) & is_open(F.col("status")), "negative_slot"
+        wrong_sign = F.when(F.expr("available_balance < 0") & is_open("status"), "negative_slot")
     else:
-        wrong_sign, sign_reason = amount <= 0, "not_positive"
-    repeated = rows.where(has_key(table)).groupBy(*table.key).agg(F.count("*").alias("copies")).where("copies > 1")
-    reason = (
-        skip_reason(table)
-        .when(~is_whole_cents(amount), "sub_cent")
-        .when(wrong_sign, sign_reason)
-        .when(F.col("copies").isNotNull(), "repeated_key")
-    )
-    return lookup(rows, repeated, table.key, "left").withColumn("reason", reason).drop("copies")
+        wrong_sign = F.expr("IF(withdraw_amount <= 0, 'not_positive', NULL)")
+    repeated = rows.where(has_key(table)).groupBy(*table.key).count().where("count > 1")
+    repeated = repeated.selectExpr(*table.key, "'repeated_key' AS reason")
+    reason = F.coalesce(skip_reason(table), F.when(~is_whole_cents(table.amount), "sub_cent"), wrong_sign, "reason")
+    return lookup(rows, repeated, table.key, "left").withColumn("reason", reason)
 
 
 def quarantine_entries(rows: DataFrame, table: Table) -> DataFrame:
     """The rows that have a ``reason``, in the layout that slots and withdrawals share in quarantine."""
-    return rows.where(F.col("reason").isNotNull()).select(
-        F.lit(table.name).alias("source"),
+    return rows.where("reason IS NOT NULL").selectExpr(
+        f"'{table.name}' AS source",
         "account_id",
-        F.col(table.order).alias("order_no"),
-        F.col(table.amount).alias("amount"),
-        (F.col("status") if "status" in table.columns else F.lit(None).cast("string")).alias("status"),
+        f"{table.order} AS order_no",
+        f"{table.amount} AS amount",
+        "status" if "status" in table.columns else "string(NULL) AS status",
         "reason",
     )

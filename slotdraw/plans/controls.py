@@ -2,90 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import as_amount, as_total, sum_cents
+from slotdraw.functions.money import as_amount, as_total, sum_cents, total_of
 from slotdraw.functions.status import NO_STATUS
 from slotdraw.operators.groups import Groups
 from slotdraw.operators.settlement import TURN_ORDER
 from slotdraw.plans.inputs import load_settlement
-from slotdraw.plans.ledger import amount_drawn
+from slotdraw.plans.ledger import AMOUNT_DRAWN
 from slotdraw.sources.outputs import OutputFolder
 
+OUTCOME = "IF(paid, 'paid', 'failed') AS outcome"
 TOP_ACCOUNTS = 100
 PAGE_LENGTH = 100
 
 
-def outcome_name() -> Column:
-    return F.when(F.col("paid"), "paid").otherwise("failed").alias("outcome")
-
-
 def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each account: opening money, money drawn, closing money, and what was paid and refused.
 
     The drawn total is summed from the draws and the closing total from the slots, so each checks the other.
     """
-    journal = load_settlement(spark, data_dir).journal(["last_step", "paid", "amount", "taken"], ["balance", "value_after"])
-    paid, failed = F.col("last_step") & F.col("paid"), ~F.col("paid")
+    settlement = load_settlement(spark, data_dir)
+    journal = settlement.journal(["last_step", "paid", "amount", "taken"], ["balance", "value_after"])
     return journal.groupBy("account_id").agg(
-        F.count("balance").alias("slots"),
-        F.count_if(paid).alias("paid_count"),
-        F.count_if(failed).alias("failed_count"),
-        as_total(sum_cents("balance")).alias("opening_total"),
-        as_total(sum_cents("taken")).alias("drawn_total"),
-        as_total(sum_cents("value_after", F.col("balance").isNotNull())).alias("closing_total"),
-        as_total(sum_cents("amount", paid)).alias("paid_total"),
-        as_total(sum_cents("amount", failed)).alias("failed_total"),
+        F.expr("count(balance) AS slots"),
+        F.expr("count_if(last_step AND paid) AS paid_count"),
+        F.expr("count_if(NOT paid) AS failed_count"),
+        total_of("balance").alias("opening_total"),
+        total_of("taken").alias("drawn_total"),
+        total_of("value_after", where="balance IS NOT NULL").alias("closing_total"),
+        total_of("amount", where="last_step AND paid").alias("paid_total"),
+        total_of("amount", where="NOT paid").alias("failed_total"),
     )
 
 
 def settlement_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total a run by outcome and by the number of slots a withdrawal was split over, with subtotals."""
     outcomes = load_settlement(spark, data_dir).outcomes("paid", "step", "amount")
-    per_account = outcomes.groupBy("account_id", "paid", F.least("step", F.lit(3)).alias("step")).agg(
-        F.count("*").alias("withdrawals"), sum_cents("amount").alias("amount")
+    per_account = (
+        outcomes.groupBy("account_id", "paid", F.expr("least(step, 3) AS step"))
+        .agg(F.expr("count(*) AS withdrawals"), sum_cents("amount").alias("amount"))
+        .selectExpr("*", OUTCOME, "IF(step = 3, '3+', string(step)) AS depth")
     )
-    depth = F.when(F.col("step") == 3, "3+").otherwise(F.col("step").cast("string")).alias("depth")
-    totals = per_account.select("*", outcome_name(), depth).rollup("outcome", "depth").agg(
-        F.sum("withdrawals").alias("withdrawal_count"),
-        F.count_distinct("account_id").alias("accounts"),
-        as_total(F.sum("amount")).alias("amount_total"),
+    totals = per_account.rollup("outcome", "depth").agg(
+        F.expr("sum(withdrawals) AS withdrawal_count"),
+        F.expr("count(DISTINCT account_id) AS accounts"),
+        total_of("amount").alias("amount_total"),
     )
     return totals.where("withdrawal_count > 0").fillna("all", ["outcome", "depth"])
 
 
 def drawn_by_input_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much is drawn from slots of each stored status; a blocked or misspelt one protects nothing."""
-    closing = load_settlement(spark, data_dir, with_status=True).closing_slots("status", "balance", "value_after", "walked")
-    return closing.groupBy(F.coalesce("status", F.lit(NO_STATUS)).alias("input_status")).agg(
-        F.count("*").alias("slots"),
-        F.count_if("walked").alias("slots_walked"),
-        as_total(sum_cents("balance")).alias("opening_total"),
-        as_total(sum_cents(F.col("balance") - F.col("value_after"))).alias("drawn_total"),
+    settlement = load_settlement(spark, data_dir, with_status=True)
+    closing = settlement.closing_slots("status", "balance", "value_after", "walked")
+    return closing.groupBy(F.expr(f"coalesce(status, '{NO_STATUS}') AS input_status")).agg(
+        F.expr("count(*) AS slots"),
+        F.expr("count_if(walked) AS slots_walked"),
+        total_of("balance").alias("opening_total"),
+        total_of("balance - value_after").alias("drawn_total"),
     )
 
 
 def repeat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find withdrawals paid more than once because their key is repeated, and the money to claim back."""
-    paid = F.col("paid")
-    paid_total = sum_cents("amount", paid)
-    by_key = load_settlement(spark, data_dir).outcomes(*TURN_ORDER, "paid").groupBy("account_id", "withdraw_order").agg(
-        F.count("*").alias("copies"),
-        F.count_if(paid).alias("times_paid"),
-        as_total(paid_total).alias("paid_total"),
-        as_total(paid_total - F.min(F.when(paid, F.col("amount")))).alias("excess"),
+    outcomes = load_settlement(spark, data_dir).outcomes(*TURN_ORDER, "paid")
+    by_key = outcomes.groupBy("account_id", "withdraw_order").agg(
+        F.expr("count(*) AS copies"),
+        F.expr("count_if(paid) AS times_paid"),
+        F.expr("min(IF(paid, amount, NULL)) AS smallest"),
+        sum_cents("amount", where="paid").alias("paid_cents"),
+    )
+    return by_key.where("times_paid > 1").select(
+        "account_id",
+        "withdraw_order",
+        "copies",
+        "times_paid",
+        as_total("paid_cents").alias("paid_total"),
+        as_total("paid_cents - smallest").alias("excess"),
     )
-    return by_key.where("times_paid > 1")
 
 
 def top_failing_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 100 accounts with the most refused withdrawals."""
-    failed = ~F.col("paid")
-    accounts = load_settlement(spark, data_dir).outcomes("paid", "amount").groupBy("account_id").agg(
-        F.count_if(failed).alias("failed_count"),
-        as_total(sum_cents("amount", failed)).alias("failed_total"),
-        (F.count_if(failed) / F.count("*")).alias("failure_rate"),
+    outcomes = load_settlement(spark, data_dir).outcomes("paid", "amount")
+    accounts = outcomes.groupBy("account_id").agg(
+        F.expr("count_if(NOT paid) AS failed_count"),
+        total_of("amount", where="NOT paid").alias("failed_total"),
+        F.expr("count_if(NOT paid) / count(*) AS failure_rate"),
     )
     ranking = [F.desc("failed_count"), F.desc("failed_total"), "account_id"]
     top = accounts.where("failed_count > 0").orderBy(*ranking).limit(TOP_ACCOUNTS)
@@ -97,37 +102,38 @@ def failure_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def runs(groups: Groups, failed: DataFrame, turns: DataFrame) -> DataFrame:
         # The refusals of one streak have the same number of payments before them.
-        payments = (F.col("seq") - F.col("failure_no")).alias("payments")
-        streaks = groups.number(failed, ["seq"], "failure_no").groupBy("account_id", payments).agg(
-            F.min("withdraw_order").alias("first_withdraw_order"),
-            F.max("withdraw_order").alias("last_withdraw_order"),
-            F.count("*").alias("failures"),
-            as_total(sum_cents("amount")).alias("failed_total"),
-            F.max("seq").alias("last_seq"),
+        numbered = groups.number(failed, ["seq"], "failure_no")
+        streaks = numbered.groupBy("account_id", F.expr("seq - failure_no AS payments")).agg(
+            F.expr("min(withdraw_order) AS first_withdraw_order"),
+            F.expr("max(withdraw_order) AS last_withdraw_order"),
+            F.expr("count(*) AS failures"),
+            total_of("amount").alias("failed_total"),
+            F.expr("max(seq) AS last_seq"),
         )
         return groups.attach(groups.number(streaks, ["payments"], "run_no"), turns)
 
     settlement = load_settlement(spark, data_dir)
     failed = settlement.outcomes("seq", *TURN_ORDER, "paid").where("NOT paid").drop("paid")
-    turns = settlement.withdrawals.groupBy("account_id").agg(F.count("*").alias("turns"))
-    return settlement.hot.apply(runs, settlement.hot.reusable(failed), turns).select(
+    turns = settlement.withdrawals.groupBy("account_id").agg(F.expr("count(*) AS turns"))
+    return settlement.hot.apply(runs, settlement.hot.reusable(failed), turns).selectExpr(
         "account_id",
         "run_no",
         "first_withdraw_order",
         "last_withdraw_order",
         "failures",
         "failed_total",
-        (F.col("last_seq") < F.col("turns")).alias("recovered"),
+        "last_seq < turns AS recovered",
     )
 
 
 def account_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``statements``: each account's withdrawals in pages of 100, with funds brought and carried forward."""
     outcomes = load_settlement(spark, data_dir).outcomes("seq", *TURN_ORDER, "paid", "step", "funds_left")
-    entry = F.struct("withdraw_order", as_amount("amount").alias("withdraw_amount"), "paid").alias("entry")
-    pages = outcomes.groupBy("account_id", F.ceil(F.col("seq") / PAGE_LENGTH).alias("page_no")).agg(
-        as_total(F.min_by(F.col("funds_left") + amount_drawn(), "seq")).alias("brought_forward"),
-        F.sort_array(F.collect_list(F.struct("seq", entry)))["entry"].alias("entries"),
-        as_total(F.max_by("funds_left", "seq")).alias("carried_forward"),
+    entries = outcomes.withColumn("withdraw_amount", as_amount("amount"))
+    entry = "struct(withdraw_order, withdraw_amount, paid) AS entry"
+    pages = entries.groupBy("account_id", F.expr(f"(seq - 1) div {PAGE_LENGTH} + 1 AS page_no")).agg(
+        as_total(f"min_by(funds_left + {AMOUNT_DRAWN}, seq)").alias("brought_forward"),
+        F.expr(f"sort_array(collect_list(struct(seq, {entry}))).entry AS entries"),
+        as_total("max_by(funds_left, seq)").alias("carried_forward"),
     )
     return OutputFolder(spark, output_dir).publish("statements", pages)

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import as_amount, as_total, sum_cents
+from slotdraw.functions.money import as_amount, as_total, total_of
 from slotdraw.functions.status import is_open
 from slotdraw.functions.utc import utc_day
 from slotdraw.operators.joins import without_key_in
 from slotdraw.operators.settlement import TURN_ORDER, Settlement
 from slotdraw.plans.inputs import load_deliveries, load_slots, requests_of
-from slotdraw.plans.ledger import amount_drawn, closing_status
+from slotdraw.plans.ledger import AMOUNT_DRAWN, closing_status
 from slotdraw.schemas import WITHDRAWALS
 from slotdraw.sources.outputs import Commit, OutputFolder
 from slotdraw.sources.scratch import store, store_measured
@@ -56,8 +56,8 @@ def _reopened(closing: DataFrame) -> DataFrame:
         "balance_order",
         "status",
         F.col("slot_seq").alias("rank"),
-        (F.col("available_balance") * 100).cast("long").alias("balance"),
-        is_open(F.col("status")).alias("open"),
+        F.expr("bigint(available_balance * 100) AS balance"),
+        is_open("status").alias("open"),
     )
 
 
@@ -77,10 +77,10 @@ def _write_run(commit: Commit, settlement: Settlement) -> None:
         F.col("run_date").alias("day"),
     )
     totals = settled.groupBy("run_date", "account_id").agg(
-        F.count_if("paid").alias("paid_count"),
-        F.count_if(~F.col("paid")).alias("failed_count"),
-        as_total(sum_cents(amount_drawn())).alias("drawn_total"),
-        as_total(F.max_by("funds_left", "seq")).alias("funds_left"),
+        F.expr("count_if(paid) AS paid_count"),
+        F.expr("count_if(NOT paid) AS failed_count"),
+        total_of(AMOUNT_DRAWN).alias("drawn_total"),
+        as_total("max_by(funds_left, seq)").alias("funds_left"),
     )
     closing = journal.where("slot_seq IS NOT NULL").select(
         "account_id",

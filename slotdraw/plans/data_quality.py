@@ -37,17 +37,19 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the slot and withdrawal keys that occur more than once, and tell plain copies from conflicts."""
     slots = _keyed(load_slots(spark, data_dir).withColumnRenamed("balance", "amount"), BALANCES)
     withdrawals = _keyed(load_withdrawals(spark, data_dir), WITHDRAWALS)
-    statuses_differ = (F.count("status") > 0) & ((F.count("status") < F.count("*")) | (F.min("status") < F.max("status")))
-    of_slots, of_withdrawals = (
-        rows.groupBy("source", "account_id", "order_no").agg(
-            F.count("*").alias("copies"),
-            as_amount(F.min("amount")).alias("min_amount"),
-            as_amount(F.max("amount")).alias("max_amount"),
-            ((F.min("amount") < F.max("amount")) | others_differ).alias("conflicting"),
+    amounts_differ = "min(amount) < max(amount)"
+    statuses_differ = "count(status) > 0 AND (count(status) < count(*) OR min(status) < max(status))"
+
+    def repeats(rows: DataFrame, conflicting: str) -> DataFrame:
+        return rows.groupBy("source", "account_id", "order_no").agg(
+            F.expr("count(*) AS copies"),
+            as_amount("min(amount)").alias("min_amount"),
+            as_amount("max(amount)").alias("max_amount"),
+            F.expr(f"{conflicting} AS conflicting"),
         )
-        for rows, others_differ in ((slots, statuses_differ), (withdrawals, F.lit(False)))
-    )
-    return of_slots.unionByName(of_withdrawals).where("copies > 1")
+
+    of_slots = repeats(slots, f"{amounts_differ} OR ({statuses_differ})")
+    return of_slots.unionByName(repeats(withdrawals, amounts_differ)).where("copies > 1")
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,33 +61,34 @@ def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     orders = slots.unionByName(withdrawals)
     neighbours = HotKeys.find(keys, orders).scan(orders, ["order_no"], previous=previous_value("order_no"))
-    first, last = F.try_add("previous", F.lit(1)), F.try_subtract("order_no", F.lit(1))
-    return neighbours.where(first <= last).select(
+    return neighbours.where("try_add(previous, 1) < order_no").selectExpr(
         *keys,
-        first.alias("first_missing"),
-        last.alias("last_missing"),
-        F.try_subtract("order_no", first).alias("missing_count"),
+        "previous + 1 AS first_missing",
+        "order_no - 1 AS last_missing",
+        "try_subtract(order_no - 1, previous) AS missing_count",
     )
 
 
 def slot_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the slots whose stored status disagrees with their value or only looks like a known status."""
-    status, implied = F.col("status"), implied_status(F.col("balance"))
-    tidied = F.trim(F.translate(status, NO_BREAK_SPACE + string.ascii_lowercase, " " + string.ascii_uppercase))
-    finding = (
-        F.when(status == SPENT, "closed_with_money")
-        .when(status == AVAILABLE, "available_but_empty")
-        .when(status.isNull() | (status == ""), "missing")
-        .when(tidied.isin(AVAILABLE, SPENT), "lookalike")
-        .otherwise("unknown")
-    )
-    return load_slots(spark, data_dir).where(~status.eqNullSafe(implied)).select(
+    tidied = f"trim(translate(status, '{NO_BREAK_SPACE}{string.ascii_lowercase}', ' {string.ascii_uppercase}'))"
+    finding = f"""
+        CASE
+            WHEN status = '{SPENT}' THEN 'closed_with_money'
+            WHEN status = '{AVAILABLE}' THEN 'available_but_empty'
+            WHEN status IS NULL OR status = '' THEN 'missing'
+            WHEN {tidied} IN ('{AVAILABLE}', '{SPENT}') THEN 'lookalike'
+            ELSE 'unknown'
+        END
+    """
+    slots = load_slots(spark, data_dir).withColumn("implied_status", implied_status("balance"))
+    return slots.where("status IS DISTINCT FROM implied_status").select(
         "account_id",
         "balance_order",
         as_amount("balance").alias("available_balance"),
         "status",
-        implied.alias("implied_status"),
-        finding.alias("finding"),
+        "implied_status",
+        F.expr(f"{finding} AS finding"),
     )
 
 
@@ -98,17 +101,18 @@ def unusual_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def with_median(groups: Groups, rows: DataFrame, of: str) -> DataFrame:
         ranked = groups.number(rows, [of], "rank")
-        lower_half = F.when(F.col("rank") * 2 <= F.col("history") + 1, F.col(of))
-        return groups.totals(ranked, **{f"median_{of}": F.max(lower_half)}).drop("rank")
+        median = F.expr(f"max(IF(rank * 2 <= history + 1, {of}, NULL))")
+        return groups.totals(ranked, **{f"median_{of}": median}).drop("rank")
 
     def measure(groups: Groups, rows: DataFrame) -> DataFrame:
-        known = groups.totals(rows, history=F.count("*")).where(F.col("history") >= MIN_HISTORY)
+        known = groups.totals(rows, history=F.count("*")).where(f"history >= {MIN_HISTORY}")
         centred = with_median(groups, known, "amount").withColumn("deviation", F.expr("abs(amount - median_amount)"))
         return with_median(groups, centred, "deviation")
 
     withdrawals = load_withdrawals(spark, data_dir).where("amount > 0")
-    unusual = F.col("amount") - F.col("median_amount") > UNUSUAL_DEVIATIONS * F.col("median_deviation")
-    return hot_accounts(withdrawals).apply(measure, withdrawals).where(unusual).select(
+    unusual = f"amount - median_amount > {UNUSUAL_DEVIATIONS} * median_deviation"
+    measured = hot_accounts(withdrawals).apply(measure, withdrawals)
+    return measured.where(unusual).select(
         "account_id",
         "withdraw_order",
         as_amount("amount").alias("withdraw_amount"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotdraw.functions.money import as_amount
 from slotdraw.functions.utc import utc_day
 from slotdraw.operators.settlement import Settlement
-from slotdraw.plans.controls import outcome_name
+from slotdraw.plans.controls import OUTCOME
 from slotdraw.plans.inputs import load_settlement, load_slots, load_withdrawals
 from slotdraw.schemas import WITHDRAWAL_FEED, WITHDRAWALS
 from slotdraw.sources.scratch import store_for_lookup, store_measured
@@ -30,7 +30,8 @@ SAMPLED_ACCOUNTS = 10_000
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the size distribution of paid and of refused withdrawals."""
-    by_outcome = load_settlement(spark, data_dir).outcomes("paid", "amount").groupBy(outcome_name()).agg(
+    outcomes = load_settlement(spark, data_dir).outcomes("paid", "amount")
+    by_outcome = outcomes.groupBy(F.expr(OUTCOME)).agg(
         F.count("*").alias("withdrawal_count"),
         F.percentile_approx("amount", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY).alias("cents"),
     )
@@ -87,10 +88,10 @@ def sampled_failure_share(spark: SparkSession, data_dir: str, sample_size: int =
     accounts, population = store_measured(withdrawals.select("account_id").distinct())
     sample = store_for_lookup(accounts.orderBy(F.xxhash64("account_id"), "account_id").limit(sample_size))
     slots = load_slots(spark, data_dir).drop("status")
-    outcomes = Settlement(*(rows.join(sample, "account_id", "left_semi") for rows in (slots, withdrawals))).outcomes("paid")
-    failing = outcomes.groupBy("account_id").agg(F.bool_or(~F.col("paid")).alias("failing"))
-    return failing.agg(
-        F.lit(population["rows"]).cast("long").alias("accounts"),
-        F.count("*").alias("sampled_accounts"),
-        F.avg(F.col("failing").cast("double")).alias("failing_share"),
+    settlement = Settlement(*(rows.join(sample, "account_id", "left_semi") for rows in (slots, withdrawals)))
+    failing = settlement.outcomes("paid").groupBy("account_id").agg(F.expr("bool_or(NOT paid) AS failing"))
+    return failing.selectExpr(
+        f"bigint({population['rows']}) AS accounts",
+        "count(*) AS sampled_accounts",
+        "avg(double(failing)) AS failing_share",
     )

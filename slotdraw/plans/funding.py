@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import as_amount, as_total, sum_cents, widen
+from slotdraw.functions.money import as_amount, as_total, sum_cents, total_of, widen
 from slotdraw.operators.groups import Groups, hot_accounts, running_count, running_min, running_sum
 from slotdraw.operators.joins import lookup
 from slotdraw.operators.settlement import SLOT_ORDER, TURN_ORDER
@@ -27,25 +27,26 @@ def _queue(groups: Groups, open_slots: DataFrame) -> DataFrame:
 
 def account_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account the money that withdrawals can draw on, and the money stranded in spent slots."""
-    is_open = F.col("open")
-    return load_slots(spark, data_dir).groupBy("account_id").agg(
-        F.count("*").alias("slots"),
-        F.count_if(is_open).alias("open_slots"),
-        as_total(sum_cents("balance", is_open)).alias("capacity"),
-        as_total(sum_cents("balance", ~is_open)).alias("closed_total"),
-        F.min(F.when(is_open, F.col("balance_order"))).alias("first_open_order"),
+    slots = load_slots(spark, data_dir)
+    return slots.groupBy("account_id").agg(
+        F.expr("count(*) AS slots"),
+        F.expr("count_if(open) AS open_slots"),
+        total_of("balance", where="open").alias("capacity"),
+        total_of("balance", where="NOT open").alias("closed_total"),
+        F.expr("min(IF(open, balance_order, NULL)) AS first_open_order"),
     )
 
 
 def open_slot_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each account's open slots in drawing order, with the running total at which each starts and ends."""
     slots = _open_slots(spark, data_dir)
-    return hot_accounts(slots).apply(_queue, slots).select(
+    queue = hot_accounts(slots).apply(_queue, slots)
+    return queue.select(
         "account_id",
         "queue_no",
         "balance_order",
         as_amount("balance").alias("available_balance"),
-        as_total(F.col("total") - F.col("balance")).alias("total_before"),
+        as_total("total - balance").alias("total_before"),
         as_total("total").alias("total_after"),
     )
 
@@ -58,7 +59,7 @@ def withdrawals_without_slots(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_id",
         "withdraw_order",
         as_amount("amount").alias("withdraw_amount"),
-        F.when(F.isnull("any_open"), "no_slots").otherwise("all_closed").alias("reason"),
+        F.expr("IF(any_open IS NULL, 'no_slots', 'all_closed') AS reason"),
     )
 
 
@@ -71,50 +72,46 @@ def single_withdrawal_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def quotes(groups: Groups, slots: DataFrame, withdrawals: DataFrame) -> DataFrame:
         rows = slots.unionByName(withdrawals, allowMissingColumns=True)
-        is_slot = F.col("balance").isNotNull()
         # Slots sort first, so on a withdrawal's row the count of slots is complete.
         placed = groups.scan(
-            rows,
+            rows.selectExpr("*", "balance IS NOT NULL AS is_slot"),
             [*TURN_ORDER, *SLOT_ORDER],
-            open_slots=running_count(is_slot),
-            seq=running_count(~is_slot),
+            open_slots=running_count("is_slot"),
+            seq=running_count("NOT is_slot"),
             total=running_sum(widen("balance")),
         )
-        earlier = (F.col("total") - F.col("balance")).alias("earlier")
-        slot = F.when(is_slot, F.struct(F.col("open_slots").alias("queue_no"), "balance_order", earlier))
-        level = F.when(is_slot, F.col("total")).otherwise(F.col("amount"))
-        return groups.scan(placed, [level.desc(), is_slot.desc()], cover=running_min(slot)).where(~is_slot)
+        slot = F.expr("IF(is_slot, struct(open_slots AS queue_no, balance_order, total - balance AS earlier), NULL)")
+        top_down = [F.expr("IF(is_slot, total, amount)").desc(), F.desc("is_slot")]
+        return groups.scan(placed, top_down, cover=running_min(slot)).where("NOT is_slot")
 
     inputs = _open_slots(spark, data_dir), load_withdrawals(spark, data_dir)
-    nothing_to_pay = (F.col("open_slots") == 0) & (F.col("amount") <= 0)
-    return hot_accounts(*inputs).apply(quotes, *inputs).select(
+    quoted = hot_accounts(*inputs).apply(quotes, *inputs)
+    return quoted.select(
         "account_id",
         "seq",
         "withdraw_order",
         as_amount("amount").alias("withdraw_amount"),
         "open_slots",
-        (F.col("cover").isNotNull() | nothing_to_pay).alias("payable"),
-        F.col("cover.queue_no").alias("slots_needed"),
-        F.col("cover.balance_order").alias("last_balance_order"),
-        as_amount(F.col("amount") - F.col("cover.earlier")).alias("last_taken"),
+        F.expr("cover IS NOT NULL OR (open_slots = 0 AND amount <= 0) AS payable"),
+        F.expr("cover.queue_no AS slots_needed"),
+        F.expr("cover.balance_order AS last_balance_order"),
+        as_amount("amount - cover.earlier").alias("last_taken"),
     )
 
 
 def funding_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find underfunded accounts, the top-up that would pay everything, and the first withdrawal to fail."""
-    uncovered = F.col("requested") > F.col("capacity")
 
     def gaps(groups: Groups, withdrawals: DataFrame, funds: DataFrame) -> DataFrame:
         running = groups.scan(withdrawals, TURN_ORDER, seq=running_count(), requested=running_sum(widen("amount")))
-        beyond_funds = groups.attach(running, funds).fillna(0, ["capacity"]).where(uncovered)
-        capacity = F.min("capacity")
+        beyond_funds = groups.attach(running, funds).fillna(0, ["capacity"]).where("requested > capacity")
         return beyond_funds.groupBy("account_id").agg(
-            as_total(capacity).alias("capacity"),
-            as_total(F.max("requested")).alias("requested_total"),
-            as_total(F.max("requested") - capacity).alias("gap"),
-            F.min("withdraw_order").alias("first_uncovered_order"),
-            (F.min("seq") - 1).alias("covered_count"),
-            as_total(F.min("requested") - capacity).alias("first_shortfall"),
+            as_total("min(capacity)").alias("capacity"),
+            as_total("max(requested)").alias("requested_total"),
+            as_total("max(requested) - min(capacity)").alias("gap"),
+            F.expr("min(withdraw_order) AS first_uncovered_order"),
+            F.expr("min(seq) - 1 AS covered_count"),
+            as_total("min(requested) - min(capacity)").alias("first_shortfall"),
         )
 
     withdrawals = load_withdrawals(spark, data_dir).where("amount > 0")

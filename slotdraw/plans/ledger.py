@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import as_amount, as_total, sum_cents
+from slotdraw.functions.money import as_amount, as_total, total_of
 from slotdraw.functions.status import implied_status
 from slotdraw.operators.joins import lookup
 from slotdraw.operators.settlement import SLOT_ORDER, TURN_ORDER, Settlement
@@ -16,6 +16,8 @@ from slotdraw.sources.outputs import OutputFolder
 from slotdraw.sources.scratch import store
 from slotdraw.sources.tables import read_table
 
+# What a settled withdrawal took. One that is paid without a slot to walk takes nothing.
+AMOUNT_DRAWN = "IF(step > 0, amount, 0)"
 _DRAW_AMOUNTS = ["value_before", "taken", "value_after", "remainder"]
 
 
@@ -24,14 +26,9 @@ def withdrawal_columns() -> list[Column | str]:
     return ["account_id", "seq", "withdraw_order", as_amount("amount").alias("withdraw_amount")]
 
 
-def amount_drawn() -> Column:
-    """What a settled withdrawal took. One that is paid without a slot to walk takes nothing."""
-    return F.when(F.col("step") > 0, F.col("amount")).otherwise(0)
-
-
 def closing_status() -> Column:
     """A walked slot gets the status that its value implies; any other keeps the one it had."""
-    return F.when(F.col("walked"), implied_status(F.col("value_after"))).otherwise(F.col("status"))
+    return F.when(F.col("walked"), implied_status("value_after")).otherwise(F.col("status"))
 
 
 def withdrawal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +38,7 @@ def withdrawal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         *withdrawal_columns(),
         "paid",
         F.col("step").alias("slots_drawn"),
-        as_total(F.col("drawn") - amount_drawn()).alias("drawn_before"),
+        as_total(f"drawn - {AMOUNT_DRAWN}").alias("drawn_before"),
         as_total("drawn").alias("drawn_after"),
     )
 
@@ -57,13 +54,13 @@ def failed_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the refused withdrawals with the money that was missing and the cause."""
     settlement = load_settlement(spark, data_dir)
     failed = settlement.outcomes("seq", *TURN_ORDER, "paid", "open_slots", "funds_left").where("NOT paid")
-    owners = settlement.slots.select("account_id").distinct().withColumn("has_slots", F.lit(True))
-    reason = F.when(F.isnull("has_slots"), "no_slots").when(F.col("open_slots") == 0, "all_closed")
+    owners = settlement.slots.selectExpr("account_id", "true AS has_slots").distinct()
+    reason = "CASE WHEN has_slots IS NULL THEN 'no_slots' WHEN open_slots = 0 THEN 'all_closed' ELSE 'insufficient' END"
     return lookup(failed, owners, ["account_id"], "left").select(
         *withdrawal_columns(),
         as_total("funds_left").alias("funds_left"),
-        as_total(F.col("amount") - F.col("funds_left")).alias("shortfall"),
-        reason.otherwise("insufficient").alias("reason"),
+        as_total("amount - funds_left").alias("shortfall"),
+        F.expr(f"{reason} AS reason"),
     )
 
 
@@ -88,25 +85,25 @@ def unaffected_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the slots that end at their starting value, and say why each was spared."""
     settlement = load_settlement(spark, data_dir, with_status=True)
     closing = settlement.closing_slots(*SLOT_ORDER, "status", "open", "value_after", "walked")
-    reason = F.when(~F.col("open"), "closed").when(F.col("walked"), "walked").otherwise("not_reached")
     return closing.where("value_after = balance").select(
         "account_id",
         "balance_order",
         as_amount("balance").alias("available_balance"),
         F.col("status").alias("input_status"),
-        reason.alias("reason"),
+        F.expr("CASE WHEN NOT open THEN 'closed' WHEN walked THEN 'walked' ELSE 'not_reached' END AS reason"),
     )
 
 
 def slot_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each drawn slot was used, for how much, by which withdrawals, and if it was emptied."""
-    draws = load_settlement(spark, data_dir).draws("queue_no", "balance_order", "withdraw_order", "taken", "value_after")
-    return draws.groupBy("account_id", "queue_no", "balance_order").agg(
-        F.count("*").alias("draws"),
-        as_total(sum_cents("taken")).alias("taken_total"),
-        F.min("withdraw_order").alias("first_withdraw_order"),
-        F.max("withdraw_order").alias("last_withdraw_order"),
-        (F.min("value_after") == 0).alias("emptied"),
+    slot = ["queue_no", "balance_order"]
+    draws = load_settlement(spark, data_dir).draws(*slot, "withdraw_order", "taken", "value_after")
+    return draws.groupBy("account_id", *slot).agg(
+        F.expr("count(*) AS draws"),
+        total_of("taken").alias("taken_total"),
+        F.expr("min(withdraw_order) AS first_withdraw_order"),
+        F.expr("max(withdraw_order) AS last_withdraw_order"),
+        F.expr("min(value_after) = 0 AS emptied"),
     )
 
 

@@ -18,93 +18,102 @@ from slotdraw.operators.settlement import TURN_ORDER
 from slotdraw.plans.funding import positive_funds
 from slotdraw.plans.inputs import load_deliveries, load_settlement, load_slots, load_withdrawals, requests_of
 from slotdraw.sources.outputs import OutputFolder
-from slotdraw.sources.scratch import store_measured
+from slotdraw.sources.scratch import store, store_measured
 from slotdraw.sources.tables import small_table
 
 RISK_FEATURES = ["size", "funding", "is_refund", "above_funds", "overruns", "overrun_size"]
+# Cells of the training grid per unit of a feature. The features are flags and logarithms, so the grid is bounded.
+RISK_GRID = 2
 HOLDOUT_EVERY = 5
 SEGMENT_FEATURES = ["log_count", "log_mean", "log_capacity"]
 SEGMENTS = 5
 MIN_TREND_POINTS = 5
 
 
-def _signed_log(value: Column) -> Column:
-    return F.signum(value) * F.log1p(F.abs(value))
+def _signed_log(value: str) -> str:
+    return f"signum({value}) * log1p(abs({value}))"
 
 
 def _with_risk_features(slots: DataFrame, withdrawals: DataFrame, hot: HotKeys, order: list[str]) -> DataFrame:
     """Add ``turn`` and the features. They use amounts and starting funds only, never an outcome."""
-    amount, funds, demand = (F.col(name).cast("double") for name in ("amount", "funds", "demand"))
 
     def with_demand(groups: Groups, rows: DataFrame, starting_funds: DataFrame) -> DataFrame:
         funded = groups.attach(rows, starting_funds).fillna(0, ["funds"])
-        affordable = widen(F.when(amount <= funds, F.col("amount")).otherwise(0))
+        affordable = widen("IF(amount <= funds, amount, 0)")
         return groups.scan(funded, order, turn=running_count(), demand=running_sum(affordable))
 
     features = {
-        "size": _signed_log(amount),
-        "funding": _signed_log(funds),
-        "is_refund": amount <= 0,
-        "above_funds": amount > funds,
-        "overruns": demand > funds,
-        "overrun_size": _signed_log((demand - funds) / F.greatest(F.abs(amount), F.lit(1))),
+        "size": _signed_log("double(amount)"),
+        "funding": _signed_log("funds"),
+        "is_refund": "amount <= 0",
+        "above_funds": "amount > funds",
+        "overruns": "overrun > 0",
+        "overrun_size": _signed_log("overrun / greatest(abs(amount), 1)"),
     }
-    starting_funds = slots.where("open").groupBy("account_id").agg(sum_cents("balance").alias("funds"))
-    rows = hot.apply(with_demand, withdrawals, starting_funds)
-    return rows.select(*withdrawals.columns, "turn", *(features[name].alias(name) for name in RISK_FEATURES))
+    funds = sum_cents("balance").cast("double").alias("funds")
+    rows = hot.apply(with_demand, withdrawals, slots.where("open").groupBy("account_id").agg(funds))
+    return rows.selectExpr("*", "double(demand) - funds AS overrun").selectExpr(
+        *withdrawals.columns, "turn", *(f"float({features[name]}) AS {name}" for name in RISK_FEATURES)
+    )
+
 
+def _vector(features: Iterable[str]) -> Column:
+    return array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
 
-def _vector(features: Iterable[Column]) -> Column:
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
+def _fit_risk(labelled: DataFrame) -> LogisticRegressionModel:
+    """Rows are counted per cell of a grid over the features, so that only the weighted cells are read many times."""
+    cell = (F.expr(f"rint({name} * {RISK_GRID}) / {RISK_GRID} AS {name}") for name in RISK_FEATURES)
+    cells = store(labelled.groupBy("label", *cell).count())
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=15, tol=1e-3)
+    return regression.fit(cells.withColumn("features", _vector(RISK_FEATURES)))
 
-def _log_odds(model: LogisticRegressionModel) -> Column:
-    """The model as a column expression, which scores in generated code and needs no vectors."""
-    weights = model.coefficients.toArray().tolist()
-    return sum((F.col(name).cast("double") * weight for name, weight in zip(RISK_FEATURES, weights)), F.lit(model.intercept))
 
+def _log_odds(model: LogisticRegressionModel) -> str:
+    """The model as an SQL expression, which scores in generated code and needs no vectors."""
+    terms = (f"{name} * {weight!r}D" for name, weight in zip(RISK_FEATURES, model.coefficients.toArray().tolist()))
+    return " + ".join([f"double('{model.intercept}')", *terms])
 
-def _risk(log_odds: Column) -> Column:
-    return (1 / (1 + F.exp(-log_odds))).alias("risk")
 
+def _risk(log_odds: str) -> str:
+    return f"1 / (1 + exp(-({log_odds}))) AS risk"
 
-def _area_under_curve(labelled: DataFrame, log_odds: Column) -> float:
+
+def _area_under_curve(labelled: DataFrame, log_odds: str) -> float:
     """Rows are counted per rounded score first, so that only those counts are sorted."""
-    counts = labelled.groupBy(F.round(log_odds, 2).alias("score"), "label").count()
+    counts = labelled.groupBy(F.expr(f"rint(({log_odds}) * 100) AS score"), "label").count()
     return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(counts)
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn from settled accounts which withdrawals fail, and score every withdrawal.
+    """Learn from settled accounts which withdrawals fail, and write every withdrawal's risk to ``scores``.
 
     Accounts whose id is divisible by 5 are held out. The logistic regression is stored as ``model`` for
     ``score_failure_risk``, and its holdout area under the ROC curve in ``quality``. With nothing to learn
     from, no model is stored and every risk is 0.5.
     """
     settlement = load_settlement(spark, data_dir)
-    labelled = settlement.outcomes("seq", *TURN_ORDER, "paid").select(
-        *("account_id", "seq", *TURN_ORDER),
-        (~F.col("paid")).cast("double").alias("label"),
-        (F.col("account_id") % HOLDOUT_EVERY == 0).alias("holdout"),
+    labelled = settlement.outcomes("seq", *TURN_ORDER, "paid").selectExpr(
+        "* EXCEPT (paid)", "double(NOT paid) AS label", f"account_id % {HOLDOUT_EVERY} = 0 AS holdout"
     )
     rows, counts = store_measured(
         _with_risk_features(settlement.slots, settlement.hot.reusable(labelled), settlement.hot, ["seq"]),
-        holdout_rows=F.count_if("holdout"),
-        holdout_failures=F.count_if(F.expr("holdout AND label = 1")),
+        holdout_rows=F.expr("count_if(holdout)"),
+        holdout_failures=F.expr("count_if(holdout AND label = 1)"),
     )
-    with OutputFolder(spark, output_dir).commit() as commit:
-        log_odds, auc = F.lit(0.0), None
+    output, log_odds, auc = OutputFolder(spark, output_dir), "0D", None
+    with output.commit() as commit:
         if counts["rows"] > counts["holdout_rows"]:
-            regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=15, tol=1e-3)
-            model = regression.fit(rows.where("NOT holdout").select("label", _vector(map(F.col, RISK_FEATURES)).alias("features")))
+            model = _fit_risk(rows.where("NOT holdout"))
             model.save(f"{commit.folder}/model")
             log_odds = _log_odds(model)
+        scores = "account_id", "seq", "withdraw_order", "label = 1 AS failed", "holdout", _risk(log_odds)
+        commit.write("scores", rows.selectExpr(*scores))
         if 0 < counts["holdout_failures"] < counts["holdout_rows"]:
             auc = _area_under_curve(rows.where("holdout"), log_odds)
         schema = "rows bigint, holdout_rows bigint, holdout_failures bigint, holdout_auc double"
         commit.write("quality", small_table(spark, [{**counts, "holdout_auc": auc}], schema))
-    failed = (F.col("label") == 1).alias("failed")
-    return rows.select("account_id", "seq", "withdraw_order", failed, "holdout", _risk(log_odds))
+    return output.latest("scores")
 
 
 def score_failure_risk(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -115,35 +124,36 @@ def score_failure_risk(spark: SparkSession, data_dir: str, model_dir: str) -> Da
     withdrawals = load_withdrawals(spark, data_dir)
     features = _with_risk_features(load_slots(spark, data_dir), withdrawals, hot_accounts(withdrawals), [*TURN_ORDER])
     risk = _risk(_log_odds(LogisticRegressionModel.load(location)))
-    return features.select("account_id", F.col("turn").alias("seq"), "withdraw_order", risk)
+    return features.selectExpr("account_id", "turn AS seq", "withdraw_order", risk)
 
 
 def _segment_features(slots: DataFrame, withdrawals: DataFrame) -> DataFrame:
     activity = withdrawals.where("amount > 0").groupBy("account_id")
     activity = activity.agg(F.count("*").alias("withdrawals"), sum_cents("amount").alias("requested"))
-    return activity.join(positive_funds(slots), "account_id", "left").select(
+    return activity.join(positive_funds(slots), "account_id", "left").selectExpr(
         "account_id",
-        F.log1p("withdrawals").alias("log_count"),
-        F.log1p(F.col("requested").cast("double") / F.col("withdrawals") / 100).alias("log_mean"),
-        F.log1p(F.coalesce(F.col("capacity").cast("double"), F.lit(0)) / 100).alias("log_capacity"),
+        "log1p(withdrawals) AS log_count",
+        "log1p(double(requested) / withdrawals / 100) AS log_mean",
+        "log1p(double(coalesce(capacity, 0)) / 100) AS log_capacity",
     )
 
 
 def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group accounts into five segments by withdrawal activity, withdrawal size and funding.
 
-    The segments are found by k-means on features scaled to unit variance. The table ``centres`` keeps what
-    is needed to place further accounts: per segment and feature, the scaled ``centre`` and the ``mean`` and
-    ``deviation`` that scale it. A feature that is the same for all accounts has deviation 0 and is ignored;
-    if all are, there is one segment and nothing to store.
+    The ``segments`` are found by k-means on features scaled to unit variance. The table ``centres`` keeps
+    what is needed to place further accounts: per segment and feature, the scaled ``centre`` and the ``mean``
+    and ``deviation`` that scale it. A feature that is the same for all accounts has deviation 0 and is
+    ignored; if all are, there is one segment and there are no centres.
     """
     spreads = {name: F.struct(F.avg(name), F.stddev_pop(name)) for name in SEGMENT_FEATURES}
     features = _segment_features(load_slots(spark, data_dir), load_withdrawals(spark, data_dir))
     features, scaling = store_measured(features, **spreads)
     del scaling["rows"]
+    output = OutputFolder(spark, output_dir)
     if not any(deviation for _, deviation in scaling.values()):
-        return features.withColumn("segment", F.lit(0))
-    scaled = [(F.col(name) - mean) / deviation if deviation else F.lit(0) for name, (mean, deviation) in scaling.items()]
+        return output.publish("segments", features.withColumn("segment", F.lit(0)))
+    scaled = (f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D" for name, (mean, spread) in scaling.items())
     points = features.withColumn("features", _vector(scaled))
     model = KMeans(k=SEGMENTS, predictionCol="segment", seed=1, maxIter=40, tol=1e-2).fit(points)
     centres = [
@@ -152,32 +162,29 @@ def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None
         for value, (name, (mean, deviation)) in zip(centre.tolist(), scaling.items())
     ]
     schema = "segment int, feature string, centre double, mean double, deviation double"
-    OutputFolder(spark, output_dir).publish("centres", small_table(spark, centres, schema))
-    return model.transform(points).drop("features")
+    segments = model.transform(points).drop("features")
+    return output.publish("segments", segments, centres=small_table(spark, centres, schema))
 
 
 def depletion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a line to each account's cumulative requests over time, and forecast how many days its funds last."""
-    day = (F.col("micros") - F.col("first_micros")) / MICROS_PER_DAY
+    day = f"(micros - first_micros) / {MICROS_PER_DAY}"
 
     def trends(groups: Groups, points: DataFrame) -> DataFrame:
         measures = {"first_micros": running_min(F.col("micros")), "spent": running_sum(widen("amount"))}
-        return groups.scan(points, ["micros", "withdraw_order"], **measures).groupBy("account_id").agg(
-            F.count("*").alias("points"),
-            F.max(day).alias("days"),
-            F.regr_slope(F.col("spent").cast("double") / 100, day).alias("daily_spend"),
+        cumulative = groups.scan(points, ["micros", "withdraw_order"], **measures)
+        return cumulative.groupBy("account_id").agg(
+            F.expr("count(*) AS points"),
+            F.expr(f"max({day}) AS days"),
+            F.expr(f"regr_slope(double(spent) / 100, {day}) AS daily_spend"),
         )
 
     deliveries = load_deliveries(spark, data_dir)
     points = requests_of(deliveries).where("amount > 0 AND requested_at IS NOT NULL")
     points = points.select("account_id", *TURN_ORDER, F.unix_micros("requested_at").alias("micros"))
     hot = hot_accounts(deliveries)
-    fitted = hot.apply(trends, hot.reusable(points)).where((F.col("points") >= MIN_TREND_POINTS) & (F.col("days") >= 1))
-    capacity = as_total(F.coalesce("capacity", F.lit(0)))
-    return fitted.join(positive_funds(load_slots(spark, data_dir)), "account_id", "left").select(
-        "account_id",
-        "points",
-        capacity.alias("capacity"),
-        "daily_spend",
-        F.try_divide(capacity.cast("double"), F.col("daily_spend")).alias("runway_days"),
+    fitted = hot.apply(trends, hot.reusable(points)).where(f"points >= {MIN_TREND_POINTS} AND days >= 1")
+    funded = fitted.join(positive_funds(load_slots(spark, data_dir)), "account_id", "left")
+    return funded.withColumn("capacity", as_total("coalesce(capacity, 0)")).selectExpr(
+        "account_id", "points", "capacity", "daily_spend", "try_divide(double(capacity), daily_spend) AS runway_days"
     )

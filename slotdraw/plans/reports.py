@@ -28,10 +28,13 @@ def withdrawal_report(
     """Settle all withdrawals and report every draw, every refusal and every slot left as it was.
 
     Rows that cannot be settled go to the table ``quarantine``; with ``strict`` they stop the job instead.
+    With an ``output_dir`` the report is written there too, as the table ``report``.
     """
     inputs = _typed_inputs(spark, data_dir)
-    report = settlement_report(*inputs, strict=strict)
-    OutputFolder(spark, output_dir).publish("quarantine", skipped_rows(*inputs))
+    report, output = settlement_report(*inputs, strict=strict), OutputFolder(spark, output_dir)
+    if output_dir is not None:
+        return output.publish("report", report, quarantine=skipped_rows(*inputs))
+    output.publish("quarantine", skipped_rows(*inputs))
     return report
 
 

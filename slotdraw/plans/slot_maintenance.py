@@ -15,7 +15,7 @@ from slotdraw.sources.tables import read_table
 
 def apply_balance_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``balances``: the slot table with each key's last change applied, values exactly as given."""
-    slots = never_changed(read_table(spark, data_dir, BALANCES)).withColumn("initial_balance", F.col("available_balance"))
+    slots = never_changed(read_table(spark, data_dir, BALANCES)).selectExpr("*", "available_balance AS initial_balance")
     merged = apply_changes(slots, read_table(spark, data_dir, BALANCE_CHANGES)).select(
         *BALANCES.key,
         "initial_balance",

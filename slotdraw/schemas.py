@@ -13,6 +13,10 @@ _WIDENS_FROM = {
 }
 
 
+def ddl_of(columns: dict[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
 class SchemaError(ValueError):
     """An input lacks a column or holds it in a type that cannot be used."""
 
@@ -32,7 +36,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        return ddl_of(self.columns)
 
     def plus(self, columns: dict[str, str]) -> Table:
         return replace(self, columns=self.columns | columns)
@@ -48,7 +52,7 @@ class Table:
                 problems.append(f"{name} is {found[name]}, expected {kind}")
         if problems:
             raise SchemaError(f"{self.name}: " + "; ".join(problems))
-        return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
+        return frame.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
 
 _SLOT = {"account_id": "bigint", "balance_order": "bigint", "available_balance": "double", "status": "string"}

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run unattended and serve no web page; use the event log to look into a run.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -13,30 +13,44 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slotdraw.sources.scratch import hadoop_path, new_folder
 
 _COMMIT_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>.+)")
+_TABLES_AT_ONCE = 4
 
 
 class Commit:
     """A commit that is being written."""
 
-    def __init__(self, folder: str, number: int):
-        self.folder, self.number = folder, number
+    def __init__(self, folder: str, number: int, writers: Executor):
+        self.folder, self.number, self._writers = folder, number, writers
         self.schemas: dict[str, StructType] = {}
+        self._writes: list[Future] = []
 
-    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write a table. The returned copy can be read until the commit ends."""
+    def store(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a table now. The returned copy can be read until the commit ends."""
         location = f"{self.folder}/{name}"
         frame.write.parquet(location, partitionBy=partition_by)
         self.schemas[name] = frame.schema
         return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
+    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
+        """Write a table alongside whatever the job does next. The commit waits for it."""
+        store = inheritable_thread_target(frame.sparkSession)(self.store)
+        self._writes.append(self._writers.submit(store, name, frame, partition_by))
+
+    def wait(self) -> None:
+        """Wait for all tables, and raise the error of the first that failed."""
+        for write in self._writes:
+            write.result()
+
 
 class OutputFolder:
     """A job's outputs. Without a location they go to a scratch folder that ends with the application."""
@@ -63,10 +77,13 @@ class OutputFolder:
     def commit(self, label: str = "run") -> Iterator[Commit]:
         """Write the next commit. If the block raises, readers never see any of it."""
         number = int(_COMMIT_NAME.fullmatch(self.commits[-1])["number"]) + 1 if self.commits else 1
-        name, staged = f"{number:08d}-{label}", Commit(f"{self.location}/staging/{uuid.uuid4().hex}", number)
-        source, target = self._path(staged.folder), self._path(f"{self.location}/commits/{name}")
+        name, folder = f"{number:08d}-{label}", f"{self.location}/staging/{uuid.uuid4().hex}"
+        source, target = self._path(folder), self._path(f"{self.location}/commits/{name}")
         self._filesystem.mkdirs(source)
-        yield staged
+        with ThreadPoolExecutor(_TABLES_AT_ONCE) as writers:
+            staged = Commit(folder, number, writers)
+            yield staged
+            staged.wait()
         self._filesystem.mkdirs(target.getParent())
         if self._filesystem.exists(target) or not self._filesystem.rename(source, target):
             raise OSError(f"Could not add the commit {name} to {self.location}. Is another job writing there?")

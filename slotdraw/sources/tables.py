@@ -37,10 +37,21 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, **options) ->
     return watch(spark, reader, table_location(data_dir, table))
 
 
-def small_table(spark: SparkSession, records: Iterable[dict], schema: StructType | str) -> DataFrame:
+class RecordType:
+    """A Spark schema, and the means to make Arrow tables of it, also inside a task."""
+
+    def __init__(self, schema: StructType | str):
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._arrow_type = pa.struct(to_arrow_schema(self.schema))
+
+    def table(self, records: Iterable[dict | tuple]) -> pa.Table:
+        return pa.table(pa.RecordBatch.from_struct_array(pa.array(list(records), self._arrow_type)))
+
+
+def small_table(spark: SparkSession, records: Iterable[dict | tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, which Spark reads without starting a Python task."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+    record_type = RecordType(schema)
+    return spark.createDataFrame(record_type.table(records), record_type.schema)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

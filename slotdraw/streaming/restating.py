@@ -20,13 +20,14 @@ from slotdraw.sources.scratch import store, store_for_lookup
 from slotdraw.sources.tables import empty_table, read_table, stream_table
 from slotdraw.streaming.deliveries import checked, new_first_deliveries
 from slotdraw.streaming.job import StreamJob
-from slotdraw.streaming.state import KeyedTable, SlotBook
+from slotdraw.streaming.state import KeyedTable, SlotBook, accounts_in
 
 _KEY = WITHDRAWAL_FEED.key
 _FROM_THE_START = -(2**63)
 _STEPS = (
     "account_id bigint, withdraw_order bigint, amount bigint, paid boolean, step bigint, last_step boolean,"
-    f" balance_order bigint, slot_id bigint, taken bigint, value_after bigint, open_slots bigint, funds_left {TOTAL_CENTS}"
+    " balance_order bigint, slot_id bigint, taken bigint, value_after bigint, open_slots bigint,"
+    f" funds_left {TOTAL_CENTS}"
 )
 
 
@@ -35,7 +36,7 @@ class Restatement(NamedTuple):
 
     kept: DataFrame
     undone: DataFrame
-    redone: DataFrame
+    redone: DataFrame  # with ``is_new`` on the steps of withdrawals that are settled for the first time
 
 
 class _RestatingJob(StreamJob):
@@ -48,19 +49,20 @@ class _RestatingJob(StreamJob):
         self.steps = KeyedTable(self.output, "steps", _KEY)
 
     def _open(self, commit: Commit) -> None:
-        self.balances.create(commit, never_changed(self._opening).withColumn("slot_id", F.monotonically_increasing_id()))
+        identified = never_changed(self._opening).withColumn("slot_id", F.monotonically_increasing_id())
+        self.balances.create(commit, identified)
         self.steps.create(commit, empty_table(self.spark, _STEPS))
 
     def _arrivals(self, commit: Commit, deliveries: DataFrame) -> DataFrame:
         commit.write("quarantine", deliveries.where("reason IS NOT NULL").select(*WITHDRAWAL_FEED.columns, "reason"))
-        return usable_withdrawals(deliveries).select(*_KEY, "amount")
+        return usable_withdrawals(deliveries).selectExpr(*_KEY, "amount", "NOT replaces AS is_new")
 
     def _restate(self, commit: Commit, balances: DataFrame, arrivals: DataFrame, starts: DataFrame) -> Restatement:
         """Settle each account of ``starts`` again from its ``start`` order on, with ``arrivals`` added.
 
         Withdrawals that arrive in order undo nothing, so only they are settled.
         """
-        history = store(lookup(self.steps.read(accounts_of=starts), starts, ["account_id"]))
+        history = store(lookup(self.steps.read(starts), starts, ["account_id"]))
         kept, undone = (history.where(f"withdraw_order {side} start").drop("start") for side in ("<", ">="))
         drawn = kept.where("step > 0").groupBy("account_id", "slot_id")
         left = drawn.agg(F.max_by("value_after", "withdraw_order").alias("left"))
@@ -70,9 +72,12 @@ class _RestatingJob(StreamJob):
             .withColumns({"opening": F.col("balance"), "balance": F.coalesce("left", "balance")})
             .select("account_id", *SlotBook.ORDER, "balance", "open")
         )
-        again = without_key_in(undone.where("last_step").select(arrivals.columns), arrivals, _KEY)
+        overturned = undone.where("last_step").selectExpr(*_KEY, "amount", "false AS is_new")
+        again = without_key_in(overturned, arrivals, _KEY)
         settlement = Settlement(store(slots), arrivals.unionByName(again), slot_order=SlotBook.ORDER)
-        return Restatement(kept, undone, self.steps.upsert(commit, settlement.steps(*kept.columns[1:])))
+        redone = store(settlement.steps(*kept.columns[1:], "is_new"))
+        self.steps.upsert(commit, redone)
+        return Restatement(kept, undone, redone)
 
 
 def _starts(withdrawals: DataFrame) -> DataFrame:
@@ -80,11 +85,12 @@ def _starts(withdrawals: DataFrame) -> DataFrame:
 
 
 def _account_totals(steps: DataFrame) -> DataFrame:
-    return steps.where("last_step").groupBy("account_id").agg(
-        F.count_if("paid").alias("paid_count"),
-        F.count_if(~F.col("paid")).alias("failed_count"),
-        F.max_by("open_slots", "withdraw_order").alias("open_slots"),
-        as_total(F.max_by("funds_left", "withdraw_order")).alias("funds_left"),
+    outcomes = steps.where("last_step")
+    return outcomes.groupBy("account_id").agg(
+        F.expr("count_if(paid) AS paid_count"),
+        F.expr("count_if(NOT paid) AS failed_count"),
+        F.expr("max_by(open_slots, withdraw_order) AS open_slots"),
+        as_total("max_by(funds_left, withdraw_order)").alias("funds_left"),
     )
 
 
@@ -102,8 +108,8 @@ class RestatedBalances(_RestatingJob):
     def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
         arrivals = self._arrivals(commit, batch)
         starts = _starts(arrivals)
-        steps = self._restate(commit, self.balances.read(accounts_of=starts), arrivals, starts)
-        self.accounts.upsert(commit, _account_totals(steps.kept.unionByName(steps.redone)))
+        steps = self._restate(commit, self.balances.read(starts), arrivals, starts)
+        self.accounts.upsert(commit, _account_totals(steps.kept.unionByName(steps.redone.drop("is_new"))))
 
     def result(self) -> DataFrame:
         return self.accounts.read()
@@ -132,8 +138,9 @@ class CorrectionEntries(_RestatingJob):
             raise ValueError(f"period must be 'day', 'week' or 'month', not {period!r}")
         requests = new_first_deliveries(checked(feed, WITHDRAWAL_FEED), _KEY)
         both = requests.unionByName(BALANCE_CHANGES.conform(changes), allowMissingColumns=True)
-        day = utc_day(F.coalesce("received_at", "changed_at"))
-        super().__init__(balances, both.withColumn("period", day if period == "day" else F.trunc(day, period)), output_dir)
+        day = utc_day("coalesce(received_at, changed_at)")
+        dated = both.withColumn("period", day if period == "day" else F.trunc(day, period))
+        super().__init__(balances, dated, output_dir)
 
     def _parts(self, batch: DataFrame) -> Iterator[DataFrame]:
         periods = batch.agg(F.sort_array(F.collect_set("period"))).first()[0]
@@ -142,26 +149,28 @@ class CorrectionEntries(_RestatingJob):
     def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
         arrivals = self._arrivals(commit, batch.where("change_id IS NULL"))
         changes = batch.where("change_id IS NOT NULL").select(*BALANCE_CHANGES.columns)
-        balances = store(apply_changes(self.balances.read(accounts_of=batch), changes))
-        corrected = self.balances.upsert(commit, balances.where("overwritten"))
-        reopened = corrected.select("account_id", F.lit(_FROM_THE_START).alias("withdraw_order"))
+        balances = store(apply_changes(self.balances.read(accounts_in(batch)), changes))
+        corrected = balances.where("overwritten")
+        self.balances.upsert(commit, corrected)
+        reopened = corrected.selectExpr("account_id", f"{_FROM_THE_START}L AS withdraw_order")
         starts = _starts(arrivals.select(*_KEY).unionByName(reopened))
         steps = self._restate(commit, balances, arrivals, starts)
 
+        # A draw that is undone and redone alike cancels out and leaves no entry.
         draw = [*_KEY, "balance_order", "slot_id", "taken"]
-        signed = steps.redone.withColumn("sign", F.lit(1)).unionByName(steps.undone.withColumn("sign", F.lit(-1)))
-        differences = signed.where("step > 0").groupBy(*draw).agg(F.sum("sign").alias("sign")).where("sign != 0")
-        is_new = batch.where("reason IS NULL AND NOT replaces").select(*_KEY, F.lit(True).alias("is_new"))
-        kind = F.when(F.col("sign") < 0, "reversal").when(F.col("is_new"), "posting").otherwise("replacement")
-        cause = F.when(F.col("start") == _FROM_THE_START, "slot_correction").otherwise("late_withdrawal")
-        entries = lookup(lookup(differences, is_new, _KEY, "left"), starts, ["account_id"]).select(
-            F.lit(commit.number).cast("long").alias("booking"),
-            batch.agg(F.max("period")).scalar().alias("period"),
+        signed = steps.redone.selectExpr(*draw, "is_new", "1 AS sign")
+        signed = signed.unionByName(steps.undone.selectExpr(*draw, "false AS is_new", "-1 AS sign"))
+        by_draw = signed.where("taken IS NOT NULL").groupBy(*draw, "is_new")
+        differences = by_draw.agg(F.expr("sum(sign) AS sign")).where("sign != 0")
+        cause = f"IF(start = {_FROM_THE_START}L, 'slot_correction', 'late_withdrawal')"
+        entries = lookup(differences, starts, ["account_id"]).select(
+            F.expr(f"{commit.number}L AS booking"),
+            batch.select("period").limit(1).scalar().alias("period"),
             *_KEY,
             "balance_order",
-            kind.alias("kind"),
-            F.when(F.isnull("is_new"), cause).alias("cause"),
-            as_amount(F.col("taken") * F.col("sign")).alias("amount"),
+            F.expr("CASE WHEN sign < 0 THEN 'reversal' WHEN is_new THEN 'posting' ELSE 'replacement' END AS kind"),
+            F.expr(f"IF(is_new, NULL, {cause}) AS cause"),
+            as_amount("taken * sign").alias("amount"),
         )
         commit.write("entries", entries)
 

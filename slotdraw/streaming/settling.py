@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import as_amount, as_total, sum_cents, to_cents
+from slotdraw.functions.money import as_amount, as_total, to_cents, total_of
 from slotdraw.functions.status import is_open
 from slotdraw.operators.csv_records import CsvFiles, for_settlement, rejected
 from slotdraw.operators.joins import without_key_in
@@ -23,7 +23,7 @@ from slotdraw.sources.scratch import store
 from slotdraw.sources.tables import read_table, stream_table
 from slotdraw.streaming.deliveries import FeedJob, checked
 from slotdraw.streaming.job import StreamJob
-from slotdraw.streaming.state import SlotBook
+from slotdraw.streaming.state import SlotBook, accounts_in
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -127,7 +127,7 @@ class SettlementWithTopups(_FeedAgainstSlots):
         return F.greatest(slower, F.greatest(one, other) - self._max_lag // _MICROSECOND)
 
     def _release(self, commit: Commit, requests: DataFrame) -> None:
-        slots = store(self.slots.read(accounts_of=requests))
+        slots = store(self.slots.read(accounts_in(requests)))
         is_topup = F.col("source") == BALANCE_FEED.name
         withdrawals = requests.where(~is_topup).select(
             "account_id",
@@ -141,7 +141,7 @@ class SettlementWithTopups(_FeedAgainstSlots):
             F.col("order_no").alias("balance_order"),
             F.col("delivery_id").alias("slot_id"),
             *(to_cents("available_balance").alias(name) for name in ("opening", "balance")),
-            is_open(F.col("status")).alias("open"),
+            is_open("status").alias("open"),
         )
         topups = store(without_key_in(topups, slots, BALANCES.key))
         settled = store(settle_with_topups(slots.where("open"), topups, withdrawals, SlotBook.ORDER))
@@ -188,9 +188,9 @@ class WithdrawalFiles(StreamJob):
         amount = as_amount("amount").alias("withdraw_amount")
         commit.write("outcomes", settled.select("file_name", *WITHDRAWALS.key, amount, "paid"))
         totals = settled.groupBy("file_name").agg(
-            F.count_if("paid").alias("paid_count"),
-            F.count_if(~F.col("paid")).alias("failed_count"),
-            as_total(sum_cents("amount", F.col("step") > 0)).alias("drawn_total"),
+            F.expr("count_if(paid) AS paid_count"),
+            F.expr("count_if(NOT paid) AS failed_count"),
+            total_of("amount", where="step > 0").alias("drawn_total"),
         )
         commit.write("file_totals", totals)
 

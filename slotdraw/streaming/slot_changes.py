@@ -9,7 +9,7 @@ from slotdraw.schemas import BALANCE_CHANGES, BALANCES
 from slotdraw.sources.outputs import Commit
 from slotdraw.sources.tables import read_table, stream_table
 from slotdraw.streaming.job import StreamJob
-from slotdraw.streaming.state import KeyedTable
+from slotdraw.streaming.state import KeyedTable, accounts_in
 
 
 class BalanceChanges(StreamJob):
@@ -27,7 +27,8 @@ class BalanceChanges(StreamJob):
         self.balances.create(commit, never_changed(self._opening))
 
     def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
-        self.balances.upsert(commit, apply_changes(self.balances.read(accounts_of=batch), batch).where("overwritten"))
+        merged = apply_changes(self.balances.read(accounts_in(batch)), batch)
+        self.balances.upsert(commit, merged.where("overwritten"))
 
     def result(self) -> DataFrame:
         """One row per slot key that has been corrected."""

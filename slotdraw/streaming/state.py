@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotdraw.operators.joins import lookup, with_key_in, without_key_in
+from slotdraw.operators.joins import lookup, without_key_in
 from slotdraw.operators.settlement import Settlement
 from slotdraw.sources.outputs import Commit, OutputFolder
 from slotdraw.sources.scratch import store
@@ -16,6 +16,10 @@ from slotdraw.sources.scratch import store
 SNAPSHOT_EVERY = 16
 
 
+def accounts_in(rows: DataFrame) -> DataFrame:
+    return rows.select("account_id").distinct()
+
+
 class KeyedTable:
     """A table of which a micro-batch writes only the rows that it changes, to ``<name>_changes``.
 
@@ -29,17 +33,18 @@ class KeyedTable:
     def create(self, commit: Commit, rows: DataFrame) -> None:
         commit.write(self.name, rows)
 
-    def read(self, accounts_of: DataFrame | None = None) -> DataFrame:
-        """The table as of the last commit, or only the accounts that occur in ``accounts_of``."""
-        return self._merge(*self._layers(), accounts_of)
+    def read(self, accounts: DataFrame | None = None) -> DataFrame:
+        """The table as of the last commit, or only the rows of ``accounts``, which lists each account once."""
+        return self._merge(*self._layers(), accounts)
 
-    def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """Replace the keys of ``rows``, and return ``rows`` as stored."""
+    def upsert(self, commit: Commit, rows: DataFrame) -> None:
+        """Replace the keys of ``rows``."""
         snapshot, changes = self._layers()
-        rows = commit.write(f"{self.name}_changes", rows.select(snapshot.columns))
-        if len(changes) + 1 >= SNAPSHOT_EVERY:
-            self.create(commit, self._merge(snapshot, [rows, *changes]))
-        return rows
+        rows = rows.select(snapshot.columns)
+        if len(changes) + 1 < SNAPSHOT_EVERY:
+            commit.write(f"{self.name}_changes", rows)
+        else:
+            self.create(commit, self._merge(snapshot, [store(rows), *changes]))
 
     def _layers(self) -> tuple[DataFrame, list[DataFrame]]:
         """The last snapshot, and the changes since, newest first."""
@@ -51,9 +56,9 @@ class KeyedTable:
                 changes.append(self.output.at(commit, f"{self.name}_changes"))
         raise FileNotFoundError(f"No commit in {self.output.location} holds {self.name}.")
 
-    def _merge(self, snapshot: DataFrame, changes: list[DataFrame], accounts_of: DataFrame | None = None) -> DataFrame:
+    def _merge(self, snapshot: DataFrame, changes: list[DataFrame], accounts: DataFrame | None = None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if accounts_of is None else with_key_in(rows, accounts_of, ["account_id"])
+            return rows if accounts is None else lookup(rows, accounts, ["account_id"], "left_semi")
 
         if not changes:
             return wanted(snapshot)
@@ -80,9 +85,10 @@ class SlotBook(KeyedTable):
 
     def settle(self, commit: Commit, withdrawals: DataFrame, turn_order: Sequence[str], *columns: str) -> DataFrame:
         """Settle ``withdrawals``, store the slots that they walk, and return ``Settlement.steps(*columns)``."""
-        slots = store(self.read(accounts_of=withdrawals).where("open"))
+        slots = store(self.read(accounts_in(withdrawals)).where("open"))
         settlement = Settlement(slots, withdrawals, slot_order=self.ORDER, turn_order=turn_order)
-        journal = store(settlement.journal(columns, [*self.ORDER, "value_after", "walked"]).where("walked IS NOT FALSE"))
-        left = F.col("value_after")
-        self.upsert(commit, journal.where("walked").withColumns({"balance": left, "open": left > 0}))
+        journal = settlement.journal(columns, [*self.ORDER, "value_after", "walked"])
+        journal = store(journal.where("walked IS NOT FALSE"))
+        left = {"balance": F.expr("value_after"), "open": F.expr("value_after > 0")}
+        self.upsert(commit, journal.where("walked").withColumns(left))
         return journal.where("walked IS NULL").select("account_id", *columns)

@@ -5,10 +5,9 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from slotdraw.functions.status import is_open
-from slotdraw.operators.settlement import SLOT_ORDER, Settlement
+from slotdraw.operators.settlement import SLOT_ORDER, Settlement, blocks
 from slotdraw.operators.validation import usable_slots, usable_withdrawals
 from slotdraw.schemas import BALANCES, WITHDRAWALS
 from slotdraw.sources.tables import slots_from_rows, withdrawals_from_rows
@@ -21,6 +20,12 @@ CLOSING_COLUMNS = ["slot_seq", "balance_order", "status", "value_after", "walked
 WHOLE, IN_LEGS = 1_000_000, 12
 
 
+@pytest.fixture(autouse=True)
+def short_relay(monkeypatch):
+    """Let one task walk only two blocks, so that even small accounts need forecasts and several waves."""
+    monkeypatch.setattr(blocks, "RELAY_BLOCKS", 2)
+
+
 def random_accounts(seed, accounts, most_slots, most_withdrawals, values, amounts):
     dice = random.Random(seed)
     slots, withdrawals = [], []
@@ -40,7 +45,7 @@ def check_settlement(spark, slots, withdrawals, in_cents=True):
         inputs = usable_slots(slot_frame), usable_withdrawals(withdrawal_frame)
     else:
         inputs = (
-            slot_frame.withColumnRenamed("available_balance", "balance").withColumn("open", is_open(F.col("status"))),
+            slot_frame.withColumnRenamed("available_balance", "balance").withColumn("open", is_open("status")),
             withdrawal_frame.withColumnRenamed("withdraw_amount", "amount"),
         )
     settlement = Settlement(*inputs, slot_order=[*SLOT_ORDER, "status"])
