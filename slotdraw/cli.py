@@ -13,6 +13,7 @@ from slotdraw.plans import (
     daily_runs,
     data_quality,
     estimates,
+    feed_quality,
     funding,
     ledger,
     models,
@@ -25,8 +26,22 @@ from slotdraw.sources.outputs import OutputFolder
 from slotdraw.streaming import landing, restating, settling, slot_changes
 
 _JOB_MODULES = (
-    *(reports, csv_intake, ledger, controls, funding, data_quality, slot_maintenance, daily_runs, what_if),
-    *(estimates, models, landing, settling, restating, slot_changes),
+    reports,
+    csv_intake,
+    ledger,
+    controls,
+    funding,
+    data_quality,
+    feed_quality,
+    slot_maintenance,
+    daily_runs,
+    what_if,
+    estimates,
+    models,
+    landing,
+    settling,
+    restating,
+    slot_changes,
 )
 # Jobs that show their first rows themselves.
 _SELF_SHOWING = (reports.settle_csv_files, reports.csv_withdrawal_report)
@@ -54,9 +69,9 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="slotdraw", description="Settle withdrawals against balance slots.")
-    commands = parser.add_subparsers(required=True, metavar="job")
+def parser() -> argparse.ArgumentParser:
+    root = argparse.ArgumentParser(prog="slotdraw", description="Settle withdrawals against balance slots.")
+    commands = root.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -65,11 +80,11 @@ def _parser() -> argparse.ArgumentParser:
         for flag, details in _ARGUMENTS.items():
             if flag.lstrip("-") in inspect.signature(job).parameters:
                 command.add_argument(flag, **details)
-    return parser
+    return root
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(parser().parse_args(argv))
     job = arguments.pop("job")
     spark = session_builder(f"slotdraw {job.__name__}").getOrCreate()
     output_dir = None if "output_dir" in inspect.signature(job).parameters else arguments.pop("output_dir")

@@ -20,6 +20,7 @@ from slotdraw.operators.settlement.journal import OPEN_SLOT, Layout, Origin
 from slotdraw.operators.settlement.legs import END, KNOWN, Block, Cursor, Leg, WalkedLeg
 from slotdraw.operators.settlement.waves import find_legs, legs_in
 from slotdraw.schemas import ddl_of
+from slotdraw.sources.tables import RecordType
 
 
 def _step_rows(layout: Layout, walked: WalkedLeg, slots: Block, turns: Block) -> pa.Table:
@@ -75,8 +76,10 @@ def settle_hot_accounts(rows: DataFrame, order: Sequence[str], layout: Layout, r
     legs = found.where(f"role = '{KNOWN}'")
     if layout.closing is not None:
         legs = legs.unionByName(_through_remaining_slots(blocks, found.where(f"role = '{END}'")))
+    journal_type = RecordType(ddl_of(layout.types))
 
     def settle(leg: pa.Table, own_blocks: pa.Table) -> pa.Table:
-        return _settle(layout, *legs_in(leg), *unpacked(own_blocks))
+        # Timestamps arrive labelled with the session's time zone, and must be returned labelled UTC.
+        return _settle(layout, *legs_in(leg), *unpacked(own_blocks)).cast(journal_type.arrow_schema)
 
-    return cogroup(legs, blocks.of_legs(legs, "numbers", "rows"), LEG, settle, ddl_of(layout.types))
+    return cogroup(legs, blocks.of_legs(legs, "numbers", "rows"), LEG, settle, journal_type.schema)

@@ -1,4 +1,4 @@
-"""How outcomes change with other arithmetic, corrected slots, another order or later money.
+"""How outcomes change with other arithmetic, corrected slots, stricter statuses, another order or later money.
 
 A comparison settles the outcomes of one settlement a second time, so that no join is needed to line them up.
 """
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotdraw.functions.money import as_amount, as_double
+from slotdraw.functions.status import AVAILABLE
 from slotdraw.functions.utc import utc_day
-from slotdraw.operators.groups import hot_accounts
+from slotdraw.operators.groups import HotKeys, hot_accounts
 from slotdraw.operators.joins import with_key_in, without_key_in
 from slotdraw.operators.merges import ARRIVAL_ORDER, apply_changes, first_deliveries, never_changed
 from slotdraw.operators.settlement import SLOT_ORDER, TURN_ORDER, Settlement
@@ -48,6 +49,16 @@ def double_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _flipped(slots: DataFrame, other_slots: DataFrame, withdrawals: DataFrame, hot: HotKeys) -> DataFrame:
+    """The withdrawals paid against only one of ``slots`` (``paid_before``) and ``other_slots`` (``paid_after``)."""
+    slots, other_slots = (rows.select("account_id", *SLOT_ORDER, "open") for rows in (slots, other_slots))
+    before = Settlement(slots, withdrawals, hot=hot).outcomes("seq", *TURN_ORDER, "paid")
+    before = before.withColumnsRenamed({"seq": "turn", "paid": "paid_before"})
+    after = Settlement(hot.reusable(other_slots), hot.reusable(before), turn_order=["turn"], hot=hot)
+    flipped = after.outcomes("seq", *TURN_ORDER, "paid_before", "paid").where("paid != paid_before")
+    return flipped.select(*withdrawal_columns(), "paid_before", F.expr("paid AS paid_after"))
+
+
 def resettle_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the withdrawals whose outcome flips once the slot corrections are applied.
 
@@ -57,12 +68,21 @@ def resettle_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_table(spark, data_dir, BALANCES), load_withdrawals(spark, data_dir)
     hot = hot_accounts(*inputs)
     balances, withdrawals = (with_key_in(rows, changes, ["account_id"]) for rows in inputs)
-    before = Settlement(usable_slots(balances).drop("status"), withdrawals, hot=hot).outcomes("seq", *TURN_ORDER, "paid")
-    before = before.withColumnsRenamed({"seq": "turn", "paid": "paid_before"})
-    corrected = usable_slots(apply_changes(never_changed(balances), changes)).select("account_id", *SLOT_ORDER, "open")
-    after = Settlement(hot.reusable(corrected), hot.reusable(before), turn_order=["turn"], hot=hot)
-    flipped = after.outcomes("seq", *TURN_ORDER, "paid_before", "paid").where("paid != paid_before")
-    return flipped.select(*withdrawal_columns(), "paid_before", F.col("paid").alias("paid_after"))
+    corrected = apply_changes(never_changed(balances), changes)
+    return _flipped(usable_slots(balances), usable_slots(corrected), withdrawals, hot)
+
+
+def status_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the withdrawals whose outcome would flip if only slots marked exactly ``AVAILABLE`` could be drawn on.
+
+    Blocked, misspelt and missing statuses do not protect a slot today. This shows what changing that would
+    cost. Only accounts with such a slot can differ, so only they are settled.
+    """
+    inputs = load_slots(spark, data_dir), load_withdrawals(spark, data_dir)
+    is_available = F.expr(f"status <=> '{AVAILABLE}'")
+    doubtful = inputs[0].where("open").where(~is_available)
+    slots, withdrawals = (with_key_in(rows, doubtful, ["account_id"]) for rows in inputs)
+    return _flipped(slots, slots.where(is_available), withdrawals, hot_accounts(*inputs))
 
 
 def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:

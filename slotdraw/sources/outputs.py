@@ -22,10 +22,17 @@ from pyspark.sql.types import StructType
 
 from slotdraw.sources.scratch import hadoop_path, new_folder
 
+# The label of a batch job's commit. Streaming jobs label theirs by micro-batch.
+BATCH_RUN = "run"
+
 _COMMIT_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>.+)")
 _TABLES_AT_ONCE = 4
 
 
+def _label_of(commit: str) -> str:
+    return _COMMIT_NAME.fullmatch(commit)["label"]
+
+
 class Commit:
     """A commit that is being written."""
 
@@ -34,17 +41,11 @@ class Commit:
         self.schemas: dict[str, StructType] = {}
         self._writes: list[Future] = []
 
-    def store(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write a table now. The returned copy can be read until the commit ends."""
-        location = f"{self.folder}/{name}"
-        frame.write.parquet(location, partitionBy=partition_by)
-        self.schemas[name] = frame.schema
-        return frame.sparkSession.read.schema(frame.schema).parquet(location)
-
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Write a table alongside whatever the job does next. The commit waits for it."""
-        store = inheritable_thread_target(frame.sparkSession)(self.store)
-        self._writes.append(self._writers.submit(store, name, frame, partition_by))
+        self.schemas[name] = frame.schema
+        write = inheritable_thread_target(frame.sparkSession)(frame.write.parquet)
+        self._writes.append(self._writers.submit(write, f"{self.folder}/{name}", partitionBy=partition_by))
 
     def wait(self) -> None:
         """Wait for all tables, and raise the error of the first that failed."""
@@ -71,10 +72,10 @@ class OutputFolder:
 
     def is_done(self, label: str) -> bool:
         """Whether a commit with this label exists."""
-        return any(_COMMIT_NAME.fullmatch(commit)["label"] == label for commit in reversed(self.commits))
+        return any(_label_of(commit) == label for commit in reversed(self.commits))
 
     @contextmanager
-    def commit(self, label: str = "run") -> Iterator[Commit]:
+    def commit(self, label: str = BATCH_RUN) -> Iterator[Commit]:
         """Write the next commit. If the block raises, readers never see any of it."""
         number = int(_COMMIT_NAME.fullmatch(self.commits[-1])["number"]) + 1 if self.commits else 1
         name, folder = f"{number:08d}-{label}", f"{self.location}/staging/{uuid.uuid4().hex}"
@@ -100,9 +101,10 @@ class OutputFolder:
     def holds(self, commit: str, name: str) -> bool:
         return self._filesystem.exists(self._path(self._table_location(commit, name)))
 
-    def latest_location(self, name: str) -> str | None:
-        """Where the last commit that wrote ``name`` put it, if any did."""
-        holders = (commit for commit in reversed(self.commits) if self.holds(commit, name))
+    def latest_location(self, name: str, label: str | None = None) -> str | None:
+        """Where the last commit that wrote ``name``, and has the ``label`` if one is given, put it."""
+        commits = (commit for commit in reversed(self.commits) if label in (None, _label_of(commit)))
+        holders = (commit for commit in commits if self.holds(commit, name))
         return next((self._table_location(commit, name) for commit in holders), None)
 
     def _read(self, name: str, location: str, **options) -> DataFrame:

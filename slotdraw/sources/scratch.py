@@ -23,7 +23,7 @@ _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a location on any storage that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

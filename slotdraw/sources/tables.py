@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from slotdraw.schemas import BALANCES, WITHDRAWALS, Table
+from slotdraw.sources.outputs import BATCH_RUN, OutputFolder
 from slotdraw.sources.scratch import hadoop_path
 
 
@@ -19,7 +20,12 @@ def table_location(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return table.conform(spark.read.parquet(table_location(data_dir, table)))
+    """A table of ``data_dir``. If it has no files there, it may be one that a batch job committed to that folder."""
+    location = table_location(data_dir, table)
+    filesystem, path = hadoop_path(spark, location)
+    if not filesystem.exists(path):
+        location = OutputFolder(spark, data_dir).latest_location(table.name, BATCH_RUN) or location
+    return table.conform(spark.read.parquet(location))
 
 
 def watch(spark: SparkSession, reader: DataStreamReader, location: str) -> DataFrame:
@@ -42,10 +48,10 @@ class RecordType:
 
     def __init__(self, schema: StructType | str):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._arrow_type = pa.struct(to_arrow_schema(self.schema))
+        self.arrow_schema = to_arrow_schema(self.schema)
 
     def table(self, records: Iterable[dict | tuple]) -> pa.Table:
-        return pa.table(pa.RecordBatch.from_struct_array(pa.array(list(records), self._arrow_type)))
+        return pa.table(pa.RecordBatch.from_struct_array(pa.array(list(records), pa.struct(self.arrow_schema))))
 
 
 def small_table(spark: SparkSession, records: Iterable[dict | tuple], schema: StructType | str) -> DataFrame:

@@ -2,7 +2,17 @@
 
 import pytest
 
-from slotdraw.plans import controls, daily_runs, data_quality, funding, ledger, reports, slot_maintenance, what_if
+from slotdraw.plans import (
+    controls,
+    daily_runs,
+    data_quality,
+    feed_quality,
+    funding,
+    ledger,
+    reports,
+    slot_maintenance,
+    what_if,
+)
 from tests.support import assert_same_table, on
 
 # Jobs with a treatment of hot keys of their own, or that use a part of the journal which no other one here does.
@@ -39,6 +49,9 @@ JOBS = [
     data_quality.domain_violations,
     data_quality.repeated_keys,
     data_quality.slot_status_audit,
+    feed_quality.conflicting_redeliveries,
+    feed_quality.feed_patience_profile,
+    what_if.status_policy_impact,
     slot_maintenance.apply_balance_changes,
     slot_maintenance.upsert_balance_feed,
     daily_runs.daily_settlement_runs,

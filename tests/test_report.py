@@ -117,6 +117,7 @@ def test_doubles_leave_residues_and_cents_do_not(spark):
     assert ordered_report(spark, slots, withdrawals, "cents") == [
         (1, 1, 0.1, 0, W, "Withdraw 0.3 partially successful, 0.1 withdrawn, 0.2 remaining"),
         (1, 2, 0.2, 0, W, "Withdraw 0.3 successful, 0.2 withdrawn"),
+        (2, 1, 30, 30, A, ""),
     ]
     assert ordered_report(spark, slots, withdrawals, "double") == [
         (1, 1, 0.1, 0, W, "Withdraw 0.3 partially successful, 0.1 withdrawn, 0.19999999999999998 remaining"),
@@ -125,7 +126,7 @@ def test_doubles_leave_residues_and_cents_do_not(spark):
     ]
 
 
-@on("shared", "odd", "empty")
+@on("shared", "odd", "hot", "empty")
 def test_double_report_agrees_with_the_rule_by_hand(spark, data):
     slots = by_hand.slots_of(data.rows("balances"), by_hand.unrounded)
     withdrawals = by_hand.withdrawals_of(data.rows("withdrawals"), by_hand.unrounded)
@@ -156,6 +157,12 @@ def test_strict_mode_stops_on_a_row_that_would_be_skipped(spark):
     assert settlement_report(slots, withdrawals, strict=True, arithmetic="double").count() == 2
 
 
+def test_slots_can_be_judged_unaffected_by_an_earlier_value(spark):
+    slots = slots_from_rows(spark, [(1, 1, 5.0, A), (1, 2, 8.0, A)]).selectExpr("*", "8D AS initial_balance")
+    report = settlement_report(slots, withdrawals_from_rows(spark, []), baseline="initial_balance")
+    assert_same_rows(report, [(1, 2, 8, 8, A, "")])
+
+
 def test_narrower_types_and_extra_columns_are_accepted(spark):
     slot_schema = "status string, account_id int, balance_order int, available_balance decimal(18,2), memo string"
     slots = spark.createDataFrame([(A, 1, 1, Decimal("5.10"), "x")], slot_schema)

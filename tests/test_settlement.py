@@ -112,6 +112,18 @@ def test_one_slot_pays_many_blocks_of_identical_withdrawals(spark):
         check_settlement(spark, [(1, 1, 700.5, "AVAILABLE")], [(1, 7, 1.0)] * 900)
 
 
+@pytest.mark.parametrize("limit", [WHOLE, 100_000])
+def test_totals_beyond_64_bits_stay_exact(spark, limit):
+    count, largest = 130_000, 10**14
+    orders = spark.range(count).selectExpr("1L AS account_id", "id")
+    slots = orders.selectExpr("account_id", "id AS balance_order", f"{largest} AS balance", "true AS open")
+    withdrawals = orders.selectExpr("account_id", "id AS withdraw_order", f"{largest - 1} AS amount")
+    with hot_above(spark, limit):
+        outcomes = Settlement(slots, withdrawals).outcomes("paid", "drawn", "funds_left")
+    totals = outcomes.selectExpr("count_if(paid)", "max(drawn)", "min(funds_left)", "max(funds_left)").first()
+    assert tuple(totals) == (count, count * (largest - 1), count, (count - 1) * largest + 1)
+
+
 @pytest.mark.parametrize(
     "slots, withdrawals",
     [
