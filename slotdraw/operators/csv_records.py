@@ -154,5 +154,6 @@ def for_settlement(records: DataFrame, table: Table) -> DataFrame:
     """The valid records as ``Settlement`` takes them, each with its ``file_name``."""
     valid = records.where("bad_field IS NULL")
     if table is BALANCES:
-        return valid.withColumn("open", is_open("status")).selectExpr("file_name", *table.key, "cents AS balance", "open")
+        slots = valid.withColumn("open", is_open("status"))
+        return slots.selectExpr("file_name", *table.key, "cents AS balance", "open")
     return valid.selectExpr("file_name", *table.key, "cents AS amount")

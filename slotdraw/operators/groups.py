@@ -122,6 +122,10 @@ class WholeGroups:
         """Left-join a table with one row per key, sharing the shuffle of the windows."""
         return rows.join(per_key, list(self.keys), "left")
 
+    def reusable(self, costly: DataFrame) -> DataFrame:
+        """Prepare a frame that is expensive to compute for another of these methods."""
+        return costly
+
 
 @dataclass(frozen=True)
 class SplitGroups:
@@ -160,6 +164,9 @@ class SplitGroups:
     def attach(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
         return lookup(rows, store_for_lookup(per_key), self.keys, "left")
 
+    def reusable(self, costly: DataFrame) -> DataFrame:
+        return store(costly)
+
 
 Groups = WholeGroups | SplitGroups
 

@@ -7,11 +7,12 @@ lie in the parts before it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotdraw.sources.scratch import shared_folder, store_for_lookup
+from slotdraw.sources.scratch import store_for_lookup, store_measured
 
 
 def counted_off(rows: DataFrame) -> DataFrame:
@@ -31,9 +32,15 @@ def numbered_across_parts(counted: DataFrame, keys: Sequence[str], part: str, na
     return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(part, "_place", "_shift")
 
 
-def sorted_and_numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort ``rows`` and add ``name``, counting from 1. Partitions, and so written files, follow the order."""
-    shared_folder(rows.sparkSession)
-    # A checkpoint, unlike a stored table, is read back in the partitions in which it was written.
-    ranges = counted_off(rows.orderBy(*order)).withColumn("_range", F.spark_partition_id()).checkpoint()
-    return numbered_across_parts(ranges, [], "_range", name)
+def numbered_in_turn(sections: Sequence[DataFrame], name: str) -> DataFrame:
+    """Put sorted frames one after another and add ``name``, counting from 1.
+
+    The partitions of the result, and so the files written from it, follow that order.
+    """
+    in_turn = counted_off(reduce(DataFrame.unionByName, sections)).withColumn("_range", F.spark_partition_id())
+    stored, measured = store_measured(in_turn, last_range=F.max("_range"))
+    # A stored table is read back in any order, so the rows are dealt out again, now by their number.
+    partitions = (measured["last_range"] or 0) + 1
+    partition = F.expr(f"int(({name} - 1) div {measured['rows'] // partitions + 1})")
+    numbered = numbered_across_parts(stored, [], "_range", name)
+    return numbered.repartitionById(partitions, partition).sortWithinPartitions(name)

@@ -23,7 +23,7 @@ class SlotQueue:
         self._insert(slot, self.values[slot], max(self.values[slot], 0))
 
     def add_rest(self, slot: int, total: int, positive_total: int) -> None:
-        """Let ``slot`` stand for further slots that are not at hand, given their total and that of the positive ones."""
+        """Let ``slot`` stand for later slots that are not at hand, given their total and that of the positive ones."""
         self._rest = slot
         self._insert(slot, total, positive_total)
 

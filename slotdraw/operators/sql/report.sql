@@ -7,7 +7,8 @@ report AS (
            ) AS message
     FROM draws
     UNION ALL
-    SELECT account_id, seq, 0, NULL, NULL, NULL, NULL, NULL, concat('Withdraw ', amount, ' failed, insufficient balance')
+    SELECT account_id, seq, 0, NULL, NULL, NULL, NULL, NULL,
+           concat('Withdraw ', amount, ' failed, insufficient balance')
     FROM outcomes WHERE NOT paid
     UNION ALL
     SELECT account_id, NULL, NULL, slot_seq, balance_order, balance::DOUBLE, balance::DOUBLE,

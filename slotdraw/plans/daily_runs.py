@@ -36,7 +36,8 @@ def daily_settlement_runs(
     if output.commits:
         finished = output.latest("daily_totals").agg(F.max("run_date")).first()[0]
         requests = without_key_in(requests, output.appended("outcomes"), WITHDRAWALS.key) if finished else requests
-        requests = requests.withColumn("run_date", F.greatest("run_date", F.date_add(F.lit(finished), 1))).where(in_time)
+        first_unfinished = F.date_add(F.lit(finished), 1)
+        requests = requests.withColumn("run_date", F.greatest("run_date", first_unfinished)).where(in_time)
         slots = _reopened(output.latest("balances"))
     else:
         slots = load_slots(spark, data_dir).withColumn("rank", F.col("balance"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotdraw.functions.money import as_amount
 from slotdraw.functions.status import AVAILABLE, SPENT, implied_status
-from slotdraw.operators.groups import Groups, HotKeys, hot_accounts, previous_value
+from slotdraw.operators.groups import Groups, hot_accounts, previous_value
 from slotdraw.operators.validation import has_key, quarantine_entries, with_domain_violation
 from slotdraw.plans.inputs import load_slots, load_withdrawals
 from slotdraw.schemas import BALANCES, WITHDRAWALS, Table
@@ -54,19 +54,19 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find missing order numbers in each account's slots and withdrawals; a lost row changes all later outcomes."""
-    keys = ["source", "account_id"]
-    slots, withdrawals = (
-        _keyed(read_table(spark, data_dir, table).where(has_key(table)), table).select(*keys, "order_no")
-        for table in (BALANCES, WITHDRAWALS)
-    )
-    orders = slots.unionByName(withdrawals)
-    neighbours = HotKeys.find(keys, orders).scan(orders, ["order_no"], previous=previous_value("order_no"))
-    return neighbours.where("try_add(previous, 1) < order_no").selectExpr(
-        *keys,
-        "previous + 1 AS first_missing",
-        "order_no - 1 AS last_missing",
-        "try_subtract(order_no - 1, previous) AS missing_count",
-    )
+
+    def gaps(table: Table) -> DataFrame:
+        orders = read_table(spark, data_dir, table).where(has_key(table)).select(*table.key)
+        neighbours = hot_accounts(orders).scan(orders, [table.order], previous=previous_value(table.order))
+        return neighbours.where(f"try_add(previous, 1) < {table.order}").selectExpr(
+            f"'{table.name}' AS source",
+            "account_id",
+            "previous + 1 AS first_missing",
+            f"{table.order} - 1 AS last_missing",
+            f"try_subtract({table.order} - 1, previous) AS missing_count",
+        )
+
+    return gaps(BALANCES).unionByName(gaps(WITHDRAWALS))
 
 
 def slot_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:

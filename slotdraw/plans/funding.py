@@ -82,7 +82,7 @@ def single_withdrawal_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         slot = F.expr("IF(is_slot, struct(open_slots AS queue_no, balance_order, total - balance AS earlier), NULL)")
         top_down = [F.expr("IF(is_slot, total, amount)").desc(), F.desc("is_slot")]
-        return groups.scan(placed, top_down, cover=running_min(slot)).where("NOT is_slot")
+        return groups.scan(groups.reusable(placed), top_down, cover=running_min(slot)).where("NOT is_slot")
 
     inputs = _open_slots(spark, data_dir), load_withdrawals(spark, data_dir)
     quoted = hot_accounts(*inputs).apply(quotes, *inputs)

@@ -1,6 +1,7 @@
 WITH RECURSIVE $checked_rows,
 slots AS (
-    SELECT account_id, order_no AS balance_order, NULL AS status, open, TRY_CAST(amount::VARCHAR AS DECIMAL(18, 2)) AS balance
+    SELECT account_id, order_no AS balance_order, NULL AS status, open,
+           TRY_CAST(amount::VARCHAR AS DECIMAL(18, 2)) AS balance
     FROM checked_rows
     WHERE source = 'balances' AND reason IS NULL
 ),

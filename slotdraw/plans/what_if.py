@@ -87,7 +87,8 @@ def status_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed's withdrawals whose outcome depends on whether they go by arrival or by their number."""
-    slots, deliveries = load_slots(spark, data_dir).drop("status"), load_deliveries(spark, data_dir).drop("requested_at")
+    slots = load_slots(spark, data_dir).drop("status")
+    deliveries = load_deliveries(spark, data_dir).drop("requested_at")
     hot, request = hot_accounts(slots, deliveries), [*TURN_ORDER, "received_at"]
     on_arrival = Settlement(slots, hot.reusable(requests_of(deliveries)), turn_order=ARRIVAL_ORDER, hot=hot)
     on_arrival = on_arrival.outcomes(*request, "paid").withColumnRenamed("paid", "paid_on_arrival")

@@ -29,7 +29,8 @@ def _located(spark: SparkSession, text: DataFrame, location: str) -> DataFrame:
 
 def number_lines(counted: DataFrame) -> DataFrame:
     """Give line numbers to lines that were ``counted_off`` straight from the file scan, and then stored."""
-    return numbered_across_parts(counted, ["file_name"], "split_start", "line_no").select("file_name", "line_no", "line")
+    numbered = numbered_across_parts(counted, ["file_name"], "split_start", "line_no")
+    return numbered.select("file_name", "line_no", "line")
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

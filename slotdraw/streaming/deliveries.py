@@ -67,9 +67,8 @@ class FeedJob(StreamJob):
 
     def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
         commit.write("quarantine", batch.where("reason IS NOT NULL").drop("replaces"))
-        requests, earlier = (
-            batch.where(f"reason IS NULL AND {kind}").drop("reason", "replaces") for kind in ("NOT replaces", "replaces")
-        )
+        valid = batch.where("reason IS NULL").drop("reason")
+        requests, earlier = valid.where("NOT replaces").drop("replaces"), valid.where("replaces").drop("replaces")
         if self.output.latest_location("waiting"):
             waiting = self.output.latest("waiting")
             requests = requests.unionByName(without_key_in(waiting, earlier, self._keys))

@@ -184,7 +184,9 @@ def stream_restated_balances(spark: SparkSession, data_dir: str, output_dir: str
     return RestatedBalances(read_table(spark, data_dir, BALANCES), feed, output_dir).finish()
 
 
-def stream_correction_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def stream_correction_entries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Post draws at once, then reverse and replace them when late withdrawals or slot corrections change them."""
     streams = (stream_table(spark, data_dir, table, **options) for table in (WITHDRAWAL_FEED, BALANCE_CHANGES))
     return CorrectionEntries(read_table(spark, data_dir, BALANCES), *streams, output_dir).finish()

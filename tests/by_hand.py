@@ -242,4 +242,5 @@ def csv_records(lines: list[dict], order: str, amount: str) -> list[dict]:
 def csv_inputs(balance_lines: list[dict], withdrawal_lines: list[dict]) -> tuple[list[Slot], list[Withdrawal]]:
     slots = csv_records(balance_lines, "balance_order", "available_balance")
     withdrawals = csv_records(withdrawal_lines, "withdraw_order", "withdraw_amount")
-    return slots_of([r for r in slots if not r["problem"]]), withdrawals_of([r for r in withdrawals if not r["problem"]])
+    slots, withdrawals = ([record for record in records if not record["problem"]] for records in (slots, withdrawals))
+    return slots_of(slots), withdrawals_of(withdrawals)

@@ -80,7 +80,9 @@ def odd_dataset(folder: Path, seed: int = 0) -> Dataset:
 
     def amount(usual: list) -> float | None:
         kind = dice.random()
-        return dice.choice(strange) if kind < 0.03 else dice.choice(halves) if kind < 0.15 else float(dice.choice(usual))
+        if kind < 0.15:
+            return dice.choice(strange if kind < 0.03 else halves)
+        return float(dice.choice(usual))
 
     def slot(orders: int = 6) -> tuple:
         account, order = key(orders)
@@ -122,8 +124,8 @@ def odd_dataset(folder: Path, seed: int = 0) -> Dataset:
 
 def _odd_lines(dice: random.Random, table: schemas.Table, make_row: Callable[[], tuple]) -> list[tuple]:
     # Deliberately corrupted CSV text, made up for the tests.
-    broken = ["", "  ", "n/a", "NaN", "Infinity", "$12.5", "1,12.5", "3.5", "1_0", "0x10", "5d", "٣", "\t7", "1e400", "."]
-    broken += ["9223372036854775808", "1000000000000.0000000001", "1e", "--1"]
+    broken = ["", "  ", "n/a", "NaN", "Infinity", "$12.5", "1,12.5", "3.5", "1_0", "0x10", "5d", "٣"]
+    broken += ["\t7", "1e400", ".", "9223372036854775808", "1000000000000.0000000001", "1e", "--1"]
     readable = [" 7 ", "007", "+7", "12.5E0", "5.", ".5", "1e-400", "0e99", "3000000000", "1.00499999999999999999"]
     names = list(table.columns)
     headers = {
@@ -147,7 +149,8 @@ def _odd_lines(dice: random.Random, table: schemas.Table, make_row: Callable[[],
             record = ["" if values.get(name) is None else str(values[name]) for name in header]
             if dice.random() < 0.3:
                 record[dice.randrange(len(record))] = dice.choice(broken + readable)
-            records.append(dice.choice([record] * 20 + [record[:-1], [*record, "extra"], header, [";".join(record[:2])]]))
+            misshapen = [record[:-1], [*record, "extra"], header, [";".join(record[:2])]]
+            records.append(dice.choice([record] * 20 + misshapen))
         texts = [",".join(field(text, quoted) for text in record) + end for record in records] + [" " + end]
         lines += [(file_name, line_no, text) for line_no, text in enumerate(texts, 1)]
     dice.shuffle(lines)

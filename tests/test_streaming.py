@@ -128,11 +128,16 @@ def test_topups_with_a_withdrawal_deeper_than_one_block(spark, tmp_path):
         tmp_path,
         balances=[(1, order, 1.0, None) for order in range(1, 21)],
         balance_feed=[(1, 1, 30, 5.0, None, hours[0]), (2, 1, 0, 2.0, None, hours[2]), (3, 2, 1, 1.0, None, hours[3])],
-        withdrawal_feed=[(1, 1, 1, 22.5, None, hours[1]), (2, 1, 2, 3.0, None, hours[1]), (3, 1, 3, 3.0, None, hours[2])],
+        withdrawal_feed=[
+            (1, 1, 1, 22.5, None, hours[1]),
+            (2, 1, 2, 3.0, None, hours[1]),
+            (3, 1, 3, 3.0, None, hours[2]),
+        ],
     )
     with hot_above(spark, 22):
         result = settling.stream_settlement_with_topups(spark, data.folder)
-    assert_same_rows(result.select("withdraw_order", "paid", "funds_left"), [(1, True, 2.5), (2, False, 2.5), (3, True, 1.5)])
+    expected = [(1, True, 2.5), (2, False, 2.5), (3, True, 1.5)]
+    assert_same_rows(result.select("withdraw_order", "paid", "funds_left"), expected)
 
 
 @pytest.mark.parametrize("max_lag, decided", [(None, 0), (timedelta(hours=2), 2)])
