@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slotdraw.operators.joins import lookup
 from slotdraw.operators.ordering import counted_off, numbered_across_parts
-from slotdraw.operators.sizing import estimated_bytes
+from slotdraw.operators.sizing import input_bytes
 from slotdraw.sources.scratch import BROADCAST_ROWS, store, store_for_lookup, store_measured
 from slotdraw.sources.tables import small_table
 
@@ -187,7 +187,7 @@ class HotKeys:
         """The keys that are hot in all of ``frames`` taken together."""
         spark = frames[0].sparkSession
         limit = max_group_rows(spark)
-        if sum(map(estimated_bytes, frames)) < limit * _STORED_BYTES_PER_ROW:
+        if sum(map(input_bytes, frames)) < limit * _STORED_BYTES_PER_ROW:
             return cls(keys, None, 0)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         sample = reduce(DataFrame.union, (frame.select(*keys) for frame in frames)).dropna().sample(fraction, seed=0)

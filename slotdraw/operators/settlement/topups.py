@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotdraw.functions.money import TOTAL_CENTS, arrow_totals, sum_cents, summable
-from slotdraw.operators.groups import Groups, SplitGroups, block_rows, hot_accounts
+from slotdraw.operators.groups import Groups, SplitGroups, hot_accounts, max_group_rows
 from slotdraw.operators.joins import lookup, with_key_in, without_key_in
 from slotdraw.operators.settlement.engine import Settlement
 from slotdraw.operators.settlement.journal import CLOSED_SLOT, OPEN_SLOT, WITHDRAWAL, in_one_table
@@ -92,9 +92,10 @@ def _in_one_task(rows: DataFrame, slot_order: Sequence[str]) -> DataFrame:
     return map_sorted_groups(rows, _ACCOUNT, slot_order, _replay, inputs, outputs)
 
 
-def _front_and_rest(groups: SplitGroups, slots: DataFrame, slot_order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Each account's first block of slots followed by one row that sums up the others; and those others."""
-    size = block_rows(slots.sparkSession)
+def _front_and_rest(
+    groups: SplitGroups, slots: DataFrame, slot_order: Sequence[str], size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each account's first ``size`` slots followed by one row that sums up the others; and those others."""
     queue = groups.number(slots, slot_order, "queue_no")
     front, rest = queue.where(F.col("queue_no") <= size), queue.where(F.col("queue_no") > size)
     summary = rest.groupBy("account_id").agg(
@@ -128,13 +129,14 @@ def _settle_deep(slots: DataFrame, withdrawals: DataFrame, slot_order: Sequence[
 
 
 def _in_waves(groups: SplitGroups, rows: DataFrame, slot_order: Sequence[str]) -> DataFrame:
-    size, turn = block_rows(rows.sparkSession), F.col("turn")
+    # A task gets one block of events and one of slots, which together make up the most that it may hold.
+    size, turn = max(1, max_group_rows(rows.sparkSession) // 2), F.col("turn")
     is_open, undecided = F.col("kind") == OPEN_SLOT, (F.col("kind") == WITHDRAWAL) & F.isnull("paid")
     events = groups.number(rows.where("received_at IS NOT NULL"), _EVENT_ORDER, "turn")
     slots, due = rows.where(is_open & F.isnull("received_at")), events.where(turn <= size)
     finished = ScratchLog(rows.sparkSession)
     while True:
-        front, rest = _front_and_rest(groups, slots, slot_order)
+        front, rest = _front_and_rest(groups, slots, slot_order, size)
         tried = _in_one_task(front.unionByName(due, allowMissingColumns=True), slot_order)
         tried = store(tried.where(F.col("kind") != _REST))
 

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 
 # Stored bytes that are worth a task of their own when every row takes some microseconds.
 _BYTES_PER_BUSY_TASK = 128 << 10
+# Spark cuts files into at least one split per core once they hold this much for each.
+_BYTES_PER_SPLIT = 4 << 20
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate of a frame's stored size. It is huge where nothing is known."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of all that a frame reads. It is huge for a source whose size Spark does not know."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Before costly work per row: shuffle by ``key`` if the input has too few splits to keep all cores busy."""
-    spark, size = rows.sparkSession, estimated_bytes(rows)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks, key) if tasks > 1 and rows.rdd.getNumPartitions() * 2 <= tasks else rows
+    """Before costly work per row: shuffle by ``key`` if the input has too few splits to keep the cores busy."""
+    size = input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_BUSY_TASK)
+    splits = size // _BYTES_PER_SPLIT + 1
+    return rows.repartition(tasks, key) if splits * 2 <= tasks else rows

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 _WIDENS_FROM = {
     "bigint": ("tinyint", "smallint", "int"),
     "double": ("tinyint", "smallint", "int", "bigint", "float", "decimal"),
+    "timestamp": ("timestamp_ntz",),
 }
 
 
@@ -17,6 +18,13 @@ def ddl_of(columns: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def _cast(name: str, found: str, kind: str) -> str:
+    if found == "timestamp_ntz":
+        # A time without a zone is UTC here. A plain cast would take it to be in the session's zone.
+        return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', `{name}`)) AS `{name}`"
+    return f"CAST(`{name}` AS {kind}) AS `{name}`"
+
+
 class SchemaError(ValueError):
     """An input lacks a column or holds it in a type that cannot be used."""
 
@@ -52,7 +60,7 @@ class Table:
                 problems.append(f"{name} is {found[name]}, expected {kind}")
         if problems:
             raise SchemaError(f"{self.name}: " + "; ".join(problems))
-        return frame.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+        return frame.selectExpr(*(_cast(name, found[name], kind) for name, kind in self.columns.items()))
 
 
 _SLOT = {"account_id": "bigint", "balance_order": "bigint", "available_balance": "double", "status": "string"}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,14 @@ from slotdraw.operators.merges import ARRIVAL_ORDER
 from slotdraw.operators.validation import skip_reason
 from slotdraw.schemas import Table
 from slotdraw.sources.outputs import Commit
-from slotdraw.sources.scratch import store_measured
 from slotdraw.streaming.job import StreamJob
 
+NO_SLACK = timedelta(0)
+
+
+def micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
+
 
 def checked(feed: DataFrame, table: Table) -> DataFrame:
     """The feed in its declared types, with ``reason`` set on the deliveries that must be skipped."""
@@ -42,14 +48,15 @@ def new_first_deliveries(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 class FeedJob(StreamJob):
     """A job that acts on each request of a feed once and for good.
 
-    The feed is expected in order of ``received_at``. A request waits in the table ``waiting`` until the
-    feed's clock has passed its due time, so that it is never overtaken by a row of the next micro-batch.
-    Skipped deliveries are appended to ``quarantine``.
+    A request waits in the table ``waiting`` until the feed's clock is past its due time by ``slack``. The
+    result is then the same however the feed is cut, as long as no micro-batch brings a delivery that was
+    received more than ``slack`` before one already seen. Beyond that a new request is acted on late, and
+    an earlier delivery of a request already acted on joins the skipped ones in ``quarantine``, as ``overtaken``.
     """
 
-    def __init__(self, feed: DataFrame, keys: Sequence[str], output_dir: str | None):
+    def __init__(self, feed: DataFrame, keys: Sequence[str], output_dir: str | None, slack: timedelta):
         super().__init__(new_first_deliveries(feed, keys), output_dir)
-        self._keys = keys
+        self._keys, self._slack = keys, slack
 
     def _clock(self) -> Column:
         """Aggregate: the instant, in microseconds, before which every delivery has been seen."""
@@ -66,14 +73,20 @@ class FeedJob(StreamJob):
         return not self.output.latest("waiting").isEmpty()
 
     def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
-        commit.write("quarantine", batch.where("reason IS NOT NULL").drop("replaces"))
-        valid = batch.where("reason IS NULL").drop("reason")
-        requests, earlier = valid.where("NOT replaces").drop("replaces"), valid.where("replaces").drop("replaces")
+        skipped, valid = batch.where("reason IS NOT NULL").drop("replaces"), batch.where("reason IS NULL")
+        requests, earlier = (valid.where(kind).drop("reason", "replaces") for kind in ("NOT replaces", "replaces"))
         if self.output.latest_location("waiting"):
             waiting = self.output.latest("waiting")
-            requests = requests.unionByName(without_key_in(waiting, earlier, self._keys))
-            requests = requests.unionByName(with_key_in(earlier, waiting, self._keys))
-        requests, measured = store_measured(requests, clock=self._clock())
-        due = F.lit(ended) | (self._due_at() < F.lit(measured["clock"])).eqNullSafe(True)
+            if not earlier.isEmpty():
+                overtaken = without_key_in(earlier, waiting, self._keys)
+                skipped = skipped.unionByName(overtaken.selectExpr("*", "'overtaken' AS reason"))
+                replacements = with_key_in(earlier, waiting, self._keys)
+                waiting = without_key_in(waiting, earlier, self._keys).unionByName(replacements)
+            requests = requests.unionByName(waiting)
+        due = F.lit(True)
+        if not ended:
+            clock = F.lit(requests.agg(self._clock()).first()[0])
+            due = (self._due_at() + micros(self._slack) < clock).eqNullSafe(True)
+        commit.write("quarantine", skipped)
         commit.write("waiting", requests.where(~due))
         self._release(commit, requests.where(due))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,14 @@ from slotdraw.operators.validation import usable_withdrawals
 from slotdraw.schemas import WITHDRAWAL_FEED
 from slotdraw.sources.outputs import Commit
 from slotdraw.sources.tables import stream_table
-from slotdraw.streaming.deliveries import FeedJob, checked
+from slotdraw.streaming.deliveries import NO_SLACK, FeedJob, checked
 
 
 class FirstDeliveries(FeedJob):
     """Appends each request once to ``withdrawals``, a validated table that batch settlement can read."""
 
-    def __init__(self, feed: DataFrame, output_dir: str | None = None):
-        super().__init__(checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir)
+    def __init__(self, feed: DataFrame, output_dir: str | None = None, *, slack: timedelta = NO_SLACK):
+        super().__init__(checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir, slack)
 
     def _release(self, commit: Commit, requests: DataFrame) -> None:
         amount = as_amount("amount").alias("withdraw_amount")
@@ -35,8 +37,8 @@ class HourlyDemand(FeedJob):
     An hour is never closed, so a request counts however late it is.
     """
 
-    def __init__(self, feed: DataFrame, output_dir: str | None = None):
-        super().__init__(checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir)
+    def __init__(self, feed: DataFrame, output_dir: str | None = None, *, slack: timedelta = NO_SLACK):
+        super().__init__(checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir, slack)
 
     def _release(self, commit: Commit, requests: DataFrame) -> None:
         is_late = F.unix_micros("received_at") - F.unix_micros("requested_at") > MICROS_PER_HOUR

@@ -21,16 +21,14 @@ from slotdraw.sources.csv_files import arriving_lines, delivered_lines, number_l
 from slotdraw.sources.outputs import Commit
 from slotdraw.sources.scratch import store
 from slotdraw.sources.tables import read_table, stream_table
-from slotdraw.streaming.deliveries import FeedJob, checked
+from slotdraw.streaming.deliveries import NO_SLACK, FeedJob, checked, micros
 from slotdraw.streaming.job import StreamJob
 from slotdraw.streaming.state import SlotBook, accounts_in
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 class _FeedAgainstSlots(FeedJob):
-    def __init__(self, balances: DataFrame, feed: DataFrame, keys: list[str], output_dir: str | None):
-        super().__init__(feed, keys, output_dir)
+    def __init__(self, balances: DataFrame, feed: DataFrame, keys: list[str], output_dir: str | None, slack: timedelta):
+        super().__init__(feed, keys, output_dir, slack)
         self._balances, self.slots = BALANCES.conform(balances), SlotBook(self.output)
 
     def _open(self, commit: Commit) -> None:
@@ -40,8 +38,10 @@ class _FeedAgainstSlots(FeedJob):
 class WithdrawalDecisions(_FeedAgainstSlots):
     """Pays or refuses each withdrawal in order of arrival, and appends the verdicts to ``decisions``."""
 
-    def __init__(self, balances: DataFrame, feed: DataFrame, output_dir: str | None = None):
-        super().__init__(balances, checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir)
+    def __init__(
+        self, balances: DataFrame, feed: DataFrame, output_dir: str | None = None, *, slack: timedelta = NO_SLACK
+    ):
+        super().__init__(balances, checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir, slack)
 
     def _release(self, commit: Commit, requests: DataFrame) -> None:
         withdrawals = usable_withdrawals(requests).drop("requested_at")
@@ -72,10 +72,12 @@ class EventTimeLedger(_FeedAgainstSlots):
         balances: DataFrame,
         feed: DataFrame,
         output_dir: str | None = None,
+        *,
         patience: timedelta = timedelta(hours=1),
+        slack: timedelta = NO_SLACK,
     ):
-        super().__init__(balances, checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir)
-        self._deadline = F.unix_micros("requested_at") + patience // _MICROSECOND
+        super().__init__(balances, checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir, slack)
+        self._deadline = F.unix_micros("requested_at") + micros(patience)
 
     def _due_at(self) -> Column:
         return F.greatest(self._deadline, F.unix_micros("received_at"))
@@ -106,14 +108,16 @@ class SettlementWithTopups(_FeedAgainstSlots):
         withdrawal_feed: DataFrame,
         balance_feed: DataFrame,
         output_dir: str | None = None,
+        *,
         max_lag: timedelta | None = None,
+        slack: timedelta = NO_SLACK,
     ):
         withdrawals, topups = (
             checked(feed, table).withColumn("source", F.lit(table.name)).withColumnRenamed(table.order, "order_no")
             for feed, table in ((withdrawal_feed, WITHDRAWAL_FEED), (balance_feed, BALANCE_FEED))
         )
         both = withdrawals.unionByName(topups, allowMissingColumns=True)
-        super().__init__(balances, both, ["source", "account_id", "order_no"], output_dir)
+        super().__init__(balances, both, ["source", "account_id", "order_no"], output_dir, slack)
         self._max_lag = max_lag
 
     def _clock(self) -> Column:
@@ -124,7 +128,7 @@ class SettlementWithTopups(_FeedAgainstSlots):
         slower = F.when(one < other, one).when(one >= other, other)
         if self._max_lag is None:
             return slower
-        return F.greatest(slower, F.greatest(one, other) - self._max_lag // _MICROSECOND)
+        return F.greatest(slower, F.greatest(one, other) - micros(self._max_lag))
 
     def _release(self, commit: Commit, requests: DataFrame) -> None:
         slots = store(self.slots.read(accounts_in(requests)))

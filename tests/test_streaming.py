@@ -99,6 +99,32 @@ def test_skipped_late_and_undated_deliveries_are_written_aside(spark, odd, tmp_p
     assert_same_rows(output.appended("set_aside").select("delivery_id", "reason"), aside)
 
 
+def test_enough_slack_puts_shuffled_micro_batches_right(spark, odd, tmp_path):
+    inbox, deliveries = dataset(tmp_path, balances=odd.rows("balances")), odd.rows("withdrawal_feed")
+    for part in range(3):
+        inbox.add("withdrawal_feed", deliveries[part::3])
+    balances = read_table(spark, inbox.folder, BALANCES)
+    feed = stream_table(spark, inbox.folder, WITHDRAWAL_FEED, maxFilesPerTrigger=1)
+    decisions = settling.WithdrawalDecisions(balances, feed, slack=timedelta(days=3)).finish()
+    assert_same_table(decisions, odd.by_sql(settling.stream_withdrawal_decisions))
+
+
+def test_an_earlier_delivery_of_a_request_already_landed_is_quarantined(spark, tmp_path):
+    hours = [MONDAY + timedelta(hours=hour) for hour in range(3)]
+    inbox = dataset(tmp_path / "in", withdrawal_feed=[(1, 1, 1, 5.0, None, hours[1]), (2, 1, 2, 6.0, None, hours[2])])
+    landing.stream_first_deliveries(spark, inbox.folder, tmp_path / "out")
+    inbox.add("withdrawal_feed", [(3, 1, 1, 7.0, None, hours[0])])
+    landed = landing.stream_first_deliveries(spark, inbox.folder, tmp_path / "out")
+    assert_same_rows(landed.select("delivery_id"), [(1,), (2,)])
+    quarantine = OutputFolder(spark, tmp_path / "out").appended("quarantine")
+    assert_same_rows(quarantine.select("delivery_id", "reason"), [(3, "overtaken")])
+
+
+def test_a_hot_account_is_decided_alike(spark, hot):
+    job = settling.stream_withdrawal_decisions
+    assert_same_table(job(spark, hot.folder), hot.by_sql(job))
+
+
 def decisions_with_topups(data):
     slots = by_hand.slots_of(data.rows("balances"))
     accounts, known = by_hand.accounts_of(slots, []), {(slot.account, slot.order) for slot in slots}
