@@ -28,10 +28,11 @@ from slotdraw.sources.tables import RecordType, empty_table
 LEG = ["account_id", "leg"]
 # The most blocks of either kind whose numbers one task takes in sequence.
 RELAY_BLOCKS = 16
+# A block of wide rows ends at this size, before it has its full number of rows.
+MAX_BLOCK_BYTES = 32 << 20
 
 _SIDE = ["account_id", "of_slots"]
 _BLOCK = [*_SIDE, "block"]
-_MAX_BLOCK_BYTES = 32 << 20
 # The most copies of a block that one task makes; more are made in several shuffles.
 _FAN_OUT = 32
 
@@ -79,7 +80,7 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         held = []
         for run in of_one_side:
             rows = pa.Table.from_batches([*held, run])
-            while len(rows) >= size or rows.nbytes >= _MAX_BLOCK_BYTES:
+            while len(rows) >= size or rows.nbytes >= MAX_BLOCK_BYTES:
                 yield rows[:size]
                 rows = rows[size:]
             held = rows.to_batches() if len(rows) else []
@@ -154,7 +155,8 @@ class Blocks:
 
     def _fetch(self, wanted: DataFrame, ranges: list[int], *contents: str) -> DataFrame:
         """Add contents to rows of the index. Naming their ``ranges`` keeps all other files from being read."""
-        return self._stored.where(F.col("range").isin(ranges)).select("block_id", *contents).join(wanted, "block_id")
+        needed = self._stored.where(f"range IN ({', '.join(map(str, ranges)) or 'NULL'})")
+        return needed.select("block_id", *contents).join(wanted, "block_id")
 
     def _with_numbers(self, wanted: DataFrame) -> DataFrame:
         wanted, measured = store_measured(wanted, ranges=F.collect_set("range"))

@@ -60,4 +60,4 @@ def feed_patience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"sum(IF({too_late}, arrived, 0)) AS late_requests"),
         total_of("amount", where=too_late).alias("late_total"),
     )
-    return profile.selectExpr("*", "late_requests / requests AS late_share")
+    return profile.selectExpr("*", "late_requests / requests AS late_share").orderBy("patience_minutes")

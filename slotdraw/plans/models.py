@@ -64,7 +64,8 @@ def _vector(features: Iterable[str]) -> Column:
 def _fit_risk(labelled: DataFrame) -> LogisticRegressionModel:
     """Rows are counted per cell of a grid over the features, so that only the weighted cells are read many times."""
     cell = (F.expr(f"rint({name} * {RISK_GRID}) / {RISK_GRID} AS {name}") for name in RISK_FEATURES)
-    cells = store(labelled.groupBy("label", *cell).count())
+    # A fixed order keeps the rounding of the fit's sums from depending on how the rows came in.
+    cells = store(labelled.groupBy("label", *cell).count().sortWithinPartitions(*RISK_FEATURES, "label"))
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=15, tol=1e-3)
     return regression.fit(cells.withColumn("features", _vector(RISK_FEATURES)))
 

@@ -32,7 +32,7 @@ def test_risk_separates_held_out_failures_and_the_stored_model_scores_alike(spar
     assert_same_rows(models.score_failure_risk(spark, shared.folder, tmp_path), scored.drop("failed", "holdout"))
 
 
-@on("odd", "empty")
+@on("odd", "hot", "empty")
 def test_every_withdrawal_gets_its_label_and_a_risk(spark, data):
     withdrawals = by_hand.withdrawals_of(data.rows("withdrawals"))
     by_hand.settle(by_hand.slots_of(data.rows("balances")), withdrawals)

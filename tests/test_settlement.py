@@ -112,6 +112,23 @@ def test_one_slot_pays_many_blocks_of_identical_withdrawals(spark):
         check_settlement(spark, [(1, 1, 700.5, "AVAILABLE")], [(1, 7, 1.0)] * 900)
 
 
+def test_blocks_of_wide_rows_are_cut_short(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_BYTES", 2000)
+    slots = [(1, order, 2.0, by_hand.SPENT if order % 7 < 3 else "note " * order * 10) for order in range(60)]
+    with hot_above(spark, 80), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert check_settlement(spark, slots, [(1, order, 1.5) for order in range(40)]).hot
+
+
+def test_a_hot_account_may_have_been_filtered_out(spark):
+    slots = usable_slots(slots_from_rows(spark, [(1, 1, 5.0, None), (2, 1, 5.0, None)]))
+    withdrawals = usable_withdrawals(withdrawals_from_rows(spark, [(1, 1, 1.0)] * 30 + [(2, 1, 1.0)]))
+    with hot_above(spark, IN_LEGS):
+        hot = Settlement(slots, withdrawals).hot
+        others = Settlement(slots.where("account_id = 2"), withdrawals.where("account_id = 2"), hot=hot)
+        assert hot
+        assert_same_rows(others.outcomes("paid", "funds_left"), [(2, True, 400)])
+
+
 @pytest.mark.parametrize("limit", [WHOLE, 100_000])
 def test_totals_beyond_64_bits_stay_exact(spark, limit):
     count, largest = 130_000, 10**14
