@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 # The most rows of a narrow lookup table that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
 
@@ -27,17 +31,21 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+@cache
+def _local_folder(spark: SparkSession) -> str:
+    folder = Path(tempfile.mkdtemp(prefix="slotdraw-")).as_uri()
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="slotdraw-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder is None and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return folder or _local_folder(spark)
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -66,11 +74,22 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             filesystem.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def store(frame: DataFrame, location: str | None = None) -> DataFrame:
     """Write ``frame`` to a location that does not exist yet, by default a scratch one, and read it back."""
     spark = frame.sparkSession
     location = location or f"{new_folder(spark)}/rows"
-    frame.write.parquet(location)
+    frame.write.parquet(location, compression="zstd")
     return spark.read.schema(frame.schema).parquet(location)
 
 

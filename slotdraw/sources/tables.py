@@ -53,6 +53,12 @@ class RecordType:
     def table(self, records: Iterable[dict | tuple]) -> pa.Table:
         return pa.table(pa.RecordBatch.from_struct_array(pa.array(list(records), pa.struct(self.arrow_schema))))
 
+    def batch(self, *columns) -> pa.RecordBatch:
+        """A batch from one list, NumPy array or Arrow array per column."""
+        typed = zip(columns, self.arrow_schema.types, strict=True)
+        arrays = [data.cast(kind) if isinstance(data, pa.Array) else pa.array(data, kind) for data, kind in typed]
+        return pa.record_batch(arrays, schema=self.arrow_schema)
+
 
 def small_table(spark: SparkSession, records: Iterable[dict | tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, which Spark reads without starting a Python task."""
