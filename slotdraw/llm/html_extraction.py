@@ -62,9 +62,8 @@ _STATE_WORDS = frozenset("and category has no tag with without".split())
 # A paragraph's parent gets its points whole, and the ancestors above get these shares.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _HINT_POINTS = 5
-_SENTENCE_CHARACTERS = 25
-_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
-_MAX_LINK_DENSITY = 0.5
+_SENTENCE_CHARACTERS, _PARAGRAPH_CHARACTERS = 25, 80
+_SIBLING_SHARE, _SIBLING_POINTS, _SIBLING_LINK_DENSITY = 0.2, 10, 0.25
 
 
 @dataclass(eq=False, slots=True)
@@ -77,6 +76,8 @@ class _Element:
     blocks: int = 0
     characters: int = 0
     linked: int = 0
+    # Characters outside links less those inside, not counting lists of links further down. Below 0 it is one itself.
+    unlinked_lead: int = 0
     points: float = 0.0
     kept: bool = False
 
@@ -84,6 +85,10 @@ class _Element:
     def link_density(self) -> float:
         return self.linked / max(self.characters, 1)
 
+    @property
+    def is_link_list(self) -> bool:
+        return self.unlinked_lead < 0 and self.tag not in _PARAGRAPHS and self.tag not in ("article", "td", "tr")
+
     @property
     def score(self) -> float:
         return (self.points + _HINT_POINTS * self.hints) * (1 - self.link_density) if self.points else 0.0
@@ -189,19 +194,27 @@ def _is_paragraph(element: _Element) -> bool:
     return lone_block or element.tag in _PARAGRAPHS or element.tag in _IN_FLOW
 
 
+def _is_byline(element: _Element, text: str) -> bool:
+    """Of an article's own header, only the headings and a lead paragraph belong to its text."""
+    brief = element.tag not in _HEADINGS and len(text) <= _PARAGRAPH_CHARACTERS
+    return brief and any(ancestor.tag == "header" for ancestor in _ancestors(element, 2))
+
+
 def _score(page: _Page) -> None:
     """Measure every element's text outside furniture, and hand each paragraph's points to its ancestors."""
     for element in page.elements[1:]:
         element.furniture |= element.parent.furniture
-    page.blocks = [block for block in page.blocks if not block[0].furniture]
+    page.blocks = [block for block in page.blocks if not block[0].furniture and not _is_byline(*block[:2])]
     for element, text, linked in page.blocks:
         element.blocks += 1
         element.characters += len(text)
         element.linked += linked
+        element.unlinked_lead += len(text) - 2 * linked
     for element in reversed(page.elements[1:]):
         element.parent.blocks += element.blocks
         element.parent.characters += element.characters
         element.parent.linked += element.linked
+        element.parent.unlinked_lead += 0 if element.is_link_list else element.unlinked_lead
     for element, text, _ in page.blocks:
         commas = sum(map(text.count, ",，、،"))
         points = min(len(text) / _SENTENCE_CHARACTERS, 1) * (1 + commas) + min(len(text) // 100, 3)
@@ -214,12 +227,13 @@ def _score(page: _Page) -> None:
 
 def _continues(sibling: _Element, best: _Element) -> bool:
     if sibling.tag in _PARAGRAPHS or sibling.tag in _IN_FLOW:
-        substantial = best.tag != "article" and sibling.characters > 3 * _SENTENCE_CHARACTERS
-        return (sibling.tag == "h1" or substantial) and sibling.link_density < _MAX_LINK_DENSITY / 2
+        substantial = best.tag != "article" and sibling.characters > _PARAGRAPH_CHARACTERS
+        return (sibling.tag == "h1" or substantial) and sibling.link_density < _SIBLING_LINK_DENSITY
     alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
     if alike and best.tag != "article" and (best.classes or best.tag == "section"):
         return True
-    return (alike or best.tag != "article") and sibling.score >= max(_SIBLING_POINTS, _SIBLING_SHARE * best.score)
+    earned = sibling.points * (1 - sibling.link_density)
+    return (alike or best.tag != "article") and earned >= max(_SIBLING_POINTS, _SIBLING_SHARE * best.score)
 
 
 def main_text(html: str | None) -> str:
@@ -230,11 +244,10 @@ def main_text(html: str | None) -> str:
     best = next((element for element in _ancestors(best, len(page.elements)) if element.tag == "article"), best)
     while best.parent and best.parent.characters == best.characters and best.tag != "article":
         best.parent.points, best = best.points, best.parent
-    best.kept = best.tag == "article" or best.link_density <= _MAX_LINK_DENSITY
+    best.kept = not best.is_link_list
     for element in page.elements[1:]:
         chosen = element.parent.kept or (element.parent is best.parent and _continues(element, best))
-        is_link_list = element.link_density > _MAX_LINK_DENSITY and element.tag not in _PARAGRAPHS | {"td", "tr"}
-        element.kept |= chosen and not is_link_list
+        element.kept |= chosen and not element.is_link_list
     return " ".join(text for element, text, _ in page.blocks if element.kept)
 
 
