@@ -93,18 +93,21 @@ class QualityModel:
     probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, label: str = "quality", size: int = 256, penalty: float = 0.05) -> QualityModel:
+    def fit(
+        cls, docs: DataFrame, label: str = "quality", size: int = 256, width: float = 8.0, penalty: float = 0.05
+    ) -> QualityModel:
         """Learn ``size`` features from ``statistics`` (see ``with_statistics``) and a label that is 0 or 1.
 
-        All rows set the scale of the statistics. Those with any other label, or none, do no more than that, and
-        a repeated row counts each time. Without any label, every score is 0.5.
+        The kernel is ``width`` standard deviations wide along each statistic, since rare kinds of junk lie that
+        far out. All rows set this scale. Those with any other label, or none, do no more than that, and a repeated
+        row counts each time. Without any label, every score is 0.5.
         """
         fold = F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS)).alias("fold")
         rows = store(docs.select("statistics", F.col(label).cast("double").alias("label"), fold))
         spreads = rows.select(*(F.stddev_pop(F.col("statistics")[index]) for index in range(len(STATISTICS)))).first()
         # Rounding keeps the order of summation out of the features, and the floor tames constant statistics.
         spreads = np.array([max(round(spread or 0, 6), 0.02) for spread in spreads])
-        features = FourierFeatures.draw(spreads * np.sqrt(len(STATISTICS)), size)
+        features = FourierFeatures.draw(width * spreads, size)
 
         labelled = rows.where("label IN (0, 1)")
         by_fold = _normal_equations(labelled, features)
