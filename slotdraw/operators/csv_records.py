@@ -11,7 +11,6 @@ from slotdraw.functions import csv_fields
 from slotdraw.functions.csv_fields import DECIMAL_NUMBER, INTEGER
 from slotdraw.functions.status import NO_STATUS, is_open
 from slotdraw.operators.joins import lookup
-from slotdraw.operators.sizing import spread
 from slotdraw.schemas import BALANCES, Table
 from slotdraw.sources.scratch import store
 
@@ -27,6 +26,14 @@ _NARROWEST_TYPE = f"""
 """
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file, with nulls if it is blank. Each task passes on a single line of each file that it reads."""
+    filled = F.when(csv_fields.is_filled("line"), F.col("line_no"))
+    firsts = lines.groupBy("file_name").agg(F.min(filled).alias("header_no"), F.min_by("line", filled).alias("header"))
+    firsts = firsts.withColumn("header", csv_fields.without_line_end("header"))
+    return firsts.withColumn("names", csv_fields.header_names("header"))
+
+
 class CsvFiles:
     """The files in ``lines`` (``file_name``, ``line_no``, ``line``), read as ``BALANCES`` or ``WITHDRAWALS``.
 
@@ -40,19 +47,12 @@ class CsvFiles:
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file. Stored, so that Spark knows its size and need not shuffle the lines to join it."""
-        filled = F.when(csv_fields.is_filled("line"), F.col("line_no"))
-        firsts = self._lines.groupBy("file_name").agg(F.min(filled).alias("line_no"))
-        return store(
-            self._lines.join(firsts, ["file_name", "line_no"], "right")
-            .withColumn("header", csv_fields.without_line_end("line"))
-            .withColumn("names", csv_fields.header_names("header"))
-            .selectExpr("file_name", "line_no AS header_no", "header", "names")
-        )
+        return store(file_headers(self._lines))
 
     def _split(self, *from_header: str) -> DataFrame:
         """The records, each with its ``text``, its raw ``fields`` and these expressions over its header."""
         headers = self.headers.selectExpr("file_name", "header_no", *from_header)
-        lines = spread(self._lines, "line_no").where(csv_fields.is_filled("line"))
+        lines = self._lines.where(csv_fields.is_filled("line"))
         return (
             lookup(lines, headers, ["file_name"])
             .where("line_no > header_no")

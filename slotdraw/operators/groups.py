@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from slotdraw.operators.joins import lookup
 from slotdraw.operators.ordering import counted_off, numbered_across_parts
-from slotdraw.operators.sizing import input_bytes
 from slotdraw.sources.scratch import BROADCAST_ROWS, store, store_for_lookup, store_measured
 from slotdraw.sources.tables import small_table
 
@@ -26,8 +25,6 @@ DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 # A key at the limit is seen this often in the sample, which estimates its size to within about 5%.
 _SAMPLED_ROWS_AT_LIMIT = 400
-# Inputs too small to hold a key at the limit, with rows of about this size, are not sampled at all.
-_STORED_BYTES_PER_ROW = 8
 _MAX_RANGES = 100_000
 
 
@@ -187,8 +184,6 @@ class HotKeys:
         """The keys that are hot in all of ``frames`` taken together."""
         spark = frames[0].sparkSession
         limit = max_group_rows(spark)
-        if sum(map(input_bytes, frames)) < limit * _STORED_BYTES_PER_ROW:
-            return cls(keys, None, 0)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         sample = reduce(DataFrame.union, (frame.select(*keys) for frame in frames)).dropna().sample(fraction, seed=0)
         sizes = sample.groupBy(*keys).count().where(F.col("count") > limit * fraction)
