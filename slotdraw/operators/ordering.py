@@ -7,12 +7,16 @@ lie in the parts before it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotdraw.sources.scratch import store_for_lookup, store_measured
+from slotdraw.sources.scratch import store, store_for_lookup, store_measured
+
+_SAMPLED_PER_RANGE, _MAX_RANGES = 50, 100_000
+# Spark's increasing ids count a partition's rows from a multiple of this.
+_ROWS_PER_PARTITION_ID = 1 << 33
 
 
 def counted_off(rows: DataFrame) -> DataFrame:
@@ -32,15 +36,27 @@ def numbered_across_parts(counted: DataFrame, keys: Sequence[str], part: str, na
     return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(part, "_place", "_shift")
 
 
-def numbered_in_turn(sections: Sequence[DataFrame], name: str) -> DataFrame:
-    """Put sorted frames one after another and add ``name``, counting from 1.
+def numbered_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort ``rows`` and add ``name``, counting from 1. The partitions, and so the files written, follow that order.
 
-    The partitions of the result, and so the files written from it, follow that order.
+    The ranges are fixed and counted before the sort, so each task knows its first number and nothing moves twice.
     """
-    in_turn = counted_off(reduce(DataFrame.unionByName, sections)).withColumn("_range", F.spark_partition_id())
-    stored, measured = store_measured(in_turn, last_range=F.max("_range"))
-    # A stored table is read back in any order, so the rows are dealt out again, now by their number.
-    partitions = (measured["last_range"] or 0) + 1
-    partition = F.expr(f"int(({name} - 1) div {measured['rows'] // partitions + 1})")
-    numbered = numbered_across_parts(stored, [], "_range", name)
-    return numbered.repartitionById(partitions, partition).sortWithinPartitions(name)
+    # Sorting by input partition last lets a range end inside a long run of equal rows.
+    stored, measured = store_measured(rows.withColumn("_origin", F.spark_partition_id()))
+    key = F.struct(*order, "_origin")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(tasks, measured["rows"] // _SAMPLED_PER_RANGE + 1, _MAX_RANGES)
+    sample = stored.sample(min(1.0, _SAMPLED_PER_RANGE * ranges / max(measured["rows"], 1)), seed=0)
+    evenly_spaced = f"transform(sequence(0L, {ranges - 1}), place -> get(keys, int(place * size(keys) div {ranges})))"
+    starts = store(sample.agg(F.sort_array(F.collect_list(key)).alias("keys")).selectExpr(f"{evenly_spaced} AS starts"))
+
+    ranged = stored.withColumn("_range", F.lit(0))
+    for bit in reversed(range((ranges - 1).bit_length())):
+        further = F.col("_range") + (1 << bit)
+        reached = F.get(starts.scalar(), further) <= key
+        ranged = ranged.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(ranges)), initial=1)
+    number = f"array({', '.join(map(str, firsts))})[_range] + monotonically_increasing_id() % {_ROWS_PER_PARTITION_ID}"
+    in_order = ranged.repartitionById(ranges, "_range").sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.expr(number)).drop("_origin", "_range")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotdraw.functions.messages import double_text, validation_result
 from slotdraw.functions.money import MAX_AMOUNT, as_double, cents_text, to_cents
 from slotdraw.functions.status import implied_status, is_open
-from slotdraw.operators.ordering import numbered_in_turn
+from slotdraw.operators.ordering import numbered_in_order
 from slotdraw.operators.settlement import SLOT_ORDER, Settlement
 from slotdraw.operators.validation import (
     has_key,
@@ -21,7 +21,6 @@ from slotdraw.operators.validation import (
     usable_withdrawals,
 )
 from slotdraw.schemas import BALANCES, WITHDRAWALS, Table
-from slotdraw.sources.scratch import store
 
 Arithmetic = Literal["cents", "double"]
 
@@ -88,11 +87,7 @@ def report_of(settlement: Settlement, *, ordered: bool = False) -> DataFrame:
     )
     lines = journal.where(f"taken IS NOT NULL OR NOT paid OR value_after = {baseline}")
     if ordered:
-        # Sorting reads its input twice, the first time for a sample.
-        lines = store(lines)
-        processed = lines.where("seq IS NOT NULL").orderBy("account_id", *turn)
-        unaffected = lines.where("seq IS NULL").orderBy("account_id", *SLOT_ORDER)
-        lines = numbered_in_turn([processed, unaffected], "row_no")
+        lines = numbered_in_order(lines, [F.isnull("seq"), "account_id", *turn, *SLOT_ORDER], "row_no")
 
     in_cents = dict(lines.dtypes)["amount"] == "bigint"
     as_number, as_text = (as_double, cents_text) if in_cents else (F.expr, double_text)

@@ -94,8 +94,14 @@ def settle_csv_files(
 
 
 def csv_withdrawal_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    arithmetic: Arithmetic = "cents",
+    ordered: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Type and settle the delivered balance and withdrawal files, and write the report."""
+    """Type and settle the delivered balance and withdrawal files, and write and show the report."""
     lines = (delivered_lines(spark, data_dir, table) for table in (BALANCE_LINES, WITHDRAWAL_LINES))
-    return settle_csv_lines(*lines, output_dir, strict=strict)
+    return settle_csv_lines(*lines, output_dir, arithmetic=arithmetic, ordered=ordered, strict=strict)
