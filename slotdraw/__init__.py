@@ -6,8 +6,8 @@ from pyspark import cloudpickle
 
 from slotdraw.operators.report import settlement_report, skipped_rows
 from slotdraw.operators.settlement import Settlement
-from slotdraw.operators.validation import InvalidInput, usable_slots, usable_withdrawals
-from slotdraw.schemas import SchemaError
+from slotdraw.operators.validation import usable_slots, usable_withdrawals
+from slotdraw.schemas import InvalidInput, SchemaError
 from slotdraw.sources.outputs import OutputFolder
 from slotdraw.sources.tables import slots_from_rows, withdrawals_from_rows
 

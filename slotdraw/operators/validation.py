@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 from slotdraw.functions.money import MAX_AMOUNT, is_whole_cents, to_cents
 from slotdraw.functions.status import is_open
 from slotdraw.operators.joins import lookup
-from slotdraw.schemas import BALANCES, WITHDRAWALS, Table
-
-
-class InvalidInput(ValueError):
-    """Strict mode met a row that would have been quarantined."""
+from slotdraw.schemas import BALANCES, WITHDRAWALS, InvalidInput, Table
 
 
 def refuse_any(invalid: DataFrame) -> None:

@@ -14,7 +14,7 @@ from slotdraw.plans.inputs import load_settlement
 from slotdraw.schemas import BALANCES, WITHDRAWALS
 from slotdraw.sources.outputs import OutputFolder
 from slotdraw.sources.scratch import store
-from slotdraw.sources.tables import read_table
+from slotdraw.sources.tables import read_table, would_replace_input
 
 # What a settled withdrawal took. One that is paid without a slot to walk takes nothing.
 AMOUNT_DRAWN = "IF(step > 0, amount, 0)"
@@ -67,8 +67,11 @@ def failed_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
 def closing_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every slot's final value and status as the table ``balances``, which the next run can read.
 
-    A rerun starts from the same inputs and replaces the table, so it never draws twice.
+    A rerun starts from the same inputs and replaces the table, so it never draws twice. For that reason the job
+    refuses to write to the folder from whose commits it reads its slots.
     """
+    if would_replace_input(spark, data_dir, BALANCES, output_dir):
+        raise ValueError(f"The closing slots would replace the opening ones in {data_dir}. Choose another output_dir.")
     settlement = load_settlement(spark, data_dir, with_status=True)
     closing = settlement.closing_slots("slot_seq", *SLOT_ORDER, "status", "value_after", "walked").select(
         "account_id",

@@ -44,8 +44,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, location: str, **options) -> DataFrame:
     """The lines of files as they arrive under a folder, not yet numbered. A file never spans micro-batches."""
-    reader = spark.readStream.format("text").options(lineSep="\n", recursiveFileLookup=True, **options)
-    return _located(spark, watch(spark, reader, str(location)), str(location))
+    reader = spark.readStream.format("text").options(lineSep="\n", recursiveFileLookup=True)
+    return _located(spark, watch(spark, reader, str(location), **options), str(location))
 
 
 def _file_folder(spark: SparkSession, data_dir: str, table: Table) -> str | None:

@@ -10,10 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from slotdraw.schemas import BALANCES, WITHDRAWALS, Table
+from slotdraw.schemas import BALANCES, WITHDRAWALS, InvalidInput, Table
 from slotdraw.sources.outputs import BATCH_RUN, OutputFolder
 from slotdraw.sources.scratch import hadoop_path
 
+# The options of Spark's file source that streaming jobs pass on. Spark itself would ignore a misspelt one.
+FILE_STREAM_OPTIONS = {"maxFilesPerTrigger", "maxBytesPerTrigger", "latestFirst", "maxFileAge", "pathGlobFilter"}
+
 
 def table_location(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
@@ -28,19 +31,32 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return table.conform(spark.read.parquet(location))
 
 
-def watch(spark: SparkSession, reader: DataStreamReader, location: str) -> DataFrame:
+def would_replace_input(spark: SparkSession, data_dir: str, table: Table, output_dir: str | None) -> bool:
+    """Whether ``read_table`` would find a table that is committed to ``output_dir``, in place of the present one."""
+    if output_dir is None:
+        return False
+    filesystem, path = hadoop_path(spark, table_location(data_dir, table))
+    output_filesystem, output = hadoop_path(spark, str(output_dir))
+    if filesystem.exists(path) or not output_filesystem.exists(output):
+        return False
+    return filesystem.resolvePath(path.getParent()).equals(output_filesystem.resolvePath(output))
+
+
+def watch(spark: SparkSession, reader: DataStreamReader, location: str, **options) -> DataFrame:
     """Stream the files at ``location``. Spark watches only folders and patterns, so a file becomes a pattern."""
+    if unknown := options.keys() - FILE_STREAM_OPTIONS:
+        raise TypeError(f"Unknown options {sorted(unknown)}; a stream of files takes {sorted(FILE_STREAM_OPTIONS)}.")
     filesystem, path = hadoop_path(spark, location)
     if filesystem.isFile(path):
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
-    return reader.load(location)
+    return reader.options(**options).load(location)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, **options) -> DataFrame:
     """A table's files as a stream. ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``."""
-    reader = spark.readStream.format("parquet").schema(table.ddl).options(**options)
-    return watch(spark, reader, table_location(data_dir, table))
+    reader = spark.readStream.format("parquet").schema(table.ddl)
+    return watch(spark, reader, table_location(data_dir, table), **options)
 
 
 class RecordType:
@@ -51,7 +67,8 @@ class RecordType:
         self.arrow_schema = to_arrow_schema(self.schema)
 
     def table(self, records: Iterable[dict | tuple]) -> pa.Table:
-        return pa.table(pa.RecordBatch.from_struct_array(pa.array(list(records), pa.struct(self.arrow_schema))))
+        columns = pa.array(list(records), pa.struct(self.arrow_schema)).flatten()
+        return pa.Table.from_arrays(columns, schema=self.arrow_schema)
 
     def batch(self, *columns) -> pa.RecordBatch:
         """A batch from one list, NumPy array or Arrow array per column."""
@@ -71,11 +88,22 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return small_table(spark, [], schema).limit(0)
 
 
-def slots_from_rows(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """A slot table from ``(account_id, balance_order, available_balance, status)`` tuples."""
-    return spark.createDataFrame(list(rows), BALANCES.ddl)
+def _from_rows(spark: SparkSession, rows: Iterable[tuple], table: Table, strict: bool) -> DataFrame:
+    rows = list(rows)
+    if strict and (incomplete := next((row for row in rows if None in tuple(row)), None)):
+        raise InvalidInput(f"{table.name}: the row {incomplete} has a null.")
+    return spark.createDataFrame(rows, table.ddl)
+
+
+def slots_from_rows(spark: SparkSession, rows: Iterable[tuple], *, strict: bool = False) -> DataFrame:
+    """A slot table from ``(account_id, balance_order, available_balance, status)`` tuples.
+
+    With ``strict`` any null raises ``InvalidInput``, and each slot's value is recorded as its ``initial_balance``.
+    """
+    slots = _from_rows(spark, rows, BALANCES, strict)
+    return slots.withColumn("initial_balance", slots.available_balance) if strict else slots
 
 
-def withdrawals_from_rows(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """A withdrawal table from ``(account_id, withdraw_order, withdraw_amount)`` tuples."""
-    return spark.createDataFrame(list(rows), WITHDRAWALS.ddl)
+def withdrawals_from_rows(spark: SparkSession, rows: Iterable[tuple], *, strict: bool = False) -> DataFrame:
+    """A withdrawal table from ``(account_id, withdraw_order, withdraw_amount)`` tuples; ``strict`` refuses nulls."""
+    return _from_rows(spark, rows, WITHDRAWALS, strict)

@@ -8,7 +8,7 @@ import pytest
 from slotdraw import OutputFolder
 from slotdraw.plans import controls, csv_intake, ledger, slot_maintenance
 from slotdraw.plans.daily_runs import daily_settlement_runs
-from slotdraw.schemas import BALANCES
+from slotdraw.schemas import BALANCES, WITHDRAWALS
 from slotdraw.sources.scratch import shared_folder, store, temporary_scratch
 from tests.datasets import MONDAY, dataset
 from tests.support import assert_same_rows, assert_same_table
@@ -79,3 +79,15 @@ def test_a_request_for_a_finished_day_is_booked_on_the_next(spark, tmp_path):
     data.add("withdrawal_feed", [(2, 1, 1, 4.0, None, MONDAY), (3, 1, 2, 3.0, None, MONDAY)])
     totals = daily_settlement_runs(spark, data.folder, tmp_path / "out").select("run_date", "drawn_total", "funds_left")
     assert_same_rows(totals, [(MONDAY.date(), 3, 7), (MONDAY.date() + timedelta(days=1), 4, 3)])
+
+
+def test_closing_balances_refuses_to_replace_the_slots_that_it_reads(spark, tmp_path):
+    slots, withdrawals = ([("a.csv", 1, ",".join(table.columns))] for table in (BALANCES, WITHDRAWALS))
+    slots.append(("a.csv", 2, "1,1,100,"))
+    withdrawals.append(("a.csv", 2, "1,1,30"))
+    dataset(tmp_path, balance_lines=slots, withdrawal_lines=withdrawals)
+    csv_intake.load_balance_files(spark, tmp_path, tmp_path)
+    csv_intake.load_withdrawal_files(spark, tmp_path, tmp_path)
+    with pytest.raises(ValueError, match="would replace the opening ones"):
+        ledger.closing_balances(spark, tmp_path, f"file://{tmp_path}/")
+    assert ledger.closing_balances(spark, tmp_path, tmp_path / "next").first().available_balance == 70
