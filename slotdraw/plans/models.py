@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -22,11 +23,13 @@ from slotdraw.sources.scratch import store, store_measured
 from slotdraw.sources.tables import small_table
 
 RISK_FEATURES = ["size", "funding", "is_refund", "above_funds", "overruns", "overrun_size"]
-# Cells of the training grid per unit of a feature. The features are flags and logarithms, so the grid is bounded.
-RISK_GRID = 2
 HOLDOUT_EVERY = 5
 SEGMENT_FEATURES = ["log_count", "log_mean", "log_capacity"]
 SEGMENTS = 5
+# The segments have converged when no centre moves by more than this many standard deviations.
+SEGMENT_TOLERANCE = 1e-3
+# A fit that has not converged by then ends with a warning.
+MAX_ITERATIONS = 500
 MIN_TREND_POINTS = 5
 
 
@@ -61,13 +64,19 @@ def _vector(features: Iterable[str]) -> Column:
     return array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
 
 
-def _fit_risk(labelled: DataFrame) -> LogisticRegressionModel:
-    """Rows are counted per cell of a grid over the features, so that only the weighted cells are read many times."""
-    cell = (F.expr(f"rint({name} * {RISK_GRID}) / {RISK_GRID} AS {name}") for name in RISK_FEATURES)
+def _converged(what: str, iterations: int) -> bool:
+    if iterations >= MAX_ITERATIONS:
+        warnings.warn(f"The fit of {what} has not converged in {iterations} iterations.", RuntimeWarning, stacklevel=3)
+    return iterations < MAX_ITERATIONS
+
+
+def _fit_risk(labelled: DataFrame, share: float) -> LogisticRegressionModel:
+    """Fit on this share of the rows, drawn by the hash of their keys."""
+    drawn = labelled.where(F.xxhash64("account_id", "seq") / 2.0**64 + 0.5 <= share)
     # A fixed order keeps the rounding of the fit's sums from depending on how the rows came in.
-    cells = store(labelled.groupBy("label", *cell).count().sortWithinPartitions(*RISK_FEATURES, "label"))
-    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=15, tol=1e-3)
-    return regression.fit(cells.withColumn("features", _vector(RISK_FEATURES)))
+    drawn = drawn.repartition("account_id", "seq").sortWithinPartitions("account_id", "seq")
+    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=MAX_ITERATIONS)
+    return regression.fit(store(drawn.select("label", *RISK_FEATURES)).withColumn("features", _vector(RISK_FEATURES)))
 
 
 def _log_odds(model: LogisticRegressionModel) -> str:
@@ -81,17 +90,19 @@ def _risk(log_odds: str) -> str:
 
 
 def _area_under_curve(labelled: DataFrame, log_odds: str) -> float:
-    """Rows are counted per rounded score first, so that only those counts are sorted."""
-    counts = labelled.groupBy(F.expr(f"rint(({log_odds}) * 100) AS score"), "label").count()
-    return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(counts)
+    scored = labelled.selectExpr(f"{log_odds} AS score", "label")
+    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
 
 
-def failure_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def failure_risk_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, training_rows: int = 1_000_000
+) -> DataFrame:
     """Learn from settled accounts which withdrawals fail, and write every withdrawal's risk to ``scores``.
 
-    Accounts whose id is divisible by 5 are held out. The logistic regression is stored as ``model`` for
-    ``score_failure_risk``, and its holdout area under the ROC curve in ``quality``. With nothing to learn
-    from, no model is stored and every risk is 0.5.
+    Accounts whose id is divisible by 5 are held out. If the others have more than ``training_rows`` withdrawals,
+    a sample of about that many is used. The logistic regression is stored as ``model`` for ``score_failure_risk``;
+    ``quality`` has its area under the ROC curve on the whole holdout, and whether the fit converged. With nothing
+    to learn from, no model is stored and every risk is 0.5.
     """
     settlement = load_settlement(spark, data_dir)
     labelled = settlement.outcomes("seq", *TURN_ORDER, "paid").selectExpr(
@@ -102,18 +113,19 @@ def failure_risk_model(spark: SparkSession, data_dir: str, output_dir: str | Non
         holdout_rows=F.expr("count_if(holdout)"),
         holdout_failures=F.expr("count_if(holdout AND label = 1)"),
     )
-    output, log_odds, auc = OutputFolder(spark, output_dir), "0D", None
+    output, log_odds, auc, converged = OutputFolder(spark, output_dir), "0D", None, None
     with output.commit() as commit:
         if counts["rows"] > counts["holdout_rows"]:
-            model = _fit_risk(rows.where("NOT holdout"))
+            model = _fit_risk(rows.where("NOT holdout"), training_rows / (counts["rows"] - counts["holdout_rows"]))
+            converged = _converged("the failure risk", model.summary.totalIterations)
             model.save(f"{commit.folder}/model")
             log_odds = _log_odds(model)
         scores = "account_id", "seq", "withdraw_order", "label = 1 AS failed", "holdout", _risk(log_odds)
         commit.write("scores", rows.selectExpr(*scores))
         if 0 < counts["holdout_failures"] < counts["holdout_rows"]:
             auc = _area_under_curve(rows.where("holdout"), log_odds)
-        schema = "rows bigint, holdout_rows bigint, holdout_failures bigint, holdout_auc double"
-        commit.write("quality", small_table(spark, [{**counts, "holdout_auc": auc}], schema))
+        schema = "rows bigint, holdout_rows bigint, holdout_failures bigint, holdout_auc double, converged boolean"
+        commit.write("quality", small_table(spark, [{**counts, "holdout_auc": auc, "converged": converged}], schema))
     return output.latest("scores")
 
 
@@ -156,7 +168,9 @@ def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None
         return output.publish("segments", features.withColumn("segment", F.lit(0)))
     scaled = (f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D" for name, (mean, spread) in scaling.items())
     points = features.withColumn("features", _vector(scaled))
-    model = KMeans(k=SEGMENTS, predictionCol="segment", seed=1, maxIter=40, tol=1e-2).fit(points)
+    k_means = KMeans(k=SEGMENTS, predictionCol="segment", seed=1, maxIter=MAX_ITERATIONS, tol=SEGMENT_TOLERANCE)
+    model = k_means.fit(points)
+    _converged("the segments", model.summary.numIter)
     centres = [
         {"segment": segment, "feature": name, "centre": value, "mean": mean, "deviation": deviation}
         for segment, centre in enumerate(model.clusterCenters())

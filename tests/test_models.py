@@ -28,7 +28,8 @@ def test_risk_separates_held_out_failures_and_the_stored_model_scores_alike(spar
     held_out = scored.where("holdout").toPandas()
     auc = area_under_curve(held_out.risk, held_out.failed)
     assert auc > 0.95
-    assert OutputFolder(spark, tmp_path).latest("quality").first().holdout_auc == pytest.approx(auc, abs=0.005)
+    quality = OutputFolder(spark, tmp_path).latest("quality").first()
+    assert quality.converged and quality.holdout_auc == pytest.approx(auc)
     assert_same_rows(models.score_failure_risk(spark, shared.folder, tmp_path), scored.drop("failed", "holdout"))
 
 
@@ -92,3 +93,10 @@ def test_depletion_forecast_is_the_least_squares_line(spark, data):
             funds = positive_funds(account)
             expected[account_id] = len(days), funds, pytest.approx(slope), pytest.approx(float(funds) / slope)
     assert {row[0]: row[1:] for row in models.depletion_forecast(spark, data.folder).collect()} == expected
+
+
+def test_a_fit_on_a_bounded_sample_that_runs_out_of_iterations_says_so(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "MAX_ITERATIONS", 2)
+    with pytest.warns(RuntimeWarning, match="has not converged"):
+        models.failure_risk_model(spark, odd.folder, tmp_path, training_rows=200)
+    assert OutputFolder(spark, tmp_path).latest("quality").first().converged is False
