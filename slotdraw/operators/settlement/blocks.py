@@ -28,6 +28,8 @@ from slotdraw.sources.tables import RecordType, empty_table
 LEG = ["account_id", "leg"]
 # The most blocks of either kind whose numbers one task takes in sequence.
 RELAY_BLOCKS = 16
+# Doubles cannot be forecast, so there one task takes all the numbers of either kind that fit in 128 MB.
+RELAY_DOUBLES = 16_000_000
 # A block of wide rows ends at this size, before it has its full number of rows.
 MAX_BLOCK_BYTES = 32 << 20
 
@@ -73,7 +75,7 @@ def unpacked(blocks: pa.Table) -> tuple[dict[int, Block], dict[int, Block]]:
     return slots, turns
 
 
-def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+def cut_into_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Cut sorted rows into blocks, none of which mixes accounts, or slots with withdrawals."""
     runs = (batch[start:stop] for batch in batches for start, stop in group_bounds(batch, _SIDE))
     for _, of_one_side in groupby(runs, key=lambda run: run.select(_SIDE)[:1].to_pylist()):
@@ -131,6 +133,7 @@ class Blocks:
     def __init__(self, rows: DataFrame, order: Sequence[str], columns: Sequence[Column | str], ranges: int):
         self.spark, self.money = rows.sparkSession, dict(rows.dtypes)["amount"]
         size, sort_key = block_rows(self.spark), [*_SIDE, *order]
+        self._relay = max(1, RELAY_DOUBLES // size) if self.money == "double" else RELAY_BLOCKS
         block_type = RecordType(
             "account_id bigint, of_slots boolean, rows binary, numbers binary, row_count bigint, open_count bigint,"
             f" net {TOTAL_CENTS}, own_peak {TOTAL_CENTS},"
@@ -138,7 +141,7 @@ class Blocks:
         )
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _cut(batches, size):
+            for block in cut_into_blocks(batches, size):
                 yield from block_type.table([_packed(block)]).to_batches()
 
         sides = rows.selectExpr("*", f"kind != {WITHDRAWAL} AS of_slots")
@@ -167,8 +170,8 @@ class Blocks:
         places = fronts.select(*LEG, "slot_block", "turn_block")
         distance = "block - IF(of_slots, slot_block, turn_block)"
         blocks = lookup(self.index, places, ["account_id"])
-        near = self._with_numbers(blocks.where(f"{distance} BETWEEN 0 AND {RELAY_BLOCKS - 1}"))
-        far = blocks.where(f"{distance} BETWEEN {RELAY_BLOCKS} AND {RELAY_BLOCKS + horizon}")
+        near = self._with_numbers(blocks.where(f"{distance} BETWEEN 0 AND {self._relay - 1}"))
+        far = blocks.where(f"{distance} BETWEEN {self._relay} AND {self._relay + horizon}")
         return near.unionByName(far, allowMissingColumns=True)
 
     def of_legs(self, legs: DataFrame, *contents: str) -> DataFrame:
@@ -204,7 +207,7 @@ class Blocks:
             return reach_type.table(found)
 
         log, handed = ScratchLog(self.spark), empty_table(self.spark, reach_type.schema)
-        for skipped in range(0, last_block, RELAY_BLOCKS):
-            wanted = self.index.where(f"of_slots AND blocks_after - {skipped} BETWEEN 0 AND {RELAY_BLOCKS - 1}")
+        for skipped in range(0, last_block, self._relay):
+            wanted = self.index.where(f"of_slots AND blocks_after - {skipped} BETWEEN 0 AND {self._relay - 1}")
             handed = log.add(cogroup(self._with_numbers(wanted), handed, ["account_id"], hand_back, reach_type.schema))
         return log.read() if last_block else handed

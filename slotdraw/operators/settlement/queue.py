@@ -1,63 +1,144 @@
-"""The all-or-nothing rule for a queue that gains slots between withdrawals. Amounts are cents."""
+"""The all-or-nothing rule for a queue whose slots change between withdrawals. Amounts are cents.
+
+A hot account does not fit in a task, so a ``StoredRun`` may stand in for any stretch of its slots or events. A step
+that needs the rows of a run which is not at hand raises ``NotAtHand`` before it changes anything.
+"""
 
 from __future__ import annotations
 
-from bisect import insort
+from bisect import bisect_right
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
+
+# A row is a pair: a tuple that identifies and orders it, and a slot's value or an event's amount.
+Row = tuple[tuple, int]
+
+
+class NotAtHand(Exception):
+    """Its argument is the ``StoredRun`` whose rows are needed."""
+
+
+class StoredRun:
+    """What is known of consecutive rows without reading them."""
+
+    def __init__(self, rows: list[Row], part: int, room: int):
+        numbers = [number for _, number in rows]
+        self.first, self.last, self.smallest, self.total = rows[0][0], rows[-1][0], min(numbers), sum(numbers)
+        self.peak = max(accumulate(numbers))  # no running total is higher
+        self.parts = [part]  # where the rows are stored
+        self.added: list[Row] = []  # slots that have since been put between them
+        self.room = room  # how many more may be
+        self.read: Callable[[list[int]], list[Row]] | None = None
+
+    def rows(self) -> list[Row]:
+        if self.read is None:
+            raise NotAtHand(self)
+        rows = self.read(self.parts) + self.added
+        return sorted(rows) if self.added or len(self.parts) > 1 else rows
+
+
+def taken(entries: deque[Row | StoredRun], unopened: Callable[[StoredRun], bool] = lambda run: False) -> Iterator:
+    """Use up rows from the front. One goes only when the next is asked for, so a step that fails meets it again."""
+    while entries:
+        if type(entry := entries[0]) is tuple or unopened(entry):
+            yield entry
+            entries.popleft()
+        else:
+            rows = entry.rows()
+            entries.popleft()
+            entries.extendleft(reversed(rows))
+
+
+def _first_slot(entry: Row | StoredRun) -> tuple:
+    return entry[0] if type(entry) is tuple else entry.first
+
+
+def _total_and_peak(entry: Row | StoredRun) -> tuple[int, int]:
+    return (entry[1], entry[1]) if type(entry) is tuple else (entry.total, entry.peak)
 
 
 class SlotQueue:
-    """One account's open slots. A slot is its index in ``values``, and lower indexes are drawn first."""
+    """One account's open slots in drawing order, and their total, ``funds``."""
 
-    def __init__(self, values: list[int]):
-        self.values = values
-        self.funds = 0
-        self._slots: list[int] = []
+    def __init__(self, slots: Iterable[Row | StoredRun]):
+        self._entries, self._head = list(slots), 0
+        # No amount above the bound can be paid. It is tightened whenever a refusal has scanned the queue.
+        self.funds = self._bound = 0
+        for total, peak in map(_total_and_peak, self._entries):
+            self.funds, self._bound = self.funds + total, max(self._bound, self.funds + peak)
+        self._emptied: deque[Row | StoredRun] = deque()
+        self._last_walked: Row | None = None
+
+    def contents(self) -> list:
+        """The sequences in which the queue holds rows."""
+        del self._entries[: self._head]
         self._head = 0
-        # No amount above this can be paid. It is tightened whenever a refusal has scanned the queue.
-        self._bound = 0
-        self._rest: int | None = None
-        self._rest_bound = 0
-        self.walked: set[int] = set()
-
-    def add(self, slot: int) -> None:
-        self._insert(slot, self.values[slot], max(self.values[slot], 0))
-
-    def add_rest(self, slot: int, total: int, positive_total: int) -> None:
-        """Let ``slot`` stand for later slots that are not at hand, given their total and that of the positive ones."""
-        self._rest = slot
-        self._insert(slot, total, positive_total)
-
-    def _insert(self, slot: int, total: int, positive_total: int) -> None:
-        insort(self._slots, slot, lo=self._head)
-        self.funds += total
-        self._bound = max(self._bound, 0) + positive_total
-        if self._rest is not None and slot >= self._rest:
-            self._rest_bound += positive_total
-
-    def withdraw(self, amount: int) -> bool | None:
-        """Pay ``amount`` or refuse it. None, and no change, if that depends on the slots that are not at hand."""
-        if self._head == len(self._slots):
+        return [self._entries, self._emptied]
+
+    def _open(self, place: int) -> None:
+        self._entries[place : place + 1] = self._entries[place].rows()
+
+    def put(self, slot: tuple, value: int | None, is_new: bool) -> None:
+        """Open a slot at ``value``, or close it with None. A slot that ``is_new`` need not be looked for."""
+        place = bisect_right(self._entries, slot, self._head, key=_first_slot)
+        before, old = self._entries[place - 1] if place > self._head else ((), 0), 0
+        if type(before) is tuple or slot > before.last:
+            replaces = type(before) is tuple and before[0] == slot
+            old = before[1] if replaces else 0
+            self._entries[place - replaces : place] = [] if value is None else [(slot, value)]
+        elif is_new and value is not None and before.room:
+            before.added.append((slot, value))
+            before.total, before.peak = before.total + value, max(before.peak, 0) + max(value, 0)
+            before.room -= 1
+        else:
+            self._open(place - 1)
+            return self.put(slot, value, is_new)
+        self.funds += (value or 0) - old
+        self._bound = max(self._bound, 0) + max((value or 0) - old, 0)
+
+    def may_pay(self, amount: int) -> bool:
+        return amount <= (self._bound if self._head < len(self._entries) else 0)
+
+    def withdraw(self, amount: int) -> bool:
+        """Pay ``amount`` or refuse it."""
+        if self._head == len(self._entries):
             return amount <= 0
         if amount > self._bound:
             return False
-        total, best = 0, None
-        for place in range(self._head, len(self._slots)):
-            slot = self._slots[place]
-            total += self._rest_bound if slot == self._rest else self.values[slot]
-            if total >= amount:
-                return None if slot == self._rest else self._pay(amount, place, total - amount)
-            best = total if best is None else max(best, total)
-            if slot == self._rest:
-                break
+        place, passed, best = self._head, 0, None
+        while place < len(self._entries):
+            total, peak = _total_and_peak(self._entries[place])
+            if passed + peak < amount:
+                best = passed + peak if best is None else max(best, passed + peak)
+                place, passed = place + 1, passed + total
+            elif type(self._entries[place]) is tuple:
+                self._pay(amount, place, passed + total - amount)
+                return True
+            else:
+                self._open(place)
         self._bound = best
         return False
 
-    def _pay(self, amount: int, last: int, left: int) -> bool:
-        for slot in self._slots[self._head : last + 1]:
-            self.values[slot] = 0
-            self.walked.add(slot)
-        self.values[self._slots[last]] = left
+    def _pay(self, amount: int, last: int, left: int) -> None:
+        self._emptied.clear()
+        self._emptied += self._entries[self._head : last]
+        self._last_walked = self._entries[last] = self._entries[last][0], left
         self._head = last if left else last + 1
         self.funds -= amount
         self._bound -= amount
-        return True
+
+    def walked(self) -> Iterator[Row]:
+        """The slots that the last payment walked, with what is left in them. Each is given only once."""
+        for slot, _ in taken(self._emptied):
+            yield slot, 0
+        if last := self._last_walked:
+            self._last_walked = None
+            yield last
+
+    def discard_before(self, slot: tuple) -> None:
+        while self._head < len(self._entries) and _first_slot(entry := self._entries[self._head]) < slot:
+            if type(entry) is tuple:
+                self._head, self.funds, self._bound = self._head + 1, self.funds - entry[1], self._bound - entry[1]
+            else:
+                self._open(self._head)

@@ -1,30 +1,50 @@
-"""Running refused withdrawals again after each day on which their account receives new slots.
-
-An ordinary account goes through all its days in one task. Hot accounts take one ``Settlement`` per day.
-"""
+"""Running refused withdrawals again after each day on which their account receives new slots."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from slotdraw.operators.groups import Groups, SplitGroups, hot_accounts
-from slotdraw.operators.joins import with_key_in, without_key_in
-from slotdraw.operators.settlement.engine import SLOT_ORDER, TURN_ORDER, Settlement
-from slotdraw.operators.settlement.journal import OPEN_SLOT, WITHDRAWAL, balance_or_amount, in_one_table
-from slotdraw.operators.settlement.queue import SlotQueue
-from slotdraw.operators.sorted_groups import group_bounds, map_sorted_groups
-from slotdraw.sources.scratch import store, store_measured
 
-_ACCOUNT = ["account_id"]
-_RESULT = {**dict.fromkeys(["account_id", "seq", *TURN_ORDER, "retries"], "bigint"), "paid_on": "date"}
-# Inside a task, the day of a slot that exists from the start, and of a withdrawal that is never paid.
-_NO_DAY = -(2**31)
+from slotdraw.operators.settlement.queue import Row, StoredRun, taken
+from slotdraw.operators.settlement.replay import Replay, replay
+
+# The day given to withdrawals, so that they come before all top-ups.
+_FIRST_RUN = -(2**31)
+
+
+class _Retries(Replay):
+    RESULT = "seq bigint, withdraw_order bigint, amount bigint, retries bigint, paid_on date"
+
+    def __init__(self, slots: Iterable[Row | StoredRun], events: Iterable[Row | StoredRun]):
+        super().__init__(slots, events)
+        self.due, self.waiting = deque(), deque()
+        self.day, self.turns, self.retries = _FIRST_RUN, 0, 0
+
+    def run(self) -> Iterator[tuple]:
+        for (day, order, is_open), number in taken(self.events):
+            if day == _FIRST_RUN:
+                if not self.slots.withdraw(number):
+                    self.waiting.append(((self.turns + 1, order), number))
+                self.turns += 1
+                continue
+            if day != self.day:
+                yield from self._rerun()
+                self.due, self.waiting, self.day, self.retries = self.waiting, self.due, day, self.retries + 1
+            if is_open:
+                self.slots.put((order, number), number, is_new=True)
+        yield from self._rerun()
+        for turn, amount in taken(self.waiting):
+            yield *turn, amount, self.retries, None
+
+    def _rerun(self) -> Iterator[tuple]:
+        """Try the withdrawals that are due. A stored run whose smallest one is out of reach is not even read."""
+        for entry in taken(self.due, unopened=lambda run: not self.slots.may_pay(run.smallest)):
+            if type(entry) is tuple and self.slots.withdraw(entry[1]):
+                yield *entry[0], entry[1], self.retries, self.day
+            else:
+                self.waiting.append(entry)
 
 
 def retry_after_topups(slots: DataFrame, withdrawals: DataFrame, topups: DataFrame) -> DataFrame:
@@ -32,78 +52,7 @@ def retry_after_topups(slots: DataFrame, withdrawals: DataFrame, topups: DataFra
 
     ``topups`` are further slots, each with the ``day`` on which it arrives and a key that no other slot has.
     """
-    columns = ["account_id", *SLOT_ORDER, "open"]
-    inputs = slots.select(*columns), withdrawals.select("account_id", *TURN_ORDER), topups.select(*columns, "day")
-
-    def retry(groups: Groups, *frames: DataFrame) -> DataFrame:
-        return _day_by_day(*frames) if isinstance(groups, SplitGroups) else _in_one_task(*frames)
-
-    return hot_accounts(*inputs).apply(retry, *inputs)
-
-
-def _retry_account(rows: range, kinds: list[int], numbers: list[int], days: list[int]) -> Iterator[tuple]:
-    """For each withdrawal that fails at first: its row, its turn, its retries and the day it is paid."""
-    turns = [row for row in rows if kinds[row] == WITHDRAWAL]
-    arriving = defaultdict(list)
-    for row in rows[: len(rows) - len(turns)]:
-        arriving[days[row]] += [row] if kinds[row] == OPEN_SLOT else []
-    queue, waiting, topup_days = SlotQueue(numbers), turns, sorted(arriving.keys() - {_NO_DAY})
-    for retries, day in enumerate([_NO_DAY, *topup_days]):
-        for slot in arriving[day]:
-            queue.add(slot)
-        tried, waiting = waiting, []
-        for turn in tried:
-            if not queue.withdraw(numbers[turn]):
-                waiting.append(turn)
-            elif retries:
-                yield turn, turn - turns[0] + 1, retries, day
-    for turn in waiting:
-        yield turn, turn - turns[0] + 1, len(topup_days), _NO_DAY
-
-
-def _retry_accounts(table: pa.Table) -> pa.Table:
-    columns = table["kind"], table["number"], table["day"].cast(pa.int32()).fill_null(_NO_DAY)
-    kinds, numbers, days = (column.to_numpy().tolist() for column in columns)
-    accounts = (_retry_account(range(*bounds), kinds, numbers, days) for bounds in group_bounds(table, _ACCOUNT))
-    failed = np.array([each for account in accounts for each in account], np.int64).reshape(-1, 4)
-    rows, seq, retries, paid_on = failed.T.copy()
-    taken = {name: table[name].take(rows) for name in ("account_id", "withdraw_order", "number")}
-    paid_on = pa.array(paid_on.astype(np.int32), pa.date32(), mask=paid_on == _NO_DAY)
-    return pa.table({**taken, "amount": taken["number"], "seq": seq, "retries": retries, "paid_on": paid_on})
-
-
-def _in_one_task(slots: DataFrame, withdrawals: DataFrame, topups: DataFrame) -> DataFrame:
-    rows = in_one_table(slots.unionByName(topups, allowMissingColumns=True), withdrawals)
-    inputs = ["kind", balance_or_amount(), "withdraw_order", "day"]
-    return map_sorted_groups(rows, _ACCOUNT, [*TURN_ORDER, *SLOT_ORDER], _retry_accounts, inputs, _RESULT)
-
-
-def _day_by_day(slots: DataFrame, withdrawals: DataFrame, topups: DataFrame) -> DataFrame:
-    """The state between two days is one stored table: the open slots, and every withdrawal that failed at first."""
-    topups, measured = store_measured(topups, days=F.collect_set("day"))
-    still_open = F.expr("open AND (value_after > 0 OR NOT walked)")
-    first_run = Settlement(slots, withdrawals).journal(
-        ["seq", *TURN_ORDER, "paid"], ["balance_order", "balance", "open", "value_after", "walked"]
-    )
-    state = first_run.where(~F.col("paid") | still_open).selectExpr(
-        *("account_id", "seq AS turn", *TURN_ORDER, "0L AS retries", "CAST(NULL AS date) AS paid_on"),
-        *("balance_order", "balance AS opening", "value_after AS balance"),
-    )
-    for day in sorted(measured["days"]):
-        state, added = store(state), topups.where(F.col("day") == day)
-        is_slot, is_waiting = F.isnull("turn"), F.col("turn").isNotNull() & F.isnull("paid_on")
-        waiting = state.where(is_waiting).select("account_id", "turn", *TURN_ORDER, "retries")
-        slots = state.where(is_slot).selectExpr("account_id", "balance_order", "opening", "balance", "true AS open")
-        slots = slots.unionByName(added.withColumn("opening", F.col("balance")).drop("day"))
-        # Of slots that began as copies of each other, the one that has been drawn on stays first.
-        slots = slots.withColumn("untouched", F.col("balance") == F.col("opening"))
-        orders = {"slot_order": ["balance_order", "opening", "untouched"], "turn_order": ["turn"]}
-        rerun = Settlement(slots, with_key_in(waiting, added, _ACCOUNT), **orders).journal(
-            [*waiting.columns[1:], "last_step", "paid"], ["balance_order", "opening", "open", "value_after", "walked"]
-        )
-        rerun = rerun.where(F.col("last_step") | still_open).withColumns(
-            {"retries": F.col("retries") + 1, "paid_on": F.when(F.col("paid"), day), "balance": F.col("value_after")}
-        )
-        not_rerun = without_key_in(state.where(is_waiting), added, _ACCOUNT)
-        state = rerun.select(state.columns).unionByName(not_rerun).unionByName(state.where("paid_on IS NOT NULL"))
-    return state.where("turn IS NOT NULL").withColumnRenamed("turn", "seq").select(*_RESULT)
+    events = topups.selectExpr("account_id", "unix_date(day) AS day", "balance_order", "open", "balance")
+    events = events.union(withdrawals.selectExpr("account_id", str(_FIRST_RUN), "withdraw_order", "false", "amount"))
+    queue = slots.where("open").selectExpr("account_id", "balance_order", "balance AS opening", "balance")
+    return replay(_Retries, queue, events)

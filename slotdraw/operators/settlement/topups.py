@@ -1,159 +1,70 @@
-"""Settling withdrawals in arrival order while top-ups add slots between them.
-
-A top-up may land anywhere in the drawing order, so an account's events have to be taken one after another.
-An ordinary account is done in one task. A hot account is done in waves of one block of events against the
-first block of its open slots; a withdrawal that needs more slots than that goes to ``Settlement``.
-"""
+"""Settling withdrawals while top-ups add slots, and corrections overwrite them, in between."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import TOTAL_CENTS, arrow_totals, sum_cents, summable
-from slotdraw.operators.groups import Groups, SplitGroups, hot_accounts, max_group_rows
-from slotdraw.operators.joins import lookup, with_key_in, without_key_in
-from slotdraw.operators.settlement.engine import Settlement
-from slotdraw.operators.settlement.journal import CLOSED_SLOT, OPEN_SLOT, WITHDRAWAL, in_one_table
-from slotdraw.operators.settlement.queue import SlotQueue
-from slotdraw.operators.sorted_groups import group_bounds, map_sorted_groups
-from slotdraw.sources.scratch import ScratchLog, broadcast_if_small, store, store_measured
-
-# A top-up counts for the withdrawals received at the same instant, because slot kinds sort first.
-_EVENT_ORDER = ["received_at", "kind", "delivery_id"]
-_ACCOUNT = ["account_id"]
-# One more kind of row: it stands for the slots beyond the first block, whose totals it holds in ``rest``.
-_REST = -1
-_OUTCOME_TYPES = {"paid": "boolean", "funds_left": TOTAL_CENTS}
-
-
-def settle_with_topups(
-    slots: DataFrame, topups: DataFrame, withdrawals: DataFrame, slot_order: Sequence[str]
-) -> DataFrame:
-    """Settle ``withdrawals`` against ``slots``, which exist from the start, and ``topups``, which arrive in between.
-
-    Top-ups are slots too, and all are unique in ``slot_order``. Top-ups and withdrawals have ``received_at``
-    and ``delivery_id``. The result has one row per withdrawal, with ``paid`` and ``funds_left``, and one per
-    slot that was added or drawn on, with its final ``balance`` and ``open``.
-    """
-
-    def settle(groups: Groups, rows: DataFrame) -> DataFrame:
-        if isinstance(groups, SplitGroups):
-            return _in_waves(groups, rows, slot_order)
-        return _in_one_task(rows, slot_order)
-
-    rows = in_one_table(slots.unionByName(topups, allowMissingColumns=True), withdrawals)
-    rows = rows.withColumn("changed", F.col("received_at").isNotNull())
-    settled = hot_accounts(rows).apply(settle, rows).where("changed")
-    is_open = F.when(F.col("kind") != WITHDRAWAL, F.col("kind") == OPEN_SLOT)
-    return settled.withColumn("open", is_open).drop("kind", "changed")
+from slotdraw.functions.money import TOTAL_CENTS
+from slotdraw.operators.settlement.queue import taken
+from slotdraw.operators.settlement.replay import Replay, replay
+from slotdraw.sources.scratch import store
 
+# Slots that share a key keep their places, smaller opening value first, however their values move.
+LIVE_SLOT_ORDER = ("balance_order", "opening", "slot_id")
+# The kinds of events, in the order in which those of one time take effect.
+TOPUP, CORRECTION, WITHDRAWAL = range(3)
 
-def _replay(table: pa.Table) -> pa.Table:
-    """Take the events of whole accounts in turn. Rows come in slot order, so a row's index ranks its slot."""
-    sort_keys = [(name, "ascending") for name in _ACCOUNT + _EVENT_ORDER]
-    in_turn = pc.sort_indices(table, sort_keys, null_placement="at_start").to_numpy().tolist()
-    kinds = table["kind"].to_numpy().tolist()
-    numbers = pc.coalesce(table["balance"], table["amount"], 0).to_numpy().tolist()
-    decided, paid, funds_left = (np.zeros(len(table), dtype) for dtype in (bool, bool, object))
-    walked = np.zeros(len(table), bool)
-    for start, stop in group_bounds(table, _ACCOUNT):
-        queue = SlotQueue(numbers)
-        for row in in_turn[start:stop]:
-            if kinds[row] == OPEN_SLOT:
-                queue.add(row)
-            elif kinds[row] == WITHDRAWAL:
-                outcome = queue.withdraw(numbers[row])
-                if outcome is None:
-                    break
-                decided[row], paid[row], funds_left[row] = True, outcome, queue.funds
-            elif kinds[row] == _REST:
-                queue.add_rest(row, *map(int, table["rest"][row].as_py()))
-        walked[list(queue.walked)] = True
-    values = np.array(numbers)
-    results = {
-        "kind": pc.if_else(walked & (values == 0), pa.scalar(CLOSED_SLOT, pa.int32()), table["kind"]),
-        "balance": pc.if_else(walked, values, table["balance"]),
-        "changed": pc.or_(walked, table["changed"]),
-        "paid": pa.array(paid, mask=~decided),
-        "funds_left": arrow_totals(summable(funds_left)),
-    }
-    return pa.table({name: table[name] for name in table.column_names} | results)
 
-
-def _in_one_task(rows: DataFrame, slot_order: Sequence[str]) -> DataFrame:
-    inputs = [name for name in rows.columns if name != "account_id"]
-    outputs = {name: kind for name, kind in rows.dtypes if name != "rest"} | _OUTCOME_TYPES
-    return map_sorted_groups(rows, _ACCOUNT, slot_order, _replay, inputs, outputs)
-
-
-def _front_and_rest(
-    groups: SplitGroups, slots: DataFrame, slot_order: Sequence[str], size: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each account's first ``size`` slots followed by one row that sums up the others; and those others."""
-    queue = groups.number(slots, slot_order, "queue_no")
-    front, rest = queue.where(F.col("queue_no") <= size), queue.where(F.col("queue_no") > size)
-    summary = rest.groupBy("account_id").agg(
-        *(F.min_by(name, "queue_no").alias(name) for name in slot_order),
-        F.array(sum_cents("balance"), sum_cents("balance", where="balance > 0")).alias("rest"),
-        F.lit(_REST).alias("kind"),
-    )
-    return front.drop("queue_no").unionByName(summary, allowMissingColumns=True), rest.drop("queue_no")
-
-
-def _settle_deep(slots: DataFrame, withdrawals: DataFrame, slot_order: Sequence[str]) -> DataFrame:
-    """Settle one withdrawal per account against all its open slots. Returns slots and withdrawals, updated."""
-    concerned = store(with_key_in(slots, withdrawals, _ACCOUNT))
-    settlement = Settlement(
-        concerned.select("account_id", *slot_order, "balance", F.lit(True).alias("open"), F.struct("*").alias("row")),
-        withdrawals.select("account_id", "amount", F.struct("*").alias("row")),
-        slot_order=slot_order,
-        turn_order=["amount"],
+class _LiveSlots(Replay):
+    RESULT = (
+        f"step bigint, time bigint, kind int, moved {TOTAL_CENTS}, funds_left {TOTAL_CENTS}, withdraw_order bigint,"
+        " amount bigint, paid boolean, balance_order bigint, opening bigint, slot_id bigint, value_after bigint"
     )
-    journal = settlement.journal(["row", "last_step", *_OUTCOME_TYPES], ["row", "value_after", "walked"])
-    walked = F.col("walked").eqNullSafe(True)
-    updates = {
-        "kind": F.when(walked & (F.col("value_after") == 0), CLOSED_SLOT).otherwise(F.col("row.kind")),
-        "balance": F.col("value_after"),
-        "changed": walked | F.col("row.changed"),
-        **{name: F.col(name) for name in _OUTCOME_TYPES},
-    }
-    columns = (updates.get(name, F.col(f"row.{name}")).alias(name) for name in slots.columns)
-    updated = journal.where("last_step IS NOT FALSE").select(*columns)
-    return store(updated).unionByName(without_key_in(slots, withdrawals, _ACCOUNT))
+    step = 0
+
+    def run(self) -> Iterator[dict]:
+        for (time, kind, _, order, opening, slot_id, is_open), number in taken(self.events):
+            yield from self._walked()
+            funds = self.slots.funds
+            if kind == WITHDRAWAL:
+                row = {"withdraw_order": order, "amount": number, "paid": self.slots.withdraw(number)}
+            else:
+                row = dict(zip(LIVE_SLOT_ORDER, (order, opening, slot_id)))
+                if is_open or kind == CORRECTION:
+                    self.slots.put((order, opening, slot_id), number if is_open else None, is_new=kind == TOPUP)
+            self.step, left = self.step + 1, self.slots.funds
+            yield row | {"step": self.step, "time": time, "kind": kind, "moved": left - funds, "funds_left": left}
+        yield from self._walked()
+
+    def _walked(self) -> Iterator[dict]:
+        for slot, value in self.slots.walked():
+            yield dict(zip(LIVE_SLOT_ORDER, slot), step=self.step, value_after=value)
+
+
+class LiveSettlement(NamedTuple):
+    """``events`` has a row per event with its ``step`` in the account, ``time``, ``kind``, what it ``moved`` into the
+    open slots and the ``funds_left`` in them; for a withdrawal also ``withdraw_order``, ``amount`` and ``paid``.
+    ``walked`` has a row per slot that a withdrawal was the last to touch, with its ``value_after``.
+    """
 
+    events: DataFrame
+    walked: DataFrame
 
-def _in_waves(groups: SplitGroups, rows: DataFrame, slot_order: Sequence[str]) -> DataFrame:
-    # A task gets one block of events and one of slots, which together make up the most that it may hold.
-    size, turn = max(1, max_group_rows(rows.sparkSession) // 2), F.col("turn")
-    is_open, undecided = F.col("kind") == OPEN_SLOT, (F.col("kind") == WITHDRAWAL) & F.isnull("paid")
-    events = groups.number(rows.where("received_at IS NOT NULL"), _EVENT_ORDER, "turn")
-    slots, due = rows.where(is_open & F.isnull("received_at")), events.where(turn <= size)
-    finished = ScratchLog(rows.sparkSession)
-    while True:
-        front, rest = _front_and_rest(groups, slots, slot_order, size)
-        tried = _in_one_task(front.unionByName(due, allowMissingColumns=True), slot_order)
-        tried = store(tried.where(F.col("kind") != _REST))
 
-        # An account gets as far as its first undecided withdrawal, or else to the end of the block.
-        stops = tried.groupBy("account_id").agg(F.min(F.when(undecided, turn)).alias("stop"), F.max(turn).alias("end"))
-        stops, measured = store_measured(stops, stopped=F.count("stop"))
-        done = broadcast_if_small(stops.select("account_id", F.coalesce("stop", "end").alias("done")), measured["rows"])
-        reached = lookup(tried, done, _ACCOUNT).where(turn.isNull() | (turn <= F.col("done"))).drop("done")
-        state = reached.where(~undecided).unionByName(rest, allowMissingColumns=True)
-        if measured["stopped"]:
-            deep = _settle_deep(state.where(is_open), reached.where(undecided), slot_order)
-            state = state.where(~is_open).unionByName(deep)
+def settle_live(slots: DataFrame, writes: DataFrame, withdrawals: DataFrame, turn: str) -> LiveSettlement:
+    """Take ``writes`` and ``withdrawals`` in order of ``time``, a whole number, starting from ``slots``.
 
-        due = lookup(events, done, _ACCOUNT).where((turn - F.col("done")).between(1, size)).drop("done")
-        if due.isEmpty():
-            finished.add(state)
-            return finished.read().drop("turn")
-        finished.add(state.where(~is_open))
-        # Top-ups that are still open have become slots like the others.
-        slots = state.where(is_open).drop("turn", "received_at", "delivery_id", *_OUTCOME_TYPES)
+    Slots are unique in ``LIVE_SLOT_ORDER`` and have ``balance`` and ``open``. So has a write, whose ``kind`` says
+    whether it adds that slot or overwrites it. Withdrawals of one time go by their column ``turn``.
+    """
+    slot = ["account_id", *LIVE_SLOT_ORDER]
+    writes = writes.selectExpr("account_id", "time", "kind", "0 AS turn", *LIVE_SLOT_ORDER, "open", "balance")
+    as_writes = "account_id", "time", str(WITHDRAWAL), turn, "withdraw_order", "0", "0", "false", "amount"
+    events = writes.union(withdrawals.selectExpr(*as_writes))
+    rows = store(replay(_LiveSlots, slots.where("open").select(*slot, "balance"), events))
+    touched = rows.where("slot_id IS NOT NULL").groupBy(*slot).agg(F.max_by("value_after", "step").alias("value_after"))
+    return LiveSettlement(rows.where("kind IS NOT NULL"), touched.where("value_after IS NOT NULL"))

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -107,13 +108,20 @@ class OutputFolder:
         holders = (commit for commit in commits if self.holds(commit, name))
         return next((self._table_location(commit, name) for commit in holders), None)
 
+    def locations_since(self, name: str, other: str) -> list[str]:
+        """Where the commits after the last one that wrote ``other`` put ``name``."""
+        later = takewhile(lambda commit: not self.holds(commit, other), reversed(self.commits))
+        return [self._table_location(commit, name) for commit in later if self.holds(commit, name)]
+
+    def partitions(self, commit: str, name: str) -> dict[str, str]:
+        """The location of each partition that a commit wrote of a table, by its value."""
+        entries = self._filesystem.globStatus(self._path(f"{self._table_location(commit, name)}/*=*")) or []
+        return {location.rpartition("=")[2]: location for location in (entry.getPath().toString() for entry in entries)}
+
     def _read(self, name: str, location: str, **options) -> DataFrame:
         reader = self.spark.read.options(**options)
         return (reader.schema(self._schemas[name]) if name in self._schemas else reader).parquet(location)
 
-    def at(self, commit: str, name: str) -> DataFrame:
-        return self._read(name, self._table_location(commit, name))
-
     def latest(self, name: str) -> DataFrame:
         """A table that each commit replaces."""
         location = self.latest_location(name)

@@ -9,12 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotdraw.operators.joins import with_key_in, without_key_in
 from slotdraw.operators.merges import ARRIVAL_ORDER
 from slotdraw.operators.validation import skip_reason
 from slotdraw.schemas import Table
 from slotdraw.sources.outputs import Commit
-from slotdraw.streaming.job import StreamJob
+from slotdraw.sources.scratch import store
+from slotdraw.streaming.job import HoldingJob
 
 NO_SLACK = timedelta(0)
 
@@ -45,13 +45,13 @@ def new_first_deliveries(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return news.selectExpr(*keys, "first.*", "first_seen < last_seen AS replaces").drop("batch_time")
 
 
-class FeedJob(StreamJob):
+class FeedJob(HoldingJob):
     """A job that acts on each request of a feed once and for good.
 
-    A request waits in the table ``waiting`` until the feed's clock is past its due time by ``slack``. The
-    result is then the same however the feed is cut, as long as no micro-batch brings a delivery that was
-    received more than ``slack`` before one already seen. Beyond that a new request is acted on late, and
-    an earlier delivery of a request already acted on joins the skipped ones in ``quarantine``, as ``overtaken``.
+    A backlog may come in any order. While more input may follow, a request also waits until the feed's clock is
+    past its due time by ``slack``, so live deliveries may be out of order by that much. Beyond that, or after
+    the input was taken to have ended, a new request is acted on late, and an earlier delivery of a request
+    already acted on joins the skipped ones in ``quarantine``, as ``overtaken``.
     """
 
     def __init__(self, feed: DataFrame, keys: Sequence[str], output_dir: str | None, slack: timedelta):
@@ -66,27 +66,22 @@ class FeedJob(StreamJob):
         return F.unix_micros("received_at")
 
     @abstractmethod
-    def _release(self, commit: Commit, requests: DataFrame) -> None:
+    def _act_on(self, commit: Commit, requests: DataFrame) -> None:
         """Act on the requests that have become due."""
 
-    def _has_waiting_rows(self) -> bool:
-        return not self.output.latest("waiting").isEmpty()
-
-    def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
-        skipped, valid = batch.where("reason IS NOT NULL").drop("replaces"), batch.where("reason IS NULL")
-        requests, earlier = (valid.where(kind).drop("reason", "replaces") for kind in ("NOT replaces", "replaces"))
-        if self.output.latest_location("waiting"):
-            waiting = self.output.latest("waiting")
-            if not earlier.isEmpty():
-                overtaken = without_key_in(earlier, waiting, self._keys)
-                skipped = skipped.unionByName(overtaken.selectExpr("*", "'overtaken' AS reason"))
-                replacements = with_key_in(earlier, waiting, self._keys)
-                waiting = without_key_in(waiting, earlier, self._keys).unionByName(replacements)
-            requests = requests.unionByName(waiting)
-        due = F.lit(True)
+    def _release(self, commit: Commit, held: DataFrame, ended: bool) -> DataFrame:
+        if not held.where("replaces").isEmpty():
+            # If all held deliveries of a key replace another, that other one has been acted on.
+            first = F.min_by(F.struct(*held.columns), F.struct(*ARRIVAL_ORDER)).alias("first")
+            by_key = held.where("reason IS NULL").groupBy(*self._keys)
+            by_key = by_key.agg(first, F.every("replaces").alias("overtaken"))
+            judged = {"reason": F.when(F.col("overtaken"), "overtaken"), "replaces": F.lit(False)}
+            firsts = by_key.select("first.*", "overtaken").withColumns(judged).drop("overtaken")
+            held = store(held.where("reason IS NOT NULL").unionByName(firsts))
+        requests, due = held.where("reason IS NULL"), F.lit(True)
         if not ended:
             clock = F.lit(requests.agg(self._clock()).first()[0])
             due = (self._due_at() + micros(self._slack) < clock).eqNullSafe(True)
-        commit.write("quarantine", skipped)
-        commit.write("waiting", requests.where(~due))
-        self._release(commit, requests.where(due))
+        commit.write("quarantine", held.where("reason IS NOT NULL").drop("replaces"))
+        self._act_on(commit, requests.where(due).drop("reason", "replaces"))
+        return requests.where(~due)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from slotdraw.sources.outputs import Commit, OutputFolder
 from slotdraw.sources.scratch import new_folder, temporary_scratch
 from slotdraw.sources.tables import empty_table
+from slotdraw.streaming.state import opening_label
 
 
 class StreamJob(ABC):
-    """Applies each micro-batch of ``stream`` as one commit, which holds its results and its state together.
+    """Applies each micro-batch of ``stream`` in commits that hold its results and its state together.
 
     A micro-batch that Spark repeats after a stop is either committed already, and skipped, or left no trace,
     and is applied to the same state again. Build the job anew with the same ``output_dir`` to resume it.
@@ -26,54 +27,106 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="5 minutes"``."""
-        if not self.output.commits:
-            with temporary_scratch(self.spark), self.output.commit("opening") as commit:
-                self._open(commit)
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._on_batch)
-        writer = writer.option("checkpointLocation", f"{self.output.location}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        return self._query(self._on_batch, **trigger)
 
     def catch_up(self) -> None:
         """Process all input that has arrived, then stop. More may follow."""
-        self.start(availableNow=True).awaitTermination()
+        self._query(self._on_batch, availableNow=True).awaitTermination()
 
     def finish(self) -> DataFrame:
         """Process all input, take it as ended so that nothing is left waiting, and return the result."""
         self.catch_up()
-        if len(self.output.commits) == 1 or self._has_waiting_rows():
-            with temporary_scratch(self.spark), self.output.commit("end") as commit:
-                self._apply(commit, self._before_landing(empty_table(self.spark, self.stream.schema)), ended=True)
         return self.result()
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as of the last commit."""
 
+    def _query(self, on_batch: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
+        if not self.output.commits:
+            with temporary_scratch(self.spark), self.output.commit(opening_label(self.output)) as commit:
+                self._open(commit)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(on_batch)
+        writer = writer.option("checkpointLocation", f"{self.output.location}/checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def _open(self, commit: Commit) -> None:
+        """Write the state from which the job starts."""
+
+    @abstractmethod
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Commit what a micro-batch changes, unless that has been done."""
+
+
+class UpdatingJob(StreamJob):
+    """A job that applies each micro-batch at once, since it can amend its results when a later one requires."""
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(self.spark):
             # Writing the batch runs its stateful operators once. Reading it back in the job's own session
             # brings back adaptive execution, which Spark turns off in the session of a stateful stream.
-            location, landed = f"{new_folder(self.spark)}/batch", self._before_landing(batch)
-            landed.write.parquet(location)
-            for part, rows in enumerate(self._parts(self.spark.read.schema(landed.schema).parquet(location))):
+            location = f"{new_folder(self.spark)}/batch"
+            batch.write.parquet(location)
+            for part, rows in enumerate(self._parts(self.spark.read.schema(batch.schema).parquet(location))):
                 label = f"batch-{batch_id}.{part}"
                 if not self.output.is_done(label):
                     with self.output.commit(label) as commit:
-                        self._apply(commit, rows, ended=False)
-
-    def _open(self, commit: Commit) -> None:
-        """Write the state from which the job starts."""
-
-    def _before_landing(self, batch: DataFrame) -> DataFrame:
-        return batch
+                        self._apply(commit, rows)
 
     def _parts(self, batch: DataFrame) -> Iterator[DataFrame]:
         """The parts of a micro-batch that are committed one after another."""
         yield batch
 
-    def _has_waiting_rows(self) -> bool:
-        return False
-
     @abstractmethod
-    def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
+    def _apply(self, commit: Commit, batch: DataFrame) -> None:
         """Write what ``batch`` changes. ``self.output`` still shows the state before it."""
+
+
+class HoldingJob(StreamJob):
+    """A job whose results are final, and which therefore holds rows back until it is sure of their order.
+
+    A micro-batch is only landed, as ``arrived``. A later commit releases what is due, and keeps the rest as
+    ``waiting``. Nothing is released while a backlog is being read, so it does not matter how that is cut or ordered.
+    """
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Catch up, and then start a query that releases what is due after each micro-batch."""
+        self.catch_up()
+        return super().start(**trigger)
+
+    def catch_up(self) -> None:
+        self._query(self._land, availableNow=True).awaitTermination()
+        self._commit_release(ended=False)
+
+    def finish(self) -> DataFrame:
+        self._query(self._land, availableNow=True).awaitTermination()
+        self._commit_release(ended=True)
+        return self.result()
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._land(batch, batch_id)
+        self._commit_release(ended=False)
+
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
+        if self.output.is_done(label := f"batch-{batch_id}"):
+            # Spark's own state must still take in the batch.
+            batch.write.format("noop").mode("append").save()
+            return
+        with self.output.commit(label) as commit:
+            commit.write("arrived", self._before_landing(batch))
+
+    def _commit_release(self, ended: bool) -> None:
+        arrived, waiting = self.output.locations_since("arrived", "waiting"), self.output.latest_location("waiting")
+        held = self._before_landing(empty_table(self.spark, self.stream.schema))
+        if arrived or waiting:
+            held = self.spark.read.schema(held.schema).parquet(*filter(None, [*arrived, waiting]))
+        if arrived or not waiting or (ended and not held.isEmpty()):
+            with temporary_scratch(self.spark), self.output.commit("release") as commit:
+                commit.write("waiting", self._release(commit, held, ended))
+
+    def _before_landing(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+    @abstractmethod
+    def _release(self, commit: Commit, held: DataFrame, ended: bool) -> DataFrame:
+        """Act on the rows that are due, which is all if the input has ``ended``, and return the others."""

@@ -2,57 +2,81 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import as_amount, as_total
+from slotdraw.functions.money import as_amount
 from slotdraw.functions.utc import MICROS_PER_HOUR, utc_hour
+from slotdraw.operators.joins import with_key_in, without_key_in
 from slotdraw.operators.validation import usable_withdrawals
 from slotdraw.schemas import WITHDRAWAL_FEED
 from slotdraw.sources.outputs import Commit
+from slotdraw.sources.scratch import store
 from slotdraw.sources.tables import stream_table
-from slotdraw.streaming.deliveries import NO_SLACK, FeedJob, checked
+from slotdraw.streaming.deliveries import checked, new_first_deliveries
+from slotdraw.streaming.job import UpdatingJob
+from slotdraw.streaming.state import Accounts, KeyedTable
+
+_KEY = WITHDRAWAL_FEED.key
+_REQUEST = (
+    "account_id bigint, withdraw_order bigint, delivery_id bigint, withdraw_amount decimal(18,2),"
+    " requested_at timestamp, received_at timestamp"
+)
 
 
-class FirstDeliveries(FeedJob):
-    """Appends each request once to ``withdrawals``, a validated table that batch settlement can read."""
+class FirstDeliveries(UpdatingJob):
+    """Keeps ``withdrawals``, a validated table with each request once, ready for batch settlement.
+
+    If an earlier delivery of a request turns up after it was landed, that one takes its place.
+    """
 
-    def __init__(self, feed: DataFrame, output_dir: str | None = None, *, slack: timedelta = NO_SLACK):
-        super().__init__(checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir, slack)
+    def __init__(self, feed: DataFrame, output_dir: str | None = None):
+        super().__init__(new_first_deliveries(checked(feed, WITHDRAWAL_FEED), _KEY), output_dir)
+        self.withdrawals = KeyedTable(self.output, "withdrawals", _KEY, _REQUEST, grows=True)
 
-    def _release(self, commit: Commit, requests: DataFrame) -> None:
-        amount = as_amount("amount").alias("withdraw_amount")
-        columns = *WITHDRAWAL_FEED.key, "delivery_id", amount, "requested_at", "received_at"
-        commit.write("withdrawals", usable_withdrawals(requests).select(*columns))
+    def _apply(self, commit: Commit, batch: DataFrame) -> None:
+        commit.write("quarantine", batch.where("reason IS NOT NULL").drop("replaces"))
+        self._record(commit, usable_withdrawals(batch).withColumn("withdraw_amount", as_amount("amount")))
+
+    def _record(self, commit: Commit, requests: DataFrame) -> None:
+        self.withdrawals.upsert(commit, requests)
 
     def result(self) -> DataFrame:
-        return self.output.appended("withdrawals")
+        return self.withdrawals.read()
+
+
+def _demand_of_each(requests: DataFrame) -> DataFrame:
+    is_late = F.unix_micros("received_at") - F.unix_micros("requested_at") > MICROS_PER_HOUR
+    return requests.where("requested_at IS NOT NULL").select(
+        utc_hour("requested_at").alias("hour_start"),
+        F.lit(1).cast("long").alias("requests"),
+        is_late.cast("long").alias("late_requests"),
+        F.col("withdraw_amount").cast("decimal(38,2)").alias("amount_total"),
+        F.col("withdraw_amount").alias("max_amount"),
+    )
 
 
-class HourlyDemand(FeedJob):
-    """Keeps ``hourly_demand``: per UTC hour of request time, the money asked for and the requests that came late.
+class HourlyDemand(FirstDeliveries):
+    """Also keeps ``hourly_demand``: per UTC hour of request time, the money asked for and the requests that came late.
 
-    An hour is never closed, so a request counts however late it is.
+    An hour is never closed, so a request counts however late it is. One that loses a delivery is counted anew.
     """
 
-    def __init__(self, feed: DataFrame, output_dir: str | None = None, *, slack: timedelta = NO_SLACK):
-        super().__init__(checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir, slack)
-
-    def _release(self, commit: Commit, requests: DataFrame) -> None:
-        is_late = F.unix_micros("received_at") - F.unix_micros("requested_at") > MICROS_PER_HOUR
-        parts = usable_withdrawals(requests).where("requested_at IS NOT NULL").select(
-            utc_hour("requested_at").alias("hour_start"),
-            F.lit(1).cast("long").alias("requests"),
-            is_late.cast("long").alias("late_requests"),
-            as_total("amount").alias("amount_total"),
-            as_amount("amount").alias("max_amount"),
-        )
-        if self.output.latest_location("hourly_demand"):
-            parts = parts.unionByName(self.result())
+    def _open(self, commit: Commit) -> None:
+        commit.write("hourly_demand", _demand_of_each(self.withdrawals.empty))
+
+    def _record(self, commit: Commit, requests: DataFrame) -> None:
+        super()._record(commit, requests)
+        standing, replacing = self.result(), requests.where("replaces")
+        if not replacing.isEmpty():
+            replaced = with_key_in(self.withdrawals.read(Accounts.of(self.output, replacing)), replacing, _KEY)
+            hours = store(_demand_of_each(replaced).select("hour_start").distinct())
+            remaining = _demand_of_each(without_key_in(self.withdrawals.read(), replacing, _KEY))
+            recounted = with_key_in(remaining, hours, ["hour_start"])
+            standing = without_key_in(standing, hours, ["hour_start"]).unionByName(recounted)
+        by_hour = standing.unionByName(_demand_of_each(requests)).groupBy("hour_start")
         sums = (F.sum(name).alias(name) for name in ("requests", "late_requests", "amount_total"))
-        commit.write("hourly_demand", parts.groupBy("hour_start").agg(*sums, F.max("max_amount").alias("max_amount")))
+        commit.write("hourly_demand", by_hour.agg(*sums, F.max("max_amount").alias("max_amount")))
 
     def result(self) -> DataFrame:
         return self.output.latest("hourly_demand")

@@ -3,95 +3,139 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotdraw.functions.money import TOTAL_CENTS, as_amount, as_total
+from slotdraw.functions.money import MAX_AMOUNT, TOTAL_CENTS, as_amount, as_total, to_cents
+from slotdraw.functions.status import is_open
 from slotdraw.functions.utc import utc_day
 from slotdraw.operators.joins import lookup, without_key_in
 from slotdraw.operators.merges import apply_changes, never_changed
 from slotdraw.operators.settlement import Settlement
-from slotdraw.operators.validation import usable_slots, usable_withdrawals
+from slotdraw.operators.settlement.topups import LIVE_SLOT_ORDER
+from slotdraw.operators.validation import has_key, usable_slots, usable_withdrawals
 from slotdraw.schemas import BALANCE_CHANGES, BALANCES, WITHDRAWAL_FEED
 from slotdraw.sources.outputs import Commit
-from slotdraw.sources.scratch import store, store_for_lookup
+from slotdraw.sources.scratch import broadcast_if_small, store, store_measured
 from slotdraw.sources.tables import empty_table, read_table, stream_table
 from slotdraw.streaming.deliveries import checked, new_first_deliveries
-from slotdraw.streaming.job import StreamJob
-from slotdraw.streaming.state import KeyedTable, SlotBook, accounts_in
+from slotdraw.streaming.job import UpdatingJob
+from slotdraw.streaming.state import Accounts, KeyedTable, bucket_of_account
+
+PERIODS = ("day", "week", "month")
 
 _KEY = WITHDRAWAL_FEED.key
-_FROM_THE_START = -(2**63)
-_STEPS = (
+_SLOT_KEY = [*BALANCES.key, "slot_id"]
+# A slot as it was before any withdrawal and, once it has been walked, what is ``left`` and by which one first.
+_SLOT = f"{BALANCES.ddl}, last_change_id bigint, changed_at timestamp, slot_id bigint, left bigint, first_walk bigint"
+_STEP = (
     "account_id bigint, withdraw_order bigint, amount bigint, paid boolean, step bigint, last_step boolean,"
-    " balance_order bigint, slot_id bigint, taken bigint, value_after bigint, open_slots bigint,"
-    f" funds_left {TOTAL_CENTS}"
+    " balance_order bigint, slot_id bigint, taken bigint, value_after bigint"
+)
+# An account as its last withdrawal left it. ``first_miss`` is the first withdrawal that drew on no slot.
+_ACCOUNT = (
+    f"account_id bigint, paid_count bigint, failed_count bigint, open_slots bigint, funds_left {TOTAL_CENTS},"
+    " last_order bigint, first_miss bigint"
 )
+_ENTRY = (
+    "booking bigint, period date, account_id bigint, withdraw_order bigint, balance_order bigint, kind string,"
+    " cause string, amount decimal(18,2)"
+)
+
+
+def _with_draws(slots: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add the order of the first of ``steps`` on each slot, and its value ``before`` and ``after`` them all."""
+    draws = steps.where("step > 0").groupBy(*_SLOT_KEY).agg(
+        F.expr("min(withdraw_order) AS first_draw"),
+        F.expr("min_by(value_after + taken, withdraw_order) AS before"),
+        F.expr("max_by(value_after, withdraw_order) AS after"),
+    )
+    return slots.join(draws, _SLOT_KEY, "left").withColumn("changed", F.expr("changed OR first_draw IS NOT NULL"))
+
+
+def _before_steps(slots: DataFrame, undone: DataFrame) -> DataFrame:
+    left = F.expr("CASE WHEN first_draw IS NULL THEN left WHEN first_draw > first_walk THEN before END")
+    rewound = _with_draws(slots, undone).withColumns({"left": left, "first_walk": F.nullif("first_walk", "first_draw")})
+    return rewound.select(slots.columns)
 
 
-class Restatement(NamedTuple):
-    """Settlement steps of the accounts concerned: those that stand, those undone, and those that replace them."""
+def _after_steps(slots: DataFrame, steps: DataFrame) -> DataFrame:
+    walked = {"left": F.coalesce("after", "left"), "first_walk": F.coalesce("first_walk", "first_draw")}
+    return _with_draws(slots, steps).withColumns(walked)
 
-    kept: DataFrame
-    undone: DataFrame
-    redone: DataFrame  # with ``is_new`` on the steps of withdrawals that are settled for the first time
 
+def _account_totals(starts: DataFrame, undone: DataFrame, redone: DataFrame) -> DataFrame:
+    def counted(steps: DataFrame, sign: int, *others: str) -> DataFrame:
+        counts = f"{sign} * bigint(paid) AS paid_count", f"{sign} * bigint(NOT paid) AS failed_count"
+        return steps.where("last_step").selectExpr("account_id", *counts, *others)
+
+    standing_miss, new_miss = "IF(first_miss < start, first_miss, NULL)", "IF(step = 0, withdraw_order, NULL)"
+    standing = starts.selectExpr("account_id", "paid_count", "failed_count", f"{standing_miss} AS miss")
+    added = counted(redone, 1, "withdraw_order", "open_slots", "funds_left", f"{new_miss} AS miss")
+    parts = added.unionByName(standing, allowMissingColumns=True).unionByName(counted(undone, -1), True)
+    return parts.groupBy("account_id").agg(
+        *(F.sum(name).alias(name) for name in ("paid_count", "failed_count")),
+        *(F.max_by(name, "withdraw_order").alias(name) for name in ("open_slots", "funds_left")),
+        F.max("withdraw_order").alias("last_order"),
+        F.min("miss").alias("first_miss"),
+    )
 
-class _RestatingJob(StreamJob):
-    """Keeps the slots before any withdrawal (``balances``) and every withdrawal's current ``steps``."""
+
+class _RestatingJob(UpdatingJob):
+    """Keeps the live ``slots``, a row for each of the ``accounts``, and every withdrawal's current ``steps``."""
 
     def __init__(self, balances: DataFrame, stream: DataFrame, output_dir: str | None):
         super().__init__(stream, output_dir)
         self._opening = BALANCES.conform(balances)
-        self.balances = KeyedTable(self.output, "balances", BALANCES.key)
-        self.steps = KeyedTable(self.output, "steps", _KEY)
+        self.slots = KeyedTable(self.output, "slots", _SLOT_KEY, _SLOT)
+        self.accounts = KeyedTable(self.output, "accounts", ["account_id"], _ACCOUNT)
+        self.steps = KeyedTable(self.output, "steps", _KEY, _STEP, grows=True)
 
     def _open(self, commit: Commit) -> None:
-        identified = never_changed(self._opening).withColumn("slot_id", F.monotonically_increasing_id())
-        self.balances.create(commit, identified)
-        self.steps.create(commit, empty_table(self.spark, _STEPS))
+        unwalked = "monotonically_increasing_id() AS slot_id", "bigint(NULL) AS left", "bigint(NULL) AS first_walk"
+        self.slots.create(commit, never_changed(self._opening.where(has_key(BALANCES))).selectExpr("*", *unwalked))
 
     def _arrivals(self, commit: Commit, deliveries: DataFrame) -> DataFrame:
         commit.write("quarantine", deliveries.where("reason IS NOT NULL").select(*WITHDRAWAL_FEED.columns, "reason"))
         return usable_withdrawals(deliveries).selectExpr(*_KEY, "amount", "NOT replaces AS is_new")
 
-    def _restate(self, commit: Commit, balances: DataFrame, arrivals: DataFrame, starts: DataFrame) -> Restatement:
-        """Settle each account of ``starts`` again from its ``start`` order on, with ``arrivals`` added.
-
-        Withdrawals that arrive in order undo nothing, so only they are settled.
-        """
-        history = store(lookup(self.steps.read(starts), starts, ["account_id"]))
-        kept, undone = (history.where(f"withdraw_order {side} start").drop("start") for side in ("<", ">="))
-        drawn = kept.where("step > 0").groupBy("account_id", "slot_id")
-        left = drawn.agg(F.max_by("value_after", "withdraw_order").alias("left"))
-        slots = (
-            lookup(usable_slots(balances).where("open"), left, ["account_id", "slot_id"], "left")
-            .where("left IS NULL OR left > 0")
-            .withColumns({"opening": F.col("balance"), "balance": F.coalesce("left", "balance")})
-            .select("account_id", *SlotBook.ORDER, "balance", "open")
+    def _undone(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store ``starts``, and read the steps from each ``start`` on. For arrivals in order, nothing is read."""
+        goes_back = F.col("start") <= F.col("last_order")
+        starts, back = store_measured(
+            starts,
+            earliest=F.min(F.when(goes_back, F.col("start"))),
+            buckets=F.collect_set(F.when(goes_back, bucket_of_account(self.output))),
         )
+        if not back["buckets"]:
+            return starts, self.steps.empty
+        accounts = Accounts(broadcast_if_small(starts.where(goes_back), back["rows"]), back["buckets"])
+        history = self.steps.read(accounts, where=f"withdraw_order >= {back['earliest']}")
+        history = lookup(history, accounts.rows, ["account_id"])
+        return starts, store(history.where("withdraw_order >= start").select(self.steps.empty.columns))
+
+    def _restate(
+        self, commit: Commit, slots: DataFrame, arrivals: DataFrame, starts: DataFrame
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Settle each account again from its ``start`` order on, with ``arrivals`` added.
+
+        ``starts`` also has the account's stored row, and ``slots`` says which have ``changed`` already. Returns
+        ``starts``, the steps undone, and those that replace them, with ``is_new`` on a withdrawal's first ones.
+        """
+        starts, undone = self._undone(starts)
+        if undone is not self.steps.empty:
+            slots = store(_before_steps(slots, undone))
+        queue = usable_slots(slots).where("left IS NULL OR left > 0")
+        queue = queue.selectExpr(*_SLOT_KEY, "balance AS opening", "coalesce(left, balance) AS balance", "open")
         overturned = undone.where("last_step").selectExpr(*_KEY, "amount", "false AS is_new")
-        again = without_key_in(overturned, arrivals, _KEY)
-        settlement = Settlement(store(slots), arrivals.unionByName(again), slot_order=SlotBook.ORDER)
-        redone = store(settlement.steps(*kept.columns[1:], "is_new"))
+        withdrawals = arrivals.unionByName(without_key_in(overturned, arrivals, _KEY))
+        settlement = Settlement(queue, withdrawals, slot_order=LIVE_SLOT_ORDER)
+        redone = store(settlement.steps(*undone.columns[1:], "is_new", "open_slots", "funds_left"))
         self.steps.upsert(commit, redone)
-        return Restatement(kept, undone, redone)
-
-
-def _starts(withdrawals: DataFrame) -> DataFrame:
-    return store_for_lookup(withdrawals.groupBy("account_id").agg(F.min("withdraw_order").alias("start")))
-
-
-def _account_totals(steps: DataFrame) -> DataFrame:
-    outcomes = steps.where("last_step")
-    return outcomes.groupBy("account_id").agg(
-        F.expr("count_if(paid) AS paid_count"),
-        F.expr("count_if(NOT paid) AS failed_count"),
-        F.expr("max_by(open_slots, withdraw_order) AS open_slots"),
-        as_total("max_by(funds_left, withdraw_order)").alias("funds_left"),
-    )
+        self.slots.upsert(commit, _after_steps(slots, redone).where("changed"))
+        self.accounts.upsert(commit, _account_totals(starts, undone, redone))
+        return starts, undone, redone
 
 
 class RestatedBalances(_RestatingJob):
@@ -99,20 +143,38 @@ class RestatedBalances(_RestatingJob):
 
     def __init__(self, balances: DataFrame, feed: DataFrame, output_dir: str | None = None):
         super().__init__(balances, new_first_deliveries(checked(feed, WITHDRAWAL_FEED), _KEY), output_dir)
-        self.accounts = KeyedTable(self.output, "accounts", ["account_id"])
-
-    def _open(self, commit: Commit) -> None:
-        super()._open(commit)
-        self.accounts.create(commit, _account_totals(empty_table(self.spark, _STEPS)))
 
-    def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
+    def _apply(self, commit: Commit, batch: DataFrame) -> None:
         arrivals = self._arrivals(commit, batch)
-        starts = _starts(arrivals)
-        steps = self._restate(commit, self.balances.read(starts), arrivals, starts)
-        self.accounts.upsert(commit, _account_totals(steps.kept.unionByName(steps.redone.drop("is_new"))))
+        touched = Accounts.of(self.output, arrivals)
+        starts = arrivals.groupBy("account_id").agg(F.min("withdraw_order").alias("start"))
+        slots = store(self.slots.read(touched)).withColumn("changed", F.lit(False))
+        self._restate(commit, slots, arrivals, starts.join(self.accounts.read(touched), "account_id", "left"))
 
     def result(self) -> DataFrame:
-        return self.accounts.read()
+        return self.accounts.read().drop("last_order", "first_miss").withColumn("funds_left", as_total("funds_left"))
+
+
+def _starts_by_cause(slots: DataFrame, arrivals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account, the first withdrawal that an arrival can change, and the first that a correction can.
+
+    An ``altered`` slot matters from the first withdrawal that walked as far as it, or that found no slot to cover it.
+    """
+    altered = slots.where("altered").groupBy("account_id").agg(F.min("balance_order").alias("first_altered"))
+    beyond = lookup(slots, altered, ["account_id"]).where("balance_order >= first_altered")
+    causes = beyond.select("account_id", "first_walk", "altered").unionByName(arrivals, allowMissingColumns=True)
+    return (
+        causes.groupBy("account_id")
+        .agg(
+            F.expr("min(withdraw_order) AS late_from"),
+            F.expr("min(first_walk) AS reached"),
+            F.expr("any(altered) AS altered"),
+        )
+        .join(accounts, "account_id", "left")
+        .withColumn("corrected_from", F.expr("IF(altered, least(reached, first_miss), NULL)"))
+        .withColumn("start", F.least("late_from", "corrected_from"))
+        .where("start IS NOT NULL")
+    )
 
 
 class CorrectionEntries(_RestatingJob):
@@ -120,7 +182,8 @@ class CorrectionEntries(_RestatingJob):
 
     A new withdrawal's draws are entered as ``posting``. When a late withdrawal, or a correction of a slot's
     starting value or status, changes an earlier withdrawal's draws, each draw that no longer holds gets a
-    ``reversal`` with the opposite amount and each new one a ``replacement``; ``cause`` says which it was.
+    ``reversal`` with the opposite amount and each new one a ``replacement``. Their ``cause`` is whichever of the
+    two bears on that withdrawal: ``late_withdrawal``, ``slot_correction`` or ``both``.
 
     Input is booked per ``period`` (``"week"``, ``"month"`` or ``"day"``, in UTC). A backlog that spans
     several is booked one period after another, so that no period shows what became known only later.
@@ -134,42 +197,52 @@ class CorrectionEntries(_RestatingJob):
         output_dir: str | None = None,
         period: str = "week",
     ):
-        if period not in ("day", "week", "month"):
-            raise ValueError(f"period must be 'day', 'week' or 'month', not {period!r}")
+        if period not in PERIODS:
+            raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
         requests = new_first_deliveries(checked(feed, WITHDRAWAL_FEED), _KEY)
         both = requests.unionByName(BALANCE_CHANGES.conform(changes), allowMissingColumns=True)
         day = utc_day("coalesce(received_at, changed_at)")
         dated = both.withColumn("period", day if period == "day" else F.trunc(day, period))
         super().__init__(balances, dated, output_dir)
 
+    def _open(self, commit: Commit) -> None:
+        super()._open(commit)
+        commit.write("entries", empty_table(self.spark, _ENTRY))
+
     def _parts(self, batch: DataFrame) -> Iterator[DataFrame]:
         periods = batch.agg(F.sort_array(F.collect_set("period"))).first()[0]
         return (batch.where(F.col("period") == period) for period in periods)
 
-    def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
+    def _apply(self, commit: Commit, batch: DataFrame) -> None:
         arrivals = self._arrivals(commit, batch.where("change_id IS NULL"))
         changes = batch.where("change_id IS NOT NULL").select(*BALANCE_CHANGES.columns)
-        balances = store(apply_changes(self.balances.read(accounts_in(batch)), changes))
-        corrected = balances.where("overwritten")
-        self.balances.upsert(commit, corrected)
-        reopened = corrected.selectExpr("account_id", f"{_FROM_THE_START}L AS withdraw_order")
-        starts = _starts(arrivals.select(*_KEY).unionByName(reopened))
-        steps = self._restate(commit, balances, arrivals, starts)
+        touched = Accounts.of(self.output, batch)
+        drawable = F.when(is_open("status") & (F.abs("available_balance") <= MAX_AMOUNT), to_cents("available_balance"))
+        slots = apply_changes(self.slots.read(touched).withColumn("altered", drawable), changes)
+        slots = slots.withColumn("altered", ~drawable.eqNullSafe(F.col("altered")))
+        slots = store(slots.withColumnRenamed("overwritten", "changed"))
+        starts = _starts_by_cause(slots, arrivals, self.accounts.read(touched))
+        starts, undone, redone = self._restate(commit, slots, arrivals, starts)
 
         # A draw that is undone and redone alike cancels out and leaves no entry.
         draw = [*_KEY, "balance_order", "slot_id", "taken"]
-        signed = steps.redone.selectExpr(*draw, "is_new", "1 AS sign")
-        signed = signed.unionByName(steps.undone.selectExpr(*draw, "false AS is_new", "-1 AS sign"))
+        signed = redone.selectExpr(*draw, "is_new", "1 AS sign")
+        signed = signed.unionByName(undone.selectExpr(*draw, "false AS is_new", "-1 AS sign"))
         by_draw = signed.where("taken IS NOT NULL").groupBy(*draw, "is_new")
         differences = by_draw.agg(F.expr("sum(sign) AS sign")).where("sign != 0")
-        cause = f"IF(start = {_FROM_THE_START}L, 'slot_correction', 'late_withdrawal')"
+        cause = """CASE
+            WHEN is_new THEN NULL
+            WHEN withdraw_order >= late_from AND withdraw_order >= corrected_from THEN 'both'
+            WHEN withdraw_order >= late_from THEN 'late_withdrawal'
+            ELSE 'slot_correction'
+        END"""
         entries = lookup(differences, starts, ["account_id"]).select(
             F.expr(f"{commit.number}L AS booking"),
             batch.select("period").limit(1).scalar().alias("period"),
             *_KEY,
             "balance_order",
             F.expr("CASE WHEN sign < 0 THEN 'reversal' WHEN is_new THEN 'posting' ELSE 'replacement' END AS kind"),
-            F.expr(f"IF(is_new, NULL, {cause}) AS cause"),
+            F.expr(f"{cause} AS cause"),
             as_amount("taken * sign").alias("amount"),
         )
         commit.write("entries", entries)
@@ -185,8 +258,8 @@ def stream_restated_balances(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_correction_entries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: str = "week", **options
 ) -> DataFrame:
     """Post draws at once, then reverse and replace them when late withdrawals or slot corrections change them."""
     streams = (stream_table(spark, data_dir, table, **options) for table in (WITHDRAWAL_FEED, BALANCE_CHANGES))
-    return CorrectionEntries(read_table(spark, data_dir, BALANCES), *streams, output_dir).finish()
+    return CorrectionEntries(read_table(spark, data_dir, BALANCES), *streams, output_dir, period).finish()

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from slotdraw.functions.money import as_amount, as_total, to_cents, total_of
 from slotdraw.functions.status import is_open
 from slotdraw.operators.csv_records import CsvFiles, for_settlement, rejected
-from slotdraw.operators.joins import without_key_in
+from slotdraw.operators.joins import with_key_in, without_key_in
 from slotdraw.operators.merges import ARRIVAL_ORDER
 from slotdraw.operators.ordering import counted_off
 from slotdraw.operators.settlement import TURN_ORDER
-from slotdraw.operators.settlement.topups import settle_with_topups
+from slotdraw.operators.settlement.topups import TOPUP, WITHDRAWAL, settle_live
 from slotdraw.operators.validation import usable_slots, usable_withdrawals
 from slotdraw.schemas import BALANCE_FEED, BALANCE_LINES, BALANCES, WITHDRAWAL_FEED, WITHDRAWAL_LINES, WITHDRAWALS
 from slotdraw.sources.csv_files import arriving_lines, delivered_lines, number_lines
@@ -22,8 +22,10 @@ from slotdraw.sources.outputs import Commit
 from slotdraw.sources.scratch import store
 from slotdraw.sources.tables import read_table, stream_table
 from slotdraw.streaming.deliveries import NO_SLACK, FeedJob, checked, micros
-from slotdraw.streaming.job import StreamJob
-from slotdraw.streaming.state import SlotBook, accounts_in
+from slotdraw.streaming.job import HoldingJob
+from slotdraw.streaming.state import Accounts, SlotBook
+
+PATIENCE = timedelta(hours=1)
 
 
 class _FeedAgainstSlots(FeedJob):
@@ -43,7 +45,7 @@ class WithdrawalDecisions(_FeedAgainstSlots):
     ):
         super().__init__(balances, checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir, slack)
 
-    def _release(self, commit: Commit, requests: DataFrame) -> None:
+    def _act_on(self, commit: Commit, requests: DataFrame) -> None:
         withdrawals = usable_withdrawals(requests).drop("requested_at")
         columns = *TURN_ORDER, "delivery_id", "paid", "step", "last_step", "funds_left"
         steps = self.slots.settle(commit, withdrawals, ARRIVAL_ORDER, *columns)
@@ -73,7 +75,7 @@ class EventTimeLedger(_FeedAgainstSlots):
         feed: DataFrame,
         output_dir: str | None = None,
         *,
-        patience: timedelta = timedelta(hours=1),
+        patience: timedelta = PATIENCE,
         slack: timedelta = NO_SLACK,
     ):
         super().__init__(balances, checked(feed, WITHDRAWAL_FEED), WITHDRAWAL_FEED.key, output_dir, slack)
@@ -82,7 +84,7 @@ class EventTimeLedger(_FeedAgainstSlots):
     def _due_at(self) -> Column:
         return F.greatest(self._deadline, F.unix_micros("received_at"))
 
-    def _release(self, commit: Commit, requests: DataFrame) -> None:
+    def _act_on(self, commit: Commit, requests: DataFrame) -> None:
         too_late = F.unix_micros("received_at") > self._deadline
         requests = requests.withColumn("reason", F.when(F.isnull("requested_at"), "undated").when(too_late, "too_late"))
         commit.write("set_aside", requests.where("reason IS NOT NULL"))
@@ -130,27 +132,30 @@ class SettlementWithTopups(_FeedAgainstSlots):
             return slower
         return F.greatest(slower, F.greatest(one, other) - micros(self._max_lag))
 
-    def _release(self, commit: Commit, requests: DataFrame) -> None:
-        slots = store(self.slots.read(accounts_in(requests)))
-        is_topup = F.col("source") == BALANCE_FEED.name
+    def _act_on(self, commit: Commit, requests: DataFrame) -> None:
+        slots = store(self.slots.read(Accounts.of(self.output, requests)))
+        is_topup, time = F.col("source") == BALANCE_FEED.name, F.unix_micros("received_at").alias("time")
         withdrawals = requests.where(~is_topup).select(
             "account_id",
-            *ARRIVAL_ORDER,
+            time,
+            "delivery_id",
             F.col("order_no").alias("withdraw_order"),
             to_cents("withdraw_amount").alias("amount"),
         )
         topups = requests.where(is_topup).select(
             "account_id",
-            *ARRIVAL_ORDER,
+            time,
+            F.lit(TOPUP).alias("kind"),
             F.col("order_no").alias("balance_order"),
             F.col("delivery_id").alias("slot_id"),
             *(to_cents("available_balance").alias(name) for name in ("opening", "balance")),
             is_open("status").alias("open"),
         )
         topups = store(without_key_in(topups, slots, BALANCES.key))
-        settled = store(settle_with_topups(slots.where("open"), topups, withdrawals, SlotBook.ORDER))
-        self.slots.upsert(commit, settled.where("amount IS NULL"))
-        decisions = settled.where("amount IS NOT NULL").select(
+        events, walked = settle_live(slots, topups, withdrawals, "delivery_id")
+        unwalked = without_key_in(topups, walked, BALANCES.key).drop("time", "kind")
+        self.slots.upsert(commit, self.slots.as_left(walked).unionByName(unwalked))
+        decisions = events.where(F.col("kind") == WITHDRAWAL).select(
             *WITHDRAWAL_FEED.key,
             as_amount("amount").alias("withdraw_amount"),
             "paid",
@@ -162,10 +167,11 @@ class SettlementWithTopups(_FeedAgainstSlots):
         return self.output.appended("decisions")
 
 
-class WithdrawalFiles(StreamJob):
+class WithdrawalFiles(HoldingJob):
     """Settles each arriving CSV file against the slots that earlier files left.
 
-    Files that arrive together go by name. Appends to ``outcomes``, ``file_totals`` and ``quarantine``.
+    All files of a backlog go by name. Appends to ``outcomes``, ``file_totals``, ``headers`` and ``quarantine``.
+    Lines that turn up after their file was settled are read by its header and settled then.
     """
 
     def __init__(self, balance_lines: DataFrame, withdrawal_lines: DataFrame, output_dir: str | None = None):
@@ -183,9 +189,22 @@ class WithdrawalFiles(StreamJob):
     def _before_landing(self, batch: DataFrame) -> DataFrame:
         return batch if "line_no" in batch.columns else counted_off(batch)
 
-    def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(batch)
-        withdrawals = self._records(commit, CsvFiles(lines, WITHDRAWALS))
+    def _release(self, commit: Commit, held: DataFrame, ended: bool) -> DataFrame:
+        due = F.lit(True)
+        if "line_no" in held.columns and not ended:
+            # Archived files arrive line by line. One with gaps, and the last, may go on, and later ones must wait.
+            files = held.groupBy("file_name").agg(F.expr("count(*) < max(line_no) AS gaps"))
+            unfinished = files.selectExpr("coalesce(min(IF(gaps, file_name, NULL)), max(file_name))").first()[0]
+            due = F.col("file_name") < F.lit(unfinished)
+        self._settle(commit, held.where(due) if "line_no" in held.columns else number_lines(held))
+        return held.where(~due)
+
+    def _settle(self, commit: Commit, lines: DataFrame) -> None:
+        known = self.output.appended("headers") if self.output.latest_location("headers") else lines.limit(0)
+        files = CsvFiles(lines.unionByName(with_key_in(known, lines, ["file_name"])), WITHDRAWALS)
+        headers = files.headers.selectExpr("file_name", "header_no AS line_no", "header AS line").dropna()
+        commit.write("headers", without_key_in(headers, known, ["file_name"]))
+        withdrawals = self._records(commit, files)
         turn_order = ["file_name", *TURN_ORDER]
         settled = self.slots.settle(commit, withdrawals, turn_order, *turn_order, "paid", "step", "last_step")
         settled = settled.where("last_step")
@@ -199,32 +218,78 @@ class WithdrawalFiles(StreamJob):
         commit.write("file_totals", totals)
 
     def result(self) -> DataFrame:
-        return self.output.appended("file_totals")
+        sums = (F.sum(name).alias(name) for name in ("paid_count", "failed_count", "drawn_total"))
+        return self.output.appended("file_totals").groupBy("file_name").agg(*sums)
+
+
+def _run(job: HoldingJob, more_to_come: bool) -> DataFrame:
+    if not more_to_come:
+        return job.finish()
+    job.catch_up()
+    return job.result()
 
 
 def stream_withdrawal_decisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    more_to_come: bool = False,
+    slack: timedelta = NO_SLACK,
+    **options,
 ) -> DataFrame:
-    """Pay or refuse each withdrawal of the feed as it arrives, keeping every account's slots as state."""
-    feed = stream_table(spark, data_dir, WITHDRAWAL_FEED, **options)
-    return WithdrawalDecisions(read_table(spark, data_dir, BALANCES), feed, output_dir).finish()
+    """Pay or refuse each withdrawal of the feed as it arrives, keeping every account's slots as state.
 
+    With ``more_to_come``, requests within ``slack`` of the newest wait for the next run with this ``output_dir``.
+    """
+    inputs = read_table(spark, data_dir, BALANCES), stream_table(spark, data_dir, WITHDRAWAL_FEED, **options)
+    return _run(WithdrawalDecisions(*inputs, output_dir, slack=slack), more_to_come)
+
+
+def stream_event_time_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    patience: timedelta = PATIENCE,
+    more_to_come: bool = False,
+    slack: timedelta = NO_SLACK,
+    **options,
+) -> DataFrame:
+    """Settle the feed in request-time order, waiting ``patience`` for stragglers, and keep a ledger of the draws.
 
-def stream_event_time_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
-    """Settle the feed in request-time order, waiting up to an hour for stragglers, and keep a ledger of the draws."""
-    feed = stream_table(spark, data_dir, WITHDRAWAL_FEED, **options)
-    return EventTimeLedger(read_table(spark, data_dir, BALANCES), feed, output_dir).finish()
+    With ``more_to_come``, requests whose wait is not over by ``slack`` are left to the next run.
+    """
+    inputs = read_table(spark, data_dir, BALANCES), stream_table(spark, data_dir, WITHDRAWAL_FEED, **options)
+    return _run(EventTimeLedger(*inputs, output_dir, patience=patience, slack=slack), more_to_come)
 
 
 def stream_settlement_with_topups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    more_to_come: bool = False,
+    slack: timedelta = NO_SLACK,
+    max_lag: timedelta | None = None,
+    **options,
 ) -> DataFrame:
-    """Settle the withdrawal feed while the balance feed adds slots; a withdrawal sees only money that came before."""
+    """Settle the withdrawal feed while the balance feed adds slots; a withdrawal sees only money that came before.
+
+    With ``more_to_come``, rows are left to the next run until both feeds have passed them by ``slack``, or one
+    feed is more than ``max_lag`` ahead of the other.
+    """
     feeds = (stream_table(spark, data_dir, table, **options) for table in (WITHDRAWAL_FEED, BALANCE_FEED))
-    return SettlementWithTopups(read_table(spark, data_dir, BALANCES), *feeds, output_dir).finish()
+    balances = read_table(spark, data_dir, BALANCES)
+    return _run(SettlementWithTopups(balances, *feeds, output_dir, max_lag=max_lag, slack=slack), more_to_come)
 
 
-def stream_withdrawal_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
-    """Watch for withdrawal CSV files and settle each new one against the slots that earlier files left."""
+def stream_withdrawal_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, more_to_come: bool = False, **options
+) -> DataFrame:
+    """Watch for withdrawal CSV files and settle each new one against the slots that earlier files left.
+
+    With ``more_to_come``, archived files that may be incomplete are left to the next run.
+    """
     arriving = arriving_lines(spark, data_dir, WITHDRAWAL_LINES, **options)
-    return WithdrawalFiles(delivered_lines(spark, data_dir, BALANCE_LINES), arriving, output_dir).finish()
+    return _run(WithdrawalFiles(delivered_lines(spark, data_dir, BALANCE_LINES), arriving, output_dir), more_to_come)

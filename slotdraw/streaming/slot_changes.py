@@ -8,11 +8,11 @@ from slotdraw.operators.merges import apply_changes, never_changed
 from slotdraw.schemas import BALANCE_CHANGES, BALANCES
 from slotdraw.sources.outputs import Commit
 from slotdraw.sources.tables import read_table, stream_table
-from slotdraw.streaming.job import StreamJob
-from slotdraw.streaming.state import KeyedTable, accounts_in
+from slotdraw.streaming.job import UpdatingJob
+from slotdraw.streaming.state import Accounts, KeyedTable
 
 
-class BalanceChanges(StreamJob):
+class BalanceChanges(UpdatingJob):
     """Merges corrections into the table ``balances``, updating only.
 
     Each slot records its last change, so a late or replayed one never undoes a newer one.
@@ -21,13 +21,14 @@ class BalanceChanges(StreamJob):
     def __init__(self, balances: DataFrame, changes: DataFrame, output_dir: str | None = None):
         super().__init__(BALANCE_CHANGES.conform(changes), output_dir)
         self._opening = BALANCES.conform(balances)
-        self.balances = KeyedTable(self.output, "balances", BALANCES.key)
+        schema = f"{BALANCES.ddl}, last_change_id bigint, changed_at timestamp"
+        self.balances = KeyedTable(self.output, "balances", BALANCES.key, schema)
 
     def _open(self, commit: Commit) -> None:
         self.balances.create(commit, never_changed(self._opening))
 
-    def _apply(self, commit: Commit, batch: DataFrame, ended: bool) -> None:
-        merged = apply_changes(self.balances.read(accounts_in(batch)), batch)
+    def _apply(self, commit: Commit, batch: DataFrame) -> None:
+        merged = apply_changes(self.balances.read(Accounts.of(self.output, batch)), batch)
         self.balances.upsert(commit, merged.where("overwritten"))
 
     def result(self) -> DataFrame:

@@ -2,93 +2,133 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotdraw.operators.joins import lookup, without_key_in
 from slotdraw.operators.settlement import Settlement
+from slotdraw.operators.settlement.topups import LIVE_SLOT_ORDER
 from slotdraw.sources.outputs import Commit, OutputFolder
-from slotdraw.sources.scratch import store
+from slotdraw.sources.scratch import broadcast_if_small, store, store_measured
+from slotdraw.sources.tables import empty_table
 
+STATE_BUCKETS = "spark.slotdraw.stateBuckets"
+DEFAULT_STATE_BUCKETS = 8
 SNAPSHOT_EVERY = 16
 
 
-def accounts_in(rows: DataFrame) -> DataFrame:
-    return rows.select("account_id").distinct()
+def opening_label(output: OutputFolder) -> str:
+    """The label of a streaming job's first commit, which fixes its number of buckets for good."""
+    if output.commits:
+        return output.commits[0].partition("-")[2]
+    return f"opening-{int(output.spark.conf.get(STATE_BUCKETS, str(DEFAULT_STATE_BUCKETS)))}-buckets"
+
+
+def bucket_of_account(output: OutputFolder) -> Column:
+    return F.expr(f"int(pmod(xxhash64(account_id), {opening_label(output).split('-')[1]}))")
+
+
+class Accounts(NamedTuple):
+    """The accounts that a micro-batch touches, each once, and their buckets."""
+
+    rows: DataFrame
+    buckets: Collection[int]
+
+    @classmethod
+    def of(cls, output: OutputFolder, rows: DataFrame) -> Accounts:
+        distinct = rows.select("account_id").dropna().distinct()
+        stored, measured = store_measured(distinct, buckets=F.collect_set(bucket_of_account(output)))
+        return cls(broadcast_if_small(stored, measured["rows"]), measured["buckets"])
 
 
 class KeyedTable:
-    """A table of which a micro-batch writes only the rows that it changes, to ``<name>_changes``.
+    """A table in buckets of accounts, of which a micro-batch reads only those that it touches.
 
-    A key's newest rows replace all its earlier ones. Every ``SNAPSHOT_EVERY`` upserts the whole table is
-    written anew as ``<name>``, which bounds what a read has to merge.
+    Changed rows go to ``<name>_changes``, and a key's newest rows replace all its earlier ones. After
+    ``SNAPSHOT_EVERY`` upserts to a bucket, that bucket is written anew to ``<name>``, which bounds what a read has
+    to merge. A table that ``grows`` with every event is never rewritten.
     """
 
-    def __init__(self, output: OutputFolder, name: str, keys: Sequence[str]):
-        self.output, self.name, self.keys = output, name, list(keys)
+    def __init__(self, output: OutputFolder, name: str, keys: Sequence[str], schema: str, grows: bool = False):
+        self.output, self.name, self.keys, self._schema, self._grows = output, name, list(keys), schema, grows
+        self.empty = empty_table(output.spark, schema)
+        self._snapshots: dict[int, str] = {}
+        self._changes: dict[int, list[str]] = defaultdict(list)
+        self._commits_seen = 0
 
     def create(self, commit: Commit, rows: DataFrame) -> None:
-        commit.write(self.name, rows)
-
-    def read(self, accounts: DataFrame | None = None) -> DataFrame:
-        """The table as of the last commit, or only the rows of ``accounts``, which lists each account once."""
-        return self._merge(*self._layers(), accounts)
+        self._write(commit, self.name, rows)
+
+    def read(self, accounts: Accounts | None = None, where: str = "true") -> DataFrame:
+        """The table as of the last commit, or only the rows of ``accounts``. ``where`` may test the keys only."""
+        self._catch_up()
+        buckets = self._snapshots.keys() | self._changes.keys() if accounts is None else accounts.buckets
+        snapshot, changes = (rows.where(where) for rows in self._layers(buckets))
+        if accounts is not None:
+            snapshot = lookup(snapshot, accounts.rows, ["account_id"], "left_semi")
+            changes = lookup(changes, accounts.rows, ["account_id"], "left_semi")
+        return self._merged(snapshot, changes, buckets)
 
     def upsert(self, commit: Commit, rows: DataFrame) -> None:
-        """Replace the keys of ``rows``."""
-        snapshot, changes = self._layers()
-        rows = rows.select(snapshot.columns)
-        if len(changes) + 1 < SNAPSHOT_EVERY:
-            commit.write(f"{self.name}_changes", rows)
-        else:
-            self.create(commit, self._merge(snapshot, [store(rows), *changes]))
-
-    def _layers(self) -> tuple[DataFrame, list[DataFrame]]:
-        """The last snapshot, and the changes since, newest first."""
-        changes = []
-        for commit in reversed(self.output.commits):
-            if self.output.holds(commit, self.name):
-                return self.output.at(commit, self.name), changes
-            if self.output.holds(commit, f"{self.name}_changes"):
-                changes.append(self.output.at(commit, f"{self.name}_changes"))
-        raise FileNotFoundError(f"No commit in {self.output.location} holds {self.name}.")
-
-    def _merge(self, snapshot: DataFrame, changes: list[DataFrame], accounts: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if accounts is None else lookup(rows, accounts, ["account_id"], "left_semi")
-
-        if not changes:
-            return wanted(snapshot)
-        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes))
-        changed = newest = wanted(reduce(DataFrame.unionByName, aged))
-        if len(changes) > 1:
-            ages = changed.groupBy(*self.keys).agg(F.min("_age").alias("_age"))
-            newest = lookup(changed, ages, [*self.keys, "_age"], "left_semi")
-        return without_key_in(wanted(snapshot), changed, self.keys).unionByName(newest.drop("_age"))
+        """Replace the keys of ``rows``. Buckets that earlier upserts have filled are written anew alongside."""
+        self._catch_up()
+        full = [bucket for bucket, changes in self._changes.items() if len(changes) >= SNAPSHOT_EVERY]
+        if full and not self._grows:
+            self.create(commit, self._merged(*self._layers(full), full))
+        self._write(commit, f"{self.name}_changes", rows)
+
+    def _write(self, commit: Commit, name: str, rows: DataFrame) -> None:
+        added = {"commit": F.lit(commit.number), "bucket": bucket_of_account(self.output)}
+        rows = rows.select(self.empty.columns).withColumns(added).hint("rebalance", "bucket")
+        commit.write(name, rows.sortWithinPartitions("bucket", *self.keys), "bucket")
+
+    def _catch_up(self) -> None:
+        for commit in self.output.commits[self._commits_seen :]:
+            for bucket, location in self.output.partitions(commit, self.name).items():
+                self._snapshots[int(bucket)], self._changes[int(bucket)] = location, []
+            for bucket, location in self.output.partitions(commit, f"{self.name}_changes").items():
+                self._changes[int(bucket)].append(location)
+        self._commits_seen = len(self.output.commits)
+
+    def _layers(self, buckets: Collection[int]) -> list[DataFrame]:
+        """The last snapshots of these buckets, and the changes since."""
+        snapshots = [self._snapshots[bucket] for bucket in buckets if bucket in self._snapshots]
+        changes = [location for bucket in buckets for location in self._changes[bucket]]
+        reader = self.output.spark.read.schema(f"{self._schema}, commit int")
+        none = self.empty.withColumn("commit", F.lit(0))
+        return [reader.parquet(*own, recursiveFileLookup=True) if own else none for own in (snapshots, changes)]
+
+    def _merged(self, snapshot: DataFrame, changes: DataFrame, buckets: Collection[int]) -> DataFrame:
+        newest = changes
+        if any(len(self._changes[bucket]) > 1 for bucket in buckets):
+            commits = changes.groupBy(*self.keys).agg(F.max("commit").alias("commit"))
+            newest = lookup(changes, commits, [*self.keys, "commit"], "left_semi")
+        return without_key_in(snapshot, changes, self.keys).unionByName(newest).select(self.empty.columns)
 
 
 class SlotBook(KeyedTable):
     """The table ``slots``: every slot's current ``balance`` in cents, and whether it is ``open``."""
 
-    # Slots that share a key keep their places, smaller opening value first, however their values move.
-    ORDER = ["balance_order", "opening", "slot_id"]
-
     def __init__(self, output: OutputFolder):
-        super().__init__(output, "slots", ["account_id", "balance_order", "slot_id"])
+        schema = "account_id bigint, balance_order bigint, opening bigint, slot_id bigint, balance bigint, open boolean"
+        super().__init__(output, "slots", ["account_id", "balance_order", "slot_id"], schema)
 
     def open(self, commit: Commit, slots: DataFrame) -> None:
-        identified = slots.withColumns({"opening": F.col("balance"), "slot_id": F.monotonically_increasing_id()})
-        self.create(commit, identified.select("account_id", *self.ORDER, "balance", "open"))
+        self.create(commit, slots.selectExpr("*", "balance AS opening", "monotonically_increasing_id() AS slot_id"))
+
+    def as_left(self, walked: DataFrame) -> DataFrame:
+        """Rows of the table for slots that have been walked down to ``value_after``."""
+        return walked.selectExpr("account_id", *LIVE_SLOT_ORDER, "value_after AS balance", "value_after > 0 AS open")
 
     def settle(self, commit: Commit, withdrawals: DataFrame, turn_order: Sequence[str], *columns: str) -> DataFrame:
         """Settle ``withdrawals``, store the slots that they walk, and return ``Settlement.steps(*columns)``."""
-        slots = store(self.read(accounts_in(withdrawals)).where("open"))
-        settlement = Settlement(slots, withdrawals, slot_order=self.ORDER, turn_order=turn_order)
-        journal = settlement.journal(columns, [*self.ORDER, "value_after", "walked"])
+        slots = store(self.read(Accounts.of(self.output, withdrawals)).where("open"))
+        settlement = Settlement(slots, withdrawals, slot_order=LIVE_SLOT_ORDER, turn_order=turn_order)
+        journal = settlement.journal(columns, [*LIVE_SLOT_ORDER, "value_after", "walked"])
         journal = store(journal.where("walked IS NOT FALSE"))
-        left = {"balance": F.expr("value_after"), "open": F.expr("value_after > 0")}
-        self.upsert(commit, journal.where("walked").withColumns(left))
+        self.upsert(commit, self.as_left(journal.where("walked")))
         return journal.where("walked IS NULL").select("account_id", *columns)

@@ -4,14 +4,22 @@ import re
 
 import pytest
 
+from slotdraw import settlement_report
+from slotdraw.operators.csv_records import CsvFiles, file_headers
 from slotdraw.operators.groups import hot_accounts
 from slotdraw.operators.joins import lookup
-from slotdraw.plans import data_quality, funding, ledger, reports
+from slotdraw.plans import data_quality, funding, ledger, reports, what_if
+from slotdraw.schemas import BALANCES, WITHDRAWAL_LINES, WITHDRAWALS
+from slotdraw.sources.tables import read_table
 from tests.support import hot_above, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
+def exchanges_in(plan):
+    return re.findall(r"^\(\d+\) (\w*Exchange)", plan, re.MULTILINE)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(frame):
@@ -33,7 +41,7 @@ def plan_of(capsys):
 )
 def test_inputs_are_filtered_at_the_scan_and_shuffled_once(spark, shared, plan_of, job):
     plan = plan_of(job(spark, shared.folder))
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+    assert exchanges_in(plan) == ["Exchange"]
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(withdraw_amount", plan)
     assert not re.search("Join|Cartesian|BatchEvalPython", plan)
 
@@ -57,3 +65,32 @@ def test_spark_can_split_the_hot_key_of_a_lookup(spark, plan_of):
         total = joined.selectExpr("sum(count + filler)")
         total.collect()
         assert "skew=true" in plan_of(total)
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(1_500_000).selectExpr("7L AS account_id").write.parquet(f"{tmp_path}/rows")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    assert hot_accounts(spark.read.parquet(f"{tmp_path}/rows")).ranges() > 1
+
+
+def test_csv_lines_are_neither_shuffled_nor_broadcast_to_meet_their_headers(spark, shared, plan_of):
+    lines = read_table(spark, shared.folder, WITHDRAWAL_LINES)
+    assert re.search(r"Exchange \(\d+\)\n\W+\w+Aggregate", headers := plan_of(file_headers(lines)))
+    assert exchanges_in(headers) == ["Exchange"]
+    records = plan_of(CsvFiles(lines, WITHDRAWALS).records())
+    assert exchanges_in(records) == ["BroadcastExchange"] and "BuildRight" in records
+
+
+def test_the_ordered_report_is_shuffled_and_sorted_once_after_it_is_stored(spark, shared, plan_of):
+    inputs = (read_table(spark, shared.folder, table) for table in (BALANCES, WITHDRAWALS))
+    plan = plan_of(settlement_report(*inputs, ordered=True))
+    assert exchanges_in(plan) == ["Exchange"] and len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize("job", [what_if.retry_failed_withdrawals, reports.withdrawal_report_double])
+def test_a_hot_account_of_many_blocks_takes_few_jobs(spark, shared, job):
+    spark.sparkContext.setJobGroup(job.__name__, "counted")
+    with hot_above(spark, 1500):
+        job(spark, shared.folder).count()
+    spark.sparkContext.setJobGroup("others", "not counted")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__)) < 60

@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer however the input is cut, and across stops and failures."""
 
+import inspect
+import os
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -9,9 +11,9 @@ import pytest
 from slotdraw import OutputFolder
 from slotdraw.schemas import BALANCE_FEED, BALANCES, WITHDRAWAL_FEED
 from slotdraw.sources.outputs import Commit
-from slotdraw.sources.tables import read_table, stream_table
+from slotdraw.sources.tables import read_table, small_table, stream_table
 from slotdraw.streaming import landing, restating, settling, slot_changes, state
-from slotdraw.streaming.job import StreamJob
+from slotdraw.streaming.job import HoldingJob
 from tests import by_hand
 from tests.datasets import MONDAY, dataset, write_files
 from tests.support import assert_same_rows, assert_same_table, hot_above, on
@@ -31,22 +33,25 @@ OTHER_JOBS = [
 ]
 # Where each stream is cut. The feeds run ahead of each other in turn.
 CUTS = {"withdrawal_feed": [0, 0.3, 0.8, 1], "balance_feed": [0, 0.5, 0.6, 1], "balance_changes": [0, 0.3, 0.6, 1]}
+ONE_SLOT = [("slots.csv", 1, "account_id,balance_order,available_balance"), ("slots.csv", 2, "1,1,100")]
+
+
+def asking(file_name, amount):
+    return [(file_name, 1, "account_id,withdraw_order,withdraw_amount"), (file_name, 2, f"1,1,{amount}")]
 
 
 def run_in_parts(spark, source, folder, job, monkeypatch):
     """Deliver the streams in three parts and restart the job for each. Ties in arrival time are cut unkindly."""
     inbox = dataset(folder / "in", balances=source.rows("balances"))
-    monkeypatch.setattr(state, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(state, "SNAPSHOT_EVERY", 2)
     for part in range(3):
         for table, cuts in CUTS.items():
             rows = source.rows(table)
             if table != "balance_changes":
                 rows.sort(key=lambda row: (row["received_at"], -row["delivery_id"]))
             inbox.add(table, rows[int(cuts[part] * len(rows)) : int(cuts[part + 1] * len(rows))])
-        with monkeypatch.context() as patch:
-            if part < 2:
-                patch.setattr(StreamJob, "finish", StreamJob.catch_up)
-            result = job(spark, inbox.folder, folder / "out")
+        holds_back = "more_to_come" in inspect.signature(job).parameters
+        result = job(spark, inbox.folder, folder / "out", **({"more_to_come": part < 2} if holds_back else {}))
     return result
 
 
@@ -68,12 +73,12 @@ def test_empty_streams_give_no_rows(spark, empty, job):
 @pytest.mark.parametrize("failing_step", ["between two tables of a commit", "just after a commit"])
 def test_nothing_is_paid_twice_after_a_failure(spark, odd, tmp_path, monkeypatch, failing_step):
     job = settling.stream_withdrawal_decisions
-    owner, method = (Commit, "write") if failing_step.startswith("between") else (StreamJob, "_on_batch")
+    owner, method = (Commit, "write") if failing_step.startswith("between") else (HoldingJob, "_land")
     original = getattr(owner, method)
 
     def fail_afterwards(self, first, *rest):
         result = original(self, first, *rest)
-        if owner is StreamJob or first == "slots_changes":
+        if owner is HoldingJob or first == "slots_changes":
             raise RuntimeError("made-up failure")
         return result
 
@@ -99,25 +104,48 @@ def test_skipped_late_and_undated_deliveries_are_written_aside(spark, odd, tmp_p
     assert_same_rows(output.appended("set_aside").select("delivery_id", "reason"), aside)
 
 
-def test_enough_slack_puts_shuffled_micro_batches_right(spark, odd, tmp_path):
-    inbox, deliveries = dataset(tmp_path, balances=odd.rows("balances")), odd.rows("withdrawal_feed")
-    for part in range(3):
-        inbox.add("withdrawal_feed", deliveries[part::3])
-    balances = read_table(spark, inbox.folder, BALANCES)
-    feed = stream_table(spark, inbox.folder, WITHDRAWAL_FEED, maxFilesPerTrigger=1)
-    decisions = settling.WithdrawalDecisions(balances, feed, slack=timedelta(days=3)).finish()
-    assert_same_table(decisions, odd.by_sql(settling.stream_withdrawal_decisions))
+@pytest.mark.parametrize("slack, decided, overtaken", [(0, [1, 2], [3]), (5, [3, 2], [])])
+def test_an_earlier_delivery_in_a_later_run_counts_if_slack_held_the_first_back(
+    spark, tmp_path, slack, decided, overtaken
+):
+    hours, job = [MONDAY + timedelta(hours=hour) for hour in range(3)], settling.stream_withdrawal_decisions
+    feed = [(1, 1, 1, 5.0, None, hours[1]), (2, 1, 2, 6.0, None, hours[2])]
+    inbox = dataset(tmp_path / "in", balances=[], withdrawal_feed=feed)
+    job(spark, inbox.folder, tmp_path / "out", more_to_come=True, slack=timedelta(hours=slack))
+    inbox.add("withdrawal_feed", [(3, 1, 1, 7.0, None, hours[0])])
+    assert_same_rows(job(spark, inbox.folder, tmp_path / "out").select("delivery_id"), zip(decided))
+    quarantine = OutputFolder(spark, tmp_path / "out").appended("quarantine").where("reason = 'overtaken'")
+    assert_same_rows(quarantine.select("delivery_id"), zip(overtaken))
 
 
-def test_an_earlier_delivery_of_a_request_already_landed_is_quarantined(spark, tmp_path):
+def test_an_earlier_delivery_replaces_a_request_already_landed(spark, tmp_path):
     hours = [MONDAY + timedelta(hours=hour) for hour in range(3)]
     inbox = dataset(tmp_path / "in", withdrawal_feed=[(1, 1, 1, 5.0, None, hours[1]), (2, 1, 2, 6.0, None, hours[2])])
     landing.stream_first_deliveries(spark, inbox.folder, tmp_path / "out")
     inbox.add("withdrawal_feed", [(3, 1, 1, 7.0, None, hours[0])])
     landed = landing.stream_first_deliveries(spark, inbox.folder, tmp_path / "out")
-    assert_same_rows(landed.select("delivery_id"), [(1,), (2,)])
-    quarantine = OutputFolder(spark, tmp_path / "out").appended("quarantine")
-    assert_same_rows(quarantine.select("delivery_id", "reason"), [(3, "overtaken")])
+    assert_same_rows(landed.select("delivery_id", "withdraw_amount"), [(3, 7), (2, 6)])
+
+
+def test_a_live_query_releases_after_each_micro_batch(spark, tmp_path):
+    requests = [(hour, 1, hour, 1.0, None, MONDAY + timedelta(hours=hour)) for hour in range(4)]
+    inbox = dataset(tmp_path, balances=[(1, 1, 2.0, None)], withdrawal_feed=requests[:2])
+    feed = stream_table(spark, inbox.folder, WITHDRAWAL_FEED)
+    job = settling.WithdrawalDecisions(read_table(spark, inbox.folder, BALANCES), feed)
+    query = job.start()
+    try:
+        small_table(spark, requests[2:], WITHDRAWAL_FEED.ddl).coalesce(1).write.parquet(
+            f"{tmp_path}/withdrawal_feed.parquet", mode="append"
+        )
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result().select("withdraw_order", "paid"), [(0, True), (1, True), (2, False)])
+
+
+def test_an_unknown_option_is_refused(spark, odd):
+    with pytest.raises(TypeError, match="Unknown options"):
+        landing.stream_first_deliveries(spark, odd.folder, slack=timedelta(days=1))
 
 
 def test_a_hot_account_is_decided_alike(spark, hot):
@@ -148,6 +176,44 @@ def test_topups_when_either_feed_runs_ahead(spark, odd, tmp_path, monkeypatch):
     assert_same_rows(result, decisions_with_topups(odd))
 
 
+@pytest.mark.parametrize("job", [*JOBS_WITH_SQL[:5], settling.stream_settlement_with_topups])
+def test_a_backlog_may_be_shuffled_across_micro_batches(spark, odd, tmp_path, job):
+    inbox = dataset(tmp_path, balances=odd.rows("balances"))
+    for part in range(3):
+        for table in ("withdrawal_feed", "balance_feed"):
+            inbox.add(table, odd.rows(table)[part::3])
+    expected = odd.by_sql(job) if job in JOBS_WITH_SQL else decisions_with_topups(odd)
+    assert_same_rows(job(spark, inbox.folder, maxFilesPerTrigger=1), expected)
+
+
+def test_the_sql_of_the_feed_streams_agrees_with_the_rule_by_hand(odd):
+    requests = by_hand.first_deliveries(by_hand.withdrawals_of(odd.rows("withdrawal_feed")))
+    by_hand.settle(by_hand.slots_of(odd.rows("balances")), requests, by_hand.arrival)
+    decided = [
+        (w.account, w.order, w.row["delivery_id"], w.amount, w.paid, len(w.draws), w.funds_left) for w in requests
+    ]
+    assert_same_rows(odd.by_sql(settling.stream_withdrawal_decisions), decided)
+    assert_same_rows(odd.by_sql(landing.stream_first_deliveries).select(range(4)), [row[:4] for row in decided])
+
+    hours, in_time = defaultdict(list), []
+    for request in by_hand.withdrawals_of([w.row for w in requests if w.row["requested_at"]]):
+        hours[request.row["requested_at"].replace(minute=0)].append(request)
+        if request.row["received_at"] - request.row["requested_at"] <= timedelta(hours=1):
+            in_time.append(request)
+    demand = [
+        (hour, len(own), len(set(own) - set(in_time)), sum(w.amount for w in own), max(w.amount for w in own))
+        for hour, own in hours.items()
+    ]
+    assert_same_rows(odd.by_sql(landing.stream_hourly_demand), demand)
+    by_hand.settle(by_hand.slots_of(odd.rows("balances")), in_time, lambda w: (w.row["requested_at"], w.order))
+    draws = [
+        (w.account, w.order, step, draw.slot.order, draw.taken, draw.after)
+        for w in in_time
+        for step, draw in enumerate(w.draws, 1)
+    ]
+    assert_same_rows(odd.by_sql(settling.stream_event_time_ledger), draws)
+
+
 def test_topups_with_a_withdrawal_deeper_than_one_block(spark, tmp_path):
     hours = [MONDAY + timedelta(hours=hour) for hour in range(4)]
     data = dataset(
@@ -205,6 +271,35 @@ def test_real_files_are_settled_once_as_they_arrive(spark, odd, tmp_path):
     assert_same_rows(quarantine.select("file_name", "line_no"), expected)
 
 
+def test_archived_files_may_be_cut_anywhere(spark, odd, tmp_path):
+    inbox, lines = dataset(tmp_path / "in", balance_lines=odd.rows("balance_lines")), odd.rows("withdrawal_lines")
+    lines.sort(key=lambda line: (line["file_name"], line["line_no"]))
+    inbox.add("withdrawal_lines", lines[:100])
+    early = settling.stream_withdrawal_files(spark, inbox.folder, tmp_path / "out", more_to_come=True)
+    assert [row.file_name for row in early.collect()] == ["in/Twice.csv"]
+    inbox.add("withdrawal_lines", lines[101::2]).add("withdrawal_lines", lines[100::2])
+    totals = settling.stream_withdrawal_files(spark, inbox.folder, tmp_path / "out", maxFilesPerTrigger=1)
+    assert_same_rows(totals, file_totals(odd))
+    outcomes, quarantine = map(OutputFolder(spark, tmp_path / "out").appended, ("outcomes", "quarantine"))
+    records = by_hand.csv_records(lines, "withdraw_order", "withdraw_amount")
+    assert outcomes.count() + quarantine.where("source = 'withdrawals'").count() == len(records)
+
+
+def test_lines_that_follow_their_settled_file_are_read_by_its_header(spark, tmp_path):
+    inbox = dataset(tmp_path / "in", balance_lines=ONE_SLOT, withdrawal_lines=asking("a.csv", 80))
+    settling.stream_withdrawal_files(spark, inbox.folder, tmp_path / "out")
+    inbox.add("withdrawal_lines", [("a.csv", 3, "1,2,15")])
+    assert_same_rows(settling.stream_withdrawal_files(spark, inbox.folder, tmp_path / "out"), [("a.csv", 2, 0, 95)])
+
+
+def test_waiting_files_go_by_name_and_not_by_age(spark, tmp_path):
+    inbox = dataset(tmp_path, balance_lines=ONE_SLOT, withdrawal_lines=asking("a.csv", 80) + asking("b.csv", 70))
+    older = write_files(tmp_path / "withdrawal_lines", inbox.rows("withdrawal_lines")) + "/b.csv"
+    os.utime(older, (os.stat(older).st_mtime - 60,) * 2)
+    totals = settling.stream_withdrawal_files(spark, inbox.folder, maxFilesPerTrigger=1)
+    assert_same_rows(totals, [("a.csv", 1, 0, 80), ("b.csv", 0, 1, 0)])
+
+
 def check_entries_sum_to_the_final_draws(entries, data):
     requests = by_hand.first_deliveries(by_hand.withdrawals_of(data.rows("withdrawal_feed")))
     by_hand.settle(by_hand.slots_of(by_hand.corrected(data.rows("balances"), data.rows("balance_changes"))), requests)
@@ -250,3 +345,42 @@ def test_only_draws_that_change_are_reversed(spark, tmp_path):
             (second, 2, 1, 1, "reversal", "slot_correction", Decimal(-4)),
         ],
     )
+
+
+def test_the_cause_is_what_bears_on_each_withdrawal(spark, tmp_path):
+    """Every account gets a late withdrawal. Its correction changes nothing, a slot never reached, or the first slot."""
+    tuesday, accounts = MONDAY + timedelta(days=1), (1, 2, 3)
+    requests = [(1, 2.0, MONDAY), (3, 6.0, MONDAY), (2, 5.0, tuesday)]
+    data = dataset(
+        tmp_path,
+        balances=[(account, order, 10.0, None) for account in accounts for order in (1, 2, 3)],
+        withdrawal_feed=[
+            (10 * account + order, account, order, amount, None, received)
+            for account in accounts
+            for order, amount, received in requests
+        ],
+        balance_changes=[(1, 1, 1, 10.0, "ok", tuesday), (2, 2, 3, 1.0, None, tuesday), (3, 3, 1, 1.0, None, tuesday)],
+    )
+    reversals = restating.stream_correction_entries(spark, data.folder, period="day").where("kind = 'reversal'")
+    expected = [(1, 3, "late_withdrawal"), (2, 3, "late_withdrawal"), (3, 1, "slot_correction"), (3, 3, "both")]
+    assert_same_rows(reversals.select("account_id", "withdraw_order", "cause"), expected)
+
+
+def test_an_arrival_in_order_touches_only_its_bucket_and_no_history(spark, tmp_path):
+    data = dataset(
+        tmp_path / "in",
+        balances=[(account, 1, 10.0, None) for account in range(50)],
+        withdrawal_feed=[(account, account, 1, 1.0, None, MONDAY) for account in range(50)],
+    )
+    restating.stream_restated_balances(spark, data.folder, tmp_path / "out")
+    own = spark.sql("SELECT 7L AS account_id").select(state.bucket_of_account(OutputFolder(spark, tmp_path / "out")))
+    bucket = f"bucket={own.first()[0]}"
+    for file in tmp_path.glob("out/commits/*/*/bucket=*/*.parquet"):
+        if file.parent.name != bucket or "steps" in file.parent.parent.name:
+            # Deliberately corrupted, so that reading it would fail the job.
+            file.write_bytes(b"unreadable")
+    data.add("withdrawal_feed", [(99, 7, 2, 2.0, None, MONDAY)])
+    accounts = restating.stream_restated_balances(spark, data.folder, tmp_path / "out")
+    last = max(tmp_path.glob("out/commits/*"))
+    assert {folder.name for folder in last.glob("*/bucket=*")} == {bucket}
+    assert_same_rows(spark.read.parquet(f"{last}/accounts_changes").select(accounts.columns), [(7, 2, 0, 1, 700)])
