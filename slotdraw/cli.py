@@ -5,13 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from slotdraw.plans import (
     controls,
     csv_intake,
     daily_runs,
     data_quality,
+    day_end,
     estimates,
     feed_quality,
     funding,
@@ -35,6 +36,7 @@ _JOB_MODULES = (
     feed_quality,
     slot_maintenance,
     daily_runs,
+    day_end,
     what_if,
     estimates,
     models,
@@ -45,6 +47,12 @@ _JOB_MODULES = (
 )
 # Jobs that show their first rows themselves.
 _SELF_SHOWING = (reports.settle_csv_files, reports.csv_withdrawal_report)
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 # How a job's parameters appear on the command line.
 _ARGUMENTS = {
     "data_dir": {"help": "folder of the input tables"},
@@ -53,8 +61,15 @@ _ARGUMENTS = {
     "model_dir": {"help": "output folder of failure_risk_model"},
     "--strict": {"action": "store_true", "help": "stop on an invalid row instead of quarantining it"},
     "--ordered": {"action": "store_true", "help": "number and write the report in its reading order"},
-    "--arithmetic": {"choices": ["cents", "double"], "default": "cents"},
+    "--arithmetic": {"choices": ["cents", "double"]},
     "--through": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "last UTC day to settle"},
+    "--day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "UTC day at whose end to show the slots"},
+    "--training-rows": {"type": int, "help": "about how many rows to learn from at most"},
+    "--more-to-come": {"action": "store_true", "help": "leave rows that later input could precede to the next run"},
+    "--slack": {"type": _minutes, "metavar": "MINUTES", "help": "how far out of order later input may be"},
+    "--max-lag": {"type": _minutes, "metavar": "MINUTES", "help": "how long to wait for an idle feed"},
+    "--patience": {"type": _minutes, "metavar": "MINUTES", "help": "how late a request may be and still be settled"},
+    "--period": {"choices": restating.PERIODS, "help": "length of a booking period"},
 }
 
 
@@ -72,13 +87,15 @@ def jobs() -> dict[str, Callable]:
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="slotdraw", description="Settle withdrawals against balance slots.")
     commands = root.add_subparsers(required=True, metavar="job")
+    # An option that is not given is not passed either, so that the job's own default holds.
+    unset = {"argument_default": argparse.SUPPRESS}
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description, **unset)
         command.set_defaults(job=job)
         command.add_argument("--output-dir", help="folder for the results; without it they are only shown")
         for flag, details in _ARGUMENTS.items():
-            if flag.lstrip("-") in inspect.signature(job).parameters:
+            if flag.lstrip("-").replace("-", "_") in inspect.signature(job).parameters:
                 command.add_argument(flag, **details)
     return root
 
@@ -87,7 +104,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(parser().parse_args(argv))
     job = arguments.pop("job")
     spark = session_builder(f"slotdraw {job.__name__}").getOrCreate()
-    output_dir = None if "output_dir" in inspect.signature(job).parameters else arguments.pop("output_dir")
+    output_dir = None if "output_dir" in inspect.signature(job).parameters else arguments.pop("output_dir", None)
     result = job(spark, **arguments)
     if output_dir:
         result = OutputFolder(spark, output_dir).publish(job.__name__, result)

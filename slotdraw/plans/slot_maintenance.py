@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotdraw.functions.utc import utc_day
 from slotdraw.operators.groups import HotKeys, next_value, running_count
-from slotdraw.operators.joins import with_key_in
+from slotdraw.operators.joins import lookup, with_key_in
 from slotdraw.operators.merges import CHANGE_ORDER, apply_changes, never_changed, upsert_deliveries
 from slotdraw.schemas import BALANCE_CHANGES, BALANCE_FEED, BALANCES
 from slotdraw.sources.outputs import OutputFolder
@@ -49,3 +52,27 @@ def balance_change_history(spark: SparkSession, data_dir: str, output_dir: str |
         "valid_to",
     )
     return OutputFolder(spark, output_dir).publish("history", history)
+
+
+def slots_as_of(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
+    """Rebuild the whole slot table as the change log had it at the end of each UTC day with a change, or of ``day``.
+
+    Values are exactly as given. A key's changes shrink to one per day before they meet the slots, in a single join.
+    """
+    log = read_table(spark, data_dir, BALANCE_CHANGES).withColumn("day", utc_day("changed_at"))
+    days = [day] if day else log.agg(F.collect_set("day")).first()[0]
+    change = F.struct("day", *CHANGE_ORDER, "new_available_balance", "new_status")
+    daily = log.groupBy(*BALANCES.key, "day").agg(F.max(change).alias("change"))
+    versions = daily.groupBy(*BALANCES.key).agg(F.collect_list("change").alias("versions"))
+    return (
+        lookup(read_table(spark, data_dir, BALANCES), versions, BALANCES.key, "left")
+        .withColumn("as_of_date", F.explode(F.lit(days).cast("array<date>")))
+        .withColumn("last", F.expr("array_max(filter(versions, version -> version.day <= as_of_date))"))
+        .selectExpr(
+            "as_of_date",
+            *BALANCES.key,
+            *(f"IF(last IS NULL, {name}, last.new_{name}) AS {name}" for name in ("available_balance", "status")),
+            "last.change_id AS last_change_id",
+            "last.changed_at",
+        )
+    )

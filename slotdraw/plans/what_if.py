@@ -15,11 +15,12 @@ from slotdraw.operators.groups import HotKeys, hot_accounts
 from slotdraw.operators.joins import with_key_in, without_key_in
 from slotdraw.operators.merges import ARRIVAL_ORDER, apply_changes, first_deliveries, never_changed
 from slotdraw.operators.settlement import SLOT_ORDER, TURN_ORDER, Settlement
+from slotdraw.operators.settlement.overwrites import audit_overwrites
 from slotdraw.operators.settlement.retries import retry_after_topups
 from slotdraw.operators.validation import usable_slots
 from slotdraw.plans.inputs import load_deliveries, load_settlement, load_slots, load_withdrawals, requests_of
 from slotdraw.plans.ledger import withdrawal_columns
-from slotdraw.schemas import BALANCE_CHANGES, BALANCE_FEED, BALANCES
+from slotdraw.schemas import BALANCE_CHANGES, BALANCE_FEED, BALANCES, WITHDRAWALS
 from slotdraw.sources.scratch import store
 from slotdraw.sources.tables import read_table
 
@@ -110,3 +111,8 @@ def retry_failed_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     topups = store(without_key_in(delivered, slots, BALANCES.key).withColumn("day", utc_day("received_at")))
     retried = retry_after_topups(slots, load_withdrawals(spark, data_dir), topups)
     return retried.select(*withdrawal_columns(), "retries", "paid_on")
+
+
+def keyed_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the money that appears or vanishes if draws are written back by key while slots share a key."""
+    return audit_overwrites(read_table(spark, data_dir, BALANCES), read_table(spark, data_dir, WITHDRAWALS))

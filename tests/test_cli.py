@@ -1,6 +1,7 @@
 """The command line runs any job by name."""
 
 import inspect
+from datetime import timedelta
 
 from slotdraw import OutputFolder, cli
 from slotdraw.plans import funding
@@ -30,3 +31,9 @@ def test_every_job_can_be_given_its_required_arguments():
         required = [each.name for each in parameters if each.default is each.empty and each.kind != each.VAR_KEYWORD]
         arguments = vars(cli.parser().parse_args([name, *required[1:]]))
         assert all(arguments[each] == each for each in required[1:])
+
+
+def test_only_the_options_that_are_given_reach_the_job():
+    given = vars(cli.parser().parse_args(["stream_settlement_with_topups", "in", "--more-to-come", "--max-lag", "90"]))
+    del given["job"]
+    assert given == {"data_dir": "in", "more_to_come": True, "max_lag": timedelta(minutes=90)}

@@ -54,6 +54,7 @@ JOBS = [
     what_if.status_policy_impact,
     slot_maintenance.apply_balance_changes,
     slot_maintenance.upsert_balance_feed,
+    slot_maintenance.slots_as_of,
     daily_runs.daily_settlement_runs,
 ]
 

@@ -2,7 +2,11 @@
 
 from collections import defaultdict
 
-from slotdraw.plans.what_if import double_drift_audit, retry_failed_withdrawals
+import pytest
+
+from slotdraw import InvalidInput, slots_from_rows
+from slotdraw.operators.settlement.overwrites import audit_overwrites_in_rows
+from slotdraw.plans.what_if import double_drift_audit, keyed_overwrite_audit, retry_failed_withdrawals
 from tests import by_hand
 from tests.support import assert_same_rows, on
 
@@ -45,3 +49,34 @@ def test_retries(spark, data):
                 failed[withdrawal] = [failed[withdrawal][0] + 1, day if withdrawal.paid else None]
     expected = [(w.account, w.seq, w.order, w.amount, *outcome) for w, outcome in failed.items()]
     assert_same_rows(retry_failed_withdrawals(spark, data.folder), expected)
+
+
+@on("shared", "odd", "hot", "empty")
+def test_keyed_overwrites(spark, data):
+    slots, withdrawals = by_hand.slots_of(data.rows("balances")), by_hand.withdrawals_of(data.rows("withdrawals"))
+    copies, drawn = defaultdict(list), defaultdict(int)
+    for slot in slots:
+        copies[slot.account, slot.order].append(slot)
+    for account in by_hand.accounts_of(slots, withdrawals).values():
+        for withdrawal in account.withdrawals:
+            account.pay(withdrawal)
+            for draw in withdrawal.draws:
+                drawn[draw.slot.account, draw.slot.order] += draw.taken
+                for slot in copies[draw.slot.account, draw.slot.order]:
+                    slot.value, slot.open = draw.after, draw.after > 0
+    expected = []
+    for key, own in copies.items():
+        opening, closing = sum(slot.start for slot in own), sum(slot.value for slot in own)
+        if len(own) > 1 and key in drawn:
+            expected.append((*key, len(own), opening, drawn[key], closing, closing + drawn[key] - opening))
+    assert bool(expected) == bool(slots)
+    assert_same_rows(keyed_overwrite_audit(spark, data.folder), expected)
+
+
+def test_keyed_overwrites_of_rows_in_memory(spark):
+    slots = [(1, 1, 10.0, "AVAILABLE"), (1, 1, 0.0, by_hand.SPENT)]
+    assert_same_rows(audit_overwrites_in_rows(spark, slots, [(1, 1, 3.0)]), [(1, 1, 2, 10, 3, 14, 7)])
+    assert_same_rows(slots_from_rows(spark, slots, strict=True).select("initial_balance"), [(10,), (0,)])
+    for incomplete in [([(1, 1, 10.0, None)], []), (slots, [(1, None, 3.0)])]:
+        with pytest.raises(InvalidInput, match="has a null"):
+            audit_overwrites_in_rows(spark, *incomplete)
