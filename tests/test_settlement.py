@@ -24,6 +24,7 @@ WHOLE, IN_LEGS = 1_000_000, 12
 def short_relay(monkeypatch):
     """Let one task walk only two blocks, so that even small accounts need forecasts and several waves."""
     monkeypatch.setattr(blocks, "RELAY_BLOCKS", 2)
+    monkeypatch.setattr(blocks, "RELAY_DOUBLES", IN_LEGS // 2)
 
 
 def random_accounts(seed, accounts, most_slots, most_withdrawals, values, amounts):
