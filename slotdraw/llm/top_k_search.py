@@ -106,7 +106,7 @@ def search_top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, block_r
     hit = RecordType("query_id bigint, vec_id bigint, score bigint")
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, other_parts: int):
-        part = f"int(pmod(xxhash64(vec_id), {parts})) AS {own}"
+        part = f"int(pmod(xxhash64(vec_id div {block_rows}), {parts})) AS {own}"
         copies = f"explode(sequence(0, {other_parts - 1})) AS {other}"
         return rows.selectExpr(part, copies, "vec_id AS id", "terms AS terms").groupBy("batch", "shard")
 
