@@ -59,7 +59,7 @@ class LanguageIdentifier:
         cls,
         labelled: DataFrame,
         sample_size: int = 10_000,
-        steps: int = 400,
+        steps: int = 1000,
         filters_per_width: int = byte_cnn.FILTERS_PER_WIDTH,
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
