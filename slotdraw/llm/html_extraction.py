@@ -47,7 +47,7 @@ _IN_FLOW = frozenset("blockquote dl figure hgroup ol ul".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role that mark page furniture, that mark content, and that only describe a state.
+# Words in a class, id or role that mark page furniture, content or a page layout, and that only describe a state.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense adslot advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
@@ -57,11 +57,13 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_WRAPPER_WORDS = frozenset("layout page".split())
 _STATE_WORDS = frozenset("and category has no tag with without".split())
 
 # A paragraph's parent gets its points whole, and the ancestors above get these shares.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_HINT_POINTS = 5
+# Each hint of being content is worth this many points, and an article with the headline has this many more.
+_HINT_POINTS, _HEADLINE_HINTS = 5, 5
 _SENTENCE_CHARACTERS, _PARAGRAPH_CHARACTERS = 25, 80
 _SIBLING_SHARE, _SIBLING_POINTS, _SIBLING_LINK_DENSITY = 0.2, 10, 0.25
 
@@ -72,6 +74,7 @@ class _Element:
     parent: _Element | None = None
     classes: str = ""
     furniture: bool = False
+    may_wrap: bool = False  # it looks like furniture, but whole pages are also put into such elements
     hints: int = 0
     blocks: int = 0
     characters: int = 0
@@ -96,7 +99,8 @@ class _Element:
 
 def _element(tag: str, parent: _Element, markup: str) -> _Element:
     """An element, with what its tag and attributes say about being furniture or content."""
-    element = _Element(tag, parent, furniture=tag in _FURNITURE, hints=2 * (tag == "article") + (tag == "main"))
+    element = _Element(tag, parent, furniture=tag in _FURNITURE, may_wrap=tag == "form")
+    element.hints = 2 * (tag == "article") + (tag == "main")
     if markup:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
@@ -107,6 +111,7 @@ def _element(tag: str, parent: _Element, markup: str) -> _Element:
         named = tag in _BLOCKS and tag not in _HEADINGS or not words.isdisjoint(("ad", "advert", "share", "skip"))
         element.classes = attributes.get("class", "")
         element.furniture |= bool(hidden or named and words & _FURNITURE_WORDS)
+        element.may_wrap |= bool(words & (_CONTENT_WORDS | _WRAPPER_WORDS)) and not hidden
         element.hints += bool(words & _CONTENT_WORDS)
     return element
 
@@ -147,9 +152,12 @@ class _Page:
         self._text, self._linked = [], 0
 
     def _close(self, tag: str) -> None:
+        """Close an element, if it is open, and all within it. A misplaced inline end tag closes no container."""
         while self._open_tags[tag]:
             closed = self._open[-1][0].tag
             if closed in _BLOCKS:
+                if tag not in _BLOCKS and closed not in _PARAGRAPHS:
+                    break
                 self._end_block()
             self._open.pop()
             self._open_tags[closed] -= 1
@@ -159,8 +167,10 @@ class _Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
-        if tag in _BLOCKS or tag == "a":
-            self._close("a" if tag == "a" else "p")
+        if tag == "a":
+            self._close("a")
+        elif tag in _BLOCKS and not self._open_tags["button"] and not self._open_tags["template"]:
+            self._close("p")
         while (block := self._open[-1][1]).tag in _ENDED_BY.get(tag, ()):
             self._close(block.tag)
         element, muted = _element(tag, block, attributes), self._open[-1][2]
@@ -176,7 +186,7 @@ class _Page:
             return
         certain = element.tag == "main" or self._open_tags["article"] and not self._open_tags["aside"]
         for ancestor in _ancestors(element.parent, 16):
-            ancestor.furniture &= not certain and ancestor.tag != "form"
+            ancestor.furniture &= not (certain or ancestor.may_wrap)
 
 
 def _ancestors(element: _Element | None, most: int) -> list[_Element]:
@@ -188,6 +198,12 @@ def _ancestors(element: _Element | None, most: int) -> list[_Element]:
     return line
 
 
+def _enclosing_article(element: _Element | None) -> _Element | None:
+    while element and element.tag != "article":
+        element = element.parent
+    return element
+
+
 def _is_paragraph(element: _Element) -> bool:
     """Whether an element is one of its parent's paragraphs, and no container of its own."""
     lone_block = element.tag == "div" and element.blocks == 1 and not element.hints
@@ -222,7 +238,8 @@ def _score(page: _Page) -> None:
         for container, share in zip(containers, _SHARES):
             container.points += points * share
     for headline in [element for element in page.elements if element.tag == "h1" and element.characters][:1]:
-        headline.parent.hints += headline.parent.tag != "body"
+        article = _enclosing_article(headline)
+        (article or headline.parent).hints += _HEADLINE_HINTS if article else headline.parent.tag != "body"
 
 
 def _continues(sibling: _Element, best: _Element) -> bool:
@@ -236,18 +253,26 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     return (alike or best.tag != "article") and earned >= max(_SIBLING_POINTS, _SIBLING_SHARE * best.score)
 
 
+def _keep_with_siblings(best: _Element, siblings: list[_Element]) -> None:
+    """Keep the best element, the siblings that continue it, and the headings and paragraphs between those."""
+    for sibling in siblings:
+        sibling.kept = sibling is best or _continues(sibling, best)
+    places = [place for place, sibling in enumerate(siblings) if sibling.kept and sibling.tag != "h1"] or [0]
+    for sibling in siblings[places[0] : places[-1]]:
+        sibling.kept |= sibling.tag in _PARAGRAPHS or sibling.tag in _IN_FLOW
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the best container and its fitting siblings, in page order, joined by single spaces."""
     page = _Page((html or "").lstrip("\ufeff"))
     _score(page)
     best = max(page.elements, key=lambda element: element.score)
-    best = next((element for element in _ancestors(best, len(page.elements)) if element.tag == "article"), best)
+    best = _enclosing_article(best) or best
     while best.parent and best.parent.characters == best.characters and best.tag != "article":
         best.parent.points, best = best.points, best.parent
-    best.kept = not best.is_link_list
-    for element in page.elements[1:]:
-        chosen = element.parent.kept or (element.parent is best.parent and _continues(element, best))
-        element.kept |= chosen and not element.is_link_list
+    _keep_with_siblings(best, [element for element in page.elements if element.parent is best.parent])
+    for element in page.elements:
+        element.kept = (element.kept or bool(element.parent and element.parent.kept)) and not element.is_link_list
     return " ".join(text for element, text, _ in page.blocks if element.kept)
 
 

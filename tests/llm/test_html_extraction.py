@@ -28,6 +28,8 @@ ARTICLES = [
     f"<div class=k7><h1>Title</h1><p>{A}<ul><li>Short.<li>{B}</ul><div class=adSlot>{NOISE}</div>{LINKS}<p>{C}</div>",
     f"<div><h1>Title</h1><div class=p><p>{A}<p>Short.<p>{B}</div><aside>{NOISE}</aside><div class=p><p>{C}</div></div>",
     f"<article><header><h1>Title</h1><p>By line</header><section>{A}<h2>Short.</h2>{B}</section><p>{C}</article>",
+    f"<div><h1>Title</h1><section><p>{A}</section><h2>Short.</h2><section><p>{B}<p>{C}</section></div>",
+    f"<div><h1>Title</h1><b><div>{A}</b></div><p>Short.<template><p>{NOISE}</template><p>{B}<p>{C}</div>",
     f"<TABLE><TR><TD>{LINKS}<TD><H1>Title</H1><P>{A}<P>Short.<P>{B}<P>{C}</TABLE>",
 ]
 SURROUNDINGS = [
@@ -36,6 +38,8 @@ SURROUNDINGS = [
     f"<div class='cookie-notice'><p>{NOISE}</div>{{}}<section id=comments>{f'<article><p>{NOISE}</article>' * 9}",
     f"<div class=q1>{LINKS}</div><div class=q2>A brief, unmarked notice.</div>{{}}<div class=q3>{LINKS}</div>",
     f"<body class=sidebar><form><div class='has-sidebar'>{{}}</div></form><form><p>{NOISE}<input></form>",
+    f"<div class=layout-sidebar-left><div class=sidebar><p>{NOISE}</div>{{}}</div>",
+    f"<div class=page-header><h1>Site</h1><p>Its motto</div>{{}}<div class=main-footer><p>{NOISE}</div>",
     f"<title>{NOISE}</title><script>a = '</p><p>{NOISE}'</script><!-- <p>{NOISE} -->{{}}<p hidden>{NOISE}<a href='",
 ]
 
