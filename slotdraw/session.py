@@ -1,4 +1,4 @@
-"""Session settings that suit these jobs. The library works without them and never changes a caller's session."""
+"""Session settings that suit these jobs. The library works without them and leaves a session as it found it."""
 
 from __future__ import annotations
 
