@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, in rounds of local merging and pointer jumping."""
+"""Connected components of a graph of any size, in passes of local merging and pointer jumping."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ def connected_components(links: DataFrame, links_at_once: int = 1_000_000) -> Da
     """For links between ``node`` and ``parent``: each ``node`` with the smallest one it reaches, ``root``.
 
     The roots themselves have no row. A node with very many links should be their ``parent``, as it is in the
-    result of ``spanning_links``. No task holds more than about ``links_at_once`` links, and every round is stored.
+    result of ``spanning_links``. No task holds more than about ``links_at_once`` links, and every pass is stored.
     """
     links = _merged_locally(links, links_at_once)
     while not _are_stars(links):

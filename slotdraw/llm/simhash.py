@@ -34,7 +34,7 @@ _POSITIONS = 8
 _SHUFFLED_BYTES = 2
 # Up to this length, pairing up a list is less work than intersecting it with others.
 _SHORT_LIST = 16
-_POSTINGS_AT_ONCE, _PAIRS_AT_ONCE = 100_000, 1_000_000
+_SHINGLES_AT_ONCE, _POSTINGS_AT_ONCE, _PAIRS_AT_ONCE = 100_000, 100_000, 1_000_000
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -48,11 +48,14 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         words = Words(pc.ascii_lower(texts))
         counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
         firsts = ranges(words.bounds[:-1], counts)
-        shingles = words.passages(firsts, np.minimum(firsts + shingle_words, np.repeat(words.bounds[1:], counts)))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(shingles))
-        bits, votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), np.zeros((len(texts), 64), np.int64)
-        for text, (start, end) in enumerate(pairwise(bounds_of(counts).tolist())):
-            votes[text] = bits[start:end].sum(axis=0, dtype=np.int32)
+        text, votes = owners(bounds_of(counts)), np.zeros((len(texts), 64), np.int64)
+        ends = np.minimum(firsts + shingle_words, words.bounds[text + 1])
+        for start in range(0, len(text), _SHINGLES_AT_ONCE):
+            part = slice(start, start + _SHINGLES_AT_ONCE)
+            hashes = map(xxh64_intdigest, words.passages(firsts[part], ends[part]), repeat(HASH_SEED))
+            bits = np.unpackbits(np.fromiter(hashes, "<u8").view(np.uint8)).reshape(-1, 64)
+            for first, end in pairwise(run_bounds(text[part]).tolist()):
+                votes[text[start + first]] += bits[first:end].sum(axis=0, dtype=np.int32)
         return [np.packbits(2 * votes > counts[:, None]).view("<i8")]
 
     return with_computed(docs, fingerprints, "fingerprint bigint", "text")
