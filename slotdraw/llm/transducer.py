@@ -39,6 +39,8 @@ _SYMBOL_BITS, _TOKENS_SHIFT = 12, 36
 COUNT_MASK = (1 << _SYMBOL_BITS) - 1
 STATE_MASK = (1 << _TOKENS_SHIFT) - 1 - COUNT_MASK
 START = 0
+# A state is described by one byte for its kind of piece, followed by its pending bytes.
+_IDLE = bytes([END])
 
 _MAX_TRANSITIONS = 1_000_000
 _TABLE_BITS = 21
@@ -105,18 +107,18 @@ class Transducer:
         self._special_strings = sorted(specials, key=len, reverse=True)
         self._role_of = lru_cache(maxsize=None)(_role_of)
         self._byte_roles = np.array([_role_of(chr(byte)) for byte in range(128)] + [CONTINUATION] * 128, np.uint8)
-        self._merged = lru_cache(maxsize=1 << 17)(self._merge)
+        self._merged = lru_cache(maxsize=1 << 16)(self._merge)
         self._forget()
 
     def _forget(self) -> None:
-        self._states, self._state_numbers = [(END, b"")], {(END, b""): START}
-        self._transitions, self._emitted = {}, array("I")
-        # A direct-mapped copy of recent transitions, which whole arrays of keys can look up at once.
+        self._states, self._state_numbers = [_IDLE], {_IDLE: START}
+        self._compiled, self._emitted, self._overflow = 0, array("I"), {}
+        # Whole arrays of keys can be looked up in this direct-mapped table. A key whose slot is taken overflows.
         self._table_keys, self._table = np.full(1 << _TABLE_BITS, -1), np.zeros(1 << _TABLE_BITS, np.int64)
 
     def within_memory(self, state: int) -> int:
         """Start over if too much has been compiled. Returns what ``state`` is called from now on."""
-        if len(self._transitions) <= _MAX_TRANSITIONS:
+        if self._compiled <= _MAX_TRANSITIONS:
             return state
         description = self._states[state >> _SYMBOL_BITS]
         self._forget()
@@ -153,8 +155,7 @@ class Transducer:
             slots = (keys.view(np.uint64) * ODD_MULTIPLIER >> 64 - _TABLE_BITS).view(np.int64)
             taken[:] = self._table.take(slots)
             if len(missed := np.flatnonzero(self._table_keys.take(slots) != keys)):
-                taken[missed] = [self._transition(key) for key in keys[missed].tolist()]
-                self._table_keys[slots[missed]], self._table[slots[missed]] = keys[missed], taken[missed]
+                taken[missed] = list(map(self._transition, keys[missed].tolist(), slots[missed].tolist()))
             states = taken & STATE_MASK
         return paths.T
 
@@ -163,28 +164,36 @@ class Transducer:
         emitting = transitions[np.flatnonzero((transitions & COUNT_MASK) > 0)]
         return np.frombuffer(self._emitted, np.uint32)[ranges(emitting >> _TOKENS_SHIFT, emitting & COUNT_MASK)]
 
-    def _state(self, description: tuple[int, bytes]) -> int:
+    def _state(self, description: bytes) -> int:
         if description not in self._state_numbers:
             self._state_numbers[description] = len(self._states) << _SYMBOL_BITS
             self._states.append(description)
         return self._state_numbers[description]
 
-    def _transition(self, key: int) -> int:
-        if key not in self._transitions:
-            target, ids = self._compile(*self._states[key >> _SYMBOL_BITS], *divmod(key & COUNT_MASK, 256))
-            self._transitions[key] = len(self._emitted) << _TOKENS_SHIFT | self._state(target) | len(ids)
-            self._emitted.extend(ids)
-        return self._transitions[key]
-
-    def _compile(self, kind: int, pending: bytes, role: int, byte: int) -> tuple[tuple[int, bytes], list[int]]:
+    def _transition(self, key: int, slot: int) -> int:
+        if key in self._overflow:
+            return self._overflow[key]
+        if (occupant := self._table_keys.item(slot)) == key:
+            return self._table.item(slot)
+        target, ids = self._compile(self._states[key >> _SYMBOL_BITS], *divmod(key & COUNT_MASK, 256))
+        transition = len(self._emitted) << _TOKENS_SHIFT | self._state(target) | len(ids)
+        self._emitted.extend(ids)
+        self._compiled += 1
+        if occupant < 0:
+            self._table_keys[slot], self._table[slot] = key, transition
+        else:
+            self._overflow[key] = transition
+        return transition
+
+    def _compile(self, state: bytes, role: int, byte: int) -> tuple[bytes, list[int]]:
         """The state that a symbol leads to, and the ids emitted on the way."""
-        goes_on, kind = _split(kind, role)
+        (goes_on, kind), pending = _split(state[0], role), state[1:]
         read = pending + bytes([byte])
         tokens = self._certain(read) if goes_on else self._merged(pending)
         ids = [self._ids[token] for token in tokens]
         if role == SPECIAL:
             ids.append(self._specials[self._special_strings[byte]])
-        return (END, b"") if role in (END, SPECIAL) else (kind, read[sum(map(len, tokens)) :]), ids
+        return _IDLE if role in (END, SPECIAL) else bytes([kind]) + read[sum(map(len, tokens)) :], ids
 
     def _certain(self, read: bytes) -> tuple[bytes, ...]:
         """The first tokens of every piece that starts with ``read``.
