@@ -90,7 +90,7 @@ class Words:
         word, skipped = np.repeat(long, further), 8 * ranges(1, further)
         later_octets = read(self.starts[word] + skipped, sizes[word] - skipped)
         np.add.at(hashes, word, mixed(later_octets + skipped.view(np.uint64)))
-        return mixed(hashes)
+        return mixed(hashes + sizes.view(np.uint64))
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of ``width`` words within one text."""
