@@ -28,11 +28,12 @@ def checked(feed: DataFrame, table: Table) -> DataFrame:
     return table.conform(feed).withColumn("reason", skip_reason(table))
 
 
-def new_first_deliveries(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_first_deliveries(feed: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """From a ``checked`` stream, each key's first delivery in the micro-batch that brings it, and all skipped ones.
 
     The first delivery so far is kept in Spark's state store, without a watermark because a redelivery may
     come at any time. If a still earlier one turns up in a later batch, it is passed on flagged ``replaces``.
+    ``aggregates`` are added, over all deliveries of the key so far.
     """
     others = [name for name in feed.columns if name not in (*keys, *ARRIVAL_ORDER)]
     skipped_id = F.when(F.col("reason").isNotNull(), F.col("delivery_id")).alias("skipped_id")
@@ -40,9 +41,10 @@ def new_first_deliveries(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min(F.struct(*ARRIVAL_ORDER, "batch_time", *others)).alias("first"),
         F.min("batch_time").alias("first_seen"),
         F.max("batch_time").alias("last_seen"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     news = state.where("first.batch_time = last_seen")
-    return news.selectExpr(*keys, "first.*", "first_seen < last_seen AS replaces").drop("batch_time")
+    return news.selectExpr(*keys, "first.*", *aggregates, "first_seen < last_seen AS replaces").drop("batch_time")
 
 
 class FeedJob(HoldingJob):

@@ -7,48 +7,59 @@ from pyspark.sql import functions as F
 
 from slotdraw.functions.money import as_amount
 from slotdraw.functions.utc import MICROS_PER_HOUR, utc_hour
-from slotdraw.operators.joins import with_key_in, without_key_in
+from slotdraw.operators.joins import without_key_in
+from slotdraw.operators.merges import first_deliveries
 from slotdraw.operators.validation import usable_withdrawals
 from slotdraw.schemas import WITHDRAWAL_FEED
 from slotdraw.sources.outputs import Commit
-from slotdraw.sources.scratch import store
-from slotdraw.sources.tables import stream_table
+from slotdraw.sources.tables import empty_table, stream_table
 from slotdraw.streaming.deliveries import checked, new_first_deliveries
 from slotdraw.streaming.job import UpdatingJob
-from slotdraw.streaming.state import Accounts, KeyedTable
 
 _KEY = WITHDRAWAL_FEED.key
-_REQUEST = (
-    "account_id bigint, withdraw_order bigint, delivery_id bigint, withdraw_amount decimal(18,2),"
-    " requested_at timestamp, received_at timestamp"
-)
+# The tables to which requests are appended, and which requests go to each.
+_LANDED = {"withdrawals": "NOT replaces", "replacements": "replaces"}
+
+
+def _requests(deliveries: DataFrame) -> DataFrame:
+    amount = as_amount("amount").alias("withdraw_amount")
+    return usable_withdrawals(deliveries).select(*_KEY, "delivery_id", amount, "requested_at", "received_at", "hour")
+
+
+def _standing(withdrawals: DataFrame, replacements: DataFrame) -> DataFrame:
+    return without_key_in(withdrawals, replacements, _KEY).unionByName(first_deliveries(replacements, WITHDRAWAL_FEED))
 
 
 class FirstDeliveries(UpdatingJob):
-    """Keeps ``withdrawals``, a validated table with each request once, ready for batch settlement.
+    """Appends each request once to ``withdrawals``, validated and ready for batch settlement.
 
-    If an earlier delivery of a request turns up after it was landed, that one takes its place.
+    An earlier delivery that turns up after its request was landed goes to ``replacements``, and takes its place.
     """
 
     def __init__(self, feed: DataFrame, output_dir: str | None = None):
-        super().__init__(new_first_deliveries(checked(feed, WITHDRAWAL_FEED), _KEY), output_dir)
-        self.withdrawals = KeyedTable(self.output, "withdrawals", _KEY, _REQUEST, grows=True)
+        # The hour is kept as a number, by which a scan can skip files.
+        dated = checked(feed, WITHDRAWAL_FEED).withColumn("hour", F.unix_micros(utc_hour("requested_at")))
+        firsts = new_first_deliveries(dated, _KEY, first_hour=F.min("hour"), last_hour=F.max("hour"))
+        super().__init__(firsts, output_dir)
+        self._no_requests = _requests(empty_table(self.spark, firsts.schema))
 
-    def _apply(self, commit: Commit, batch: DataFrame) -> None:
-        commit.write("quarantine", batch.where("reason IS NOT NULL").drop("replaces"))
-        self._record(commit, usable_withdrawals(batch).withColumn("withdraw_amount", as_amount("amount")))
+    def _open(self, commit: Commit) -> None:
+        for name in _LANDED:
+            commit.write(name, self._no_requests)
 
-    def _record(self, commit: Commit, requests: DataFrame) -> None:
-        self.withdrawals.upsert(commit, requests)
+    def _apply(self, commit: Commit, batch: DataFrame) -> None:
+        commit.write("quarantine", batch.where("reason IS NOT NULL").select(*WITHDRAWAL_FEED.columns, "reason"))
+        for name, kind in _LANDED.items():
+            commit.write(name, _requests(batch.where(kind)))
 
     def result(self) -> DataFrame:
-        return self.withdrawals.read()
+        return _standing(*map(self.output.appended, _LANDED)).drop("hour")
 
 
 def _demand_of_each(requests: DataFrame) -> DataFrame:
     is_late = F.unix_micros("received_at") - F.unix_micros("requested_at") > MICROS_PER_HOUR
-    return requests.where("requested_at IS NOT NULL").select(
-        utc_hour("requested_at").alias("hour_start"),
+    return requests.where("hour IS NOT NULL").select(
+        F.timestamp_micros("hour").alias("hour_start"),
         F.lit(1).cast("long").alias("requests"),
         is_late.cast("long").alias("late_requests"),
         F.col("withdraw_amount").cast("decimal(38,2)").alias("amount_total"),
@@ -59,24 +70,24 @@ def _demand_of_each(requests: DataFrame) -> DataFrame:
 class HourlyDemand(FirstDeliveries):
     """Also keeps ``hourly_demand``: per UTC hour of request time, the money asked for and the requests that came late.
 
-    An hour is never closed, so a request counts however late it is. One that loses a delivery is counted anew.
+    An hour is never closed, so a request counts however late it is. The hours from which a replacement may take a
+    delivery away are counted anew.
     """
 
     def _open(self, commit: Commit) -> None:
-        commit.write("hourly_demand", _demand_of_each(self.withdrawals.empty))
-
-    def _record(self, commit: Commit, requests: DataFrame) -> None:
-        super()._record(commit, requests)
-        standing, replacing = self.result(), requests.where("replaces")
-        if not replacing.isEmpty():
-            replaced = with_key_in(self.withdrawals.read(Accounts.of(self.output, replacing)), replacing, _KEY)
-            hours = store(_demand_of_each(replaced).select("hour_start").distinct())
-            remaining = _demand_of_each(without_key_in(self.withdrawals.read(), replacing, _KEY))
-            recounted = with_key_in(remaining, hours, ["hour_start"])
-            standing = without_key_in(standing, hours, ["hour_start"]).unionByName(recounted)
-        by_hour = standing.unionByName(_demand_of_each(requests)).groupBy("hour_start")
+        super()._open(commit)
+        commit.write("hourly_demand", _demand_of_each(self._no_requests))
+
+    def _apply(self, commit: Commit, batch: DataFrame) -> None:
+        super()._apply(commit, batch)
+        parts = self.result().unionByName(_demand_of_each(_requests(batch)))
+        first, last = batch.where("replaces").agg(F.min("first_hour"), F.max("last_hour")).first()
+        if first is not None:
+            landed = (self.output.appended(name).union(_requests(batch.where(kind))) for name, kind in _LANDED.items())
+            recounted = _demand_of_each(_standing(*landed).where(F.col("hour").between(first, last)))
+            parts = parts.where(~F.unix_micros("hour_start").between(first, last)).unionByName(recounted)
         sums = (F.sum(name).alias(name) for name in ("requests", "late_requests", "amount_total"))
-        commit.write("hourly_demand", by_hour.agg(*sums, F.max("max_amount").alias("max_amount")))
+        commit.write("hourly_demand", parts.groupBy("hour_start").agg(*sums, F.max("max_amount").alias("max_amount")))
 
     def result(self) -> DataFrame:
         return self.output.latest("hourly_demand")
