@@ -129,7 +129,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4, block_size: int
     # A list of average length is never cut: intersecting it takes it apart without pairing its members.
     postings = _postings(distinct, max_distance, max(block_size, measured["rows"] // 256**_SHUFFLED_BYTES))
     links = postings.repartition("list").sortWithinPartitions("list").mapInArrow(find_links, link.schema)
-    roots = store_for_lookup(connected_components(links).withColumnRenamed("node", "fingerprint"))
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     return lookup(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
