@@ -107,14 +107,14 @@ class Transducer:
         self._special_strings = sorted(specials, key=len, reverse=True)
         self._role_of = lru_cache(maxsize=None)(_role_of)
         self._byte_roles = np.array([_role_of(chr(byte)) for byte in range(128)] + [CONTINUATION] * 128, np.uint8)
-        self._merged = lru_cache(maxsize=1 << 16)(self._merge)
+        self._merged = lru_cache(maxsize=1 << 17)(self._merge)
         self._forget()
 
     def _forget(self) -> None:
         self._states, self._state_numbers = [_IDLE], {_IDLE: START}
         self._compiled, self._emitted, self._overflow = 0, array("I"), {}
-        # Whole arrays of keys can be looked up in this direct-mapped table. A key whose slot is taken overflows.
-        self._table_keys, self._table = np.full(1 << _TABLE_BITS, -1), np.zeros(1 << _TABLE_BITS, np.int64)
+        # Keys beside their transitions, mapped directly for array lookups. A key whose slot is taken overflows.
+        self._table = np.full((1 << _TABLE_BITS, 2), -1)
 
     def within_memory(self, state: int) -> int:
         """Start over if too much has been compiled. Returns what ``state`` is called from now on."""
@@ -153,8 +153,8 @@ class Transducer:
         for taken, symbols in zip(paths, np.ascontiguousarray(chunks.T)):
             keys = states | symbols
             slots = (keys.view(np.uint64) * ODD_MULTIPLIER >> 64 - _TABLE_BITS).view(np.int64)
-            taken[:] = self._table.take(slots)
-            if len(missed := np.flatnonzero(self._table_keys.take(slots) != keys)):
+            occupants, taken[:] = self._table.take(slots, axis=0).T
+            if len(missed := np.flatnonzero(occupants != keys)):
                 taken[missed] = list(map(self._transition, keys[missed].tolist(), slots[missed].tolist()))
             states = taken & STATE_MASK
         return paths.T
@@ -173,14 +173,14 @@ class Transducer:
     def _transition(self, key: int, slot: int) -> int:
         if key in self._overflow:
             return self._overflow[key]
-        if (occupant := self._table_keys.item(slot)) == key:
-            return self._table.item(slot)
+        if (occupant := self._table.item(slot, 0)) == key:
+            return self._table.item(slot, 1)
         target, ids = self._compile(self._states[key >> _SYMBOL_BITS], *divmod(key & COUNT_MASK, 256))
         transition = len(self._emitted) << _TOKENS_SHIFT | self._state(target) | len(ids)
         self._emitted.extend(ids)
         self._compiled += 1
         if occupant < 0:
-            self._table_keys[slot], self._table[slot] = key, transition
+            self._table[slot] = key, transition
         else:
             self._overflow[key] = transition
         return transition
@@ -202,7 +202,12 @@ class Transducer:
         token boundary as if it stood alone. So the tokens on which all possible starts agree are certain.
         """
         starts = (start for start in range(len(read)) if read[start:] in self._token_prefixes)
-        return os.path.commonprefix([self._merged(read[:start]) for start in starts])
+        certain = self._merged(read[: next(starts)])
+        while certain and (start := next(starts, None)):
+            tokens = self._merged(read[:start])
+            while tokens[: len(certain)] != certain:
+                certain = certain[:-1]
+        return certain
 
     def _merge(self, piece: bytes) -> tuple[bytes, ...]:
         parts = [piece[place : place + 1] for place in range(len(piece))]
