@@ -28,6 +28,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# No character has so high a number, and Python refuses to read one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements by kind: without content, holding one paragraph, holding blocks, and never part of an article.
@@ -56,9 +58,10 @@ _FURNITURE_WORDS = frozenset(
     "responses search share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+_INLINE_FURNITURE_WORDS = frozenset("ad ads advert advertisement promo share skip sponsored".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _WRAPPER_WORDS = frozenset("layout page".split())
-_STATE_WORDS = frozenset("and category has no tag with without".split())
+_STATE_WORDS = frozenset("and category closed enabled has no open tag with without".split())
 
 # A paragraph's parent gets its points whole, and the ancestors above get these shares.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -107,10 +110,10 @@ def _element(tag: str, parent: _Element, markup: str) -> _Element:
         parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names)
         words = reduce(set.union, (words for words in parts if words.isdisjoint(_STATE_WORDS)), set())
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-        # A headline's id repeats its wording, and inline classes mostly colour code, as "comment" does.
-        named = tag in _BLOCKS and tag not in _HEADINGS or not words.isdisjoint(("ad", "advert", "share", "skip"))
+        # A heading's id repeats its wording, and so says nothing.
+        named = tag not in _HEADINGS and words & (_FURNITURE_WORDS if tag in _BLOCKS else _INLINE_FURNITURE_WORDS)
         element.classes = attributes.get("class", "")
-        element.furniture |= bool(hidden or named and words & _FURNITURE_WORDS)
+        element.furniture |= bool(hidden or named)
         element.may_wrap |= bool(words & (_CONTENT_WORDS | _WRAPPER_WORDS)) and not hidden
         element.hints += bool(words & _CONTENT_WORDS)
     return element
@@ -143,7 +146,7 @@ class _Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1][2]:
-            self._text.append(text := unescape(text))
+            self._text.append(text := unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             self._linked += len(text.strip()) if self._open_tags["a"] else 0
 
     def _end_block(self) -> None:
@@ -237,9 +240,11 @@ def _score(page: _Page) -> None:
         containers = (ancestor for ancestor in _ancestors(element, 2 * len(_SHARES)) if not _is_paragraph(ancestor))
         for container, share in zip(containers, _SHARES):
             container.points += points * share
-    for headline in [element for element in page.elements if element.tag == "h1" and element.characters][:1]:
-        article = _enclosing_article(headline)
-        (article or headline.parent).hints += _HEADLINE_HINTS if article else headline.parent.tag != "body"
+    headline = next((element for element in page.elements if element.tag == "h1" and element.characters), None)
+    if article := _enclosing_article(headline):
+        article.hints += _HEADLINE_HINTS
+    elif headline and headline.parent.tag != "body":
+        headline.parent.hints += 1
 
 
 def _continues(sibling: _Element, best: _Element) -> bool:

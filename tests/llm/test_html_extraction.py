@@ -55,13 +55,14 @@ def test_the_article_comes_back_from_its_layout(article, surroundings):
     [
         ("<p>a&amp;b &lt;p&gt; &#233;&#xE9; &amp;amp;\n\t x&nbsp;y</p>", "a&b <p> éé &amp; x y"),
         ("<p>un<i>bro</i>ken, 1 < 2, and a <a href=x>link</a><button>Share</button>.", "unbroken, 1 < 2, and a link."),
+        (f"<p>a&#{'9' * 5000};b", "a\ufffdb"),
         ("\ufeffno markup", "no markup"),
         (f"<nav>{LINKS}</nav><div class=ad>{NOISE}</div><article></article>", ""),
         (LINKS, ""),
         (f"<nav>{LINKS}<article><h1>Inside</h1><p>an unclosed menu", "Inside an unclosed menu"),
         ("<article>first</article><article>other</article>", "first"),
     ],
-    ids=["references", "inline", "plain", "no article", "only links", "unclosed", "tie"],
+    ids=["references", "inline", "overlong", "plain", "no article", "only links", "unclosed", "tie"],
 )
 def test_small_cases(html, text):
     assert main_text(html) == text
