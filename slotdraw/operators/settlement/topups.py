@@ -20,29 +20,34 @@ TOPUP, CORRECTION, WITHDRAWAL = range(3)
 
 
 class _LiveSlots(Replay):
+    """Yields a row per event, and one without a ``kind`` for each run of draws on one slot."""
+
     RESULT = (
-        f"step bigint, time bigint, kind int, moved {TOTAL_CENTS}, funds_left {TOTAL_CENTS}, withdraw_order bigint,"
-        " amount bigint, paid boolean, balance_order bigint, opening bigint, slot_id bigint, value_after bigint"
+        "order_no bigint, opening bigint, slot_id bigint, step bigint, value_after bigint,"
+        f" time bigint, kind int, amount bigint, paid boolean, moved bigint, funds_left {TOTAL_CENTS}"
     )
-    step = 0
+    step, last_draw = 0, None
 
-    def run(self) -> Iterator[dict]:
+    def run(self) -> Iterator[tuple]:
+        slots = self.slots
         for (time, kind, _, order, opening, slot_id, is_open), number in taken(self.events):
-            yield from self._walked()
-            funds = self.slots.funds
+            yield from self._finished_draws()
+            funds, paid = slots.funds, None
             if kind == WITHDRAWAL:
-                row = {"withdraw_order": order, "amount": number, "paid": self.slots.withdraw(number)}
-            else:
-                row = dict(zip(LIVE_SLOT_ORDER, (order, opening, slot_id)))
-                if is_open or kind == CORRECTION:
-                    self.slots.put((order, opening, slot_id), number if is_open else None, is_new=kind == TOPUP)
-            self.step, left = self.step + 1, self.slots.funds
-            yield row | {"step": self.step, "time": time, "kind": kind, "moved": left - funds, "funds_left": left}
-        yield from self._walked()
-
-    def _walked(self) -> Iterator[dict]:
+                paid = slots.withdraw(number)
+            elif is_open or kind == CORRECTION:
+                slots.put((order, opening, slot_id), number if is_open else None, is_new=kind == TOPUP)
+            self.step += 1
+            yield order, opening, slot_id, self.step, None, time, kind, number, paid, slots.funds - funds, slots.funds
+        yield from self._finished_draws()
+        if self.last_draw:
+            yield self.last_draw
+
+    def _finished_draws(self) -> Iterator[tuple]:
         for slot, value in self.slots.walked():
-            yield dict(zip(LIVE_SLOT_ORDER, slot), step=self.step, value_after=value)
+            if self.last_draw and self.last_draw[:3] != slot:
+                yield self.last_draw
+            self.last_draw = *slot, self.step, value, *[None] * 6
 
 
 class LiveSettlement(NamedTuple):
@@ -66,5 +71,7 @@ def settle_live(slots: DataFrame, writes: DataFrame, withdrawals: DataFrame, tur
     as_writes = "account_id", "time", str(WITHDRAWAL), turn, "withdraw_order", "0", "0", "false", "amount"
     events = writes.union(withdrawals.selectExpr(*as_writes))
     rows = store(replay(_LiveSlots, slots.where("open").select(*slot, "balance"), events))
-    touched = rows.where("slot_id IS NOT NULL").groupBy(*slot).agg(F.max_by("value_after", "step").alias("value_after"))
-    return LiveSettlement(rows.where("kind IS NOT NULL"), touched.where("value_after IS NOT NULL"))
+    of_slots = rows.where(f"kind IS DISTINCT FROM {WITHDRAWAL}").withColumnRenamed("order_no", "balance_order")
+    touched = of_slots.groupBy(*slot).agg(F.max_by("value_after", "step").alias("value_after"))
+    of_events = rows.where("kind IS NOT NULL").withColumnRenamed("order_no", "withdraw_order")
+    return LiveSettlement(of_events, touched.where("value_after IS NOT NULL"))

@@ -99,6 +99,11 @@ def test_report_from_archived_lines(spark, data):
     assert_same_rows(csv_withdrawal_report(spark, data.folder), expected_report(data))
 
 
+def test_delivered_files_can_be_reported_in_reading_order(spark, odd):
+    numbered = [(row_no, *row) for row_no, row in enumerate(expected_report(odd), 1)]
+    assert_same_rows(csv_withdrawal_report(spark, odd.folder, ordered=True), numbered)
+
+
 def test_report_from_real_files(spark, odd, tmp_path, capsys):
     folders = [write_files(tmp_path / source, odd.rows(source)) for source in SOURCES]
     assert_same_rows(settle_csv_files(spark, *folders, tmp_path / "out"), expected_report(odd))
