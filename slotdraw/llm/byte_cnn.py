@@ -23,7 +23,7 @@ _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.02
 
 
-def log_softmax(logits: np.ndarray) -> np.ndarray:
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
@@ -62,7 +62,7 @@ class ByteCnn(NamedTuple):
 
     def _classify(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(strongest + self.filter_bias, 0)
-        return pooled, log_softmax(pooled @ self.output + self.output_bias)
+        return pooled, _log_softmax(pooled @ self.output + self.output_bias)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         strongest = np.empty((len(windows), len(self.filter_bias)), self.filters.dtype)

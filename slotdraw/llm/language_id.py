@@ -36,15 +36,16 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _predict(languages: list[str], network: byte_cnn.ByteCnn | None, texts: pa.Array) -> tuple:
     if network is None:
-        return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+        return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
     windows, text = _windows(texts)
-    sizes = (windows != byte_cnn.PADDING).sum(axis=1)
-    shares = sizes / np.bincount(text, sizes)[text]
-    evidence = np.zeros((len(texts), len(languages)))
-    np.add.at(evidence, text, network.log_probabilities(windows) * shares[:, None])
     has_letter = pc.fill_null(pc.match_substring_regex(texts, _LETTER), False).to_numpy(zero_copy_only=False)
-    likeliest = np.where(has_letter, np.array(languages)[evidence.argmax(axis=1)], UNDETERMINED)
-    return likeliest, np.exp(byte_cnn.log_softmax(evidence).max(axis=1)) * has_letter
+    sizes = (windows != byte_cnn.PADDING).sum(axis=1)
+    weights = sizes / np.bincount(text, sizes)[text] * has_letter[text]
+    votes = np.exp(network.log_probabilities(windows)) * weights[:, None]
+    shares = np.zeros((len(texts), len(languages)))
+    np.add.at(shares, text, votes)
+    likeliest = np.where(has_letter, np.array(languages)[shares.argmax(axis=1)], UNDETERMINED)
+    return likeliest, *np.minimum([shares.max(axis=1), np.bincount(text, votes.max(axis=1), len(texts))], 1)
 
 
 @dataclass(frozen=True)
@@ -86,21 +87,24 @@ class LanguageIdentifier:
         return cls(languages.tolist(), byte_cnn.train(windows, labels[excerpt], steps, filters_per_width))
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and its probability ``score``, from ``text`` alone.
+        """Add ``lang_pred``, ``score`` and ``confidence``, from ``text`` alone.
+
+        The probabilities of a text's windows are averaged by their bytes, so ``score`` is the share of the text that
+        is in ``lang_pred``; a tie goes to the first name. ``confidence`` averages each window's highest probability,
+        and stays high for a mix of known languages.
 
-        The log-probabilities of a text's windows are averaged by their bytes; a tie goes to the first name. A
-        text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
+        A text that is null or has no letter is ``und`` with 0 for both, and so is every text if nothing was learned.
         Every row is kept, repeated ones too, with its other columns except for those that the new ones replace.
         """
         predict = partial(_predict, self.languages, self.network)
-        return with_computed(docs, predict, "lang_pred string, score double", "text")
+        return with_computed(docs, predict, "lang_pred string, score double, confidence double", "text")
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.5, wanted: Collection[str] = ()) -> DataFrame:
-        """The rows, unchanged, that score ``min_score`` for a ``wanted`` language, by default any that was learned.
+    def keep_identified(self, docs: DataFrame, min_confidence: float = 0.5, wanted: Collection[str] = ()) -> DataFrame:
+        """The rows, unchanged, that are confidently in known languages and mostly in a ``wanted`` one (default: any).
 
         If nothing was learned there is no evidence against any text, and only those without letters go.
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(_LETTER))
-        accepted = F.col("lang_pred").isin(*(wanted or self.languages)) & (F.col("score") >= min_score)
+        accepted = F.col("lang_pred").isin(*(wanted or self.languages)) & (F.col("confidence") >= min_confidence)
         return preserving_columns(docs, lambda rows: self.identify(rows).where(accepted))

@@ -45,6 +45,13 @@ def test_unseen_texts_are_identified_by_all_their_windows(spark, identifier):
     assert_same_rows(found.select("doc_id", "lang_pred"), enumerate(language for language, _ in cases))
 
 
+def test_a_mix_of_known_languages_goes_by_its_largest_part_and_is_kept(spark, identifier):
+    docs = documents(spark, [(1, " ".join([prose(1, 400, "north"), prose(1, 350, "south"), prose(1, 200, "east")]))])
+    found = identifier.identify(docs).first()
+    assert found.lang_pred == "north" and 0.35 < found.score < 0.5 and found.confidence > 0.9
+    assert identifier.keep_identified(docs).count() == 1
+
+
 def test_texts_without_letters_are_undetermined_and_rejected(spark, identifier):
     docs = with_clutter(documents(spark, odd_rows()), "score", "lang_pred")
     found = identifier.identify(docs).collect()
@@ -52,13 +59,13 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, identifier):
     has_letter = [any(map(str.isalpha, row.text or "")) for row in found]
     assert [row.lang_pred != "und" for row in found] == [0 < row.score <= 1 for row in found] == has_letter
     expected = [row for row, kept in zip(docs.collect(), has_letter) if kept]
-    assert identifier.keep_identified(docs, min_score=0).collect() == expected
+    assert identifier.keep_identified(docs, min_confidence=0).collect() == expected
 
 
 def test_unwanted_and_doubtful_languages_are_rejected(spark, identifier):
     docs = documents(spark, [(number, prose(200, 30, language)) for number, language in enumerate(SYLLABLES)])
     assert_same_rows(identifier.keep_identified(docs, wanted=["south"]).select("doc_id"), [(1,)])
-    assert identifier.keep_identified(documents(spark, [(1, "字")]), min_score=0.99).collect() == []
+    assert identifier.keep_identified(documents(spark, [(1, "字")]), min_confidence=0.99).collect() == []
 
 
 def test_the_fit_depends_on_neither_the_order_of_rows_nor_their_copies(spark):
@@ -73,7 +80,7 @@ def test_a_small_sample_keeps_rare_languages(spark):
 
 def test_with_nothing_to_learn_from(spark, identifier):
     unlearned, docs = fit(spark, []), documents(spark, [(1, "word"), (2, None)])
-    assert_same_rows(unlearned.identify(docs).drop("text"), [(1, "und", 0), (2, "und", 0)])
+    assert_same_rows(unlearned.identify(docs).drop("text"), [(1, "und", 0, 0), (2, "und", 0, 0)])
     assert_same_rows(unlearned.keep_identified(docs), [(1, "word")])
     assert identifier.identify(documents(spark, [])).collect() == []
 
