@@ -8,6 +8,9 @@ A list of one byte holds one fingerprint in 256, far too many to pair up, so lis
 loses nothing, because a pair that reaches the minimum has its n-th shared byte among the first d + n positions.
 Lists of two bytes are shuffled, and tasks intersect further for as long as a list is long. Copies are indexed
 once, and no task returns more links than it takes to connect what it found.
+
+No intersection takes a *crowd* of near copies apart. But two fingerprints that are connected already need no link
+of their own, and most of a crowd is soon connected. Only those left outside are then compared with the rest.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from itertools import combinations, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -26,7 +29,7 @@ from slotdraw.llm.arrays import bounds_of, owners, ranges, run_bounds
 from slotdraw.llm.components import LINK, connected_components, spanning_links, whole_groups
 from slotdraw.llm.texts import KEY, Words, keyed, with_computed
 from slotdraw.operators.joins import lookup
-from slotdraw.sources.scratch import store, store_for_lookup, store_measured
+from slotdraw.sources.scratch import broadcast_if_small, store, store_for_lookup, store_measured
 from slotdraw.sources.tables import RecordType
 
 HASH_SEED = 42
@@ -34,6 +37,10 @@ _POSITIONS = 8
 _SHUFFLED_BYTES = 2
 # Up to this length, pairing up a list is less work than intersecting it with others.
 _SHORT_LIST = 16
+# A list that is longer than this after all intersections is a crowd.
+_CROWD = 128
+# After about this many pairs in a crowd, those that have been reached drop out of the comparisons.
+_PAIRS_PER_STEP = 32_768
 _SHINGLES_AT_ONCE, _POSTINGS_AT_ONCE, _PAIRS_AT_ONCE = 100_000, 100_000, 1_000_000
 
 
@@ -61,12 +68,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return with_computed(docs, fingerprints, "fingerprint bigint", "text")
 
 
-def _postings(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Each fingerprint in each of its lists of two bytes, with the ``position`` of the second byte.
-
-    A list that a crowd of near copies makes too long for a task is cut into blocks, and each two blocks make a
-    list of their own. Every pair then still meets somewhere.
-    """
+def _postings(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each row in each ``list`` of two bytes of its fingerprint, with the ``position`` of the second byte."""
 
     def byte(position: int) -> str:
         return f"shiftright(fingerprint, {8 * position}) & 255"
@@ -75,62 +78,133 @@ def _postings(prints: DataFrame, max_distance: int, block_size: int) -> DataFram
         f"struct(xxhash64({first}, {second}, {byte(first)}, {byte(second)}) AS list, {second} AS position)"
         for first, second in combinations(range(max_distance + _SHUFFLED_BYTES), _SHUFFLED_BYTES)
     )
-    postings = prints.selectExpr("fingerprint", f"inline(array({', '.join(lists)}))")
-    long_lists = postings.groupBy("list").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 2")
+    return prints.selectExpr("*", f"inline(array({', '.join(lists)}))")
+
+
+def _block_among(blocks: str) -> Column:
+    """A posting's block. Each list is cut differently, so a fingerprint meets other neighbours in each."""
+    return F.pmod(F.xxhash64("list", "fingerprint"), blocks)
+
+
+def _across_blocks(postings: DataFrame, block_size: int) -> DataFrame:
+    """Lists of two blocks each, in which all members of a long list meet unless both are in its *core*.
+
+    The core is the largest group with one ``root``. It is copied once per block of the others, the strays.
+    """
+    groups = postings.groupBy("list", "root").count()
+    sizes = groups.groupBy("list").agg(F.expr("sum(count) AS members"), F.expr("max(struct(count, root)) AS core"))
+    unsettled = sizes.where("members > core.count").selectExpr(
+        "list",
+        "core.root AS core",
+        f"ceil(core.count / {block_size}) AS core_blocks",
+        f"ceil((members - core.count) / {block_size}) AS stray_blocks",
+    )
+    in_core = F.when(F.col("root") == F.col("core"), F.col("stray_blocks") + _block_among("core_blocks"))
+    others = "array_remove(sequence(0, stray_blocks + IF(root = core, 0, core_blocks) - 1), own)"
     return (
-        lookup(postings, store_for_lookup(long_lists), ["list"], "left")
-        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks"))
-        .withColumn("other", F.explode_outer(F.expr("array_remove(sequence(0, blocks - 1), own)")))
-        .selectExpr("xxhash64(list, least(own, other), greatest(own, other)) AS list", "position", "fingerprint")
+        lookup(postings, store_for_lookup(unsettled), ["list"])
+        .withColumn("own", in_core.otherwise(_block_among("stray_blocks")))
+        .withColumn("other", F.explode(F.expr(others)))
+        .withColumn("list", F.expr("xxhash64(list, least(own, other), greatest(own, other))"))
     )
 
 
-def _candidates(
+def _near(differences: np.ndarray, max_distance: int) -> np.ndarray:
+    """The places of the pairs, given by their differing bits, that pass the count filter and then the verification."""
+    shared_bytes = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
+    retained = np.flatnonzero(shared_bytes >= _POSITIONS - max_distance)
+    return retained[np.bitwise_count(differences[retained].view(np.uint64)) <= max_distance]
+
+
+def _crowd_links(prints: np.ndarray, max_distance: int) -> np.ndarray:
+    """Connect one list group by group, pairing those that have been reached only with those that have not.
+
+    The most typical member goes first, since it reaches the most. After it the outermost ones reach furthest.
+    """
+    typical = np.packbits(np.unpackbits(prints.view(np.uint8)).reshape(-1, 64).mean(axis=0) > 0.5).view(np.uint64)
+    prints = prints[np.argsort(np.bitwise_count(prints.view(np.uint64) ^ typical))]
+    reached, others, links = prints[:1], prints[1:], [np.empty((2, 0), np.int64)]
+    while len(others):
+        step = _PAIRS_PER_STEP // len(others) + 1
+        reached, asking = reached[:-step], reached[-step:]
+        if len(near := _near((asking[:, None] ^ others).ravel(), max_distance)):
+            found, first = np.unique(near % len(others), return_index=True)
+            links.append(np.stack([others[found], asking[near[first] // len(others)]]))
+            reached, others = np.concatenate([reached, others[found]]), np.delete(others, found)
+        if not len(reached):
+            reached, others = others[:1], others[1:]
+    return np.hstack(links)
+
+
+def _list_links(
     lists: np.ndarray, positions: np.ndarray, prints: np.ndarray, shared: int, max_distance: int
 ) -> Iterator[np.ndarray]:
-    """Pairs of fingerprints, a bounded number at a time, from sorted lists whose members share ``shared`` bytes."""
-    bounds = run_bounds(lists)
-    number = owners(bounds)
-    paired = (np.diff(bounds)[number] <= _SHORT_LIST) | (shared == _POSITIONS - max_distance)
-    later = (bounds[1:][number] - np.arange(len(lists)) - 1) * paired
+    """Near fingerprints, a bounded number at a time, from sorted lists whose members share ``shared`` bytes."""
+    bounds, is_last = run_bounds(lists), shared == _POSITIONS - max_distance
+    number, short = owners(bounds), np.diff(bounds) <= (_CROWD if is_last else _SHORT_LIST)
+    later = (bounds[1:][number] - np.arange(len(lists)) - 1) * short[number]
     for start, end in pairwise(run_bounds(np.cumsum(later) // _PAIRS_AT_ONCE).tolist()):
         partners = ranges(np.arange(start, end) + 1, later[start:end])
-        yield np.stack([np.repeat(prints[start:end], later[start:end]), prints[partners]])
+        pairs = np.stack([np.repeat(prints[start:end], later[start:end]), prints[partners]])
+        yield pairs[:, _near(pairs[0] ^ pairs[1], max_distance)]
+    if short.all():
+        return
+    if is_last:
+        crowds = (prints[bounds[crowd] : bounds[crowd + 1]] for crowd in np.flatnonzero(~short))
+        yield np.hstack([_crowd_links(crowd, max_distance) for crowd in crowds])
+        return
     for position in range(shared, max_distance + shared + 1):
-        if len(members := np.flatnonzero(~paired & (positions < position))):
+        if len(members := np.flatnonzero(~short[number] & (positions < position))):
             narrower = number[members] << 8 | prints[members] >> 8 * position & 255
             order = np.argsort(narrower)
             at = np.full(len(members), position)
-            yield from _candidates(narrower[order], at, prints[members[order]], shared + 1, max_distance)
+            yield from _list_links(narrower[order], at, prints[members[order]], shared + 1, max_distance)
 
 
-def _near(pairs: np.ndarray, max_distance: int) -> np.ndarray:
-    """The pairs that pass the count filter and then the check of their bits."""
-    difference = pairs[0] ^ pairs[1]
-    shared_bytes = np.bitwise_count((difference.view(np.uint8) == 0).view(np.uint64))
-    retained = np.flatnonzero(shared_bytes >= _POSITIONS - max_distance)
-    return pairs[:, retained[np.bitwise_count(difference[retained].view(np.uint64)) <= max_distance]]
-
-
-def link_fingerprints(prints: DataFrame, max_distance: int = 4, block_size: int = 512) -> DataFrame:
-    """Add ``root``: the smallest ``fingerprint`` that steps of at most ``max_distance`` bits reach from each row's."""
-    if not 0 <= max_distance <= _POSITIONS - _SHUFFLED_BYTES:
-        raise ValueError(f"max_distance must be between 0 and {_POSITIONS - _SHUFFLED_BYTES}.")
-    distinct, measured = store_measured(prints.select("fingerprint").distinct())
+def _links(postings: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect the near fingerprints within each ``list``."""
     link = RecordType(LINK)
 
     def find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "list", _POSTINGS_AT_ONCE):
             links = np.empty((2, 0), np.int64)
-            for pairs in _candidates(*(column.to_numpy() for column in table.columns), _SHUFFLED_BYTES, max_distance):
-                links = np.stack(spanning_links(*np.hstack([links, _near(pairs, max_distance)])))
+            for found in _list_links(*(column.to_numpy() for column in table.columns), _SHUFFLED_BYTES, max_distance):
+                links = np.stack(spanning_links(*np.hstack([links, found])))
             yield link.batch(*links)
 
+    by_list = postings.select("list", "position", "fingerprint").repartition("list").sortWithinPartitions("list")
+    return by_list.mapInArrow(find_links, link.schema)
+
+
+def _with_roots(prints: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = lookup(prints, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def link_fingerprints(prints: DataFrame, max_distance: int = 4, block_size: int = 4096) -> DataFrame:
+    """Add ``root``: the smallest ``fingerprint`` that steps of at most ``max_distance`` bits reach from each row's.
+
+    A list that a crowd makes too long for a task is cut into blocks of about ``block_size``, which are searched
+    each alone and then against each other. That size never changes the result.
+    """
+    if not 0 <= max_distance <= _POSITIONS - _SHUFFLED_BYTES:
+        raise ValueError(f"max_distance must be between 0 and {_POSITIONS - _SHUFFLED_BYTES}.")
+    distinct, measured = store_measured(prints.select("fingerprint").distinct())
     # A list of average length is never cut: intersecting it takes it apart without pairing its members.
-    postings = _postings(distinct, max_distance, max(block_size, measured["rows"] // 256**_SHUFFLED_BYTES))
-    links = postings.repartition("list").sortWithinPartitions("list").mapInArrow(find_links, link.schema)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return lookup(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    block_size = max(block_size, measured["rows"] // 256**_SHUFFLED_BYTES)
+    postings = _postings(distinct, max_distance)
+    blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    long_lists, measured = store_measured(blocks.where("blocks > 2"))
+    long_lists = broadcast_if_small(long_lists, measured["rows"])
+
+    in_blocks = lookup(postings, long_lists, ["list"], "left")
+    in_blocks = in_blocks.withColumn("list", F.xxhash64("list", _block_among("blocks")))
+    roots = connected_components(_links(in_blocks, max_distance))
+    if measured["rows"]:
+        crowded = lookup(_postings(_with_roots(distinct, roots), max_distance), long_lists, ["list"], "left_semi")
+        further = _links(_across_blocks(store(crowded), block_size), max_distance)
+        roots = connected_components(roots.withColumnRenamed("root", "parent").unionByName(further))
+    return _with_roots(prints, roots)
 
 
 def _rooted(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

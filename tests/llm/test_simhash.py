@@ -2,12 +2,15 @@
 
 import random
 import re
+from collections import defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from slotdraw.llm import queries, simhash
-from slotdraw.llm.components import LINK, connected_components
+from slotdraw.llm.components import LINK, connected_components, spanning_links
 from slotdraw.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from slotdraw.sources.tables import small_table
 from tests.llm.corpus import documents, odd_rows, prose, with_clutter, words_of
@@ -66,6 +69,47 @@ def test_no_link_is_lost_in_long_lists_or_at_any_byte_positions(spark, monkeypat
     assert_same_rows(link_fingerprints(table, max_distance, block_size), expected)
 
 
+def crowd(size, noise, seed=0):
+    """The distinct unsigned fingerprints of many edits of one text: each bit's vote is moved by some noise."""
+    dice = np.random.default_rng(seed)
+    votes = dice.normal(size=64) + dice.normal(0, noise, (size, 64))
+    return np.unique(np.packbits(votes > 0).view(np.uint64))
+
+
+@pytest.mark.parametrize("noise", [0.2, 0.3])
+def test_no_link_is_lost_in_crowds_or_at_their_edges(spark, noise):
+    prints = np.concatenate([crowd(1500, noise), crowd(500, noise, seed=1)]).tolist()
+    groups = groups_by_hand(prints, 4)
+    roots = {id(group): min(map(signed, group)) for group in groups.values()}
+    table = small_table(spark, [(signed(value),) for value in prints], "fingerprint bigint")
+    assert len(roots) > 10
+    assert_same_rows(link_fingerprints(table, 4, 30), [(signed(value), roots[id(groups[value])]) for value in prints])
+
+
+@pytest.mark.parametrize("noise, most_pairs", [(0.15, 0.05), (0.35, 1.0)])
+def test_a_crowd_is_spanned_without_pairing_those_that_are_connected(monkeypatch, noise, most_pairs):
+    prints, near, compared = crowd(2000, noise), simhash._near, []
+    monkeypatch.setattr(simhash, "_PAIRS_PER_STEP", 2000)
+    monkeypatch.setattr(simhash, "_near", lambda pairs, distance: compared.append(len(pairs)) or near(pairs, distance))
+    links = simhash._crowd_links(prints.view(np.int64), 4).view(np.uint64)
+    groups = groups_by_hand(prints.tolist(), 4)
+    nodes, roots = spanning_links(*links)
+    assert dict(zip(nodes.tolist(), roots.tolist())) == {v: min(group) for v, group in groups.items() if v > min(group)}
+    assert links.shape[1] == len(nodes) and sum(compared) <= most_pairs * len(prints) ** 2 / 2
+
+
+def test_across_blocks_only_the_core_is_spared_from_meeting(spark):
+    roots = [0] * 60 + [60, 60, *range(62, 72)]
+    rows = [(1, 1, value, root) for value, root in enumerate(roots)] + [(2, 1, value, 0) for value in range(60)]
+    postings = small_table(spark, rows, "list bigint, position int, fingerprint bigint, root bigint")
+    lists = defaultdict(list)
+    for row in simhash._across_blocks(postings, 6).collect():
+        lists[row["list"]].append(row.fingerprint)
+    met = {pair for members in lists.values() for pair in combinations(sorted(members), 2)}
+    assert met >= {(first, second) for first, second in combinations(range(72), 2) if roots[second]}
+    assert sum(map(len, lists.values())) == 60 * 2 + 12 * 11
+
+
 def test_components_of_a_long_chain_and_a_star_spread_over_tasks(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((node, 700) for node in range(300, 700))]
