@@ -7,7 +7,8 @@ share of its text that lies in links. The best element is kept, with the sibling
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from html import unescape
@@ -62,6 +63,11 @@ _INLINE_FURNITURE_WORDS = frozenset("ad ads advert advertisement promo share ski
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _WRAPPER_WORDS = frozenset("layout page".split())
 _STATE_WORDS = frozenset("and category closed enabled has no open tag with without".split())
+# Headings that open a thread of reader comments, in English, German, French and Spanish.
+_THREAD_HEADING = re.compile(
+    r"[\d\W]*(?:readers?'? |leave a )?(?:comments?|reply|replies|kommentare?|commentaires?|comentarios?)[\d\W]*",
+    re.IGNORECASE,
+)
 
 # A paragraph's parent gets its points whole, and the ancestors above get these shares.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -219,11 +225,54 @@ def _is_byline(element: _Element, text: str) -> bool:
     return brief and any(ancestor.tag == "header" for ancestor in _ancestors(element, 2))
 
 
-def _score(page: _Page) -> None:
-    """Measure every element's text outside furniture, and hand each paragraph's points to its ancestors."""
+def _drop_furniture(page: _Page) -> None:
     for element in page.elements[1:]:
         element.furniture |= element.parent.furniture
     page.blocks = [block for block in page.blocks if not block[0].furniture and not _is_byline(*block[:2])]
+
+
+def _first_blocks(page: _Page, numbers: Iterable[int]) -> dict[_Element, int]:
+    """For every element with text, the first of these block numbers that lies within it."""
+    firsts = {}
+    for number in numbers:
+        element = page.blocks[number][0]
+        while element and element not in firsts:
+            firsts[element], element = number, element.parent
+    return firsts
+
+
+def _unnamed_threads(page: _Page) -> Iterator[_Element]:
+    """Reader comments that no class names: a closing part headed "3 comments" or so, or a list of signed posts.
+
+    They come after what they comment on. What merely interrupts running text is a part of it.
+    """
+    numbers = range(len(page.blocks))
+    first, last, children = _first_blocks(page, numbers), _first_blocks(page, reversed(numbers)), defaultdict(list)
+    for element in first:
+        if element.parent:
+            children[element.parent].append(element)
+    long = (element for element, text, _ in page.blocks if len(text) > _PARAGRAPH_CHARACTERS)
+    with_running_text = {element.parent for element in long if element.tag == "p"}
+
+    def is_signed(post: _Element) -> bool:
+        opening, text, linked = page.blocks[first[post]]
+        is_signature = linked > 0 and opening.tag not in _HEADINGS and len(text) <= _PARAGRAPH_CHARACTERS
+        return is_signature and last[post] > first[post] and post.tag not in ("td", "tr")
+
+    for parent, siblings in children.items():
+        in_text, posts = parent.parent in with_running_text, [post for post in siblings if post.tag not in _HEADINGS]
+        if first[parent] and not in_text and len(posts) > 1 and all(map(is_signed, posts)):
+            yield parent
+        elif not in_text or last[parent] == last[parent.parent]:
+            last_of_rank = {sibling.tag: place for place, sibling in enumerate(siblings) if sibling.tag in _HEADINGS}
+            for tag, place in last_of_rank.items():
+                number = first[siblings[place]]
+                if number and tag != "h1" and _THREAD_HEADING.fullmatch(page.blocks[number][1]):
+                    yield from siblings[place:]
+
+
+def _score(page: _Page) -> None:
+    """Measure every element's text, and hand each paragraph's points to its ancestors."""
     for element, text, linked in page.blocks:
         element.blocks += 1
         element.characters += len(text)
@@ -247,6 +296,17 @@ def _score(page: _Page) -> None:
         headline.parent.hints += 1
 
 
+def _best(page: _Page, headline: _Element | None) -> _Element:
+    """The best container, widened to its article. None that opens above a headline with text of its own is taken."""
+    best = max(page.elements, key=lambda element: element.score)
+    if headline and headline.parent.characters - headline.characters > _PARAGRAPH_CHARACTERS:
+        best = _enclosing_article(best) or max(best, headline.parent, key=page.elements.index)
+    best = _enclosing_article(best) or best
+    while best.parent and best.parent.characters == best.characters and best.tag != "article":
+        best.parent.points, best = best.points, best.parent
+    return best
+
+
 def _continues(sibling: _Element, best: _Element) -> bool:
     if sibling.tag in _PARAGRAPHS or sibling.tag in _IN_FLOW:
         substantial = best.tag != "article" and sibling.characters > _PARAGRAPH_CHARACTERS
@@ -258,10 +318,14 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     return (alike or best.tag != "article") and earned >= max(_SIBLING_POINTS, _SIBLING_SHARE * best.score)
 
 
-def _keep_with_siblings(best: _Element, siblings: list[_Element]) -> None:
-    """Keep the best element, the siblings that continue it, and the headings and paragraphs between those."""
+def _keep_with_siblings(best: _Element, siblings: list[_Element], headline: _Element | None) -> None:
+    """Keep the best element, its siblings from the headline on that continue it, and the paragraphs between those."""
+    titled, own = _ancestors(headline, len(_SHARES)), siblings.index(best)
+    siblings = siblings[next((place for place in range(own + 1) if siblings[place] in titled), 0) :]
     for sibling in siblings:
         sibling.kept = sibling is best or _continues(sibling, best)
+    if siblings[0] in titled and siblings[1:2] == [best] and best.tag != "article":
+        siblings[0].kept |= siblings[0].link_density < _SIBLING_LINK_DENSITY
     places = [place for place, sibling in enumerate(siblings) if sibling.kept and sibling.tag != "h1"] or [0]
     for sibling in siblings[places[0] : places[-1]]:
         sibling.kept |= sibling.tag in _PARAGRAPHS or sibling.tag in _IN_FLOW
@@ -270,12 +334,15 @@ def _keep_with_siblings(best: _Element, siblings: list[_Element]) -> None:
 def main_text(html: str | None) -> str:
     """The blocks of the best container and its fitting siblings, in page order, joined by single spaces."""
     page = _Page((html or "").lstrip("\ufeff"))
+    _drop_furniture(page)
+    for thread in _unnamed_threads(page):
+        thread.furniture = True
+    _drop_furniture(page)
     _score(page)
-    best = max(page.elements, key=lambda element: element.score)
-    best = _enclosing_article(best) or best
-    while best.parent and best.parent.characters == best.characters and best.tag != "article":
-        best.parent.points, best = best.points, best.parent
-    _keep_with_siblings(best, [element for element in page.elements if element.parent is best.parent])
+    titles = [element for element in page.elements if element.tag == "h1" and element.characters]
+    headline = titles[0] if len(titles) == 1 else None
+    best = _best(page, headline)
+    _keep_with_siblings(best, [element for element in page.elements if element.parent is best.parent], headline)
     for element in page.elements:
         element.kept = (element.kept or bool(element.parent and element.parent.kept)) and not element.is_link_list
     return " ".join(text for element, text, _ in page.blocks if element.kept)

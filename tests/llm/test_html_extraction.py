@@ -20,6 +20,7 @@ def sentence(seed, clauses=3):
 
 A, B, C, NOISE = sentence(1), sentence(2), sentence(3), sentence(4, 9)
 LINKS = "<ul>" + f"<li><a href='/x?a=>'>{sentence(5, 2)}</a>" * 6 + "</ul>"
+POST = f"<div class=q5><div><a href=/u>reader</a> 3 May</div><p>{NOISE}</p></div>"
 ARTICLES = [
     f"<article><h1>Title</h1><p><b>{A}<br><p>Short.</p><p>{B}<p>{C}</article>",
     f"<main><h1>Title</h1><div class=k7><p>{A}</p><p>Short.</p><p>{B}</p><p>{C}</p></div></main>",
@@ -41,6 +42,11 @@ SURROUNDINGS = [
     f"<div class=layout-sidebar-left><div class=sidebar><p>{NOISE}</div>{{}}</div>",
     f"<div class=page-header><h1>Site</h1><p>Its motto</div>{{}}<div class=main-footer><p>{NOISE}</div>",
     f"<title>{NOISE}</title><script>a = '</p><p>{NOISE}'</script><!-- <p>{NOISE} -->{{}}<p hidden>{NOISE}<a href='",
+    f"{{}}<div class=q4><h3>12 Comments</h3>{f'<p>{NOISE}</p>' * 12}</div>",
+    f"{{}}<h2>Kommentare (3)</h2><ol>{f'<li>{NOISE}' * 3}</ol>",
+    f"<div>{{}}<div class=q4><h3>{prose(6, 2)}</h3>{POST * 9}</div></div>",
+    f"<div class=q6><p>{sentence(7, 5)}<p>{sentence(8, 5)}</div>{{}}",
+    f"<div class=q7>{NOISE}</div>{{}}<div class=q8>{NOISE}</div>",
 ]
 
 
@@ -68,6 +74,21 @@ def test_small_cases(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div><h1>Title</h1><p>{A}<h2>Comments</h2><p>{B}<h2>Loops</h2><p>{C}</div>",
+        f"<div><h1>Title</h1><p>{A}<section><h2>Comments</h2><p>{B}</section><section><p>{C}</section></div>",
+        f"<div><h1>Title</h1><p>{A}</p><div>{POST * 3}</div><p>{C}</div>",
+        f"<div>{POST * 3}</div>",
+        f"<div><div class=k1><h1>Title</h1></div><div class=k2><p>{A}<p>{B}<p>{C}</div></div>",
+    ],
+    ids=["chapter on comments", "section on comments", "linked items", "only posts", "headline apart"],
+)
+def test_what_only_resembles_furniture_stays(html):
+    assert main_text(html) == " ".join(re.sub("<[^>]*>", " ", html).split())
+
+
 @pytest.mark.parametrize("unit", ["<div>", "</div>", "<b><p>", "<a ", "<!--", "<script ", "<p a='", "<h1>", "<"])
 def test_hostile_markup_is_read_in_one_pass(unit):
     assert main_text(f"<article><p>{A}</p>" + unit * 30_000).startswith(A)
