@@ -1,8 +1,9 @@
 """Finding documents that contain benchmark items, even with their parts reordered, by greedy string tiling.
 
 A *seed* is a run of as many words as the shortest tile. A Bloom filter of the benchmark's seeds, of bounded size,
-cuts each document down to the words that a tile could cover; most documents have none. Seeds are then joined to
-pair documents with items, and each pair is tiled. The benchmark may be of any size.
+cuts each document down to the seeds that a tile could cover; most documents have none. Seeds are then joined to
+pair documents with items. Each pair is tiled on just the seeds that its two sides share, so a document that
+quotes a whole benchmark costs no more than as many documents with one item each. The benchmark may be of any size.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotdraw.llm.arrays import covered, ranges, run_bounds
+from slotdraw.llm.arrays import ranges, run_bounds
 from slotdraw.llm.texts import (
     KEY,
     UTF8_WIDTH,
@@ -28,7 +29,7 @@ from slotdraw.llm.texts import (
 )
 from slotdraw.llm.tiling import greedy_tiles
 from slotdraw.operators.joins import lookup
-from slotdraw.sources.scratch import broadcast_if_small, store, store_measured
+from slotdraw.sources.scratch import broadcast_if_small, store, store_for_lookup, store_measured
 from slotdraw.sources.tables import RecordType
 
 _FILTER_BITS_PER_SEED = 256
@@ -72,8 +73,8 @@ def _items(benchmark: DataFrame, min_match: int) -> tuple[DataFrame, int]:
     return stored, measured["words"] or 0
 
 
-def _fragments(docs: DataFrame, items: DataFrame, seed_count: int, min_match: int) -> DataFrame:
-    """Each document's ``seeds`` that pass the filter, if any do, with the ``words`` in them and their ``places``."""
+def _document_seeds(docs: DataFrame, items: DataFrame, seed_count: int, min_match: int) -> DataFrame:
+    """Each document's distinct seeds that pass the filter, one ``seed`` a row, with the ``places`` where it starts."""
     bits = min(_FILTER_BITS_PER_SEED << seed_count.bit_length(), _MAX_FILTER_BITS)
     set_bits = (
         items.selectExpr("explode(seeds) AS seed")
@@ -85,7 +86,7 @@ def _fragments(docs: DataFrame, items: DataFrame, seed_count: int, min_match: in
     cells = np.zeros(bits // 64, np.int64)
     cells[set_bits["cell"].to_numpy()] = set_bits["bits"].to_numpy()
     bloom = docs.sparkSession.sparkContext.broadcast(cells)
-    fragment = RecordType("doc bigint, variant bigint, seeds array<bigint>, words array<bigint>, places array<bigint>")
+    found = RecordType("doc bigint, variant bigint, seed bigint, places array<bigint>")
 
     def is_set(values: np.ndarray) -> np.ndarray:
         return bloom.value[(values & bits - 1) >> 6] >> (values & 63) & 1 > 0
@@ -93,29 +94,31 @@ def _fragments(docs: DataFrame, items: DataFrame, seed_count: int, min_match: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = _normalized(batch["text"])
-            hashes = words.hashes()
-            seeds = gram_hashes(hashes, min_match).view(np.int64)
+            seeds = gram_hashes(words.hashes(), min_match).view(np.int64)
             firsts = np.flatnonzero(is_set(seeds))
             row = np.searchsorted(words.bounds, firsts, "right") - 1
             passed = is_set(seeds[firsts] >> 32) & (firsts + min_match <= words.bounds[row + 1])
-            firsts, row = firsts[passed], row[passed]
-            seed_bounds = run_bounds(row)
-            row, kept = row[seed_bounds[:-1]], np.flatnonzero(covered(firsts, firsts + min_match, len(hashes)))
-            bounds = np.append(np.searchsorted(kept, words.bounds[row]), len(kept))
-            places = kept - np.repeat(words.bounds[row], np.diff(bounds))
-            lists = _lists(seeds[firsts], seed_bounds), _lists(hashes[kept], bounds), _lists(places, bounds)
-            yield fragment.batch(*batch.select(KEY).take(row).columns, *lists)
+            order = np.lexsort((seeds[firsts[passed]], row[passed]))
+            firsts, row = firsts[passed][order], row[passed][order]
+            bounds = run_bounds(row, seeds[firsts])
+            heads, places = bounds[:-1], _lists(firsts - words.bounds[row], bounds)
+            yield found.batch(*batch.select(KEY).take(row[heads]).columns, seeds[firsts[heads]], places)
 
-    return store(keyed(docs, "text").mapInArrow(cut, fragment.schema).dropDuplicates(KEY))
+    return store(keyed(docs, "text").mapInArrow(cut, found.schema).distinct())
 
 
-def _telling_seeds(items: DataFrame, doc_seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """Each item's seeds without those commonest in the corpus, as far as these alone cannot reach the coverage.
+def _occurring_seeds(items: DataFrame, doc_seeds: DataFrame) -> DataFrame:
+    """Each item's seeds that the corpus has too, with their ``place`` in the item and their ``usage`` in the corpus."""
+    seeds = items.selectExpr("item", "size(words) AS size", "posexplode(seeds) AS (place, seed)")
+    return lookup(seeds, doc_seeds.groupBy("seed").count(), ["seed"]).withColumn("usage", F.struct("count", "seed"))
+
 
-    Every document that reaches it has one of the rest, so a stock phrase pairs nothing and no pair is lost.
+def _item_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The distinct seeds of the items that can reach the coverage, their first ``start``, and if they are ``telling``.
+
+    Those commonest in the corpus are not, as far as they alone cannot reach the coverage. Every document that
+    reaches it has one of the rest, so a stock phrase pairs nothing and no pair is lost.
     """
-    seeds = items.selectExpr("item", "size(words) AS size", "posexplode(seeds) AS (place, seed)")
-    seeds = lookup(seeds, doc_seeds.groupBy("seed").count(), ["seed"]).withColumn("usage", F.struct("count", "seed"))
     by_word = seeds.withColumn("word", F.explode(F.expr(f"sequence(place, place + {min_match - 1})")))
     coverage = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("usage"))) / F.col("size")
     commonest_needed = (
@@ -126,7 +129,24 @@ def _telling_seeds(items: DataFrame, doc_seeds: DataFrame, min_match: int, min_c
         .groupBy("item")
         .agg(F.max("usage").alias("needed"))
     )
-    return seeds.join(commonest_needed, "item").where("usage <= needed").select("item", "seed")
+    judged = seeds.join(commonest_needed, "item").groupBy("item", "seed", F.expr("usage <= needed AS telling"))
+    return store_for_lookup(judged.agg(F.min("place").alias("start")))
+
+
+def _with_shared_seeds(pairs: DataFrame, item_seeds: DataFrame, doc_seeds: DataFrame) -> DataFrame:
+    """Add ``shared``: for each seed that document and item both have, its ``start`` in the item and its ``places``."""
+    matched = lookup(pairs.join(item_seeds, "item"), doc_seeds, [*KEY, "seed"])
+    return matched.groupBy(*KEY, "item").agg(F.expr("collect_list(struct(start, places)) AS shared"))
+
+
+def _excerpt(wanted: list[int], shared: list[dict], min_match: int) -> tuple[list, list]:
+    """The places and the words of a document that lie in seeds shared with an item, with None for each gap."""
+    word_at = {}
+    for seed in shared:
+        for place in seed["places"]:
+            word_at.update(enumerate(wanted[seed["start"] : seed["start"] + min_match], place))
+    places = sorted(word_at.keys() | {place + 1 for place in word_at})
+    return places, [word_at.get(place) for place in places]
 
 
 def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
@@ -136,13 +156,7 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
     )
 
     def tile(pair: dict) -> tuple:
-        places, words = [], []
-        for place, word in zip(pair["places"], pair["words"]):
-            if places and place > places[-1] + 1:
-                places.append(None)
-                words.append(None)
-            places.append(place)
-            words.append(word)
+        places, words = _excerpt(pair["wanted"], pair["shared"], min_match)
         tiles = sorted((start, places[at], size) for start, at, size in greedy_tiles(pair["wanted"], words, min_match))
         coverage = sum(size for _, _, size in tiles) / len(pair["wanted"])
         return pair["doc"], pair["variant"], pair["item_id"], coverage, tiles
@@ -169,12 +183,11 @@ def flag_contamination(
     text, even if its id is null or repeated, with its other columns except for those that the new ones replace.
     """
     items, word_count = _items(benchmark, min_match)
-    fragments = _fragments(docs, items, word_count, min_match)
-    doc_seeds = fragments.selectExpr(*KEY, "explode(array_distinct(seeds)) AS seed")
-    telling = broadcast_if_small(_telling_seeds(items, doc_seeds, min_match, min_coverage), word_count)
-    pairs = doc_seeds.join(telling, "seed").select(*KEY, "item").distinct()
+    doc_seeds = _document_seeds(docs, items, word_count, min_match)
+    item_seeds = _item_seeds(_occurring_seeds(items, doc_seeds), min_match, min_coverage)
+    pairs = doc_seeds.join(item_seeds.where("telling"), "seed").select(*KEY, "item").distinct()
     wanted = broadcast_if_small(items.selectExpr("item", "item_id", "words AS wanted"), word_count)
-    overlaps = _tiled(lookup(lookup(pairs, fragments, KEY), wanted, ["item"]), min_match)
+    overlaps = _tiled(lookup(_with_shared_seeds(pairs, item_seeds, doc_seeds), wanted, ["item"]), min_match)
 
     best = F.expr("min(struct(-coverage, item_id IS NULL, item_id, coverage, tiles)) AS best")
     found = overlaps.where(F.col("coverage") >= min_coverage).groupBy(*KEY).agg(F.expr("count(*) AS n_items"), best)

@@ -80,6 +80,20 @@ def test_disguised_items_are_caught_and_odd_rows_left_alone(spark):
     )
 
 
+def test_a_document_that_quotes_a_whole_benchmark_is_tiled_on_each_item_s_own_words(spark, monkeypatch):
+    tiled_words = spark.sparkContext.accumulator(0)
+
+    def counting_tiles(pattern, text, min_match):
+        tiled_words.add(len(text))
+        return greedy_tiles(pattern, text, min_match)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", counting_tiles)
+    items = [(item_id, prose(item_id, 30)) for item_id in range(400)]
+    found = flagged(spark, [(1, "\n".join(text for _, text in items)), (2, prose(-1, 500))], items)
+    assert_same_rows(found.select("doc_id", "n_items", "item_id"), [(1, 400, 0), (2, 0, None)])
+    assert 400 * 30 <= tiled_words.value < 2 * 400 * 30
+
+
 def test_empty_tables(spark):
     assert flagged(spark, [], [(1, prose(1, 9))]).collect() == []
     assert_same_rows(flagged(spark, [(1, prose(1, 9))], []).select("doc_id", "contaminated"), [(1, False)])
