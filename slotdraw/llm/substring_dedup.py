@@ -46,7 +46,8 @@ _PLACE_DDL = "doc bigint, variant bigint, start int"
 _ANCHOR_WORDS = 8
 # All passages with an anchor are reference, unless they are more than this. Then they are routed again.
 _CROWD = 32
-# A long document is spread over shards in sections of this many words.
+# A long document is spread over shards in sections of this many words. An anchor's section is the furthest in
+# which it occurs, since all the short documents that quote a long one have it in their first.
 _SECTION_WORDS = 1024
 # One task streams about this many times a shard's size against it.
 _STREAMED_PER_TASK = 64
@@ -61,9 +62,19 @@ def _minimizers(grams: np.ndarray, width: int) -> np.ndarray:
     return (smallest & 0xFFFFFFFF).view(np.int64)
 
 
+def _first_in_row(anchors: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Which anchors, given in the order of their rows, have not occurred before in their row."""
+    order, is_first = np.argsort(anchors, kind="stable"), np.zeros(len(row), bool)
+    is_first[order[run_bounds(anchors[order], row[order])[:-1]]] = True
+    return is_first
+
+
 def _anchored(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """One row per run of ``windows`` that share an ``anchor``, from word ``offset`` of a passage on."""
-    run = RecordType(f"{_PLACE_DDL}, offset int, windows int, anchor bigint")
+    """One row per run of ``windows`` that share an ``anchor``, from word ``offset`` of a passage on.
+
+    A run is ``fresh`` if no earlier one of its passage has that anchor.
+    """
+    run = RecordType(f"{_PLACE_DDL}, offset int, windows int, anchor bigint, fresh boolean")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -72,9 +83,9 @@ def _anchored(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
             row, first = words.windows(window)
             chosen = _minimizers(grams, window - anchor_words + 1)[first]
             runs = run_bounds(chosen)
-            row, first, chosen = row[runs[:-1]], first[runs[:-1]], chosen[runs[:-1]]
+            row, first, anchors = row[runs[:-1]], first[runs[:-1]], grams[chosen[runs[:-1]]].view(np.int64)
             place = batch.select(_PLACE).take(row).columns
-            yield run.batch(*place, first - words.bounds[row], np.diff(runs), grams[chosen].view(np.int64))
+            yield run.batch(*place, first - words.bounds[row], np.diff(runs), anchors, _first_in_row(anchors, row))
 
     return passages.mapInArrow(find, run.schema)
 
@@ -89,7 +100,7 @@ def _routed(passages: DataFrame, window: int, anchor_words: int, is_reference: s
     anchors = runs.groupBy("anchor").agg(
         F.expr("count(*) AS occurrences"),
         F.expr("min(doc) AS first_doc"),
-        F.expr(f"min(start + offset) div {_SECTION_WORDS} AS section"),
+        F.expr(f"max(start + offset) div {_SECTION_WORDS} AS section"),
     )
     route = f"struct(offset, windows, xxhash64(first_doc, section) AS home, {is_reference} AS reference)"
     recurring = lookup(runs, anchors.where("occurrences > 1"), ["anchor"])
@@ -123,8 +134,8 @@ def _sharded(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """The passages that may repeat, each in the ``shard`` whose reference has its windows' first occurrences."""
     whole = keyed(docs, F.lit(0).alias("start"), "text")
     by_anchor, size = _routed(whole, window, min(_ANCHOR_WORDS, window), f"occurrences <= {_CROWD}")
-    # With whole windows as anchors, only the first document is needed as reference, however large the crowd.
-    by_window, crowded_size = _routed(by_anchor.where("NOT reference"), window, window, "doc = first_doc")
+    # With whole windows as anchors, only the first occurrences are needed as reference, however large the crowd.
+    by_window, crowded_size = _routed(by_anchor.where("NOT reference"), window, window, "doc = first_doc AND fresh")
     ordinary, crowded = (max(1, math.ceil(total / shard_bytes)) for total in (size, crowded_size))
     return (
         by_anchor.where("reference")

@@ -89,3 +89,15 @@ def test_no_documents(spark):
 def test_the_shared_documents_agree_with_sql(spark, shared):
     expected = by_sql(queries.REPEATED_PASSAGES_SQL, shared.folder, "documents")
     assert_same_table(queries.repeated_passages(spark, shared.folder), expected)
+
+
+@pytest.mark.parametrize("kind", ["reposted page by page", "repeating itself"])
+def test_a_long_text_makes_no_large_automaton(spark, kind):
+    book, shard_bytes = prose(1, 60_000).split(), 16 << 10
+    pages = [book[start : start + 300] for start in range(0, len(book), 300)]
+    texts = [book, *pages] if kind == "reposted page by page" else [book[:7] * 8000]
+    rows = list(enumerate(map(" ".join, texts)))
+    references = substring_dedup._sharded(documents(spark, rows), 20, shard_bytes).where("reference")
+    sizes = references.selectExpr("shard", "length(text) AS size").groupBy("shard").sum("size").collect()
+    assert max(size for _, size in sizes) < 6 * shard_bytes
+    check(spark, rows, 20, shard_bytes=shard_bytes)
