@@ -74,6 +74,14 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             filesystem.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def keeping_only_result(spark: SparkSession) -> Iterator[str]:
+    """Like ``temporary_scratch``, but yield a scratch location for the block's result, which outlasts the block."""
+    location = f"{new_folder(spark)}/rows"
+    with temporary_scratch(spark):
+        yield location
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a query's shuffle files when it ends and not at some later garbage collection."""

@@ -9,7 +9,7 @@ from slotdraw import OutputFolder
 from slotdraw.plans import controls, csv_intake, ledger, slot_maintenance
 from slotdraw.plans.daily_runs import daily_settlement_runs
 from slotdraw.schemas import BALANCES, WITHDRAWALS
-from slotdraw.sources.scratch import shared_folder, store, temporary_scratch
+from slotdraw.sources.scratch import keeping_only_result, shared_folder, store, temporary_scratch
 from tests.datasets import MONDAY, dataset
 from tests.support import assert_same_rows, assert_same_table
 
@@ -31,6 +31,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert not passing.exists() and kept.count() == 1
 
 
+def test_a_block_s_result_outlasts_the_scratch_tables_that_it_was_made_from(spark):
+    with keeping_only_result(spark) as location:
+        step = store(spark.range(3))
+        passing = Path(step.inputFiles()[0].removeprefix("file://"))
+        result = store(step.where("id > 0"), location)
+    assert not passing.exists() and result.count() == 2
+
+
 def test_closing_balances_feed_the_next_run_and_a_rerun_draws_nothing_twice(spark, tmp_path):
     monday = dataset(tmp_path / "monday", balances=[(1, 1, 5.0, None), (1, 2, 9.1, None)], withdrawals=[(1, 1, 7.0)])
     tuesday = dataset(tmp_path / "tuesday", withdrawals=[(1, 2, 7.11), (1, 3, 7.1)])
