@@ -37,7 +37,7 @@ from slotdraw.llm.texts import (
     with_results,
 )
 from slotdraw.operators.joins import lookup
-from slotdraw.sources.scratch import releasing_shuffles, store, store_for_lookup, store_measured
+from slotdraw.sources.scratch import keeping_only_result, releasing_shuffles, store, store_for_lookup, store_measured
 from slotdraw.sources.tables import RecordType
 
 # A passage is known by its document and the number of words before it there.
@@ -90,21 +90,27 @@ def _anchored(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
     return passages.mapInArrow(find, run.schema)
 
 
+def _routes(runs: DataFrame, is_reference: str) -> DataFrame:
+    """Each passage's ``routes``: its runs whose anchors recur, with their ``home`` and if they are ``reference``."""
+    route = f"struct(offset, windows, xxhash64(first_doc, section) AS home, {is_reference} AS reference)"
+    with keeping_only_result(runs.sparkSession) as result:
+        runs = store(runs)
+        anchors = runs.groupBy("anchor").agg(
+            F.expr("count(*) AS occurrences"),
+            F.expr("min(doc) AS first_doc"),
+            F.expr(f"max(start + offset) div {_SECTION_WORDS} AS section"),
+        )
+        recurring = lookup(runs, anchors.where("occurrences > 1"), ["anchor"])
+        return store(recurring.groupBy(*_PLACE).agg(F.expr(f"sort_array(collect_set({route})) AS routes")), result)
+
+
 def _routed(passages: DataFrame, window: int, anchor_words: int, is_reference: str) -> tuple[DataFrame, int]:
     """Cut out the parts of passages whose anchors recur, each with its ``home`` and whether it is ``reference``.
 
-    Also returns the bytes of reference. ``is_reference`` may use an anchor's ``occurrences`` and ``first_doc``.
+    Also returns the bytes of reference. ``is_reference`` may use ``fresh``, ``occurrences`` and ``first_doc``.
     """
     passages = passages.select(*_PLACE, "text")
-    runs = store(_anchored(passages, window, anchor_words))
-    anchors = runs.groupBy("anchor").agg(
-        F.expr("count(*) AS occurrences"),
-        F.expr("min(doc) AS first_doc"),
-        F.expr(f"max(start + offset) div {_SECTION_WORDS} AS section"),
-    )
-    route = f"struct(offset, windows, xxhash64(first_doc, section) AS home, {is_reference} AS reference)"
-    recurring = lookup(runs, anchors.where("occurrences > 1"), ["anchor"])
-    routes = store(recurring.groupBy(*_PLACE).agg(F.expr(f"sort_array(collect_set({route})) AS routes")))
+    routes = _routes(_anchored(passages, window, anchor_words), is_reference)
     part = RecordType(f"{_PLACE_DDL}, home bigint, reference boolean, text binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,8 +232,9 @@ def remove_repeated_passages(
     different texts under one id go by their hash. Rows equal in id and text are one document, and each gets its
     result. Other columns are kept, except for those that the new ones replace. An empty table gives an empty one.
     """
-    with releasing_shuffles(docs.sparkSession):
+    in_order = F.expr("sort_array(collect_set(struct(start, end))) AS repeats")
+    with releasing_shuffles(docs.sparkSession), keeping_only_result(docs.sparkSession) as result:
         spans = _repeated_spans(_sharded(docs, window, shard_bytes), window, shard_bytes, broadcast_shards)
-        repeats = store(spans.groupBy(*KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS repeats")))
+        repeats = store(spans.groupBy(*KEY).agg(in_order), result)
     marked = with_results(docs, repeats).withColumn("repeats", F.coalesce("repeats", F.array()))
     return with_computed(marked, _without_spans, "text string, n_words bigint, n_removed bigint", "text", "repeats")
