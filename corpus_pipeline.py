@@ -17,7 +17,7 @@ from slotdraw.llm.queries import CONTEXT_TOKENS, read_corpus_table, with_ids_che
 from slotdraw.llm.simhash import drop_near_duplicates
 from slotdraw.llm.substring_dedup import remove_repeated_passages
 from slotdraw.llm.texts import preserving_columns
-from slotdraw.sources.scratch import releasing_shuffles, store
+from slotdraw.sources.scratch import keeping_only_result, releasing_shuffles, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    The scratch tables that a stage made on the way are removed as soon as its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for _, stage in STAGES:
-            docs = store(stage(spark, docs, sf_dir))
+            with keeping_only_result(spark) as result:
+                docs = store(stage(spark, docs, sf_dir), result)
     return docs
