@@ -12,9 +12,10 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     """Join ``rows`` with a table that is unique in ``keys``, leaving Spark free to split hot keys.
 
     Adaptive execution splits a skewed join only if the join shares its shuffle with no aggregate before
-    or after it. Joining on the hash of the keys as well gives it a shuffle of its own, and changes no result.
+    or after it. Joining on a hash of the keys as well gives it a shuffle of its own, and changes no result.
+    One bit of hash is enough for that, and adds next to nothing to the compressed shuffle.
     """
-    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    key_hash = F.expr(f"xxhash64({', '.join(keys)}) & 1")
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, per_key))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
