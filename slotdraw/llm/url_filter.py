@@ -1,7 +1,7 @@
 """Judging URLs by explicit rules, and otherwise by a tree of path templates learned for each host.
 
-The trees of all hosts grow together, one path segment per step, from aggregated counts. A node has a bounded
-number of branches, so no step gathers a host, however many of the URLs are its. It is all DataFrame code.
+The trees of all hosts grow together, one path segment per step, from aggregated counts. A node's branches are
+rows, however many it has, and only their totals by band of purity are gathered. It is all DataFrame code.
 """
 
 from __future__ import annotations
@@ -24,7 +24,12 @@ WILDCARD, REST = "*", "**"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # What varies within a segment: a UUID, a long hexadecimal id, or a number.
 _VARIABLE = "(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{12,}|[0-9]+"
+_NODE = ("host", "template")
 _COUNTS = ("urls", "labelled", "bad")
+# Branches whose shares of bad labels fall in the same one of this many equal bands are tested together.
+_BANDS = 1000
+# Every row repeats its template, so a larger pool is named by its first and last member and its size.
+_LISTED_MEMBERS = 64
 # Chi-squared with one degree of freedom exceeds this by chance once in twenty times.
 _SIGNIFICANT = 3.84
 
@@ -68,35 +73,52 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _merged(branches: Column) -> Column:
-    """Pool branches, given in order of their share of bad labels, while the shares do not differ significantly."""
+def _merged(bands: Column) -> Column:
+    """Pool bands, given in order of their share of bad labels, while the shares do not differ significantly."""
 
-    def add(pools: Column, branch: Column) -> Column:
+    def add(pools: Column, band: Column) -> Column:
         last = F.get(pools, 0)
-        labelled, bad = last.labelled + branch.labelled, last.bad + branch.bad
-        gap = (last.bad * branch.labelled - branch.bad * last.labelled) ** 2 * labelled
-        evidence = last.labelled * branch.labelled
-        similar = (evidence > 0) & (gap <= _SIGNIFICANT * bad * (labelled - bad) * evidence)
-        segments = F.sort_array(F.concat(last.segments, branch.segments)).alias("segments")
-        pooled = F.struct(segments, *((last[name] + branch[name]).alias(name) for name in _COUNTS))
+        labelled, bad = last.labelled + band.labelled, last.bad + band.bad
+        gap = (last.bad * band.labelled - band.bad * last.labelled) ** 2 * labelled
+        similar = gap <= _SIGNIFICANT * bad * (labelled - bad) * last.labelled * band.labelled
+        totals = ((last[name] + band[name]).alias(name) for name in ("members", *_COUNTS))
+        pooled = F.struct(F.concat(last.bands, band.bands).alias("bands"), *totals)
         earlier = F.slice(pools, 2, F.size(pools))
-        return F.when(similar, F.concat(F.array(pooled), earlier)).otherwise(F.concat(F.array(branch), pools))
+        return F.when(similar, F.concat(F.array(pooled), earlier)).otherwise(F.concat(F.array(band), pools))
 
-    no_pools = F.array().cast("array<struct<segments: array<string>, urls: double, labelled: double, bad: double>>")
-    return F.aggregate(branches, no_pools, add)
+    pool = "struct<bands: array<bigint>, members: bigint, urls: double, labelled: double, bad: double>"
+    return F.aggregate(bands, F.array().cast(f"array<{pool}>"), add)
+
+
+def _pooled(branches: DataFrame) -> DataFrame:
+    """For each ``branch``, the counts of its pool, ``child``, and its name, ``step``. Without labels it stays alone."""
+    banded = store(branches.withColumn("band", F.floor(F.try_divide(F.col("bad") * _BANDS, "labelled"))))
+    bands = banded.where("band IS NOT NULL").groupBy(*_NODE, "band").agg(F.count("*").alias("members"), *_sums())
+    ranked = F.sort_array(F.collect_list(F.struct(F.array("band").alias("bands"), "members", *_COUNTS)))
+    pools = bands.groupBy(*_NODE).agg(_merged(ranked).alias("pools")).select(*_NODE, F.inline("pools"))
+    counts = F.struct(*_COUNTS).alias("child")
+    by_band = pools.select(*_NODE, F.explode("bands").alias("band"), F.get("bands", 0).alias("pool"), "members", counts)
+    pooled = store(lookup(banded, by_band, [*_NODE, "band"], "left"))
+
+    listed = F.sort_array(F.collect_list(F.when(F.col("members") <= _LISTED_MEMBERS, F.col("branch"))))
+    by_ends = F.format_string("{%s..%s:%s}", F.min("branch"), F.max("branch"), F.count("*"))
+    name = F.when(F.size(listed) > 0, F.format_string("{%s}", F.array_join(listed, ","))).otherwise(by_ends)
+    names = pooled.where("members > 1").groupBy(*_NODE, "pool").agg(name.alias("step"))
+    return lookup(pooled, names, [*_NODE, "pool"], "left").select(
+        *_NODE, "branch", F.coalesce("child", counts).alias("child"), F.coalesce("step", "branch").alias("step")
+    )
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How templates are made and judged.
 
-    A segment keeps a branch of its own if it has ``min_urls`` URLs and one in ``max_branches`` of its parent's;
+    A segment keeps a branch of its own if it has ``min_urls`` URLs, however small a part of its parent that is;
     the others become the wildcard. Segments beyond ``max_depth`` count as one. A template's share of bad labels
     is smoothed with ``smoothing`` labels' worth of the rest of its parent, and rejects it from ``reject_at`` on.
     """
 
     min_urls: int = 3
-    max_branches: int = 64
     max_depth: int = 6
     smoothing: float = 4.0
     reject_at: float = 0.7
@@ -111,30 +133,22 @@ class TemplateTree:
 
     def _descend(self, shapes: DataFrame, depth: int) -> DataFrame:
         """Move each shape that has a segment at ``depth`` from its node to the child that this segment leads to."""
-        node, segment = ["host", "template"], F.get("shape", depth)
-        by_segment = shapes.where(segment.isNotNull()).groupBy(*node, "node", segment.alias("segment")).agg(*_sums())
-        common = F.col("urls") >= F.greatest(F.lit(self.min_urls), F.col("node.urls") / self.max_branches)
-        segments = F.array(F.when(common, F.col("segment")).otherwise(WILDCARD)).alias("segments")
-        branches = by_segment.groupBy(*node, segments).agg(*_sums())
-        ranked = F.struct(F.try_divide("bad", "labelled"), F.struct("segments", *_COUNTS).alias("branch"))
-        children = branches.groupBy(*node).agg(_merged(F.sort_array(F.collect_list(ranked)).branch).alias("children"))
-
-        def child_with(name: Column) -> Column:
-            return F.get(F.filter("children", lambda child: F.array_contains(child.segments, name)), 0)
-
+        shapes = shapes.withColumn("segment", F.get("shape", depth))
+        by_segment = shapes.where("segment IS NOT NULL").groupBy(*_NODE, "segment").agg(*_sums())
+        branch = F.when(F.col("urls") >= self.min_urls, F.col("segment")).otherwise(WILDCARD)
+        segments = store(by_segment.withColumn("branch", branch))
+        branches = _pooled(segments.groupBy(*_NODE, "branch").agg(*_sums()))
+        children = lookup(segments.drop(*_COUNTS), branches, [*_NODE, "branch"])
         child, parent = F.col("child"), F.col("node")
-        names = F.array_join(child.segments, ",")
-        step = F.when(F.size(child.segments) > 1, F.format_string("{%s}", names)).otherwise(names)
         moved = {
-            "template": F.concat("template", F.lit("/"), step),
+            "template": F.concat("template", F.lit("/"), "step"),
             "prior": self._smoothed(parent.bad - child.bad, parent.labelled - child.labelled),
-            "node": child.dropFields("segments"),
+            "node": child,
         }
         return (
-            lookup(shapes, children, node, "left")
-            .withColumn("child", F.when(segment.isNotNull(), F.coalesce(*map(child_with, (segment, F.lit(WILDCARD))))))
+            lookup(shapes, children, [*_NODE, "segment"], "left")
             .withColumns({name: F.coalesce(value, name) for name, value in moved.items()})
-            .drop("children", "child")
+            .drop("segment", "branch", "child", "step")
         )
 
     def fit(self, urls: DataFrame) -> DataFrame:

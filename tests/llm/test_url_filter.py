@@ -1,5 +1,8 @@
 """Rules against worked examples, and templates against URLs whose labels they did not see. All URLs are made up."""
 
+from itertools import product
+from string import ascii_lowercase
+
 import pytest
 
 from slotdraw.llm import queries
@@ -54,6 +57,15 @@ def test_templates_generalise_merge_and_judge_unlabelled_urls(spark):
     assert {row.host: row.purity for row in found}["b.example"] == pytest.approx((1 + 4 * overall) / (40 + 4))
 
 
+def test_a_small_bad_section_is_blocked_among_hundreds_of_clean_ones(spark):
+    sections = dict.fromkeys(map("".join, product(ascii_lowercase, repeat=2)), False) | {"spam": True, "new": None}
+    rows = [(f"http://a.example/{name}/{number}", bad) for name, bad in sections.items() for number in range(20)]
+    rows.append(("http://a.example/spam/90210", None))
+    apart = {"spam": ("/spam/*", "block"), "new": ("/new/*", "allow")}
+    expected = [(url, *apart.get(url.split("/")[3], ("/{aa..zz:676}/*", "allow"))) for url, _ in rows]
+    assert_same_rows([(row.url, row.template, row.verdict) for row in judged(spark, rows)], expected)
+
+
 def test_odd_rows_without_labels_are_allowed_unless_a_rule_blocks_them(spark):
     deep = "/x" * 20_000
     cases = [*RULED, RULED[0], ("", "", "", None, None)]
