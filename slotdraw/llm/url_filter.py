@@ -1,6 +1,6 @@
 """Judging URLs by explicit rules, and otherwise by a tree of path templates learned for each host.
 
-The trees of all hosts grow together, one path segment per step, from aggregated counts. A node's branches are
+The trees of all hosts grow together, one fork in the paths per step, from aggregated counts. A node's branches are
 rows, however many it has, and only their totals by band of purity are gathered. It is all DataFrame code.
 """
 
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from slotdraw.llm.texts import columns_except
 from slotdraw.operators.joins import lookup
-from slotdraw.sources.scratch import store, store_measured
+from slotdraw.sources.scratch import ScratchLog, store, store_measured
 
 ALLOW, BLOCK = "allow", "block"
-WILDCARD, REST = "*", "**"
+WILDCARD = "*"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # What varies within a segment: a UUID, a long hexadecimal id, or a number.
@@ -69,6 +69,15 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": longest[0], "verdict": longest[1]})
 
 
+def _shape() -> Column:
+    return F.array_remove(F.split(F.regexp_replace("path", _VARIABLE, WILDCARD), "/"), "")
+
+
+def _shared_length(one: Column, other: Column) -> Column:
+    """How many leading segments two paths have in common."""
+    return F.array_position(F.array_append(F.zip_with(one, other, F.equal_null), False), False) - 1
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
@@ -114,27 +123,28 @@ class TemplateTree:
     """How templates are made and judged.
 
     A segment keeps a branch of its own if it has ``min_urls`` URLs, however small a part of its parent that is;
-    the others become the wildcard. Segments beyond ``max_depth`` count as one. A template's share of bad labels
+    the others become the wildcard. Paths are followed to any depth, until a node has fewer than ``min_urls`` URLs
+    or no labels that disagree; each segment below such a node is the wildcard. A template's share of bad labels
     is smoothed with ``smoothing`` labels' worth of the rest of its parent, and rejects it from ``reject_at`` on.
     """
 
     min_urls: int = 3
-    max_depth: int = 6
     smoothing: float = 4.0
     reject_at: float = 0.7
 
-    def _shape(self) -> Column:
-        segments = F.array_remove(F.split(F.regexp_replace("path", _VARIABLE, WILDCARD), "/"), "")
-        shortened = F.array_append(F.slice(segments, 1, self.max_depth), REST)
-        return F.when(F.size(segments) > self.max_depth, shortened).otherwise(segments)
-
     def _smoothed(self, bad: Column, labelled: Column) -> Column:
         return (bad + self.smoothing * F.col("prior")) / (labelled + self.smoothing)
 
-    def _descend(self, shapes: DataFrame, depth: int) -> DataFrame:
-        """Move each shape that has a segment at ``depth`` from its node to the child that this segment leads to."""
-        shapes = shapes.withColumn("segment", F.get("shape", depth))
-        by_segment = shapes.where("segment IS NOT NULL").groupBy(*_NODE, "segment").agg(*_sums())
+    def _with_segment(self, shapes: DataFrame) -> DataFrame:
+        """Add the next ``segment``. A run that all of a node's paths share counts as one, of length ``stride``."""
+        shared = F.when(F.sum("urls") >= self.min_urls, _shared_length(F.min("rest"), F.max("rest")))
+        strides = shapes.groupBy(*_NODE).agg(F.greatest(shared, F.lit(1)).cast("int").alias("stride"))
+        return lookup(shapes, strides, _NODE).withColumn("segment", F.array_join(F.slice("rest", 1, "stride"), "/"))
+
+    def _descend(self, shapes: DataFrame) -> DataFrame:
+        """Move each shape from its node to the child that the ``rest`` of its segments leads to."""
+        shapes = self._with_segment(shapes)
+        by_segment = shapes.groupBy(*_NODE, "segment").agg(*_sums())
         branch = F.when(F.col("urls") >= self.min_urls, F.col("segment")).otherwise(WILDCARD)
         segments = store(by_segment.withColumn("branch", branch))
         branches = _pooled(segments.groupBy(*_NODE, "branch").agg(*_sums()))
@@ -144,29 +154,31 @@ class TemplateTree:
             "template": F.concat("template", F.lit("/"), "step"),
             "prior": self._smoothed(parent.bad - child.bad, parent.labelled - child.labelled),
             "node": child,
+            "rest": F.slice("rest", F.col("stride") + 1, F.size("rest")),
         }
-        return (
-            lookup(shapes, children, [*_NODE, "segment"], "left")
-            .withColumns({name: F.coalesce(value, name) for name, value in moved.items()})
-            .drop("segment", "branch", "child", "step")
-        )
+        stepped = lookup(shapes, children, [*_NODE, "segment"]).withColumns(moved)
+        return stepped.drop("stride", "segment", "branch", "child", "step")
 
     def fit(self, urls: DataFrame) -> DataFrame:
         """From ``host``, ``path`` and ``bad``: the ``template`` and ``purity`` of each host and path ``shape``."""
-        counts = urls.groupBy("host", self._shape().alias("shape")).agg(
+        counts = urls.groupBy("host", _shape().alias("shape")).agg(
             F.expr("double(count(*)) AS urls"),
             F.expr("double(count(bad)) AS labelled"),
             F.expr("double(count_if(bad)) AS bad"),
         )
         overall = F.expr("(sum(bad) + 1) / (sum(labelled) + 2)")
-        shapes, measured = store_measured(counts, depth=F.max(F.size("shape")), prior=overall)
+        shapes, measured = store_measured(counts, prior=overall)
         roots = shapes.groupBy("host").agg(F.struct(*_sums()).alias("node"))
-        start = {"template": F.lit(""), "prior": F.lit(measured["prior"]).cast("double")}
-        shapes = lookup(shapes, roots, ["host"]).withColumns(start)
-        for depth in range(measured["depth"] or 0):
-            shapes = store(self._descend(shapes, depth))
+        start = {"template": F.lit(""), "prior": F.lit(measured["prior"]).cast("double"), "rest": F.col("shape")}
+        shapes, log = lookup(shapes, roots, ["host"]).withColumns(start), ScratchLog(urls.sparkSession)
+        disputed = (F.col("node.bad") > 0) & (F.col("node.bad") < F.col("node.labelled"))
+        descends = (F.size("rest") > 0) & (F.col("node.urls") >= self.min_urls) & disputed
+        shapes, measured = log.add_measured(shapes, left=F.count_if(descends))
+        while measured["left"]:
+            shapes, measured = log.add_measured(self._descend(shapes.where(descends)), left=F.count_if(descends))
+        template = F.concat("template", F.repeat(F.lit(f"/{WILDCARD}"), F.size("rest")))
         purity = self._smoothed(F.col("node.bad"), F.col("node.labelled"))
-        return shapes.select("host", "shape", "template", purity.alias("purity"))
+        return log.read().where(~descends).select("host", "shape", template.alias("template"), purity.alias("purity"))
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         """Add the columns of ``apply_rules``, the ``template``, and its smoothed share of bad labels, ``purity``.
@@ -179,6 +191,6 @@ class TemplateTree:
         ruled = apply_rules(pages, rules)
         templates = self.fit(ruled.select("host", "path", F.coalesce(F.col("verdict") == BLOCK, "bad").alias("bad")))
         row = F.struct(*columns_except(ruled, ["template", "purity"])).alias("row")
-        judged = lookup(ruled.select("host", self._shape().alias("shape"), row), templates, ["host", "shape"], "left")
+        judged = lookup(ruled.select("host", _shape().alias("shape"), row), templates, ["host", "shape"], "left")
         by_template = F.when(F.col("purity") >= self.reject_at, BLOCK).otherwise(ALLOW)
         return judged.select("row.*", "template", "purity").withColumn("verdict", F.coalesce("verdict", by_template))

@@ -66,14 +66,25 @@ def test_a_small_bad_section_is_blocked_among_hundreds_of_clean_ones(spark):
     assert_same_rows([(row.url, row.template, row.verdict) for row in judged(spark, rows)], expected)
 
 
+@pytest.mark.parametrize(
+    "start, template",
+    [("/en/news/2024/05/17/story", "/en/news/*/*/*/story"), ("/x" * 20_000, "/x" * 20_000)],
+    ids=["deep", "very deep"],
+)
+def test_paths_that_differ_only_in_their_last_segment_are_told_apart(spark, start, template):
+    rows = [(f"http://a.example{start}/{end}", end == "print") for end in ("read", "print")] * 20
+    found = {(row.bad, row.template, row.verdict) for row in judged(spark, rows)}
+    assert found == {(True, f"{template}/print", "block"), (False, f"{template}/read", "allow")}
+
+
 def test_odd_rows_without_labels_are_allowed_unless_a_rule_blocks_them(spark):
     deep = "/x" * 20_000
     cases = [*RULED, RULED[0], ("", "", "", None, None)]
     cases.append((f"http://deep.example{deep}", "deep.example", deep, None, None))
-    found = judged(spark, [(case[0], None) for case in cases], URL_RULES, max_depth=1)
+    found = judged(spark, [(case[0], None) for case in cases], URL_RULES)
     expected = [(*case[:4], case[4] or "allow", "extra") for case in cases]
     assert_same_rows([(row.url, row.host, row.path, row.rule, row.verdict, row["shape"]) for row in found], expected)
-    assert {row.host: row.template for row in found}["deep.example"] == "/*/*"
+    assert {row.host: row.template for row in found}["deep.example"] == "/*" * 20_000
 
 
 def test_no_urls(spark):
