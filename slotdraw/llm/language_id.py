@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from slotdraw.llm import byte_cnn
 from slotdraw.llm.arrays import in_rows, owners
+from slotdraw.llm.spelling import Spelling
 from slotdraw.llm.texts import preserving_columns, utf8, with_computed
 from slotdraw.operators.joins import lookup
 from slotdraw.sources.scratch import broadcast_if_small, store_measured
@@ -48,12 +49,18 @@ def _predict(languages: list[str], network: byte_cnn.ByteCnn | None, texts: pa.A
     return likeliest, *np.minimum([shares.max(axis=1), np.bincount(text, votes.max(axis=1), len(texts))], 1)
 
 
+def _predict_if_familiar(languages: list[str], network: byte_cnn.ByteCnn, spelling: Spelling, texts: pa.Array) -> tuple:
+    likeliest, _, confidence = _predict(languages, network, texts)
+    return likeliest, np.minimum(confidence, spelling.familiar_part(texts, likeliest))
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The languages learned, in order of their names, and the network that tells them apart."""
+    """The languages learned, in order of their names, the network that tells them apart, and what it learned from."""
 
     languages: list[str]
     network: byte_cnn.ByteCnn | None
+    excerpts: pa.RecordBatch | None
 
     @classmethod
     def fit(
@@ -81,10 +88,11 @@ class LanguageIdentifier:
             .take(sample_size)
         )
         if not sample:
-            return cls([], None)
+            return cls([], None, None)
         languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
-        windows, excerpt = _windows(pa.array([row.text for row in sample]))
-        return cls(languages.tolist(), byte_cnn.train(windows, labels[excerpt], steps, filters_per_width))
+        excerpts = pa.record_batch({name: [row[name] for row in sample] for name in ("text", "lang")})
+        windows, excerpt = _windows(excerpts["text"])
+        return cls(languages.tolist(), byte_cnn.train(windows, labels[excerpt], steps, filters_per_width), excerpts)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``confidence``, from ``text`` alone.
@@ -102,9 +110,15 @@ class LanguageIdentifier:
     def keep_identified(self, docs: DataFrame, min_confidence: float = 0.5, wanted: Collection[str] = ()) -> DataFrame:
         """The rows, unchanged, that are confidently in known languages and mostly in a ``wanted`` one (default: any).
 
+        Both the ``confidence`` and the part of the text that is spelled like the learned excerpts must reach
+        ``min_confidence``. The second is what rejects a foreign text, of which the network may well be sure.
+
         If nothing was learned there is no evidence against any text, and only those without letters go.
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(_LETTER))
         accepted = F.col("lang_pred").isin(*(wanted or self.languages)) & (F.col("confidence") >= min_confidence)
-        return preserving_columns(docs, lambda rows: self.identify(rows).where(accepted))
+        spelling = Spelling.learn(self.excerpts["text"], self.excerpts["lang"].to_pylist())
+        predict = partial(_predict_if_familiar, self.languages, self.network, spelling)
+        schema = "lang_pred string, confidence double"
+        return preserving_columns(docs, lambda rows: with_computed(rows, predict, schema, "text").where(accepted))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from slotdraw.sources.tables import small_table
-from tests.llm.corpus import documents, library_tokenizer, odd_rows, prose, with_clutter
+from tests.llm.corpus import SYLLABLES, documents, library_tokenizer, odd_rows, prose, with_clutter
 from tests.support import assert_same_rows
 
 ITEM = prose(900, 18)
@@ -57,6 +57,19 @@ def test_a_stage_keeps_odd_rows_and_clashing_columns_as_they_are(spark, folder,
     assert_same_rows(kept, [row for number, row in enumerate(docs.collect()) if number not in dropped])
 
 
+@pytest.mark.parametrize("learned", [["north"], ["north", "south"], list(SYLLABLES)], ids=len)
+def test_texts_in_none_of_the_learned_languages_are_dropped(spark, folder, learned):
+    # These sentences, in Finnish, Polish and Chinese, are made up for the test.
+    foreign = ["Tänään puhumme säästä ja kylmästä talvesta.", "Wczoraj poszliśmy razem do kina.", "今天天气很好"]
+    foreign += [prose(100, 200, language) for language in SYLLABLES if language not in learned]
+    foreign.append(f"{prose(101, 10)} {foreign[0] * 20}")
+    known = [(prose(seed, 40, language), language) for language in learned for seed in range(40)]
+    known += [(prose(seed, 12, language), None) for language in learned for seed in range(100, 120)]
+    known.append((f"{prose(102, 200)} {foreign[2] * 30}", None))
+    docs = small_table(spark, known + [(text, None) for text in foreign], "text string, lang string")
+    assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, folder), known)
+
+
 def test_the_last_stage_packs_every_odd_row(spark, folder):
     docs = with_clutter(in_full(documents(spark, odd_rows())), "offset", "ids_crc32")
     firsts = corpus_pipeline.pack_into_sequences(spark, docs, folder).where("start = 0")
