@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotdraw.sources.scratch import BROADCAST_ROWS
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a table that is unique in ``keys``, leaving Spark free to split hot keys.
@@ -20,6 +22,22 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Drop, without shuffling ``rows``, most of those that ``with_key_in`` would drop, and none that it would keep.
+
+    The keys of ``others`` are broadcast as a Bloom filter of at most ``BROADCAST_ROWS`` words, however many they
+    are. The more keys share a word, the more rows are left for the exact join to drop. With
+    ``how="left_anti"`` the dropped rows are returned instead.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({key_hash} >> 18, {BROADCAST_ROWS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.withColumns({"_own_word": word, "_own_bits": bits})
+    may_match = F.expr("_own_word = _word AND _own_bits & _bits = _own_bits")
+    return marked.join(F.broadcast(words), may_match, how).drop("_own_word", "_own_bits")
+
+
 def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. A null key matches nothing."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -12,7 +12,7 @@ from slotdraw.functions.money import as_amount, as_double
 from slotdraw.functions.status import AVAILABLE
 from slotdraw.functions.utc import utc_day
 from slotdraw.operators.groups import HotKeys, hot_accounts
-from slotdraw.operators.joins import with_key_in, without_key_in
+from slotdraw.operators.joins import sifted, with_key_in, without_key_in
 from slotdraw.operators.merges import ARRIVAL_ORDER, apply_changes, first_deliveries, never_changed
 from slotdraw.operators.settlement import SLOT_ORDER, TURN_ORDER, Settlement
 from slotdraw.operators.settlement.overwrites import audit_overwrites
@@ -50,6 +50,11 @@ def double_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _of_accounts_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of the accounts in ``others``. They are stored, or each pass of a settlement would join them anew."""
+    return store(with_key_in(sifted(rows, others, ["account_id"]), others, ["account_id"]))
+
+
 def _flipped(slots: DataFrame, other_slots: DataFrame, withdrawals: DataFrame, hot: HotKeys) -> DataFrame:
     """The withdrawals paid against only one of ``slots`` (``paid_before``) and ``other_slots`` (``paid_after``)."""
     slots, other_slots = (rows.select("account_id", *SLOT_ORDER, "open") for rows in (slots, other_slots))
@@ -82,7 +87,7 @@ def status_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = load_slots(spark, data_dir), load_withdrawals(spark, data_dir)
     is_available = F.expr(f"status <=> '{AVAILABLE}'")
     doubtful = inputs[0].where("open").where(~is_available)
-    slots, withdrawals = (with_key_in(rows, doubtful, ["account_id"]) for rows in inputs)
+    slots, withdrawals = (_of_accounts_in(rows, doubtful) for rows in inputs)
     return _flipped(slots, slots.where(is_available), withdrawals, hot_accounts(*inputs))
 
 

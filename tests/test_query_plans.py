@@ -7,7 +7,7 @@ import pytest
 from slotdraw import settlement_report
 from slotdraw.operators.csv_records import CsvFiles, file_headers
 from slotdraw.operators.groups import hot_accounts
-from slotdraw.operators.joins import lookup
+from slotdraw.operators.joins import lookup, sifted
 from slotdraw.plans import data_quality, funding, ledger, reports, what_if
 from slotdraw.schemas import BALANCES, WITHDRAWAL_LINES, WITHDRAWALS
 from slotdraw.sources.tables import read_table
@@ -46,6 +46,20 @@ def test_inputs_are_filtered_at_the_scan_and_shuffled_once(spark, shared, plan_o
     assert not re.search("Join|Cartesian|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("job", [what_if.status_policy_impact])
+def test_a_comparison_does_not_pick_its_accounts_anew_for_each_settlement(spark, odd, plan_of, job):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(job(spark, odd.folder))
+    assert exchanges_in(plan) == ["Exchange", "Exchange"] and "Join" not in plan
+
+
+def test_sifted_rows_are_not_shuffled(spark, plan_of):
+    rows, others = (spark.range(size).toDF("account_id") for size in (1000, 10))
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(sifted(rows, others, ["account_id"]))
+    assert exchanges_in(plan) == ["Exchange", "BroadcastExchange"] and "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_only_keys_above_the_limit_are_hot(spark):
     rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 10 END AS account_id")
     with hot_above(spark, 10_000):
