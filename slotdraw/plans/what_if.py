@@ -73,7 +73,7 @@ def resettle_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, BALANCE_CHANGES)
     inputs = read_table(spark, data_dir, BALANCES), load_withdrawals(spark, data_dir)
     hot = hot_accounts(*inputs)
-    balances, withdrawals = (with_key_in(rows, changes, ["account_id"]) for rows in inputs)
+    balances, withdrawals = (_of_accounts_in(rows, changes) for rows in inputs)
     corrected = apply_changes(never_changed(balances), changes)
     return _flipped(usable_slots(balances), usable_slots(corrected), withdrawals, hot)
 

@@ -46,11 +46,14 @@ def test_inputs_are_filtered_at_the_scan_and_shuffled_once(spark, shared, plan_o
     assert not re.search("Join|Cartesian|BatchEvalPython", plan)
 
 
-@pytest.mark.parametrize("job", [what_if.status_policy_impact])
-def test_a_comparison_does_not_pick_its_accounts_anew_for_each_settlement(spark, odd, plan_of, job):
+@pytest.mark.parametrize(
+    "job, shuffles, joins", [(what_if.status_policy_impact, 2, []), (what_if.resettle_after_changes, 5, ["LeftOuter"])]
+)
+def test_a_comparison_does_not_pick_its_accounts_anew_for_each_settlement(spark, odd, plan_of, job, shuffles, joins):
+    """Each settlement takes one shuffle. Applying corrections takes an aggregate and an outer join."""
     with settings(spark, NO_BROADCAST):
         plan = plan_of(job(spark, odd.folder))
-    assert exchanges_in(plan) == ["Exchange", "Exchange"] and "Join" not in plan
+    assert exchanges_in(plan) == ["Exchange"] * shuffles and re.findall(r"Join type: (\w+)", plan) == joins
 
 
 def test_sifted_rows_are_not_shuffled(spark, plan_of):
