@@ -115,6 +115,12 @@ class WholeGroups:
         window = Window.partitionBy(*self.keys)
         return rows.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
 
+    def lower_median(self, rows: DataFrame, of: str, name: str) -> DataFrame:
+        """Add ``name``: the exact lower median of each key's ``of``, which are integers within 2**53 and not null."""
+        # Unlike a rank, an aggregate does not make the task sort and hold all of its rows once more.
+        median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {of})")
+        return self.totals(rows, **{name: median}).withColumn(name, F.col(name).cast("long"))
+
     def attach(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
         """Left-join a table with one row per key, sharing the shuffle of the windows."""
         return rows.join(per_key, list(self.keys), "left")
@@ -158,6 +164,11 @@ class SplitGroups:
         per_key = rows.groupBy(*self.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         return self.attach(rows, per_key)
 
+    def lower_median(self, rows: DataFrame, of: str, name: str) -> DataFrame:
+        ranked = self.totals(self.number(rows, [of], "_rank"), _rows=F.count("*"))
+        median = F.expr(f"max(IF(_rank * 2 <= _rows + 1, {of}, NULL))")
+        return self.totals(ranked, **{name: median}).drop("_rank", "_rows")
+
     def attach(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
         return lookup(rows, store_for_lookup(per_key), self.keys, "left")
 

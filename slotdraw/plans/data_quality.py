@@ -99,15 +99,11 @@ def unusual_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     by more than 10 times their median absolute deviation. Both are exact lower medians.
     """
 
-    def with_median(groups: Groups, rows: DataFrame, of: str) -> DataFrame:
-        ranked = groups.number(rows, [of], "rank")
-        median = F.expr(f"max(IF(rank * 2 <= history + 1, {of}, NULL))")
-        return groups.totals(ranked, **{f"median_{of}": median}).drop("rank")
-
     def measure(groups: Groups, rows: DataFrame) -> DataFrame:
         known = groups.totals(rows, history=F.count("*")).where(f"history >= {MIN_HISTORY}")
-        centred = with_median(groups, known, "amount").withColumn("deviation", F.expr("abs(amount - median_amount)"))
-        return with_median(groups, centred, "deviation")
+        centred = groups.lower_median(known, "amount", "median_amount")
+        spread = centred.withColumn("deviation", F.expr("abs(amount - median_amount)"))
+        return groups.lower_median(spread, "deviation", "median_deviation")
 
     withdrawals = load_withdrawals(spark, data_dir).where("amount > 0")
     unusual = f"amount - median_amount > {UNUSUAL_DEVIATIONS} * median_deviation"

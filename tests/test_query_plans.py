@@ -63,6 +63,11 @@ def test_sifted_rows_are_not_shuffled(spark, plan_of):
     assert exchanges_in(plan) == ["Exchange", "BroadcastExchange"] and "BroadcastHashJoin LeftSemi" in plan
 
 
+def test_a_task_sorts_its_rows_once_for_both_medians(spark, odd, plan_of):
+    plan = plan_of(data_quality.unusual_withdrawals(spark, odd.folder))
+    assert len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 1
+
+
 def test_only_keys_above_the_limit_are_hot(spark):
     rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 10 END AS account_id")
     with hot_above(spark, 10_000):
